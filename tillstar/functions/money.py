@@ -1,15 +1,17 @@
 """Exact arithmetic on whole-unit amounts.
 
 The mart keeps means to four decimals and rounds halves away from zero. Doubles miss that by a unit now
-and then, and decimal division is about ten times slower, so everything here works on 64-bit integers.
+and then, and dividing decimals is about ten times slower than dividing integers, so division is done on these.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MEAN_SCALE = 10_000
+_TEN_THOUSAND = 10_000
 
 
 def quotient(dividend: Column, divisor: Column) -> Column:
@@ -22,28 +24,25 @@ def divide_rounded(dividend: Column, divisor: Column) -> Column:
     return quotient(dividend * 2, divisor) - quotient(dividend, divisor)
 
 
-def add_rounded(whole: Column, dividend: Column, divisor: Column) -> Column:
-    """The nearest integer to ``whole + dividend / divisor`` for a positive divisor, halves away from zero."""
-    remainder = F.pmod(dividend, divisor)
-    floor = whole + quotient(dividend - remainder, divisor)
-    return floor + (remainder * 2 + (floor >= 0).cast("int") > divisor).cast("int")
-
-
-def scaled_mean(total: Column, count: Column) -> Column:
-    """The mean of ``count`` values that sum to ``total``, in ten-thousandths; null without values."""
-    return quotient(total, count) * MEAN_SCALE + divide_rounded(total % count * MEAN_SCALE, count)
+def exact_mean(total: Column, count: Column) -> Column:
+    """The mean of ``count`` 32-bit values that sum to ``total``, as a decimal with four places; null without any."""
+    scaled = quotient(total, count) * _TEN_THOUSAND + divide_rounded(total % count * _TEN_THOUSAND, count)
+    return scaled.cast("decimal(14,0)") * F.lit(Decimal(1) / _TEN_THOUSAND)
 
 
-def whole_mean(total: Column, count: Column) -> Column:
-    """The mean rounded to four decimals and then to a whole unit, so 0.49996 gives 1."""
-    return divide_rounded(scaled_mean(total, count), F.lit(MEAN_SCALE))
+def whole_units(amount: Column) -> Column:
+    """A decimal amount as a bigint, halves away from zero. A plain cast would cut the fraction off."""
+    return F.round(amount).cast("long")
 
 
 def deduct_promotion(sales: Column, promotion: Column, shares: Column | None = None) -> Column:
-    """A line's sales less its order's whole promotion, or less one of that many equal ``shares`` of it."""
+    """A line's sales less its order's whole promotion, or less one of that many equal ``shares``, in whole units."""
     if shares is None:
         return sales.cast("long") - promotion
-    return add_rounded(sales.cast("long"), -promotion, shares)
+    remainder = F.pmod(-promotion, shares)
+    floor = sales - quotient(promotion + remainder, shares)
+    rounds_up = F.when(floor >= 0, remainder * 2 >= shares).otherwise(remainder * 2 > shares)
+    return floor + rounds_up.cast("int")
 
 
 def sum_or_zero(column: Column | str, where: Column | None = None) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ def lower(text: Column) -> Column:
 
 def mentions(text: Column, keyword: str) -> Column:
     """Whether ``keyword`` stands anywhere in ``text``, even inside a word. Case is ignored, accents are not."""
-    return lower(text).contains(keyword.lower())
+    return text.rlike(f"(?iu){re.escape(keyword)}")
 
 
 def hashtags(caption: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.screening import any_null, any_of, named
-from tillstar.operators.skew import KeyProfile, skew_safe_join
+from tillstar.operators.skew import KeyProfile, skew_safe_join, with_group_totals
 
 
 def insert_if_absent(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -34,9 +34,13 @@ def exclude_seen_values(incoming: DataFrame, existing: DataFrame, columns: Seque
 
 
 def primary_key_violations(rows: DataFrame, keys: Sequence[str], **details: Column) -> DataFrame:
-    """Keys that are repeated or partly null, with ``row_count``, any further aggregates and ``has_null``."""
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("row_count"), *named(details))
-    return groups.withColumn("has_null", any_null(keys)).where((F.col("row_count") > 1) | F.col("has_null"))
+    """Keys that are repeated or partly null, with ``row_count``, any further aggregates and ``has_null``.
+
+    Nearly all keys are sound, so rows are only counted at first and the aggregates run on the offenders.
+    """
+    counted = with_group_totals(rows, keys, {"row_count": F.count("*")})
+    offending = counted.where((F.col("row_count") > 1) | any_null(keys))
+    return offending.groupBy(*keys).agg(F.count("*").alias("row_count"), *named(details), any_null(keys).alias("has_null"))
 
 
 def flag_unknown_keys(

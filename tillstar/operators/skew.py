@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,11 +43,14 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 
 
 class KeyProfile:
-    """The hot keys of one table, looked up once and reused for frames that are derived from it."""
+    """The hot keys of one table, looked up once and reused for frames that are derived from it.
 
-    def __init__(self, rows: DataFrame):
+    ``even`` names key columns that are already known to have no hot value.
+    """
+
+    def __init__(self, rows: DataFrame, even: Sequence[str] = ()):
         self._rows = rows
-        self._salts: dict[frozenset[str], Column | None] = {}
+        self._salts: dict[frozenset[str], Column | None] = {frozenset(even): None} if even else {}
 
     def salts(self, keys: Sequence[str]) -> Column | None:
         """Into how many parts each row's key must be split, or None if no key is hot."""
@@ -102,35 +105,47 @@ def skew_safe_join(
     return rows.withColumn("_salt", _salt(salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def cluster_by(rows: DataFrame, keys: Sequence[str], profile: KeyProfile) -> DataFrame:
-    """Shuffle and sort once for all later totals over prefixes of ``keys``, unless the first key is hot."""
-    if profile.salts(keys[:1]) is not None:
-        return rows
-    return rows.repartition(keys[0]).sortWithinPartitions(*keys)
+def in_one_shuffle(
+    rows: DataFrame, keys: Sequence[str], build: Callable[[DataFrame, KeyProfile], DataFrame], profile: KeyProfile
+) -> DataFrame:
+    """Apply ``build``, which takes group totals over prefixes of ``keys``, with one shuffle and sort for all.
+
+    Rows whose first key is hot cannot be brought together. They go through ``build`` apart from the others,
+    so that only they pay for a shuffle per total.
+    """
+    salts = profile.salts(keys[:1])
+    ordinary = rows if salts is None else rows.where(salts == 1)
+    clustered = ordinary.repartition(keys[0]).sortWithinPartitions(*keys)
+    result = build(clustered, KeyProfile(ordinary, even=keys[:1]))
+    return result if salts is None else result.unionByName(build(rows.where(salts > 1), profile))
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], profile: KeyProfile | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    profile: KeyProfile | None = None,
+    then: Callable[[Column], Column] = lambda total: total,
 ) -> DataFrame:
     """Add aggregates of each row's group as new columns. Null keys group like any value.
 
     Ordinary groups use a window. Hot groups are aggregated in parallel and broadcast back, which is one
-    row for each of the boundedly many hot keys.
+    row for each of the boundedly many hot keys. ``then`` can shrink a total before each row gets a copy.
     """
     salts = (profile or KeyProfile(rows)).salts(keys)
     if salts is None:
         group = Window.partitionBy(*keys)
-        return rows.withColumns({name: total.over(group) for name, total in totals.items()})
+        return rows.withColumns({name: then(total.over(group)) for name, total in totals.items()})
 
     hot = (
         rows.where(salts > 1)
         .groupBy(F.struct(*keys).alias("_hot_key"))
-        .agg(F.struct(*[total.alias(name) for name, total in totals.items()]).alias("_hot"))
+        .agg(F.struct(*[then(total).alias(name) for name, total in totals.items()]).alias("_hot"))
     )
     part = Window.partitionBy(*keys, "_salt")
     return (
         rows.withColumn("_salt", _salt(salts))
-        .withColumns({name: total.over(part) for name, total in totals.items()})
+        .withColumns({name: then(total.over(part)) for name, total in totals.items()})
         .join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
         .withColumns(
             {name: F.when(F.col("_hot").isNull(), F.col(name)).otherwise(F.col("_hot")[name]) for name in totals}

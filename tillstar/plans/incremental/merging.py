@@ -27,7 +27,7 @@ def first_deliveries(change: Change, ledger: str, rows: DataFrame, row_id: str,
     """
     earlier = change.read(ledger, rows.schema, months_of(rows, arrived) if change.folders(ledger) else [])
     fresh = rows.distinct().join(earlier.select(row_id), row_id, "left_anti").select(*rows.columns)
-    return change.append(ledger, fresh, part=month_start(F.to_date(arrived)))
+    return change.append_parts(ledger, fresh, month_start(F.to_date(arrived)))
 
 
 def upsert_months(
@@ -45,7 +45,7 @@ def upsert_months(
     """
     stored = change.read(table, updates.schema, months).select(*updates.columns)
     change.clear(table, months)
-    change.append(table, merge(stored.union(updates)), part=month_start(F.to_date(day)))
+    change.append_parts(table, merge(stored.union(updates)), month_start(F.to_date(day)))
 
 
 def add_up(rows: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:

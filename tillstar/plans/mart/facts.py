@@ -21,7 +21,7 @@ from tillstar.functions.money import deduct_promotion
 from tillstar.operators.conform import overflows, project_columns
 from tillstar.operators.keys import flag_unknown_keys
 from tillstar.operators.screening import Screened, any_null, failed_checks, unchanged
-from tillstar.operators.skew import KeyProfile, cluster_by, with_group_totals
+from tillstar.operators.skew import KeyProfile, in_one_shuffle, with_group_totals
 from tillstar.plans.mart.orders import (
     SIBLING_KEY,
     allocate_evenly,
@@ -33,6 +33,9 @@ from tillstar.schemas import LINE_AMOUNTS, LINE_KEY, ORDER_AMOUNTS, ORDER_KEY, S
 
 Deduction = Literal["full", "allocated"]
 
+# Stands for a null date among day numbers, because sets skip nulls.
+_NO_DAY = -(2**31)
+
 
 @dataclass(frozen=True)
 class CheckedFact:
@@ -60,43 +63,50 @@ def sales_by_sku(lines: DataFrame, match_date: bool = False, deduct: Deduction =
 
     Columns of ``lines`` pass through, except for the order-level amounts.
     """
-    profile = KeyProfile(lines)
-    clustered = cluster_by(lines, ORDER_KEY, profile) if match_date else lines
-    paid = filter_positive_total(attach_promotion(clustered, match_date, profile))
-    return _deducted(allocate_evenly(paid, "promotion", ["order_id"], profile=profile), deduct)
+
+    def build(rows: DataFrame, profile: KeyProfile) -> DataFrame:
+        paid = filter_positive_total(attach_promotion(rows, match_date, profile))
+        return _deducted(allocate_evenly(paid, "promotion", ["order_id"], profile=profile), deduct)
+
+    return in_one_shuffle(lines, ORDER_KEY, build, KeyProfile(lines)) if match_date else build(lines, KeyProfile(lines))
 
 
 def total_by_order(lines: DataFrame, match_date: bool = False) -> DataFrame:
     """The order fact before any check, cancelled orders included, with sums as bigint."""
-    orders = order_totals(lines)
-    if not match_date:
-        # One row per date, so the calendar bounds this window however many lines an order id has.
+
+    def build(rows: DataFrame, _: KeyProfile) -> DataFrame:
+        # Siblings have one row per date, so the calendar bounds this window however many lines they have.
         siblings = Window.partitionBy(*SIBLING_KEY)
         repeats = F.when(any_null(ORDER_KEY), 1).otherwise(F.count("*").over(siblings))
         repeated = {name: F.col(name) * repeats for name in LINE_AMOUNTS}
-        orders = orders.withColumns(repeated | {"promotion": F.avg("promotion").over(siblings)})
+        return order_totals(rows).withColumns(repeated | {"promotion": F.avg("promotion").over(siblings)})
+
+    orders = order_totals(lines) if match_date else in_one_shuffle(lines, ORDER_KEY, build, KeyProfile(lines))
     promotion = F.when(~any_null(ORDER_KEY), F.col("promotion").cast("float"))
     return orders.withColumn("promotion", promotion).select(*TOTAL_BY_ORDER.names)
 
 
 def check_sales_by_sku(lines: DataFrame, match_date: bool = False, deduct: Deduction = "full") -> CheckedFact:
-    """`sales_by_sku` with its primary key and value ranges checked, in one shuffle unless an order id is hot.
+    """`sales_by_sku` with its primary key and value ranges checked. One shuffle serves all four groupings.
 
     A line that meets k sibling orders repeats its key and can never be loaded, so it is not multiplied. It
-    stays one row with its own order's promotion. ``copies`` says how many fact rows it stands for, and
-    ``overflowing_copies`` in how many of them ``sales`` does not fit.
+    stays one row with its own order's promotion, and ``copies`` says how many fact rows it stands for.
     """
+
+    def build(rows: DataFrame, profile: KeyProfile) -> DataFrame:
+        rows = attach_promotion(rows, match_date=True, profile=profile)
+        rows = rows.withColumn("copies", F.lit(1)) if match_date else _with_copies(rows, profile)
+        paid = with_group_totals(filter_positive_total(rows), LINE_KEY, {"key_lines": F.count("*")}, profile)
+        return allocate_evenly(paid, "promotion", ["order_id"], "copies", profile)
+
     profile = KeyProfile(lines)
-    rows = attach_promotion(cluster_by(lines, LINE_KEY, profile), match_date=True, profile=profile)
-    paid = filter_positive_total(_with_copies(rows, match_date, profile))
-    paid = with_group_totals(paid, LINE_KEY, {"key_lines": F.count("*")}, profile)
-    fact = _deducted(allocate_evenly(paid, "promotion", ["order_id"], "copies", profile), deduct)
+    fact = _deducted(in_one_shuffle(lines, LINE_KEY, build, profile), deduct)
     checks = {
         "null_key": any_null(LINE_KEY),
         "repeated_key": ~any_null(LINE_KEY) & (F.col("key_lines") * F.col("copies") > 1),
         "overflow": overflows(SALES_BY_SKU),
     }
-    evidence = [name for name in fact.columns if name not in ("key_lines", "overflowing_copies")]
+    evidence = [name for name in fact.columns if name != "key_lines"]
     return CheckedFact(fact, SALES_BY_SKU, checks, evidence, profile)
 
 
@@ -113,19 +123,11 @@ def foreign_keys(dates: DataFrame, skus: DataFrame | None = None) -> dict[str, D
     return parents if skus is None else parents | {"unknown_sku": skus.select("sku_id")}
 
 
-def _with_copies(promoted: DataFrame, match_date: bool, profile: KeyProfile) -> DataFrame:
+def _with_copies(lines: DataFrame, profile: KeyProfile) -> DataFrame:
     """Count the orders that each line meets. They differ in their date, so the calendar bounds their set."""
-    order = F.struct("order_date", "promotion")
-    met = F.array(order)
-    if not match_date:
-        promoted = with_group_totals(promoted, SIBLING_KEY, {"siblings": F.collect_set(order)}, profile)
-        met = F.when(any_null(ORDER_KEY), met).otherwise(F.col("siblings"))
-
-    def overflowing(sibling: Column) -> Column:
-        return ~deduct_promotion(F.col("sales"), sibling["promotion"]).between(-(2**31), 2**31 - 1)
-
-    counts = {"copies": F.size(met), "overflowing_copies": F.size(F.filter(met, overflowing))}
-    return promoted.withColumns(counts).drop("siblings")
+    days = F.collect_set(F.coalesce(F.unix_date("order_date"), F.lit(_NO_DAY)))
+    counted = with_group_totals(lines, SIBLING_KEY, {"copies": days}, profile, then=F.size)
+    return counted.withColumn("copies", F.when(any_null(ORDER_KEY), 1).otherwise(F.col("copies")))
 
 
 def _deducted(allocated: DataFrame, deduct: Deduction) -> DataFrame:

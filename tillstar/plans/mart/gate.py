@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import sum_or_zero
+from tillstar.functions.money import deduct_promotion, sum_or_zero
 from tillstar.operators.screening import named
+from tillstar.operators.skew import skew_safe_join
 from tillstar.plans.mart.facts import check_sales_by_sku, check_total_by_order
-from tillstar.session import small_frame
+from tillstar.plans.mart.orders import SIBLING_KEY, filter_positive_total, order_promotion
+from tillstar.session import materialize, small_frame
 from tillstar.sources.store import Store
 
 
@@ -23,7 +25,7 @@ def load_facts_if_clean(store: Store, lines: DataFrame) -> DataFrame:
     order_fact = check_total_by_order(lines).against(stored.read("dim_date"))
 
     bad_lines = {name: sum_or_zero("copies", where=failed) for name, failed in line_fact.checks.items()}
-    bad_lines["overflow"] = sum_or_zero("overflowing_copies")
+    bad_lines["overflow"] = F.lit(_overflowing_pairs(lines)).cast("long")
     bad_orders = {name: F.count_if(failed) for name, failed in order_fact.checks.items()}
     findings = (
         _findings("sales_by_sku", line_fact.rows, bad_lines)
@@ -40,6 +42,23 @@ def load_facts_if_clean(store: Store, lines: DataFrame) -> DataFrame:
     return small_frame(store.spark, report, "table_name string, check_name string, bad_rows long, published boolean")
 
 
+def _overflowing_pairs(lines: DataFrame) -> int:
+    """Count the line fact's rows whose ``sales`` does not fit.
+
+    A line's copies fail every other check alike, but each loses another sibling order's promotion. Only
+    promotions that overflow with the least or the greatest sales of all are paired with their lines.
+    """
+
+    def overflows_with(sales: Column) -> Column:
+        return ~deduct_promotion(sales, F.col("promotion")).between(-(2**31), 2**31 - 1)
+
+    paid = filter_positive_total(lines, "order_date")
+    least, greatest = paid.agg(F.min("sales"), F.max("sales")).first()
+    extreme = order_promotion(lines).where(overflows_with(F.lit(least)) | overflows_with(F.lit(greatest)))
+    pairs = skew_safe_join(paid, materialize(extreme.select(*SIBLING_KEY, "promotion")), SIBLING_KEY)
+    return pairs.where(overflows_with(F.col("sales"))).count()
+
+
 def _findings(table: str, rows: DataFrame, counts: dict[str, Column]) -> DataFrame:
     totals = rows.agg(*named(counts)).withColumn("table_name", F.lit(table))
     return totals.unpivot("table_name", list(counts), "check_name", "bad_rows")

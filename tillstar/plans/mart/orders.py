@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import MEAN_SCALE, add_rounded, scaled_mean, whole_mean
+from tillstar.functions.money import exact_mean, whole_units
 from tillstar.operators.screening import any_null, named
 from tillstar.operators.skew import KeyProfile, skew_safe_join, with_group_totals
 from tillstar.schemas import LINE_AMOUNTS, ORDER_AMOUNTS, ORDER_KEY
@@ -47,18 +47,18 @@ def order_sums(lines: DataFrame, **more: Column) -> DataFrame:
 
 
 def order_mean(amount: str) -> Column:
-    """The mean of an order-level amount in `order_sums`, in ten-thousandths."""
-    return scaled_mean(F.col(f"{amount}_sum"), F.col(f"{amount}_count"))
+    """The mean of an order-level amount in `order_sums`, to four decimals."""
+    return exact_mean(F.col(f"{amount}_sum"), F.col(f"{amount}_count"))
 
 
 def implied_promotion(sales: str = "sales") -> Column:
     """The promotion of a row of `order_sums`, in whole units. It may be negative, and is null if a term is."""
-    return add_rounded(F.col(sales), order_mean("shipping_fee") - order_mean("total"), F.lit(MEAN_SCALE))
+    return whole_units(F.col(sales) + order_mean("shipping_fee") - order_mean("total"))
 
 
 def with_order_figures(sums: DataFrame) -> DataFrame:
     """Add ``net_sales``, ``shipping_fee``, ``total`` and ``promotion`` in whole units to `order_sums`."""
-    means = {name: whole_mean(F.col(f"{name}_sum"), F.col(f"{name}_count")).cast("int") for name in ORDER_AMOUNTS}
+    means = {name: whole_units(order_mean(name)).cast("int") for name in ORDER_AMOUNTS}
     return sums.withColumns(means | {"promotion": implied_promotion()})
 
 

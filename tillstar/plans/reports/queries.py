@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans.mart.facts import check_sales_by_sku
-from tillstar.plans.reports import customers, estimates, products, sales
+from tillstar.plans.reports import customers, drilldown, estimates, products, sales
 from tillstar.sources.store import Store
 from tillstar.sources.tables import read_table, read_tables
 
@@ -21,7 +21,7 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drill-down totals over year and month by brand and listing."""
-    return sales.sales_drilldown(*read_tables(spark, data_dir, "order_lines", "stored_dates", "stored_skus"))
+    return drilldown.sales_drilldown(*read_tables(spark, data_dir, "order_lines", "stored_dates", "stored_skus"))
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:

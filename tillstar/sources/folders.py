@@ -12,13 +12,17 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._spark = spark
+        self.spark = spark
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._files.makeQualified(location)
         self.path = self._location.toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.path}/{name}")
+        return Folder(self.spark, self.resolve(name))
+
+    def resolve(self, path: str) -> str:
+        """The full form of a path inside this folder. A path that names its file system is full already."""
+        return path if ":/" in path else f"{self.path}/{path}"
 
     def names(self) -> list[str]:
         """The folder's entries in sorted order; none if the folder does not exist."""

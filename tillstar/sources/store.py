@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,14 +42,15 @@ def quarantine_of(table: str) -> str:
 class Snapshot:
     """The tables of a store at one version."""
 
-    def __init__(self, spark: SparkSession, version: int, tables: dict[str, dict], loads: list[str]):
-        self.spark = spark
+    def __init__(self, root: Folder, version: int, tables: dict[str, dict], loads: list[str]):
+        self.spark = root.spark
+        self.root = root
         self.version = version
         self.tables = tables
         self.loads = loads
 
     def folders(self, table: str) -> dict[str, list[str]]:
-        """The folders of each part of ``table``."""
+        """The folders of each part of ``table``, relative to the store unless they were adopted."""
         return self.tables[table]["parts"] if table in self.tables else {}
 
     def read(self, table: str, schema: StructType | None = None, parts: Collection[str] | None = None) -> DataFrame:
@@ -57,26 +59,26 @@ class Snapshot:
             schema = StructType.fromJson(self.tables[table]["schema"])
         elif schema is None:
             raise LookupError(f"the store has no table {table!r}")
-        schema = without_lengths(schema)
         wanted = [folders for part, folders in self.folders(table).items() if parts is None or part in parts]
-        if not wanted:
-            return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[folder for folders in wanted for folder in folders])
+        return self._scan(chain.from_iterable(wanted), without_lengths(schema))
+
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
+        paths = [self.root.resolve(folder) for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else small_frame(self.spark, [], schema)
 
 
 class Change(Snapshot):
     """The next version while it is being written. It reads its own writes; nobody else sees them yet."""
 
-    def __init__(self, root: Folder, base: Snapshot):
-        super().__init__(base.spark, base.version + 1, base.tables, base.loads)
-        self._root = root
-        self._written: list[Folder] = []
+    def __init__(self, base: Snapshot):
+        super().__init__(base.root, base.version + 1, base.tables, base.loads)
+        self._written: list[str] = []
 
     def adopt(self, table: str, path: str) -> None:
         """Start ``table`` as existing Parquet files, which are neither copied nor ever changed."""
         if table in self.tables:
             raise ValueError(f"the store already has a table {table!r}")
-        self._register(table, self.spark.read.parquet(path).schema, {_WHOLE: path})
+        self._register(table, self.spark.read.parquet(path).schema, {_WHOLE: Folder(self.spark, path).path})
 
     def clear(self, table: str, parts: Collection[str] | None = None) -> None:
         """Leave ``table``, or some of its ``parts``, out of the next version."""
@@ -92,40 +94,53 @@ class Change(Snapshot):
             self.clear(quarantine_of(table))
         self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame | Screened, part: Column | None = None) -> DataFrame:
+    def append(self, table: str, rows: DataFrame | Screened) -> DataFrame:
         """Add rows to ``table``, creating it if absent, and return them as read back.
 
-        Rejected rows go to the table's quarantine in the same pass. ``part`` files each row under a
-        non-null value, such as its month, so that later changes can read or replace single parts.
+        Rejected rows go to the table's quarantine in the same pass.
         """
-        folder = self._root / table / uuid.uuid4().hex
-        self._written.append(folder)
         if isinstance(rows, Screened):
-            schema = rows.accepted.schema
-            parts = _write_parts(_side_by_side(rows, F.lit(_WHOLE) if part is None else part), folder, part is not None)
+            both = _side_by_side(rows)
+            parts = self._write_parts(table, both)
             rejected = {_WHOLE: parts.pop(_REJECTED)} if _REJECTED in parts else {}
-            self._register(quarantine_of(table), rows.rejected.schema, rejected)
-        elif part is not None:
-            schema, parts = rows.schema, _write_parts(rows.withColumn(_PART, part.cast("string")), folder, True)
-        else:
-            rows.write.parquet(folder.path)
-            schema, parts = rows.schema, {_WHOLE: folder.path}
-        self._register(table, schema, parts)
-        added = {"schema": schema.jsonValue(), "parts": {name: [path] for name, path in parts.items()}}
-        return Snapshot(self.spark, self.version, {table: added}, []).read(table)
+            *columns, reason, row, _ = both.schema
+            self._register(quarantine_of(table), StructType([reason, row]), rejected)
+            return self._register(table, StructType(columns), parts)
+        folder = self._new_folder(table)
+        rows.write.parquet(self.root.resolve(folder))
+        return self._register(table, rows.schema, {_WHOLE: folder})
+
+    def append_parts(self, table: str, rows: DataFrame, part: Column) -> DataFrame:
+        """`append` with each row filed under a non-null ``part``, such as its month, that can be replaced alone.
+
+        Rebalancing gives a small part one file and a large part many writers.
+        """
+        parted = rows.withColumn(_PART, part.cast("string")).hint("rebalance", _PART)
+        return self._register(table, rows.schema, self._write_parts(table, parted))
 
     def discard(self) -> None:
         """Remove the folders that this change wrote."""
         for folder in self._written:
-            folder.remove()
+            (self.root / folder).remove()
 
-    def _register(self, table: str, schema: StructType, parts: dict[str, str]) -> None:
+    def _new_folder(self, table: str) -> str:
+        self._written.append(folder := f"{table}/{uuid.uuid4().hex}")
+        return folder
+
+    def _write_parts(self, table: str, rows: DataFrame) -> dict[str, str]:
+        folder = self._new_folder(table)
+        rows.write.partitionBy(_PART).parquet(self.root.resolve(folder))
+        names = [name for name in (self.root / folder).names() if name.startswith(f"{_PART}=")]
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
+
+    def _register(self, table: str, schema: StructType, parts: dict[str, str]) -> DataFrame:
         entry = self.tables.setdefault(table, {"schema": schema.jsonValue(), "parts": {}})
         stored = StructType.fromJson(entry["schema"])
         if stored.simpleString() != schema.simpleString():
             raise ValueError(f"{table} holds {stored.simpleString()}, not {schema.simpleString()}")
-        for part, path in parts.items():
-            entry["parts"].setdefault(part, []).append(path)
+        for part, folder in parts.items():
+            entry["parts"].setdefault(part, []).append(folder)
+        return self._scan(parts.values(), schema)
 
 
 class Store:
@@ -145,8 +160,8 @@ class Store:
         versions = self.root / _VERSIONS
         names = [name for name in versions.names() if name.endswith(".json")]
         if not names:
-            return Snapshot(self.spark, 0, {}, [])
-        return Snapshot(self.spark, int(names[-1].removesuffix(".json")), **json.loads(versions.read_text(names[-1])))
+            return Snapshot(self.root, 0, {}, [])
+        return Snapshot(self.root, int(names[-1].removesuffix(".json")), **json.loads(versions.read_text(names[-1])))
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         return self.snapshot().read(table, schema)
@@ -158,7 +173,7 @@ class Store:
     @contextmanager
     def change(self, load: str | None = None) -> Iterator[Change]:
         """Publish the block's writes when it ends. If it raises, nothing is published or left behind."""
-        change = Change(self.root, self.snapshot())
+        change = Change(self.snapshot())
         if load in change.loads:
             raise ValueError(f"load {load!r} was already published")
         try:
@@ -176,14 +191,14 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Written folders that the newest version does not need, for the owner's retention policy."""
         snapshot = self.snapshot()
-        paths = [path for table in snapshot.tables for paths in snapshot.folders(table).values() for path in paths]
-        used = {path.split(f"/{_PART}=")[0] for path in paths}
-        tables = [self.root / name for name in self.root.names() if not name.startswith("_")]
-        written = [f"{table.path}/{name}" for table in tables for name in table.names()]
-        return [path for path in written if path not in used]
+        listed = chain.from_iterable(part for table in snapshot.tables for part in snapshot.folders(table).values())
+        used = {folder.split(f"/{_PART}=")[0] for folder in listed}
+        tables = [name for name in self.root.names() if not name.startswith("_")]
+        written = [f"{table}/{name}" for table in tables for name in (self.root / table).names()]
+        return [self.root.resolve(folder) for folder in written if folder not in used]
 
 
-def _side_by_side(screened: Screened, part: Column) -> DataFrame:
+def _side_by_side(screened: Screened) -> DataFrame:
     """The table's and the quarantine's columns in one frame; each row fills one of the two sets."""
     rows = screened.rows.withColumn("_reason", screened.reason)
     accepted = F.col("_reason").isNull()
@@ -191,12 +206,5 @@ def _side_by_side(screened: Screened, part: Column) -> DataFrame:
         *[F.when(accepted, column).alias(name) for name, column in screened.columns.items()],
         F.col("_reason").alias("reason"),
         F.when(~accepted, F.struct(*screened.evidence)).alias("row"),
-        F.when(accepted, part.cast("string")).otherwise(_REJECTED).alias(_PART),
+        F.when(accepted, _WHOLE).otherwise(_REJECTED).alias(_PART),
     )
-
-
-def _write_parts(rows: DataFrame, folder: Folder, rebalance: bool) -> dict[str, str]:
-    """Write one subfolder per part. Rebalancing merges a small part's files and splits a large part's."""
-    (rows.hint("rebalance", _PART) if rebalance else rows).write.partitionBy(_PART).parquet(folder.path)
-    prefix = f"{_PART}="
-    return {name.removeprefix(prefix): f"{folder.path}/{name}" for name in folder.names() if name.startswith(prefix)}
