@@ -13,7 +13,7 @@ from tillstar.session import small_frame
 from tillstar.sources.csv_files import screen_csv
 from tillstar.sources.jdbc import Database, append_jdbc, create_table, scan_jdbc
 from tillstar.sources.store import quarantine_of
-from tillstar.sources.warehouse import CatalogTable, ConnectorTable, append_table, replace_table
+from tillstar.sources.warehouse import CatalogTable, ConnectorTable, DatabaseTable, append_table, replace_table
 
 
 @pytest.fixture
@@ -127,8 +127,9 @@ def test_staging_keeps_earlier_loads_and_quarantines_long_rows(spark, store, dat
     assert rows_of(store.read(quarantine_of("staging")), "row.line_id", "reason") == [(2, "too_long")] * 2
 
 
-def test_external_tables(spark, tmp_path):
-    for target in (CatalogTable("published_numbers"), ConnectorTable("orc", str(tmp_path / "orc"))):
+def test_external_tables(spark, database, tmp_path):
+    orc_files = ConnectorTable("orc", str(tmp_path / "orc"))
+    for target in (CatalogTable("published_numbers"), orc_files, DatabaseTable(database, "numbers")):
         append_table(spark.range(1), target)
         append_table(spark.range(1), target)
         assert target.read(spark).count() == 2

@@ -5,13 +5,15 @@ Each pass ends in a table in the shared folder, so plans stay short and a lost e
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.skew import KeyProfile, skew_safe_join, with_group_totals
 from tillstar.session import materialize
 
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 10
+_AFTER = [f"after_{steps}" for steps in range(STEPS_PER_PASS + 1)]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -53,35 +55,58 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """Weighted PageRank: each ``node`` with a ``score`` that is within ``tolerance`` of its limit, relatively.
+    """Weighted PageRank: each ``node`` with a ``score`` that is within the fraction ``tolerance`` of its limit.
 
     ``links`` has ``source``, ``target`` and ``weight``. Nodes without links jump uniformly, which only scales
-    the scores, so the loop solves ``x = 1 + A x`` and normalises at the end. If one more step would change no
-    ``x`` by more than r, none is off by more than the fraction r, which gives a proven stopping rule.
+    the scores, so the loop solves ``x = 1 + A x`` and normalises at the end. If no node's residual
+    ``1 + A x - x`` exceeds r, no ``x`` is off by more than the fraction r, which gives a proven stopping rule.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     weighed = with_group_totals(links, ["source"], {"outgoing": F.sum("weight")})
-    flows = materialize(weighed.select("source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("flow")))
+    flow = damping * F.col("weight") / F.col("outgoing")
+    flows = materialize(weighed.select(F.col("source").alias("node"), "target", flow.alias("flow")))
     profile = KeyProfile(flows)
-    jumps = nodes.select("node", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
 
-    def step(scores: DataFrame) -> DataFrame:
-        sent = skew_safe_join(flows, scores.withColumnRenamed("node", "source"), ["source"], profile=profile)
-        received = sent.select("target", F.col("flow") * F.col("score"), F.col("flow") * F.col("previous"))
-        return jumps.union(received).groupBy("node").agg(*[F.sum(name).alias(name) for name in ("score", "previous")])
-
-    scores = jumps.withColumn("previous", F.lit(0.0))
+    state = nodes.select("node", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual"))
     while True:
-        for _ in range(STEPS_PER_PASS):
-            scores = step(scores)
-        scores = materialize(scores)
-        change = F.col("score") - F.col("previous")
-        size, total, gain, residual = scores.agg(F.count("*"), F.sum("score"), F.sum(change), F.max(F.abs(change))).first()
-        if size == 0 or residual <= tolerance / 2:
-            return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
-        if abs(gain) < size / 3 and damping**STEPS_PER_PASS < 1 / 3:
-            # Scaling so that a step keeps the total skips the slowest part of the approach. Under these
-            # conditions it can set the error back by less than the next pass gains.
-            scale = size / (size - gain)
-            scores = scores.withColumns({"score": 1 + scale * (F.col("score") - 1), "previous": scale * F.col("previous")})
+        state, total, largest_residual = _corrected(materialize(_walk(state, flows, profile)))
+        if largest_residual <= tolerance / 2.5:
+            return state.select("node", (F.col("score") / total).alias("score"))
+
+
+def _walk(state: DataFrame, flows: DataFrame, profile: KeyProfile) -> DataFrame:
+    """Send the residuals along the links. ``after_<k>`` is what reaches a node in exactly k steps."""
+    nothing = F.lit(0.0)
+    start = state.select("node", "score", "residual", *[nothing] * STEPS_PER_PASS).toDF("node", "score", *_AFTER)
+    passed_on = [F.col("flow") * F.col(name) for name in _AFTER[:-1]]
+    sums = [F.sum(name).alias(name) for name in ("score", *_AFTER)]
+    walked = start
+    for _ in range(STEPS_PER_PASS):
+        sent = skew_safe_join(flows, walked, ["node"], profile=profile).select("target", nothing, nothing, *passed_on)
+        walked = start.union(sent).groupBy("node").agg(*sums)
+    return walked
+
+
+def _corrected(walked: DataFrame) -> tuple[DataFrame, float, float]:
+    """Add a weighted sum of the steps to the scores. Returns the new state, its total and its largest residual.
+
+    Least-squares weights (restarted GMRES; Saad and Schultz, 1986) about halve the number of steps. Weights
+    of one are plain iteration, which always converges, and are used whenever they leave less.
+    """
+    size = len(_AFTER)
+    products = ", ".join(f"coalesce(sum({first} * {second}), 0)" for first in _AFTER for second in _AFTER)
+    gram = np.reshape(walked.selectExpr(f"array({products})").first()[0], (size, size))
+    removes = np.eye(size, size - 1) - np.eye(size, size - 1, k=-1)
+    fitted = np.linalg.lstsq(removes.T @ gram @ removes, removes.T @ gram[0], rcond=None)[0]
+
+    def mix(weights: np.ndarray) -> Column:
+        return F.expr(" + ".join(f"{weight:.17e} * {name}" for weight, name in zip(weights, _AFTER)))
+
+    options = [
+        (F.col("score") + mix(weights), F.col(_AFTER[0]) - mix(removes @ weights))
+        for weights in (fitted, np.ones(size - 1))
+    ]
+    figures = [F.struct(F.sum(F.abs(residual)), F.sum(score), F.max(F.abs(residual))) for score, residual in options]
+    (score, residual), (_, total, largest) = min(zip(options, walked.agg(*figures).first()), key=lambda o: o[1][0] or 0)
+    return walked.select("node", score.alias("score"), residual.alias("residual")), total or 1.0, largest or 0.0

@@ -21,7 +21,7 @@ SELECT (2 - grouping(date_year) - grouping(date_month))::INT AS time_level,
        (2 - grouping(sku_brand) - grouping(item_id))::INT AS product_level, date_year, date_month, sku_brand, item_id,
        count(*) AS lines, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers, {_SALES}, {_UNITS}
 FROM paid JOIN stored_dates ON order_date = date_id JOIN stored_skus USING (sku_id)
-GROUP BY ROLLUP (date_year, date_month), ROLLUP (sku_brand, item_id)
+GROUP BY ROLLUP (date_year, date_month), ROLLUP (sku_brand, item_id) HAVING lines > 0
 """
 
 DAILY_SALES_TREND = f"""

@@ -1,4 +1,4 @@
-"""Tables outside the store that dashboards read: Spark catalog tables and warehouse connectors."""
+"""Tables outside the store that dashboards read: catalog tables, warehouse connectors and databases."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstar.sources.jdbc import Database, append_jdbc, scan_jdbc
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -37,7 +39,21 @@ class ConnectorTable:
         return spark.read.load(self.name, format=self.format, **self.options)
 
 
-ExternalTable = CatalogTable | ConnectorTable
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table in a relational database. Its rows change in one transaction, and its definition stays."""
+
+    database: Database
+    name: str
+
+    def write(self, rows: DataFrame, mode: str) -> None:
+        append_jdbc(rows, self.database, self.name, replace=mode == "overwrite")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return scan_jdbc(spark, self.database, f"SELECT * FROM {self.name}")
+
+
+ExternalTable = CatalogTable | ConnectorTable | DatabaseTable
 
 
 def replace_table(rows: DataFrame, target: ExternalTable) -> None:

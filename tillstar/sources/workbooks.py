@@ -18,6 +18,7 @@ from tillstar.operators.expand import expand_rows
 from tillstar.operators.screening import Screened, unchanged
 from tillstar.sources import xlsx
 
+_FILES = "path string, modificationTime timestamp, length long, content binary"
 _DECODED = (
     StructType()
     .add("sheet_name", StringType())
@@ -41,14 +42,10 @@ class Sheet:
     complete_rows_only: bool = False
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_workbook_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
     """The .xlsx files in and below ``folder``, in the form of the uploads table. Ids are hashes of paths."""
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    return as_uploads(files)
-
-
-def as_uploads(files: DataFrame) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source in the form of the uploads table."""
+    reader = (spark.readStream if as_stream else spark.read).schema(_FILES)
+    files = reader.load(folder, format="binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
     return files.select(
         F.xxhash64("path").alias("workbook_id"),
         F.col("path").alias("file_name"),
