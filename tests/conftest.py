@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tillstar.operators import skew
 from tillstar.session import build_session
+from tillstar.sources.jdbc import Database
 from tillstar.sources.store import Store
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -44,6 +45,12 @@ def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> Iterator[Database]:
+    with Database.in_process(spark) as trial:
+        yield trial
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""

@@ -5,7 +5,6 @@ from tests.comparing import rows_of
 from tillstar.cli import main
 from tillstar.schemas import TRANSACTION_HEADERS
 from tillstar.session import small_frame
-from tillstar.sources.jdbc import Database
 
 
 @pytest.fixture
@@ -29,8 +28,8 @@ def test_loading_the_mart_job_by_job(spark, store, run, tmp_path, capsys):
     assert "dim_date\t731\t6\n" in capsys.readouterr().out
 
 
-def test_a_table_goes_to_a_database_and_back(spark, store, run, tmp_path):
-    url = Database.in_process(spark).url
+def test_a_table_goes_to_a_database_and_back(spark, store, database, run, tmp_path):
+    url = database.url
     building.skus(spark, "007", "NA").write.parquet(str(tmp_path / "skus"))
     assert run("adopt", "--table", "dim_sku", "--parquet", tmp_path / "skus") == 0
     assert run("publish", "--table", "dim_sku", "--format", "jdbc", "--option", f"url={url}", "--to", "skus") == 0

@@ -8,10 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.building import DAY, NOON
 from tests.comparing import assert_same_rows, rows_of
 from tillstar.operators import expand
 from tillstar.plans.social import queries
-from tillstar.plans.social.pages import SEARCH_RESULTS, SEE_MORE
+from tillstar.plans.social.pages import SEARCH_RESULTS, SEE_MORE, PostLayout, search_page_posts
+from tillstar.schemas import SEARCH_PAGES
 from tillstar.session import small_frame
 from tillstar.sources import markup
 from tillstar.sources.markup import Selector
@@ -126,6 +128,14 @@ def test_posts_of_the_search_pages(spark, small_dir):
     assert_same_rows(stream_keyword_posts(spark, small_dir), [row for row in captions if "velquo" in row[-1].lower()])
 
 
+def test_searching_pages_resolves_every_kind_of_label(spark):
+    layout = PostLayout(Selector("li"), {"caption": Selector("p"), "influencer": Selector("a"), "created": Selector("i")})
+    labels = ["2024-03-05", "5 มีนาคม 2567", "13h", "12h", "2d", "2024-02-30", ""]
+    page = "".join(f"<li><p>#ACME</p><i>{label}</i></li><li><p>other</p><i>{label}</i></li>" for label in labels)
+    pages = small_frame(spark, [(1, None, NOON, page), (2, None, NOON, None)], SEARCH_PAGES)
+    assert rows_of(search_page_posts(pages, "acme", DAY, DAY, layout)) == [(1, n, DAY, "", "#ACME") for n in (0, 2, 4)]
+
+
 def test_truncated_posts(spark, small_dir):
     spans = [(page["page_id"], n, node.first_text()) for page, n, node in matches(small_dir, "search_pages", Selector("span"))]
     buttons = [span for span in spans if any(marker in (span[2] or "") for marker in SEE_MORE)]

@@ -5,7 +5,7 @@ import pytest
 from tests import building
 from tests.comparing import rows_of
 from tillstar.plans.mart import loads
-from tillstar.plans.mart.queries import control_totals
+from tillstar.plans.mart.audit import control_totals
 from tillstar.schemas import PRODUCT_HEADERS, TRANSACTION_HEADERS
 from tillstar.sources.store import Store, quarantine_of
 

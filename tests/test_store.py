@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tillstar.operators.screening import screen
 from tillstar.session import materialize, shared_folder
-from tillstar.sources.store import Store, quarantine_of
+from tillstar.sources.store import ConflictError, Store, quarantine_of
 
 
 def test_append_and_replace(spark, store):
@@ -32,28 +32,46 @@ def test_a_table_can_be_replaced_from_itself_while_it_is_read(spark, store):
 def test_a_failed_change_publishes_and_leaves_nothing(spark, store):
     with store.change() as change:
         change.replace("numbers", spark.range(2))
-    with pytest.raises(Exception, match="broken row"), store.change("load") as change:
+    with pytest.raises(Exception, match="broken row"), store.change() as change:
+        change.claim_load("job", 1)
         change.replace("numbers", spark.range(5))
         change.append("other", spark.range(9).select(F.when(F.col("id") == 7, F.raise_error("broken row")).otherwise(1)))
     assert rows_of(store.read("numbers")) == [(0,), (1,)]
     assert list(store.snapshot().tables) == ["numbers"]
-    assert store.unused_folders() == [] and not store.has_load("load")
+    assert store.unused_folders() == [] and not store.snapshot().loads
 
 
-def test_the_slower_of_two_writers_fails(spark, store):
-    with pytest.raises(FileExistsError), store.change() as slower:
+def test_jobs_on_different_tables_can_overlap(spark, store):
+    with store.change() as slower:
+        slower.replace("slow", spark.range(1))
+        with store.change() as faster:
+            faster.replace("fast", spark.range(2))
+    assert [store.read(table).count() for table in ("slow", "fast")] == [1, 2]
+
+
+def test_the_slower_of_two_writers_of_a_table_fails(spark, store):
+    with pytest.raises(ConflictError, match="numbers"), store.change() as slower:
         slower.replace("numbers", spark.range(1))
         with store.change() as faster:
             faster.replace("numbers", spark.range(2))
     assert store.read("numbers").count() == 2 and store.unused_folders() == []
 
 
-def test_a_load_is_published_once(store):
-    with store.change("first"):
-        pass
-    assert store.has_load("first")
-    with pytest.raises(ValueError, match="already published"), store.change("first"):
-        pass
+def test_a_load_is_claimed_once_in_any_order(store):
+    claimed = []
+    for number in (1, 2, 5, 2, 4, 5, 3, 1):
+        with store.change() as change:
+            claimed += [number] * change.claim_load("job", number)
+    assert claimed == [1, 2, 5, 4, 3] and store.snapshot().version == 5
+
+
+def test_compacting_keeps_rows_and_parts(spark, store):
+    with store.change() as change:
+        for size in (1, 2):
+            change.append_parts("numbers", spark.range(size), F.col("id"))
+        change.compact("numbers")
+    assert [len(folders) for folders in store.snapshot().folders("numbers").values()] == [1, 1]
+    assert rows_of(store.snapshot().read("numbers", parts=["0"])) == [(0,), (0,)]
 
 
 def test_rejected_rows_go_to_the_quarantine(spark, store):

@@ -11,16 +11,11 @@ from tillstar.plans.warehouse import transfers
 from tillstar.schemas import DIM_SKU, TRANSACTIONS, without_lengths
 from tillstar.session import small_frame
 from tillstar.sources.csv_files import screen_csv
-from tillstar.sources.jdbc import Database, append_jdbc, create_table, scan_jdbc
+from tillstar.sources.jdbc import append_jdbc, create_table, scan_jdbc
 from tillstar.sources.store import quarantine_of
 from tillstar.sources.warehouse import CatalogTable, ConnectorTable, DatabaseTable, append_table, replace_table
 
 
-@pytest.fixture
-def database(spark):
-    return Database.in_process(spark)
-
-
 def table_names(spark, database) -> list[str]:
     return database.execute(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
 

@@ -215,6 +215,13 @@ def adopt(spark: SparkSession, options: Options) -> None:
         change.adopt(options.table, options.parquet)
 
 
+@_job("store", "table")
+def compact(spark: SparkSession, options: Options) -> None:
+    """Merge the small files that many appends leave in a table."""
+    with Store(spark, options.store).change() as change:
+        change.compact(options.table)
+
+
 @_job("store")
 def audit(spark: SparkSession, options: Options) -> None:
     """Print each table's rows and columns, and the folders that are no longer needed."""

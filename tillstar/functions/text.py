@@ -8,9 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)
+
+
 def lower(text: Column) -> Column:
-    """Lower case by Unicode's own rules. Spark's plain ``lower`` follows the machine's locale."""
-    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+    """Lower case by Unicode's own rules. Beyond ASCII, Spark's faster ``lower`` follows the machine's locale."""
+    by_unicode = F.lower(F.collate(text, "UNICODE")).cast("string")
+    return F.when(is_ascii(text), F.lower(text)).otherwise(by_unicode)
 
 
 def mentions(text: Column, keyword: str) -> Column:

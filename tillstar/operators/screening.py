@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+REASON_SEPARATOR = ", "
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -46,7 +48,7 @@ def failed_checks(checks: Mapping[str, Column]) -> Column:
 
 
 def joined_reasons(reasons: Iterable[Column]) -> Column:
-    return F.nullif(F.concat_ws(", ", *reasons), F.lit(""))
+    return F.nullif(F.concat_ws(REASON_SEPARATOR, *reasons), F.lit(""))
 
 
 def unchanged(names: Iterable[str]) -> dict[str, Column]:

@@ -18,10 +18,10 @@ def merge_post_archive(store: Store, sightings: DataFrame, load: int) -> None:
     The archive is stored by the month in which a post was first seen. Scrapes mostly see recent posts, so
     old months are searched by key but rarely rewritten.
     """
-    if store.has_load(name := f"post_archive:{load}"):
-        return
     captioned = sightings.where(F.col("caption") != "").fillna("", "influencer")
-    with store.change(name) as change:
+    with store.change() as change:
+        if not change.claim_load("post_archive", load):
+            return
         fresh = first_deliveries(change, "post_sightings", captioned, "sighting_id", "captured_at")
         updates = fresh.select(
             *POST_KEY,

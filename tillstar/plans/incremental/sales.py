@@ -18,8 +18,8 @@ from tillstar.sources.store import Change, Store, quarantine_of
 
 def merge_order_fact(store: Store, lines: DataFrame, load: int) -> None:
     """Merge a load into ``order_fact``: new orders are inserted, and those with late lines are restated."""
-    if not store.has_load(name := f"order_fact:{load}"):
-        with store.change(name) as change:
+    with store.change() as change:
+        if change.claim_load("order_fact", load):
             restate_orders(change, "order_fact", lines, load)
 
 
@@ -40,8 +40,6 @@ def restate_orders(change: Change, table: str, lines: DataFrame, load: int) -> N
 
 def upsert_latest_lines(store: Store, lines: DataFrame, load: int) -> None:
     """Keep the newest version of each line key in ``latest_lines``, and count its ``versions``."""
-    if store.has_load(name := f"latest_lines:{load}"):
-        return
     values = [*LINE_AMOUNTS, *ORDER_AMOUNTS, "line_id", "loaded_at"]
 
     def merge(versions: DataFrame) -> DataFrame:
@@ -50,7 +48,9 @@ def upsert_latest_lines(store: Store, lines: DataFrame, load: int) -> None:
         return merged.select(*LINE_KEY, "newest.*", "versions")
 
     keyed = screen(lines, {"null_key": any_null(LINE_KEY)})
-    with store.change(name) as change:
+    with store.change() as change:
+        if not change.claim_load("latest_lines", load):
+            return
         change.append(quarantine_of("latest_lines"), keyed.rejected)
         fresh = first_deliveries(change, "line_versions", keyed.accepted, "line_id", "loaded_at")
         updates = fresh.select(*LINE_KEY, *values, F.lit(1).alias("versions"))
@@ -59,8 +59,6 @@ def upsert_latest_lines(store: Store, lines: DataFrame, load: int) -> None:
 
 def refresh_daily_sku_sales(store: Store, lines: DataFrame, load: int) -> None:
     """Add a load's paid lines to ``daily_sku_sales``. The months that it rewrites are marked ``written_by`` it."""
-    if store.has_load(name := f"daily_sku_sales:{load}"):
-        return
     key = ["order_date", "sku_id"]
     paid = filter_positive_total(lines, *key)
     updates = paid.groupBy(*key).agg(
@@ -73,5 +71,6 @@ def refresh_daily_sku_sales(store: Store, lines: DataFrame, load: int) -> None:
     def merge(totals: DataFrame) -> DataFrame:
         return add_up(totals, key).withColumn("written_by", F.lit(load))
 
-    with store.change(name) as change:
-        upsert_months(change, "daily_sku_sales", updates, "order_date", months_of(paid, "order_date"), merge)
+    with store.change() as change:
+        if change.claim_load("daily_sku_sales", load):
+            upsert_months(change, "daily_sku_sales", updates, "order_date", months_of(paid, "order_date"), merge)

@@ -8,18 +8,16 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstar.plans.mart import dimensions, facts, gate, loads, orders
-from tillstar.schemas import LINE_KEY, ORDER_KEY, SALES_BY_SKU
+from tillstar.plans.mart.audit import control_totals, quarantine_summary
+from tillstar.schemas import SALES_BY_SKU
 from tillstar.sources.store import Store
 from tillstar.sources.tables import read_table, read_tables, table_path
 
 RUN_DATE = date(2024, 6, 15)
-PRIMARY_KEYS = {"dim_date": ["date_id"], "dim_sku": ["sku_id"], "sales_by_sku": LINE_KEY, "total_by_order": ORDER_KEY}
 _STORED_AS = {"dim_date": "stored_dates", "dim_sku": "stored_skus"}
 
 
@@ -32,23 +30,6 @@ def scratch_mart(spark: SparkSession, data_dir: str, *stored_dimensions: str) ->
     return store
 
 
-def control_totals(store: Store) -> DataFrame:
-    """Per mart table: its rows, its distinct primary keys and, for the facts, its sales and quantity."""
-    snapshot = store.snapshot()
-
-    def totals(table: str, key: list[str]) -> DataFrame:
-        rows = snapshot.read(table)
-        sums = {name: F.sum(name) if name in rows.columns else F.lit(None) for name in ("sales", "quantity")}
-        return rows.agg(
-            F.lit(table).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(*key).alias("key_count"),
-            *[total.cast("long").alias(name) for name, total in sums.items()],
-        )
-
-    return reduce(DataFrame.union, [totals(table, key) for table, key in PRIMARY_KEYS.items()])
-
-
 def dim_date_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The calendar, extended over the year of ``run_date`` and the next."""
     store = scratch_mart(spark, data_dir, "dim_date")
@@ -88,6 +69,11 @@ def order_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_promotion(read_table(spark, data_dir, "order_lines"))
 
 
+def attach_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged line, paid or not, with the whole promotion of its own order."""
+    return orders.attach_promotion(read_table(spark, data_dir, "order_lines"), match_date=True)
+
+
 def sales_by_sku_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line fact as published, without its quarantined rows."""
     store = scratch_mart(spark, data_dir, "dim_date", "dim_sku")
@@ -108,6 +94,20 @@ def total_by_order_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("total_by_order")
 
 
+def total_by_order_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrected order fact as published: an order id on several dates no longer multiplies its sums."""
+    store = scratch_mart(spark, data_dir, "dim_date")
+    loads.load_total_by_order(store, read_table(spark, data_dir, "order_lines"), match_date=True)
+    return store.read("total_by_order")
+
+
+def mart_quarantine_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How many rows a refresh from the staged lines and the product sheet refuses, per table and reason."""
+    store = scratch_mart(spark, data_dir, "dim_date", "dim_sku")
+    loads.refresh_mart(store, *read_tables(spark, data_dir, "order_lines", "product_sheet"), run_date)
+    return quarantine_summary(store)
+
+
 def sales_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of an all-or-nothing load of both facts."""
     store = scratch_mart(spark, data_dir, "dim_date", "dim_sku")

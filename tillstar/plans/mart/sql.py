@@ -79,14 +79,19 @@ FROM starts WINDOW timeline AS (PARTITION BY sku_id ORDER BY uploaded_at)
 """
 
 ATTACH_PROMOTION = f"""
-SELECT l.*, o.promotion FROM order_lines l LEFT JOIN ({ORDER_PROMOTION}) o
+SELECT l.*, promotion FROM order_lines l LEFT JOIN ({ORDER_PROMOTION}) USING (order_id, customer_id, order_date)
+"""
+
+_PAIRS = f"""
+SELECT l.*, o.promotion, o.order_id IS NULL OR o.order_date = l.order_date AS own_order
+FROM order_lines l LEFT JOIN ({ORDER_PROMOTION}) o
     ON if(l.order_date IS NULL, NULL, l.order_id) = o.order_id AND l.customer_id = o.customer_id
 """
 
 
 def _checked_line_fact(dates: str, skus: str) -> str:
     return f"""
-SELECT order_id, customer_id, order_date, sku_id, sales - promotion AS net, quantity, return_q,
+SELECT order_id, customer_id, order_date, sku_id, sales - promotion AS net, quantity, return_q, own_order,
        (promotion / count(*) OVER (PARTITION BY order_id))::FLOAT AS share,
        NOT {FULL_ORDER_KEY} OR sku_id IS NULL AS null_key,
        {FULL_ORDER_KEY} AND count(sku_id) OVER (PARTITION BY order_id, customer_id, order_date, sku_id) > 1
@@ -94,11 +99,11 @@ SELECT order_id, customer_id, order_date, sku_id, sales - promotion AS net, quan
        order_date IS NOT NULL AND order_date NOT IN (SELECT date_id FROM {dates}) AS unknown_date,
        sku_id IS NOT NULL AND sku_id NOT IN (SELECT sku_id FROM {skus}) AS unknown_sku,
        net IS DISTINCT FROM try_cast(net AS INT) AS overflow
-FROM ({ATTACH_PROMOTION}) WHERE total > 0
+FROM ({_PAIRS}) WHERE total > 0
 """
 
 
-def _checked_order_fact(dates: str) -> str:
+def _checked_order_fact(dates: str, promoted_lines: str = _PAIRS) -> str:
     return f"""
 SELECT *, NOT {FULL_ORDER_KEY} AS null_key, false AS repeated_key,
        order_date IS NOT NULL AND order_date NOT IN (SELECT date_id FROM {dates}) AS unknown_date,
@@ -108,7 +113,7 @@ FROM (
     SELECT order_id, customer_id, order_date, sum(sales) AS sales, sum(quantity) AS quantity, sum(return_q) AS return_q,
            round({mean("net_sales")})::INT AS net_sales, round({mean("shipping_fee")})::INT AS shipping_fee,
            round({mean("total")})::INT AS total, avg(promotion)::FLOAT AS promotion
-    FROM ({ATTACH_PROMOTION}) GROUP BY ALL)
+    FROM ({promoted_lines}) GROUP BY ALL)
 """
 
 
@@ -119,16 +124,17 @@ FROM ({_checked_line_fact(dates, skus)}) WHERE NOT (null_key OR repeated_key OR
 """
 
 
-def _order_fact(dates: str) -> str:
+def _order_fact(dates: str, promoted_lines: str = _PAIRS) -> str:
     return f"""
 SELECT order_id, customer_id, order_date, sales::INT AS sales, quantity::SMALLINT AS quantity,
        return_q::SMALLINT AS return_q, net_sales, shipping_fee, total, promotion
-FROM ({_checked_order_fact(dates)}) WHERE NOT (null_key OR unknown_date OR overflow)
+FROM ({_checked_order_fact(dates, promoted_lines)}) WHERE NOT (null_key OR unknown_date OR overflow)
 """
 
 
 SALES_BY_SKU_LOAD = _line_fact("stored_dates", "stored_skus")
 TOTAL_BY_ORDER_LOAD = _order_fact("stored_dates")
+TOTAL_BY_ORDER_CORRECTED = _order_fact("stored_dates", ATTACH_PROMOTION)
 
 SALES_LOAD_GATE = f"""
 WITH counts AS (
@@ -154,10 +160,23 @@ UNION ALL SELECT 'total_by_order', count(*), count(DISTINCT (order_id, customer_
 FROM ({_order_fact("dim_date")})
 """
 
+MART_QUARANTINE_SUMMARY = f"""
+WITH dim_date AS ({DIM_DATE_LOAD}), dim_sku AS ({DIM_SKU_LOAD}),
+flags AS (
+    SELECT 'dim_sku' AS table_name, {TOO_LONG} AS too_long,
+           NOT too_long AND sku_id NOT IN (SELECT sku_id FROM stored_skus)
+               AND count(*) OVER (PARTITION BY sku_id, too_long) > 1 AS repeated_key
+    FROM product_sheet WHERE NOT {INCOMPLETE}
+    UNION ALL BY NAME
+    SELECT 'sales_by_sku' AS table_name, * FROM ({_checked_line_fact("dim_date", "dim_sku")}) WHERE own_order
+    UNION ALL BY NAME SELECT 'total_by_order' AS table_name, * FROM ({_checked_order_fact("dim_date")}))
+SELECT table_name, reason, count(*) AS row_count
+FROM flags UNPIVOT (failed FOR reason IN (too_long, null_key, repeated_key, unknown_date, unknown_sku, overflow))
+WHERE failed GROUP BY ALL
+"""
+
 SALES_BY_SKU_ALLOCATED = f"""
-WITH paid AS (
-    SELECT l.*, promotion, count(*) OVER (PARTITION BY order_id) AS n
-    FROM order_lines l LEFT JOIN ({ORDER_PROMOTION}) USING (order_id, customer_id, order_date) WHERE total > 0)
+WITH paid AS (SELECT *, count(*) OVER (PARTITION BY order_id) AS n FROM ({ATTACH_PROMOTION}) WHERE total > 0)
 SELECT line_id, order_id, customer_id, order_date, sku_id,
        (2 * (paid.sales * n - paid.promotion) + sign(paid.sales * n - paid.promotion) * n) // (2 * n) AS sales,
        quantity, return_q, (paid.promotion / n)::FLOAT AS promotion

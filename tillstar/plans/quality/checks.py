@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
 from tillstar.functions.money import sum_or_zero
-from tillstar.functions.text import lower
+from tillstar.functions.text import is_ascii, lower
 from tillstar.operators import keys
 from tillstar.operators.screening import any_of, named
 from tillstar.operators.skew import KeyProfile, with_group_totals
 from tillstar.plans.mart.facts import foreign_keys
 from tillstar.plans.mart.orders import filter_positive_total, is_paid, order_totals
 from tillstar.schemas import LINE_KEY, ORDER_KEY
+from tillstar.session import materialize
 
 # The columns on which an order's lines should agree, by the name of their distinct count.
 _ORDER_VALUES = {
@@ -63,23 +64,12 @@ def key_spelling_collisions(
     rows: DataFrame, columns: Sequence[str] = ("order_id", "customer_id", "sku_id")
 ) -> DataFrame:
     """Ids that a database ignoring case and accents would take for one key, with the commonest as ``preferred``."""
-    spellings = (
-        rows.unpivot([], list(columns), "column_name", "spelling")
-        .dropna()
-        .groupBy("column_name", "spelling")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("folded", _folded(F.col("spelling")))
-    )
-    collisions = (
-        spellings.groupBy("column_name", "folded")
-        .agg(
-            F.count("*").alias("spellings"),
-            F.min_by("spelling", F.struct(-F.col("row_count"), "spelling")).alias("preferred"),
-        )
-        .where(F.col("spellings") > 1)
-    )
-    colliding = spellings.join(collisions, ["column_name", "folded"])
-    return colliding.select("column_name", "spelling", "row_count", "preferred")
+    ids = rows.unpivot([], list(columns), "column_name", "spelling").dropna()
+    counted = ids.groupBy("column_name", "spelling").agg(F.count("*").alias("row_count"))
+    spellings = materialize(counted.withColumn("folded", _folded(F.col("spelling"))))
+    totals = {"spellings": F.count("*"), "preferred": F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))}
+    grouped = with_group_totals(spellings, ["column_name", "folded"], totals)
+    return grouped.where(F.col("spellings") > 1).select("column_name", "spelling", "row_count", "preferred")
 
 
 def _folded(spelling: Column) -> Column:
@@ -89,7 +79,7 @@ def _folded(spelling: Column) -> Column:
     def decompose(texts: pd.Series) -> pd.Series:
         return texts.str.normalize("NFD")
 
-    decomposed = F.coalesce(decompose(F.when(F.octet_length(spelling) > F.length(spelling), spelling)), spelling)
+    decomposed = F.coalesce(decompose(F.when(~is_ascii(spelling), spelling)), spelling)
     return lower(F.regexp_replace(decomposed, r"[̀-ͯ]", ""))
 
 

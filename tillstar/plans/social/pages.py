@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.labels import absolute_label_date, relative_label_date
+from tillstar.functions.text import mentions
 from tillstar.operators.screening import any_of
 from tillstar.sources.markup import Selector
 from tillstar.sources.pages import count_elements, explode_first_texts, extract_records
@@ -52,6 +55,23 @@ def load_posts(store: Store, pages: DataFrame, layout: PostLayout = SEARCH_RESUL
         change.replace("posts", extract_posts(pages, layout))
 
 
+def search_page_posts(
+    pages: DataFrame, keyword: str, start: date, end: date, layout: PostLayout = SEARCH_RESULTS
+) -> DataFrame:
+    """The posts in ``pages`` that mention ``keyword`` and were created from ``start`` to ``end``.
+
+    Every form of created label counts; an age such as ``5h`` is taken from the page's ``captured_at``.
+    """
+    label = F.col("created")
+    posted_on = F.coalesce(absolute_label_date(label), relative_label_date(label, F.col("captured_at")))
+    return (
+        extract_posts(pages, layout, keep=["page_id", "captured_at"])
+        .where(mentions(F.col("caption"), keyword))
+        .select("page_id", "post_index", posted_on.alias("posted_on"), "influencer", "caption")
+        .where(F.col("posted_on").between(start, end))
+    )
+
+
 def count_posts(pages: DataFrame, layout: PostLayout = SEARCH_RESULTS) -> DataFrame:
     """Each page's number of ``posts``. Zero points to an empty or failed capture."""
     return count_elements(pages, layout.post, keep=["page_id", "url"]).withColumnRenamed("elements", "posts")

@@ -72,6 +72,17 @@ def search_posts(
     return posts.search_posts(read_table(spark, data_dir, "scraped_posts"), keyword, start, end)
 
 
+def search_page_posts(
+    spark: SparkSession,
+    data_dir: str,
+    keyword: str = SHOP_KEYWORD,
+    start: date = date(2024, 1, 1),
+    end: date = date(2024, 12, 31),
+) -> DataFrame:
+    """The same search straight on the stored pages, with written and relative labels resolved to dates."""
+    return pages.search_page_posts(read_table(spark, data_dir, "search_pages"), keyword, start, end)
+
+
 def resolve_post_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date behind each sighting's created label."""
     return posts.resolve_post_dates(read_table(spark, data_dir, "scraped_posts"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillstar.functions.dates import periods
 from tillstar.operators.conform import project_columns
 from tillstar.plans.warehouse import transfers
 from tillstar.schemas import ORDER_LINES, TRANSACTIONS
+from tillstar.session import materialize
 from tillstar.sources.jdbc import Database, create_table, scan_jdbc
 from tillstar.sources.store import Store
 from tillstar.sources.tables import read_table
@@ -33,12 +35,11 @@ def database_staging_append(spark: SparkSession, data_dir: str, database: Databa
 
     Without a ``database``, one inside this process stands in, which executors elsewhere cannot reach.
     """
-    database = database or Database.in_process(spark)
     lines = read_table(spark, data_dir, "order_lines")
     quarantine = Store.scratch(spark, "staging")
-    create_table(spark, database, "staging", TRANSACTIONS)
-    first_load = F.col("loaded_at") < F.lit(date(2024, 1, 1))
-    for load in (first_load, ~first_load):
-        transfers.append_to_staging(database, "staging", lines.where(load), quarantine)
-    staged = scan_jdbc(spark, database, "SELECT * FROM staging", split_by="order_id")
-    return staged.withColumns(project_columns(TRANSACTIONS))
+    with nullcontext(database) if database else Database.in_process(spark) as target:
+        create_table(spark, target, "staging", TRANSACTIONS)
+        for load in periods("loaded_at", [date(2024, 1, 1)]):
+            transfers.append_to_staging(target, "staging", lines.where(load), quarantine)
+        staged = scan_jdbc(spark, target, "SELECT * FROM staging", split_by="order_id")
+        return materialize(staged.withColumns(project_columns(TRANSACTIONS)))

@@ -7,8 +7,8 @@ JSON file that lists the folders of each table::
     <root>/_versions/00000007.json
     <root>/dim_sku/<write id>/...
 
-Readers follow the newest list. A store has one writer at a time; a second one fails when it publishes.
-Folders of earlier versions stay for readers that still use them; `Store.unused_folders` names them.
+Readers follow the newest list. Jobs may run side by side, but of two that write the same table the later
+one fails. Folders of earlier versions stay for readers that still use them; `Store.unused_folders` names them.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,10 +40,14 @@ def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
 
+class ConflictError(RuntimeError):
+    """Another job published a change to the same table first."""
+
+
 class Snapshot:
     """The tables of a store at one version."""
 
-    def __init__(self, root: Folder, version: int, tables: dict[str, dict], loads: list[str]):
+    def __init__(self, root: Folder, version: int, tables: dict[str, dict], loads: dict[str, list[list[int]]]):
         self.spark = root.spark
         self.root = root
         self.version = version
@@ -71,9 +76,21 @@ class Change(Snapshot):
     """The next version while it is being written. It reads its own writes; nobody else sees them yet."""
 
     def __init__(self, base: Snapshot):
-        super().__init__(base.root, base.version + 1, base.tables, base.loads)
+        super().__init__(base.root, base.version + 1, deepcopy(base.tables), deepcopy(base.loads))
+        self._base = base
         self._written: list[str] = []
 
+    def claim_load(self, job: str, number: int) -> bool:
+        """Note that this change applies a job's numbered load. False if an earlier one did, so skip the work."""
+        spans = self.loads.setdefault(job, [])
+        if any(first <= number <= last for first, last in spans):
+            return False
+        if spans and spans[-1][1] == number - 1:
+            spans[-1][1] = number
+        else:
+            spans.append([number, number])
+        return True
+
     def adopt(self, table: str, path: str) -> None:
         """Start ``table`` as existing Parquet files, which are neither copied nor ever changed."""
         if table in self.tables:
@@ -118,6 +135,28 @@ class Change(Snapshot):
         parted = rows.withColumn(_PART, part.cast("string")).hint("rebalance", _PART)
         return self._register(table, rows.schema, self._write_parts(table, parted))
 
+    def compact(self, table: str) -> None:
+        """Rewrite each part of ``table`` that appends have spread over several folders."""
+        schema = self.read(table).schema
+        for part, folders in self.folders(table).items():
+            if len(folders) > 1:
+                merged = self._new_folder(table)
+                self._scan(folders, schema).hint("rebalance").write.parquet(self.root.resolve(merged))
+                self.folders(table)[part] = [merged]
+
+    def has_edits(self) -> bool:
+        return (self.tables, self.loads) != (self._base.tables, self._base.loads)
+
+    def move_onto(self, newer: Snapshot) -> None:
+        """Follow a version that was published meanwhile, or give up if that changed the same tables."""
+        try:
+            self.tables = _combined(self._base.tables, self.tables, newer.tables)
+            self.loads = _combined(self._base.loads, self.loads, newer.loads)
+        except ConflictError:
+            self.discard()
+            raise
+        self._base, self.version = newer, newer.version + 1
+
     def discard(self) -> None:
         """Remove the folders that this change wrote."""
         for folder in self._written:
@@ -160,33 +199,29 @@ class Store:
         versions = self.root / _VERSIONS
         names = [name for name in versions.names() if name.endswith(".json")]
         if not names:
-            return Snapshot(self.root, 0, {}, [])
+            return Snapshot(self.root, 0, {}, {})
         return Snapshot(self.root, int(names[-1].removesuffix(".json")), **json.loads(versions.read_text(names[-1])))
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         return self.snapshot().read(table, schema)
 
-    def has_load(self, load: str) -> bool:
-        """Whether a change was published under this name. Jobs ask this to make replays harmless."""
-        return load in self.snapshot().loads
-
     @contextmanager
-    def change(self, load: str | None = None) -> Iterator[Change]:
+    def change(self) -> Iterator[Change]:
         """Publish the block's writes when it ends. If it raises, nothing is published or left behind."""
         change = Change(self.snapshot())
-        if load in change.loads:
-            raise ValueError(f"load {load!r} was already published")
         try:
             yield change
         except BaseException:
             change.discard()
             raise
-        listing = {"tables": change.tables, "loads": change.loads + ([] if load is None else [load])}
-        try:
-            (self.root / _VERSIONS).create_text(f"{change.version:08d}.json", json.dumps(listing))
-        except FileExistsError:
-            change.discard()
-            raise
+        # Any other error while publishing may have come after the list was saved, so the files must stay.
+        while change.has_edits():
+            try:
+                listing = json.dumps({"tables": change.tables, "loads": change.loads})
+                (self.root / _VERSIONS).create_text(f"{change.version:08d}.json", listing)
+                return
+            except FileExistsError:
+                change.move_onto(self.snapshot())
 
     def unused_folders(self) -> list[str]:
         """Written folders that the newest version does not need, for the owner's retention policy."""
@@ -198,6 +233,14 @@ class Store:
         return [self.root.resolve(folder) for folder in written if folder not in used]
 
 
+def _combined(base: dict, ours: dict, theirs: dict) -> dict:
+    edited = {name for name in base.keys() | ours.keys() if base.get(name) != ours.get(name)}
+    if clashes := [name for name in sorted(edited) if base.get(name) != theirs.get(name)]:
+        raise ConflictError(f"changed by another job meanwhile: {', '.join(clashes)}")
+    kept = {name: entry for name, entry in theirs.items() if name not in edited}
+    return kept | {name: entry for name, entry in ours.items() if name in edited}
+
+
 def _side_by_side(screened: Screened) -> DataFrame:
     """The table's and the quarantine's columns in one frame; each row fills one of the two sets."""
     rows = screened.rows.withColumn("_reason", screened.reason)

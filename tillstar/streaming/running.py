@@ -35,9 +35,8 @@ def write_to_store(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target = Store(batch.sparkSession, store.root.path)
-        if not target.has_load(load := f"{job}:{batch_id}"):
-            with target.change(load) as change:
+        with Store(batch.sparkSession, store.root.path).change() as change:
+            if change.claim_load(job, batch_id):
                 apply_batch(change, batch, batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
