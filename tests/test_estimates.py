@@ -41,7 +41,8 @@ def test_quantiles_stand_at_about_the_right_place(spark, small_dir):
 
 def test_best_sellers_are_all_found(spark, small_dir):
     exact = connect(small_dir).sql("""
-        SELECT date_trunc('quarter', order_date)::DATE AS quarter, sku_id, count(*), sum(count(*)) OVER (PARTITION BY quarter)
+        SELECT date_trunc('quarter', order_date)::DATE AS quarter, sku_id, count(*),
+               sum(count(*)) OVER (PARTITION BY quarter)
         FROM order_lines WHERE total > 0 AND sku_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2""")
     reported = {row[:2]: row[2:] for row in rows_of(queries.approx_best_sellers(spark, small_dir))}
     for quarter, sku, lines, total in exact.fetchall():
@@ -54,13 +55,15 @@ def test_best_sellers_are_all_found(spark, small_dir):
 
 
 def test_spelling_collisions_against_python(spark, tiny_dir):
-    names = ["René", "Rene\N{COMBINING ACUTE ACCENT}", "RENE", "rene ", "ฟ้า", "ฟา", "İx", "ix", "ix", "ΑΣ", "ας", "", None]
-    lines = read_table(spark, tiny_dir, "order_lines").union(building.lines(spark, *[{"customer_id": n} for n in names]))
+    names = ["René", "Rene\N{COMBINING ACUTE ACCENT}", "RENE", "rene ", "ฟ้า", "ฟา", "İx", "ix", "ix", "ΑΣ", "ας", ""]
+    odd = building.lines(spark, *[{"customer_id": name} for name in [*names, None]])
+    lines = read_table(spark, tiny_dir, "order_lines").union(odd)
     groups = defaultdict(Counter)
     for row in lines.collect():
         for column in ("order_id", "customer_id", "sku_id"):
             if row[column] is not None:
-                letters = [letter for letter in unicodedata.normalize("NFD", row[column]) if not 0x300 <= ord(letter) <= 0x36F]
+                decomposed = unicodedata.normalize("NFD", row[column])
+                letters = [letter for letter in decomposed if not 0x300 <= ord(letter) <= 0x36F]
                 groups[column, "".join(letters).lower()][row[column]] += 1
     expected = [
         (column, spelling, count, max(sorted(group), key=group.get))
@@ -72,7 +75,8 @@ def test_spelling_collisions_against_python(spark, tiny_dir):
 
 
 def test_influencer_rank_against_a_solved_walk(spark, tiny_dir):
-    captions = connect(tiny_dir).sql("SELECT DISTINCT influencer, caption FROM scraped_posts WHERE influencer <> ''").fetchall()
+    sightings = rows_of(read_table(spark, tiny_dir, "scraped_posts"), "influencer", "caption")
+    captions = {(name, caption) for name, caption in sightings if name}
     names = sorted({name for name, _ in captions})
     links = np.zeros((len(names), len(names)))
     for author, caption in captions:

@@ -30,7 +30,15 @@ WORKED = [
     ("X", "c7", FIRST, "s1", 100, 90, 0, 90),
     ("X", "c7", SECOND, "s2", 100, 80, 0, 80),
 ]
-SOUND_LINES = [("A", 70, 15), ("A", 170, 15), ("C", 47, 1.5), ("C", 47, 1.5), ("D", 63, -3), ("E", 80, 10), ("E", 90, 5)]
+SOUND_LINES = [
+    ("A", 70, 15),
+    ("A", 170, 15),
+    ("C", 47, 1.5),
+    ("C", 47, 1.5),
+    ("D", 63, -3),
+    ("E", 80, 10),
+    ("E", 90, 5),
+]
 
 
 @pytest.fixture

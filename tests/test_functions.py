@@ -2,6 +2,7 @@ import math
 from datetime import date, datetime
 from decimal import Decimal
 from fractions import Fraction
+from itertools import product
 
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -36,9 +37,9 @@ def test_means_are_exact(spark, cases):
 
 
 def test_a_share_of_the_promotion_is_deducted_before_rounding(spark):
-    cases = [(sales, promotion, shares) for sales in range(-3, 4) for promotion in range(-7, 8) for shares in (1, 2, 3, 4)]
+    cases = small_frame(spark, product(range(-3, 4), range(-7, 8), range(1, 5)), "sales int, promotion int, shares int")
     net = money.deduct_promotion(F.col("sales"), F.col("promotion"), F.col("shares"))
-    for sales, promotion, shares, got in small_frame(spark, cases, "sales int, promotion long, shares long").select("*", net).collect():
+    for sales, promotion, shares, got in cases.select("*", net).collect():
         assert got == away_from_zero(sales - Fraction(promotion, shares))
 
 

@@ -25,7 +25,8 @@ def test_the_forecast_beats_last_week_and_zero(spark, small_dir):
     forecast = queries.demand_forecast(spark, small_dir).toPandas()
     assert Counter(forecast.sku_id) == dict.fromkeys(last_week, 4)
     assert np.isfinite(forecast.forecast_units).all() and (forecast.forecast_units >= 0).all()
-    errors = [((forecast.actual_units - guess) ** 2).sum() for guess in (forecast.forecast_units, forecast.sku_id.map(last_week), 0)]
+    guesses = (forecast.forecast_units, forecast.sku_id.map(last_week), 0)
+    errors = [((forecast.actual_units - guess) ** 2).sum() for guess in guesses]
     assert errors[0] < 0.8 * min(errors[1:])
 
 
@@ -96,7 +97,7 @@ def test_recommendations_beat_best_sellers(spark, small_dir):
 
 def test_a_customer_is_offered_all_that_remains(spark):
     bought = {"all": "abc", "some": "ab", "": "a"}
-    lines = building.lines(spark, *[{"customer_id": name, "sku_id": sku} for name, skus in bought.items() for sku in skus])
+    lines = building.lines(spark, *[{"customer_id": name, "sku_id": sku} for name in bought for sku in bought[name]])
     offers = recommendations.sku_recommendations(lines, NEW_YEAR)
     assert rows_of(offers, "customer_id", "position", "sku_id") == [("", 1, "b"), ("", 2, "c"), ("some", 1, "c")]
 
@@ -109,15 +110,18 @@ def test_suggested_brands_agree_with_the_dimension(spark, small_dir):
 
 
 def test_a_name_without_clues_gets_the_commonest_brand(spark):
-    sheet = building.products(spark, {}, {}, {"brand": "Rare"}, {"sku_name": "???", "brand": "NA"}, {"sku_name": "", "brand": ""})
+    unbranded = [{"sku_name": "???", "brand": "NA"}, {"sku_name": "", "brand": ""}]
+    sheet = building.products(spark, {}, {}, {"brand": "Rare"}, *unbranded)
     assert rows_of(brands.missing_brand_suggestions(sheet)) == [(4, "s1", "???", "Acme", 0.0)]
     assert rows_of(brands.missing_brand_suggestions(sheet.where("row_id = 4"))) == [(4, "s1", "???", None, 0.0)]
 
 
 def test_topics_follow_the_products_that_captions_name(spark, small_dir):
-    product = F.regexp_extract("caption", r"(?<!\S)(cable|earbuds|keyboard|speaker|สายชาร์จ|หูฟัง|คีย์บอร์ด|ลำโพง)(?!\S)", 1)
+    products = "cable|earbuds|keyboard|speaker|สายชาร์จ|หูฟัง|คีย์บอร์ด|ลำโพง"
+    product = F.regexp_extract("caption", rf"(?<!\S)({products})(?!\S)", 1)
     posts = queries.caption_topics(spark, small_dir).withColumn("product", product).toPandas()
-    expected = connect(small_dir).sql("SELECT min(sighting_id) FROM scraped_posts WHERE caption <> '' GROUP BY influencer, caption")
+    expected = connect(small_dir).sql("""
+        SELECT min(sighting_id) FROM scraped_posts WHERE caption <> '' GROUP BY influencer, caption""")
     assert_same_rows(zip(posts.sighting_id), expected.fetchall())
     naming = posts[posts["product"] != ""]
     assert naming.groupby("topic")["product"].agg(lambda names: names.value_counts().max()).sum() > 0.8 * len(naming)
@@ -129,7 +133,8 @@ def test_terms_split_unspaced_thai_and_skip_noise(spark):
 
 
 def test_too_few_captions_have_no_topic(spark):
-    sightings = small_frame(spark, [(1, "hello", None, None, building.NOON), (2, None, "al", "", building.NOON)], building.SIGHTINGS)
+    rows = [(1, "hello", None, None, building.NOON), (2, None, "al", "", building.NOON)]
+    sightings = small_frame(spark, rows, building.SIGHTINGS)
     assert rows_of(topics.caption_topics(sightings)) == [(1, None, "hello", topics.NO_TOPIC, "")]
 
 
@@ -143,10 +148,12 @@ def test_attribution_finds_a_planted_effect_and_not_a_campaign_or_price_cut(spar
             sold += [line] * (3 if exposed else 1) * (2 if exposed and sku == "moved" else 1)
             sold += [line | {"sales": 50}] * (5 if exposed and sku == "cut" else 0)
     random.Random(1).shuffle(sold)
-    posts = [(n, f"buy {sku}!", sku, str(posted), building.NOON) for n, sku in enumerate(["moved", "moved", "riding", "cut"])]
+    named = ["moved", "riding", "cut"]
+    posts = [(number, f"buy {sku}!", sku, str(posted), building.NOON) for number, sku in enumerate(named * 2)]
     effects = attribution.influencer_sales_attribution(
-        small_frame(spark, posts, building.SIGHTINGS), building.lines(spark, *sold), building.skus(spark, "moved", "riding", "cut")
+        small_frame(spark, posts, building.SIGHTINGS), building.lines(spark, *sold), building.skus(spark, *named)
     )
     planted = 7 * 3 * 100
-    expected = [(name, 1, pytest.approx(extra, abs=planted / 20)) for name, extra in [("cut", 0), ("moved", planted), ("riding", 0)]]
+    extras = {"cut": 0, "moved": planted, "riding": 0}
+    expected = [(name, 1, pytest.approx(extra, abs=planted / 20)) for name, extra in extras.items()]
     assert rows_of(effects, "influencer", "mentions", "extra_sales") == expected

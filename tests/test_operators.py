@@ -38,7 +38,8 @@ def test_running_totals_cross_ranges(spark, configure):
 
 def test_lower_counts_with_ties(spark, as_if_huge):
     values = [0] * 30 + [number % 17 for number in range(60)]
-    counted = ranking.with_lower_counts(small_frame(spark, zip(values), "v int"), {"up": F.col("v"), "down": -F.col("v")})
+    rows = small_frame(spark, zip(values), "v int")
+    counted = ranking.with_lower_counts(rows, {"up": F.col("v"), "down": -F.col("v")})
     assert_same_rows(counted, [(v, sum(w < v for w in values), sum(w > v for w in values), 90) for v in values])
 
 
@@ -61,7 +62,7 @@ def test_page_rank_reaches_the_exact_solution(spark):
     walk /= walk.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(size) - 0.85 * walk.T, np.full(size, 0.15 / size))
 
-    links = small_frame(spark, [(*link, weight) for link, weight in weights.items()], "source long, target long, weight int")
+    links = small_frame(spark, [(*link, weights[link]) for link in weights], "source long, target long, weight int")
     scores = [score for _, score in rows_of(graphs.page_rank(spark.range(size).toDF("node"), links))]
     assert scores == pytest.approx(exact, rel=1e-3) and sum(scores) == pytest.approx(1)
 
@@ -71,7 +72,7 @@ def test_frequent_itemsets_with_large_baskets(spark, listed_size):
     draw = random.Random(3)
     baskets = [draw.sample(range(12), draw.randint(1, 4)) for _ in range(60)]
     baskets += [draw.sample(range(20), size) for size in (20, 17, 12, 12, 9, 6, 5)]
-    counts = Counter(subset for basket in baskets for size in (2, 3, 4) for subset in combinations(sorted(basket), size))
+    counts = Counter(part for basket in baskets for size in (2, 3, 4) for part in combinations(sorted(basket), size))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket] * 2 + [(None, 1), (1, None)]
     members = itemsets.Baskets.of(small_frame(spark, rows, "basket int, item int"), "basket", "item")
     found = itemsets.frequent_itemsets(members, min_baskets=3, max_size=4, listed_size=listed_size)
@@ -96,7 +97,7 @@ def test_matching_stems(spark, as_if_huge):
         small_frame(spark, [*stems, *stems], "key string, stem string"),
         ["key"],
     )
-    expected = [(n, stem) for n, key, text in texts for of, stem in stems if of == key and text[:-1].startswith(stem) and text]
+    expected = [(n, text[:end]) for n, key, text in texts for end in range(len(text)) if (key, text[:end]) in stems]
     assert_same_rows(matched.select("id", "stem"), expected)
 
 

@@ -110,7 +110,7 @@ def test_no_page_raises(page):
 
 def test_rows_keep_their_page_across_output_batches(spark, monkeypatch):
     monkeypatch.setattr(expand, "BATCH_ROWS", 3)
-    pages = small_frame(spark, [(number, f"<p>{number}</p>" * number) for number in range(30)], "page_id int, html string")
+    pages = small_frame(spark, [(n, f"<p>{n}</p>" * n) for n in range(30)], "page_id int, html string")
     expected = [(number, index, str(number)) for number in range(30) for index in range(number)]
     assert rows_of(explode_elements(pages, Selector("p")).drop("first_text")) == expected
 
@@ -129,7 +129,8 @@ def test_posts_of_the_search_pages(spark, small_dir):
 
 
 def test_searching_pages_resolves_every_kind_of_label(spark):
-    layout = PostLayout(Selector("li"), {"caption": Selector("p"), "influencer": Selector("a"), "created": Selector("i")})
+    fields = {"caption": Selector("p"), "influencer": Selector("a"), "created": Selector("i")}
+    layout = PostLayout(Selector("li"), fields)
     labels = ["2024-03-05", "5 มีนาคม 2567", "13h", "12h", "2d", "2024-02-30", ""]
     page = "".join(f"<li><p>#ACME</p><i>{label}</i></li><li><p>other</p><i>{label}</i></li>" for label in labels)
     pages = small_frame(spark, [(1, None, NOON, page), (2, None, NOON, None)], SEARCH_PAGES)
@@ -137,7 +138,8 @@ def test_searching_pages_resolves_every_kind_of_label(spark):
 
 
 def test_truncated_posts(spark, small_dir):
-    spans = [(page["page_id"], n, node.first_text()) for page, n, node in matches(small_dir, "search_pages", Selector("span"))]
+    found = matches(small_dir, "search_pages", Selector("span"))
+    spans = [(page["page_id"], index, node.first_text()) for page, index, node in found]
     buttons = [span for span in spans if any(marker in (span[2] or "") for marker in SEE_MORE)]
     assert_same_rows(queries.find_truncated(spark, small_dir), buttons)
 

@@ -37,7 +37,8 @@ def test_workbooks_become_the_four_tables(spark, store):
     ]
     unusable = rows_of(store.read(quarantine_of("workbooks")), "row.workbook_id", "row.sheet_name", "reason")
     assert unusable == [(2, "product", "no_sheet"), (3, "product", "unreadable"), (3, "transaction", "unreadable")]
-    assert rows_of(store.read(quarantine_of("transactions")), "row.sales", "reason") == [("free", "sales: not_a_number")]
+    refused = rows_of(store.read(quarantine_of("transactions")), "row.sales", "reason")
+    assert refused == [("free", "sales: not_a_number")]
     assert store.unused_folders() == []
 
 

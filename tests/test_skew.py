@@ -43,7 +43,8 @@ def test_group_totals_equal_a_window(as_if_huge, lopsided):
 def test_a_hot_key_is_shared_between_tasks(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
-    rows = spark.range(0, 120_000, numPartitions=24).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 120_000, numPartitions=24).select(key.alias("key"))
     joined = skew_safe_join(rows, spark.range(120_000).toDF("key"), ["key"])
     counted = with_group_totals(rows, ["key"], {"rows": F.count("*")}).where(F.col("rows") > 0)
     for result in (joined, counted):

@@ -4,16 +4,14 @@ from importlib import import_module
 
 import pytest
 
-from tests.building import add_odd_rows
 from tests.comparing import assert_matches_sql
+from tests.odd_rows import add_odd_rows
+from tillstar.cli import named_queries
 
-SUBJECTS = ["intake", "mart", "quality", "incremental", "warehouse", "reports", "social", "models"]
-PACKAGES = [*(f"tillstar.plans.{subject}" for subject in SUBJECTS), "tillstar.streaming"]
 CASES = [
     pytest.param(query, sql, id=name)
-    for package in PACKAGES
-    for name, query in vars(import_module(f"{package}.queries")).items()
-    if callable(query) and (sql := getattr(import_module(f"{package}.sql"), name.upper(), None))
+    for name, query in named_queries().items()
+    if (sql := getattr(import_module("..sql", query.__module__), name.upper(), None))
 ]
 
 

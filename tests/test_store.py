@@ -35,7 +35,8 @@ def test_a_failed_change_publishes_and_leaves_nothing(spark, store):
     with pytest.raises(Exception, match="broken row"), store.change() as change:
         change.claim_load("job", 1)
         change.replace("numbers", spark.range(5))
-        change.append("other", spark.range(9).select(F.when(F.col("id") == 7, F.raise_error("broken row")).otherwise(1)))
+        failing = F.when(F.col("id") == 7, F.raise_error("broken row")).otherwise(1)
+        change.append("other", spark.range(9).select(failing))
     assert rows_of(store.read("numbers")) == [(0,), (1,)]
     assert list(store.snapshot().tables) == ["numbers"]
     assert store.unused_folders() == [] and not store.snapshot().loads

@@ -38,7 +38,8 @@ def test_a_crash_around_publishing_loses_and_doubles_nothing(spark, store, tmp_p
     publish = Folder.create_text
 
     def run() -> None:
-        write_to_store(inbox.stream, store, "copy", lambda change, batch, _: change.append("numbers", batch)).awaitTermination()
+        query = write_to_store(inbox.stream, store, "copy", lambda change, batch, _: change.append("numbers", batch))
+        query.awaitTermination()
 
     def crash(*arguments) -> None:
         if published:
@@ -78,7 +79,8 @@ def test_a_workbook_uploaded_again_is_skipped(spark, store, tmp_path):
 
 
 def test_workbook_intake_equals_a_batch_over_distinct_files(spark, small_dir):
-    files = read_table(spark, small_dir, "workbooks").selectExpr("sha2(content, 256) AS workbook_id", "'' AS file_name", "content")
+    uploads = read_table(spark, small_dir, "workbooks")
+    files = uploads.selectExpr("sha2(content, 256) AS workbook_id", "'' AS file_name", "content")
     expected = conform_schema(scan_workbooks(files.distinct(), TRANSACTION_SHEET).accepted, TRANSACTIONS).accepted
     assert_same_rows(queries.stream_workbook_intake(spark, small_dir), expected.collect())
 

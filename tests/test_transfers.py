@@ -3,7 +3,7 @@ from itertools import product
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VarcharType
 
 from tests import building
 from tests.comparing import assert_same_rows, rows_of
@@ -24,13 +24,15 @@ def test_every_awkward_text_survives_the_csv_files(spark, store, tmp_path):
     texts = ["".join(letters) for size in (1, 2, 3) for letters in product("\",\\ #a\t\0", repeat=size)]
     texts += ["004", "NA", "null", " ฟ้า ", "😀", "\N{BYTE ORDER MARK}x", "a\N{LINE SEPARATOR}b"]
     rows = [(text, text, None, text) for text in texts] + [(None,) * 4]
-    source = small_frame(spark, [*rows, ("", "", "x", ""), ("a", "two\nlines", "", ""), ("b\r", "", "", "")], without_lengths(DIM_SKU))
+    altered = [("", "", "x", ""), ("a", "two\nlines", "", ""), ("b\r", "", "", "")]
+    source = small_frame(spark, rows + altered, without_lengths(DIM_SKU))
     expected = [*rows, (None, None, "x", None)]
 
     audit = transfers.export_rows(store, "skus", source, DIM_SKU, str(tmp_path / "csv"))
     assert audit == ("skus", len(expected), 4)
     assert_same_rows(store.read("skus"), expected)
-    assert rows_of(store.read(quarantine_of("skus")), "row.sku_id", "reason") == [("a", "line_break"), ("b\r", "line_break")]
+    refused = rows_of(store.read(quarantine_of("skus")), "row.sku_id", "reason")
+    assert refused == [("a", "line_break"), ("b\r", "line_break")]
     assert_same_rows(screen_csv(spark, str(tmp_path / "csv"), DIM_SKU).accepted, expected)
 
 
@@ -86,7 +88,8 @@ def test_ranges_cover_every_row_once(spark, database, column):
     number = F.when(F.col("id") % 10 > 0, F.col("id") * 37 % 101).cast("int")
     rows = spark.range(400).withColumns({"number": number, "day": F.date_add(F.lit(building.DAY), number)})
     rows = rows.withColumn("text", F.concat(number, F.repeat(F.lit(" "), (F.col("id") % 2).cast("int"))))
-    create_table(spark, database, "t", StructType.fromDDL("id long, number int, day date").add("text", DIM_SKU[0].dataType))
+    schema = StructType.fromDDL("id long, number int, day date").add("text", VarcharType(9))
+    create_table(spark, database, "t", schema)
     append_jdbc(rows, database, "t")
     scanned = scan_jdbc(spark, database, "SELECT * FROM t", split_by=column)
     assert scanned.select(F.spark_partition_id()).distinct().count() > 2
@@ -117,7 +120,8 @@ def test_rows_written_twice_by_a_retry_are_appended_once(spark, database, monkey
 def test_staging_keeps_earlier_loads_and_quarantines_long_rows(spark, store, database):
     create_table(spark, database, "staging", TRANSACTIONS)
     for _ in range(2):
-        assert transfers.append_to_staging(database, "staging", building.lines(spark, {}, {"sku_id": "x" * 21}), store) == 1
+        lines = building.lines(spark, {}, {"sku_id": "x" * 21})
+        assert transfers.append_to_staging(database, "staging", lines, store) == 1
     assert scan_jdbc(spark, database, "SELECT * FROM staging").count() == 2
     assert rows_of(store.read(quarantine_of("staging")), "row.line_id", "reason") == [(2, "too_long")] * 2
 

@@ -77,7 +77,14 @@ def test_unusable_workbooks_say_why():
 
 
 def test_a_folder_of_workbooks(spark, tmp_path):
-    rows = [["note", "id", "day", "id"], ["x", "a", 1, "z"], [], [None, "b", 1, "z"], ["x", "NA", ""], ["x", "c", "nan", "z"]]
+    rows = [
+        ["note", "id", "day", "id"],
+        ["x", "a", 1, "z"],
+        [],
+        [None, "b", 1, "z"],
+        ["x", "NA", ""],
+        ["x", "c", "nan", "z"],
+    ]
     (tmp_path / "march").mkdir()
     (tmp_path / "march" / "good.xlsx").write_bytes(building.workbook({"other": [], "data": rows}))
     (tmp_path / "bad.xlsx").write_bytes(b"not a workbook")
@@ -85,7 +92,8 @@ def test_a_folder_of_workbooks(spark, tmp_path):
     workbooks = read_workbook_folder(spark, str(tmp_path))
 
     scanned = scan_workbooks(workbooks, SHEET)
-    assert rows_of(scanned.accepted, "sheet_row", "id", "day") == [(2, "a", "1900-01-01"), (4, "b", "1900-01-01"), (6, "c", None)]
+    expected = [(2, "a", "1900-01-01"), (4, "b", "1900-01-01"), (6, "c", None)]
+    assert rows_of(scanned.accepted, "sheet_row", "id", "day") == expected
     assert [(row.reason, row.row.file_name[-8:]) for row in scanned.rejected.collect()] == [("unreadable", "bad.xlsx")]
     complete = Sheet("data", SHEET.headers, complete_rows_only=True)
     assert rows_of(scan_workbooks(workbooks, complete).accepted, "id") == [("a",)]
@@ -140,7 +148,8 @@ def test_the_uploads_against_a_second_reader(spark, small_dir):
         original = min(other["workbook_id"] for other in uploads if other["content"] == content)
         for name, headers in (("transaction", list(TRANSACTION_HEADERS)), ("product", list(PRODUCT_HEADERS))):
             status, rows = read_by_patterns(content, name, headers)
-            audit.append((number, name, status, len(rows) if status == "ok" else None, original if original < number else None))
+            copy_of = original if original < number else None
+            audit.append((number, name, status, len(rows) if status == "ok" else None, copy_of))
             if name == "transaction":
                 transactions += [(number, row, *cells[:10]) for row, cells in rows.items() if any(cells[:10])]
             else:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tillstar.functions.cells import iso_date
 
 ENGLISH_MONTHS = "January February March April May June July August September October November December".split()
-THAI_MONTHS = "มกราคม กุมภาพันธ์ มีนาคม เมษายน พฤษภาคม มิถุนายน กรกฎาคม สิงหาคม กันยายน ตุลาคม พฤศจิกายน ธันวาคม".split()
+THAI_MONTHS = (
+    "มกราคม กุมภาพันธ์ มีนาคม เมษายน พฤษภาคม มิถุนายน กรกฎาคม สิงหาคม กันยายน ตุลาคม พฤศจิกายน ธันวาคม"
+).split()
 # Thai dates count years in the Buddhist era.
 BUDDHIST_ERA_OFFSET = 543
 # What may follow the number in a post's age, and its length in minutes.

@@ -40,7 +40,8 @@ def primary_key_violations(rows: DataFrame, keys: Sequence[str], **details: Colu
     """
     counted = with_group_totals(rows, keys, {"row_count": F.count("*")})
     offending = counted.where((F.col("row_count") > 1) | any_null(keys))
-    return offending.groupBy(*keys).agg(F.count("*").alias("row_count"), *named(details), any_null(keys).alias("has_null"))
+    findings = {"row_count": F.count("*"), **details, "has_null": any_null(keys)}
+    return offending.groupBy(*keys).agg(*named(findings))
 
 
 def flag_unknown_keys(

@@ -27,7 +27,8 @@ def run_in_loads(job: Callable[[Store, DataFrame, int], None], rows: DataFrame,
 
 def order_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact after three loads, with the last load that touched each order."""
-    store = run_in_loads(sales.merge_order_fact, read_table(spark, data_dir, "order_lines"), "loaded_at", JULY, DECEMBER)
+    lines = read_table(spark, data_dir, "order_lines")
+    store = run_in_loads(sales.merge_order_fact, lines, "loaded_at", JULY, DECEMBER)
     return store.read("order_fact").select(*TOTAL_BY_ORDER.names, "last_load")
 
 

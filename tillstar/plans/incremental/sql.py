@@ -6,7 +6,8 @@ ORDER_FACT_MERGE = f"""
 SELECT order_id, customer_id, order_date, sum(sales)::BIGINT AS sales, sum(quantity)::BIGINT AS quantity,
        sum(return_q)::BIGINT AS return_q, round({mean("net_sales")})::INT AS net_sales,
        round({mean("shipping_fee")})::INT AS shipping_fee, round({mean("total")})::INT AS total,
-       {PROMOTION} AS promotion, max(1 + (loaded_at >= '2024-07-01')::INT + (loaded_at >= '2024-12-01')::INT) AS last_load
+       {PROMOTION} AS promotion,
+       max(1 + (loaded_at >= '2024-07-01')::INT + (loaded_at >= '2024-12-01')::INT) AS last_load
 FROM order_lines WHERE {FULL_ORDER_KEY} GROUP BY ALL
 """
 

@@ -3,7 +3,8 @@
 
 def missing(*cells: str) -> str:
     """A condition that holds if any of the cells is null, empty or a marker for "no value"."""
-    return "(" + " OR ".join(f"coalesce({cell}, '') IN ('', 'NA', 'N/A', '#N/A', 'NULL', 'nan')" for cell in cells) + ")"
+    conditions = [f"coalesce({cell}, '') IN ('', 'NA', 'N/A', '#N/A', 'NULL', 'nan')" for cell in cells]
+    return f"({' OR '.join(conditions)})"
 
 
 _CELLS = rf"""

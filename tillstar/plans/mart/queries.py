@@ -39,7 +39,8 @@ def dim_date_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 
 def calendar_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar rows that are added so that every order date has one."""
-    return loads.backfill_calendar(scratch_mart(spark, data_dir, "dim_date"), read_table(spark, data_dir, "order_lines"))
+    store = scratch_mart(spark, data_dir, "dim_date")
+    return loads.backfill_calendar(store, read_table(spark, data_dir, "order_lines"))
 
 
 def dim_sku_load(spark: SparkSession, data_dir: str) -> DataFrame:

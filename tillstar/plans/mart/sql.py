@@ -9,7 +9,8 @@ FULL_ORDER_KEY = "(order_id IS NOT NULL AND customer_id IS NOT NULL AND order_da
 
 def mean(column: str) -> str:
     """The mean of an integer column as an exact decimal with four places."""
-    return f"((sum({column}) * 20000 + sign(sum({column})) * count({column})) // (2 * count({column})))::BIGINT * 0.0001"
+    total, count = f"sum({column})", f"count({column})"
+    return f"(({total} * 20000 + sign({total}) * {count}) // (2 * {count}))::BIGINT * 0.0001"
 
 
 PROMOTION = f"round(sum(sales)::BIGINT + {mean('shipping_fee')} - {mean('total')})::BIGINT"
@@ -154,7 +155,8 @@ WITH dim_date AS ({DIM_DATE_LOAD}), dim_sku AS ({DIM_SKU_LOAD})
 SELECT 'dim_date' AS table_name, count(*) AS row_count, count(DISTINCT date_id) AS key_count, NULL::BIGINT AS sales
 FROM dim_date
 UNION ALL SELECT 'dim_sku', count(*), count(DISTINCT sku_id), NULL FROM dim_sku
-UNION ALL SELECT 'sales_by_sku', count(*), count(DISTINCT (order_id, customer_id, order_date, sku_id)), sum(sales)::BIGINT
+UNION ALL
+SELECT 'sales_by_sku', count(*), count(DISTINCT (order_id, customer_id, order_date, sku_id)), sum(sales)::BIGINT
 FROM ({_line_fact("dim_date", "dim_sku")})
 UNION ALL SELECT 'total_by_order', count(*), count(DISTINCT (order_id, customer_id, order_date)), sum(sales)::BIGINT
 FROM ({_order_fact("dim_date")})

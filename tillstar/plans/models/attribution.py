@@ -1,9 +1,9 @@
 """The extra sales that influencers' posts caused, as a difference in differences.
 
 A SKU is exposed for some days from each post that names it. What it would have sold without the post is
-its share of the shop's lines on the unexposed days around, times the shop's lines on the exposed day.
+what it sold per line of the rest of the shop on comparable days, times those lines on the exposed day.
 Season, weekday, campaigns and shop-wide coupons move both alike, and so cancel. The SKU's own price cuts
-would not, so lines sold well below its usual price are left out on all days.
+would not, so comparable days are the unexposed ones nearby on which it had about the same price.
 
 This is an observational estimate. It credits a post with anything else that happened to the SKU just then.
 """
@@ -18,23 +18,25 @@ from tillstar.plans.mart.orders import filter_positive_total
 from tillstar.plans.social.influence import sku_mentions
 from tillstar.session import materialize
 
-# A line counts as promoted if its unit price is below this share of the SKU's median price.
-REGULAR_PRICE_SHARE = 0.95
+# Prices count as the same within steps of this factor.
+PRICE_STEP = 1.1
 
 
 def influencer_sales_attribution(
     sightings: DataFrame, lines: DataFrame, skus: DataFrame, effect_days: int = 7, baseline_days: int = 56
 ) -> DataFrame:
-    """Per influencer who named SKUs: the sales during their posts' effect, and how much of it is extra.
+    """Per influencer who named SKUs: the sales while their posts were in effect, and how much of that is extra.
 
     ``mentions`` counts posts times the SKUs that they name. ``observed_sales`` and ``expected_sales`` cover
-    the exposed days, each shared equally among the posts in effect; days without a baseline are left out of
-    both. ``extra_sales`` is their difference, and ``standard_error`` the spread that chance alone gives it.
+    the exposed days, each shared equally among the posts in effect; days with fewer comparable days than
+    ``effect_days`` are left out of both. ``extra_sales`` is their difference, and ``standard_error`` about the
+    spread that chance alone gives it.
     """
     named = materialize(sku_mentions(sightings.where(F.col("influencer") != ""), skus))
-    in_effect = F.sequence(F.unix_date("posted_on"), F.unix_date("posted_on") + effect_days - 1)
-    exposures = named.select("sku_id", "influencer", F.explode(in_effect).alias("day"))
-    effects = _effects(_regular_sales(lines), exposures, baseline_days)
+    exposures = named.select("sku_id", "influencer", _days_from("posted_on", 0, effect_days))
+    sold = filter_positive_total(lines, "order_date").where((F.col("sales") > 0) & (F.col("quantity") > 0))
+    days = _observed_days(sold.withColumn("day", F.unix_date("order_date")), named, effect_days, baseline_days)
+    effects = _with_expected_sales(days, effect_days, baseline_days)
 
     credit = F.col("count") / F.col("posts")
     credited = (
@@ -51,41 +53,53 @@ def influencer_sales_attribution(
     return mentions.join(credited, "influencer", "left").fillna(0.0)
 
 
-def _regular_sales(lines: DataFrame) -> DataFrame:
-    """Per SKU and day number, the count, sum and sum of squares of its sales at regular prices."""
-    sold = filter_positive_total(lines, "sku_id", "order_date").where((F.col("sales") > 0) & (F.col("quantity") > 0))
-    price = F.col("sales") / F.col("quantity")
-    usual = sold.groupBy("sku_id").agg(F.percentile_approx(price, 0.5, 100).alias("usual_price"))
-    return materialize(
-        skew_safe_join(sold, usual, ["sku_id"])
-        .where(price >= REGULAR_PRICE_SHARE * F.col("usual_price"))
-        .groupBy("sku_id", F.unix_date("order_date").alias("day"))
-        .agg(F.count("*").alias("lines"), F.sum("sales").alias("sales"), F.sum(F.pow("sales", 2)).alias("squares"))
-    )
-
-
-def _effects(sold: DataFrame, exposures: DataFrame, reach: int) -> DataFrame:
-    """Per exposed SKU and day: ``posts`` in effect, ``sales``, ``expected`` sales and the difference's ``variance``."""
-    exposed = exposures.groupBy("sku_id", "day").agg(F.count("*").alias("posts"))
-    days = exposed.join(sold.join(exposed, "sku_id", "left_semi"), ["sku_id", "day"], "full").fillna(0)
-    days = skew_safe_join(days, _shop_traffic(sold, reach), ["day"], profile=KeyProfile(sold))
-
-    is_exposed = F.col("posts") > 0
-    around = Window.partitionBy("sku_id").orderBy("day").rangeBetween(-reach, reach)
-
-    def unexposed(amount: str) -> Column:
-        return F.sum(F.when(is_exposed, 0).otherwise(F.col(amount))).over(around)
+def _days_from(start: str, first: int, end: int) -> Column:
+    return F.explode(F.sequence(F.unix_date(start) + first, F.unix_date(start) + end - 1)).alias("day")
 
-    # The SKU's own lines are no part of the traffic that it is compared with.
-    taken = F.sum(F.when(is_exposed, F.col("shop_lines")).otherwise(F.col("lines"))).over(around)
-    weight = F.try_divide(F.col("shop_lines") - F.col("lines"), F.col("shop_lines_around") - taken)
-    estimates = {"expected": weight * unexposed("sales"), "variance": weight * (1 + weight) * unexposed("squares")}
-    return days.withColumns(estimates).where(is_exposed).dropna(subset="expected")
 
-
-def _shop_traffic(sold: DataFrame, reach: int) -> DataFrame:
-    """The shop's lines on each day, and within ``reach`` days of it."""
-    daily = sold.groupBy(F.col("day").alias("sold_on")).agg(F.sum("lines").alias("lines"))
-    near = daily.withColumn("day", F.explode(F.sequence(F.col("sold_on") - reach, F.col("sold_on") + reach)))
-    on_day = F.when(F.col("day") == F.col("sold_on"), F.col("lines")).otherwise(0)
-    return materialize(near.groupBy("day").agg(F.sum(on_day).alias("shop_lines"), F.sum("lines").alias("shop_lines_around")))
+def _observed_days(sold: DataFrame, named: DataFrame, effect_days: int, reach: int) -> DataFrame:
+    """One row per named SKU and day near its posts, sold or not, with its sales and the whole shop's lines."""
+    in_effect = (F.col("day") - F.unix_date("posted_on")).between(0, effect_days - 1)
+    days = (
+        named.groupBy("sku_id", "posted_on")
+        .count()
+        .select("*", _days_from("posted_on", -reach, effect_days + reach))
+        .groupBy("sku_id", "day")
+        .agg(F.sum(F.when(in_effect, F.col("count")).otherwise(0)).alias("posts"))
+    )
+    sales = (
+        skew_safe_join(sold, named.select("sku_id").distinct(), ["sku_id"], "left_semi")
+        .groupBy("sku_id", "day")
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("sales").alias("sales"),
+            F.sum(F.pow("sales", 2)).alias("squares"),
+            F.floor(F.log(PRICE_STEP, F.sum("sales") / F.sum("quantity"))).alias("price"),
+        )
+    )
+    shop = materialize(sold.groupBy("day").agg(F.count("*").alias("shop_lines")))
+    # Each post spreads over many days, so no day can hold a large share of the rows.
+    trading_days = skew_safe_join(days, shop, ["day"], profile=KeyProfile(days, even=["day"]))
+    return trading_days.join(sales, ["sku_id", "day"], "left").fillna(0, ["lines", "sales", "squares"])
+
+
+def _with_expected_sales(days: DataFrame, effect_days: int, reach: int) -> DataFrame:
+    """The exposed days that have a baseline, with ``expected`` sales and the ``variance`` of the difference."""
+    timeline = Window.partitionBy("sku_id").orderBy("day")
+    whole_timeline = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    price = F.coalesce(F.last("price", True).over(timeline), F.first("price", True).over(whole_timeline))
+
+    def comparable(amount: Column) -> Column:
+        nearby = Window.partitionBy("sku_id", "price").orderBy("day").rangeBetween(-reach, reach)
+        return F.sum(F.when(F.col("posts") == 0, amount)).over(nearby)
+
+    other_lines = F.col("shop_lines") - F.col("lines")
+    weight = F.try_divide(other_lines, comparable(other_lines))
+    estimates = {
+        "baseline_days": comparable(F.lit(1)),
+        "expected": weight * comparable(F.col("sales")),
+        # A post's days share one baseline, so the errors of their expectations add up.
+        "variance": weight * (1 + effect_days * weight) * comparable(F.col("squares")),
+    }
+    estimated = days.withColumn("price", price).withColumns(estimates)
+    return estimated.where((F.col("posts") > 0) & (F.col("baseline_days") >= effect_days)).dropna(subset="expected")

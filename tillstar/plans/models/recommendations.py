@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import sum_or_zero
 from tillstar.operators.ranking import top_per_group, with_running_totals
 from tillstar.operators.skew import KeyProfile, skew_safe_join, with_group_totals
 from tillstar.plans.mart.orders import filter_positive_total
@@ -50,7 +51,7 @@ def sku_recommendations(lines: DataFrame, before: date, count: int = 10) -> Data
         related.unionByName(_best_sellers(purchases, popular, count), allowMissingColumns=True)
         .unionByName(purchases.select("customer_id", "sku_id", "owned"), allowMissingColumns=True)
         .groupBy("customer_id", "sku_id")
-        .agg((F.max("share") + F.coalesce(F.sum("affinity"), F.lit(0))).alias("score"), F.count("owned").alias("bought"))
+        .agg((F.max("share") + sum_or_zero("affinity")).alias("score"), F.count("owned").alias("bought"))
         .where(F.col("bought") == 0)
     )
     best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "sku_id"], count)

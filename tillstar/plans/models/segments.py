@@ -13,13 +13,11 @@ from tillstar.plans.reports.customers import customer_totals
 from tillstar.session import materialize
 
 MEASURES = ["recency_days", "orders", "gross_sales"]
-# k-means can settle on a poor split, so it starts from several seeds and the tightest result is kept.
-SEEDS = (1, 2)
 MAX_ITERATIONS = 50
 TOLERANCE = 0.01
 
 
-def customer_segments(lines: DataFrame, as_of: date, segments: int = 5) -> DataFrame:
+def customer_segments(lines: DataFrame, as_of: date, segments: int = 5, seed: int = 1) -> DataFrame:
     """Cluster customers with k-means on the standardised logarithms of their three measures."""
     customers = materialize(customer_totals(lines, as_of))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
@@ -29,6 +27,5 @@ def customer_segments(lines: DataFrame, as_of: date, segments: int = 5) -> DataF
 
     scaled = [(value - mean) / deviation for value, (mean, deviation) in zip(logs, spreads) if deviation]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    clustering = KMeans(k=segments, predictionCol="segment", maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    best = min((clustering.setSeed(seed).fit(points) for seed in SEEDS), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    clustering = KMeans(k=segments, predictionCol="segment", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed)
+    return clustering.fit(points).transform(points).drop("features")

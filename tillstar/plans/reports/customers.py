@@ -71,7 +71,7 @@ def basket_pairs(lines: DataFrame, min_baskets: int = 3) -> DataFrame:
         "baskets",
         confidence_a.alias("confidence_a"),
         confidence_b.alias("confidence_b"),
-        (F.col("baskets") * float(baskets.count) / (F.col("support_1").cast("double") * F.col("support_2"))).alias("lift"),
+        (confidence_a * baskets.count / F.col("support_2")).alias("lift"),
     )
 
 

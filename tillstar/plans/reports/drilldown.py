@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_or_zero
+from tillstar.operators.screening import named
 from tillstar.operators.skew import KeyProfile
 from tillstar.plans.mart.orders import filter_positive_total
 from tillstar.plans.reports.star import with_date, with_sku
@@ -65,7 +66,7 @@ def _count_first_lines(visits: DataFrame) -> DataFrame:
         return F.col("party").isNotNull() & ~seen
 
     firsts = {f"firsts_{time}_{goods}": F.count_if(is_first(time, goods)) for time, goods in LEVELS}
-    finest = visits.groupBy("is_order", *TIME, *GOODS).agg(*_sums(), *[count.alias(name) for name, count in firsts.items()])
+    finest = visits.groupBy("is_order", *TIME, *GOODS).agg(*_sums(), *named(firsts))
     of_level = F.array(*map(F.sum, firsts))[_level(TIME) * (len(GOODS) + 1) + _level(GOODS)]
     return _cells(finest, parties=of_level)
 

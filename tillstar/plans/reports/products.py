@@ -127,4 +127,5 @@ def product_families(product_sheet: DataFrame) -> DataFrame:
     members = materialize(linked.select("sku_id", F.coalesce("root", "item_id").alias("root")))
     sized = skew_safe_join(members, components.groupBy("root").count(), ["root"], "left")
     families = with_group_totals(sized, ["root"], {"family_id": F.min("sku_id"), "family_skus": F.count("*")})
-    return families.select("sku_id", "family_id", "family_skus", (F.coalesce("count", F.lit(0)) + 1).alias("family_items"))
+    items = F.coalesce("count", F.lit(0)) + 1
+    return families.select("sku_id", "family_id", "family_skus", items.alias("family_items"))

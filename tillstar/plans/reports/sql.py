@@ -19,7 +19,8 @@ SALES_DRILLDOWN = f"""
 WITH {PAID}
 SELECT (2 - grouping(date_year) - grouping(date_month))::INT AS time_level,
        (2 - grouping(sku_brand) - grouping(item_id))::INT AS product_level, date_year, date_month, sku_brand, item_id,
-       count(*) AS lines, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers, {_SALES}, {_UNITS}
+       count(*) AS lines, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+       {_SALES}, {_UNITS}
 FROM paid JOIN stored_dates ON order_date = date_id JOIN stored_skus USING (sku_id)
 GROUP BY ROLLUP (date_year, date_month), ROLLUP (sku_brand, item_id) HAVING lines > 0
 """
@@ -110,7 +111,8 @@ FROM years QUALIFY position <= 10
 SKU_ABC_CLASSES = f"""
 WITH {PAID},
 ranked AS (
-    SELECT *, row_number() OVER best AS position, sum(gross_sales) OVER best AS reached, sum(gross_sales) OVER () AS whole
+    SELECT *, row_number() OVER best AS position, sum(gross_sales) OVER best AS reached,
+           sum(gross_sales) OVER () AS whole
     FROM (SELECT sku_id, {_SALES} FROM paid WHERE sku_id IS NOT NULL GROUP BY ALL) WHERE gross_sales > 0
     WINDOW best AS (ORDER BY gross_sales DESC, sku_id))
 SELECT sku_id, gross_sales, position, reached / whole AS cumulative_share,
@@ -132,7 +134,8 @@ FROM listings WINDOW brand AS (PARTITION BY sku_brand)
 
 SALES_SPIKE_DAYS = f"""
 WITH {PAID},
-days AS (SELECT sku_id, order_date, {_UNITS} FROM paid WHERE sku_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL),
+days AS (
+    SELECT sku_id, order_date, {_UNITS} FROM paid WHERE sku_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL),
 spans AS (SELECT *, order_date - range::INT AS earlier FROM days, range(1, 29) WHERE units >= 10)
 SELECT s.sku_id, s.order_date, s.units, median(coalesce(d.units, 0))::DOUBLE AS usual_units
 FROM spans s LEFT JOIN days d ON s.sku_id = d.sku_id AND earlier = d.order_date
@@ -146,7 +149,8 @@ gaps AS (
     SELECT sku_id, order_date + 1 AS gap_start,
            lead(order_date, 1, DATE '2025-01-01') OVER (PARTITION BY sku_id ORDER BY order_date) - 1 AS gap_end
     FROM days)
-SELECT *, (gap_end - gap_start + 1)::INT AS gap_days, gap_end = '2024-12-31' AS still_open FROM gaps WHERE gap_days >= 28
+SELECT *, (gap_end - gap_start + 1)::INT AS gap_days, gap_end = '2024-12-31' AS still_open
+FROM gaps WHERE gap_days >= 28
 """
 
 PRODUCT_FAMILIES = f"""

@@ -63,7 +63,8 @@ def restore_cut_captions(sightings: DataFrame) -> DataFrame:
     nearest = nearest_in_time(cut, candidates, post, "captured_at", "source_id")
     sources = candidates.select("source_id", "full_caption").distinct()
     answers = skew_safe_join(nearest, sources, ["source_id"])
-    return skew_safe_join(cut, answers, [*post, "captured_at"], "left").select("sighting_id", "source_id", "full_caption")
+    restored = skew_safe_join(cut, answers, [*post, "captured_at"], "left")
+    return restored.select("sighting_id", "source_id", "full_caption")
 
 
 def hashtag_trends(sightings: DataFrame, count: int = 20) -> DataFrame:

@@ -26,7 +26,8 @@ days AS (
     SELECT *, CASE
         WHEN regexp_full_match(created, '\d{4}-\d\d-\d\d') THEN try_cast(created AS DATE)
         WHEN age IS NOT NULL THEN (captured_at - to_minutes(age * CASE
-            WHEN regexp_matches(created, 'm|นาที') THEN 1 WHEN regexp_matches(created, 'h|ชม') THEN 60 ELSE 1440 END))::DATE
+            WHEN regexp_matches(created, 'm|นาที') THEN 1
+            WHEN regexp_matches(created, 'h|ชม') THEN 60 ELSE 1440 END))::DATE
         WHEN NOT regexp_full_match(created, '\d\d? [^ ]+ \d{4}') THEN NULL
         WHEN monthname(english) = words[2] THEN english
         ELSE try(make_date(words[3]::INT - 543, thai_month, words[1]::INT)) END AS day
@@ -50,7 +51,8 @@ HASHTAG_TRENDS = rf"""
 WITH {_POSTS},
 uses AS (
     SELECT date_trunc('month', posted_on)::DATE AS post_month,
-           unnest(list_distinct([lower(tag) FOR tag IN regexp_extract_all(caption, '#([\pL\pM\p{{Nd}}_]+)', 1)])) AS hashtag
+           unnest(list_distinct([lower(tag) FOR tag IN regexp_extract_all(caption, '#([\pL\pM\p{{Nd}}_]+)', 1)]))
+               AS hashtag
     FROM posts),
 months AS (SELECT post_month, hashtag, count(*) AS posts FROM uses GROUP BY ALL)
 SELECT m.post_month, (row_number() OVER (PARTITION BY m.post_month ORDER BY m.posts DESC, m.hashtag))::INT AS position,

@@ -49,7 +49,8 @@ def start_lines_await_sku(
             change.replace("waiting_lines", matched.where(~decided).select(*ORDER_LINES.names))
 
     products = complete_products(product_sheet).select("sku_id", "uploaded_at")
-    return write_to_store(lines.unionByName(products, allowMissingColumns=True), store, "lines_await_sku", settle, every)
+    both = lines.unionByName(products, allowMissingColumns=True)
+    return write_to_store(both, store, "lines_await_sku", settle, every)
 
 
 def expire_waiting_lines(store: Store) -> None:
@@ -63,8 +64,8 @@ def expire_waiting_lines(store: Store) -> None:
 def line_outcomes(store: Store) -> DataFrame:
     """Each settled line's ``status``, released or expired, and when it was released."""
     snapshot = store.snapshot()
-    released = snapshot.read("released_lines").select("line_id", "sku_id", F.lit("released").alias("status"), "released_at")
-    expired = snapshot.read(quarantine_of("released_lines")).select("row.line_id", "row.sku_id", F.col("reason").alias("status"))
+    released = snapshot.read("released_lines").selectExpr("line_id", "sku_id", "'released' AS status", "released_at")
+    expired = snapshot.read(quarantine_of("released_lines")).selectExpr("row.line_id", "row.sku_id", "reason AS status")
     return released.unionByName(expired, allowMissingColumns=True)
 
 
