@@ -47,6 +47,7 @@ def test_a_refresh_rewrites_only_the_months_it_touches(spark, store):
         sales.refresh_daily_sku_sales(store, building.lines(spark, {"order_date": APRIL, "sku_id": "s2"}), 2)
     summary = store.read("daily_sku_sales")
     assert march and set(march) <= set(summary.inputFiles())
+    assert [folder[-10:] for folder in store.unused_folders()] == ["2024-04-01"]
     expected = [(building.DAY, "s1", 1, 1), (APRIL, "s1", 1, 2), (APRIL, "s2", 1, 2)]
     assert rows_of(summary, "order_date", "sku_id", "lines", "written_by") == expected
 

@@ -3,17 +3,22 @@
 import random
 from collections import Counter
 from datetime import datetime, timedelta
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, groupby
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from tillstar.operators import graphs, itemsets, keys, matching, ranking
+from tillstar.operators import graphs, itemsets, keys, matching, ranking, timelines
 from tillstar.session import small_frame
 
 
+@pytest.fixture
+def many_ranges(configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.mark.parametrize(("existing", "passing"), [([], [1, 2, None]), ([1], [2]), ([1, None], [])])
 def test_exclude_seen_values_follows_not_in(spark, existing, passing):
     incoming, existing = (small_frame(spark, zip(values), "id int") for values in ([1, 2, None], existing))
@@ -27,8 +32,7 @@ def test_each_value_must_be_new_on_its_own_but_a_key_only_as_a_whole(spark):
     assert rows_of(keys.insert_if_absent(incoming, existing, existing.columns)) == rows_of(incoming)
 
 
-def test_running_totals_cross_ranges(spark, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_running_totals_cross_ranges(spark, many_ranges):
     rows = sorted(((number * 7 % 11 - 3, number) for number in range(200)), key=lambda row: (-row[0], row[1]))
     frame = small_frame(spark, rows, "amount int, id int")
     totals = ranking.with_running_totals(frame, [F.desc("amount"), "id"], {"sum": F.col("amount")})
@@ -110,7 +114,20 @@ def test_contained_phrases(spark, max_listed):
     assert_same_rows(found, [(n, p) for n, text in enumerate(texts) for p in set(phrases) if text and p and p in text])
 
 
-def test_nearest_in_time(spark):
+def test_value_spans_cross_ranges(spark, many_ranges):
+    """One key fills most ranges; its value first flickers and then stays the same for several ranges."""
+    timeline = {"hot": [*random.Random(6).choices("ab", k=100), *"a" * 120, "b"], "once": ["a"], "twice": ["a", "a"]}
+    rows = [(key, time, value) for key, values in timeline.items() for time, value in enumerate(values)]
+    expected = []
+    for key, values in timeline.items():
+        starts = [next(run) for _, run in groupby(range(len(values)), values.__getitem__)]
+        spans = enumerate(zip(starts, [*starts[1:], None]), 1)
+        expected += [(key, version, values[start], start, end) for version, (start, end) in spans]
+    frame = small_frame(spark, rows, "key string, time int, value string")
+    assert_same_rows(timelines.value_spans(frame, ["key"], "time", "value"), expected)
+
+
+def test_nearest_in_time(spark, many_ranges):
     """Times are whole hours around a change of the clocks, so ties are common."""
     draw = random.Random(5)
 
@@ -119,7 +136,7 @@ def test_nearest_in_time(spark):
 
     probes = [(draw.choice("abc"), moment()) for _ in range(200)]
     offers = [(draw.choice("aaaaab"), moment(), number) for number in range(40)]
-    nearest = matching.nearest_in_time(
+    nearest = timelines.nearest_in_time(
         small_frame(spark, probes, "key string, at timestamp_ntz"),
         small_frame(spark, offers, "key string, at timestamp_ntz, id int"),
         ["key"],

@@ -1,6 +1,5 @@
-import html
-import re
 from collections.abc import Iterator
+from html.parser import HTMLParser
 from typing import NamedTuple
 
 import pyarrow.parquet as pq
@@ -20,11 +19,15 @@ from tillstar.sources.markup import Selector
 from tillstar.sources.pages import explode_elements
 from tillstar.streaming.queries import stream_keyword_posts
 
-TOKEN = re.compile(r'<!--.*?-->|<(script|style)>.*?</\1>|<![^>]*>|<(/?)([a-zA-Z]\w*)((?:"[^"]*"|[^">])*)>', re.DOTALL)
+SOUP = [
+    *["<p>", "</p>", "</P >", "<p/>", "<P CLASS=a>", "<p\nclass = 'b a' />", '<p title="x > class=a" class="&#97;">'],
+    *['<p data-class="a" href=/x/>', "<B>", "</b>", "<br>", "</br>", "<!--<p>-->", "<!DOCTYPE html>", "<?x?>"],
+    *["<script>'</p><p>'</script>", '<STYLE a=">">p</style >', "x", " ", "\n", "&lt;", "&nbsp;", "& ", "<3", ">"],
+]
 
 
 class Node(NamedTuple):
-    """A whole tree built from regular expressions, to hold the library's single pass against."""
+    """A whole tree built by Python's own HTML parser, to hold the library's single pass against."""
 
     tag: str
     classes: list[str]
@@ -49,21 +52,40 @@ class Node(NamedTuple):
         return [next((match.text() for match in self.find(selector)), "") for selector in selectors.values()]
 
 
-def tree(page: str | None) -> Node:
-    stack, position, page = [Node("", [], [])], 0, f"{page or ''}<!---->"
-    for token in TOKEN.finditer(page):
-        if text := html.unescape(page[position : token.start()]):
-            stack[-1].children.append(text if text.strip(" \t\r\n\f") else "\n" if "\n" in text else " ")
-        position, tag = token.end(), (token[3] or "").lower()
-        if token[2] and tag in [node.tag for node in stack]:
-            while stack.pop().tag != tag:
+class TreeBuilder(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.stack, self.text = [Node("", [], [])], ""
+
+    def handle_data(self, data):
+        if self.stack[-1].tag not in ("script", "style"):
+            self.text += data
+
+    def handle_comment(self, data):
+        text, self.text = self.text, ""
+        if text:
+            self.stack[-1].children.append(text if text.strip(" \t\r\n\f") else "\n" if "\n" in text else " ")
+
+    handle_decl = handle_pi = handle_comment
+
+    def handle_starttag(self, tag, attrs):
+        self.handle_comment("")
+        node = Node(tag, (dict(attrs).get("class") or "").split(), [])
+        self.stack[-1].children.append(node)
+        if tag not in ("br", "img", "input", "meta"):
+            self.stack.append(node)
+
+    def handle_endtag(self, tag):
+        self.handle_comment("")
+        if tag in [node.tag for node in self.stack]:
+            while self.stack.pop().tag != tag:
                 pass
-        elif tag and not token[2]:
-            node = Node(tag, "".join(re.findall("class=[\"']([^\"']*)", token[4])).split(), [])
-            stack[-1].children.append(node)
-            if tag not in ("br", "img", "input", "meta"):
-                stack.append(node)
-    return stack[0]
+
+
+def tree(page: str | None) -> Node:
+    builder = TreeBuilder()
+    builder.feed(f"{page or ''}<!-- end -->")
+    return builder.stack[0]
 
 
 def matches(data_dir: str, table: str, selector: Selector) -> Iterator[tuple[dict, int, Node]]:
@@ -94,12 +116,12 @@ def test_records(page, values):
     assert list(markup.records(page, Selector("div", "p q"), [Selector("div", "c")])) == list(enumerate(values))
 
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<B>", "</b>", "<br>", "</br>", "<!--<p>-->", "x", " ", "\n", "&lt;"])))
-def test_tag_soup_against_the_tree(tokens):
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(SOUP), min_size=10), st.sampled_from([Selector("p"), Selector("p", "a")]))
+def test_tag_soup_against_the_tree(tokens, selector):
     page = "".join(tokens)
-    expected = [(index, node.text(), node.first_text()) for index, node in enumerate(tree(page).find(Selector("p")))]
-    assert list(markup.elements(page, Selector("p"))) == expected
+    expected = [(index, node.text(), node.first_text()) for index, node in enumerate(tree(page).find(selector))]
+    assert list(markup.elements(page, selector)) == expected
 
 
 @settings(database=None, deadline=None)

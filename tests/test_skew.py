@@ -30,6 +30,11 @@ def test_joins_that_keep_lookup_rows_are_refused(lopsided):
         skew_safe_join(lopsided, lopsided, ["key"], "full")
 
 
+def test_keys_of_different_types_are_refused(lopsided):
+    with pytest.raises(ValueError, match="same type"):
+        skew_safe_join(lopsided, lopsided.select(F.col("key").cast("int")), ["key"])
+
+
 def test_a_small_lookup_is_broadcast(spark, lopsided):
     assert "BroadcastHashJoin" in plan_of(skew_safe_join(lopsided, spark.range(5).toDF("key"), ["key"]))
 

@@ -126,11 +126,20 @@ def test_staging_keeps_earlier_loads_and_quarantines_long_rows(spark, store, dat
     assert rows_of(store.read(quarantine_of("staging")), "row.line_id", "reason") == [(2, "too_long")] * 2
 
 
-def test_external_tables(spark, database, tmp_path):
-    orc_files = ConnectorTable("orc", str(tmp_path / "orc"))
-    for target in (CatalogTable("published_numbers"), orc_files, DatabaseTable(database, "numbers")):
+def test_external_tables(spark, database):
+    for target in (CatalogTable("published_numbers"), DatabaseTable(database, "numbers")):
         append_table(spark.range(1), target)
         append_table(spark.range(1), target)
         assert target.read(spark).count() == 2
         replace_table(spark.range(5, 6), target)
         assert rows_of(target.read(spark)) == [(5,)]
+
+
+def test_connectors_never_empty_a_plain_folder(spark, tmp_path):
+    replace_table(spark.range(1), ConnectorTable("noop", "anything"))
+    files = ConnectorTable("orc", str(tmp_path / "orc"))
+    append_table(spark.range(1), files)
+    append_table(spark.range(1), files)
+    with pytest.raises(ValueError, match="use a store"):
+        replace_table(spark.range(5), files)
+    assert files.read(spark).count() == 2

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import sum_or_zero
 from tillstar.operators.skew import KeyProfile, skew_safe_join, with_group_totals
 from tillstar.session import materialize
 
@@ -77,15 +78,13 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
 
 def _walk(state: DataFrame, flows: DataFrame, profile: KeyProfile) -> DataFrame:
     """Send the residuals along the links. ``after_<k>`` is what reaches a node in exactly k steps."""
-    nothing = F.lit(0.0)
-    start = state.select("node", "score", "residual", *[nothing] * STEPS_PER_PASS).toDF("node", "score", *_AFTER)
-    passed_on = [F.col("flow") * F.col(name) for name in _AFTER[:-1]]
-    sums = [F.sum(name).alias(name) for name in ("score", *_AFTER)]
-    walked = start
-    for _ in range(STEPS_PER_PASS):
-        sent = skew_safe_join(flows, walked, ["node"], profile=profile).select("target", nothing, nothing, *passed_on)
-        walked = start.union(sent).groupBy("node").agg(*sums)
-    return walked
+    amounts = state.select("node", F.col("residual").alias("amount"))
+    walked = state.withColumnRenamed("residual", _AFTER[0])
+    for name in _AFTER[1:]:
+        sent = skew_safe_join(flows, amounts, ["node"], profile=profile).groupBy(F.col("target").alias("node"))
+        amounts = materialize(sent.agg(F.sum(F.col("flow") * F.col("amount")).alias("amount")))
+        walked = walked.unionByName(amounts.toDF("node", name), allowMissingColumns=True)
+    return walked.groupBy("node").agg(*[sum_or_zero(name).alias(name) for name in ("score", *_AFTER)])
 
 
 def _corrected(walked: DataFrame) -> tuple[DataFrame, float, float]:

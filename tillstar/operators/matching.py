@@ -1,4 +1,4 @@
-"""Joins on "starts with", "contains" and "nearest in time", restated as equi-joins and bounded windows.
+"""Joins on "starts with" and "contains", restated as equi-joins.
 
 Written as join conditions, each would compare all pairs of rows within a key.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.skew import skew_safe_join
@@ -56,39 +56,3 @@ def with_contained_phrases(
         probes = rows.withColumn("_gram", F.explode(F.array_distinct(F.concat(*grams))))
         tried = skew_safe_join(probes, phrases.withColumn("_gram", F.substring("phrase", 1, GRAM_SIZE)), ["_gram"])
     return tried.where(F.col(text).contains(F.col("phrase"))).select(*others, "phrase")
-
-
-def nearest_in_time(probes: DataFrame, candidates: DataFrame, keys: Sequence[str], time: str, choice: str) -> DataFrame:
-    """Per distinct ``keys`` and ``time`` of ``probes``, the ``choice`` of the nearest candidate with those keys.
-
-    The candidate may be earlier or later, and ties go to the least ``choice``. Each day is searched on its
-    own, and a key's whole history only meets in a window with one row per day.
-    """
-    moments = (
-        probes.select(*keys, time, F.lit(True).alias("_probed"))
-        .unionByName(candidates.select(*keys, time, choice), allowMissingColumns=True)
-        .groupBy(*keys, time)
-        .agg(F.bool_or("_probed").alias("_probed"), F.min(choice).alias(choice))
-        .withColumns({"_day": F.to_date(time), "_offer": F.when(F.col(choice).isNotNull(), F.struct(time, choice))})
-    )
-
-    def latest(offer: str, within: Sequence[str], order: Column, end: int) -> Column:
-        frame = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
-        return F.last(offer, ignorenulls=True).over(frame)
-
-    day = [*keys, "_day"]
-    days = moments.groupBy(*day).agg(F.min("_offer").alias("_first"), F.max("_offer").alias("_last"))
-    other_days = days.select(
-        *day,
-        latest("_last", keys, F.asc("_day"), -1).alias("_days_before"),
-        latest("_first", keys, F.desc("_day"), -1).alias("_days_after"),
-    )
-    same_day = {"_before": latest("_offer", day, F.asc(time), 0), "_after": latest("_offer", day, F.desc(time), 0)}
-    around = moments.withColumns(same_day).where("_probed").join(other_days, day)
-
-    offers = [F.col(name) for name in ("_days_before", "_before", "_after", "_days_after")]
-    gaps = [
-        F.when(offer.isNotNull(), F.struct(F.abs(offer[time] - F.col(time)).alias("gap"), offer[choice].alias(choice)))
-        for offer in offers
-    ]
-    return around.select(*keys, time, F.least(*gaps)[choice].alias(choice))

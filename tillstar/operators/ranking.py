@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from tillstar.operators.skew import KeyProfile, skew_safe_join
 from tillstar.session import materialize, small_frame
 
+RANGE = "_range"
+
+
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut ``rows`` into even ranges of ``order``, at most one per shuffle partition, numbered in `RANGE`.
+
+    Spark chooses the bounds anew for each job, so the result is written down before anything relies on them.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+
 
 def with_running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
     """Add each integer amount's sum up to and including the row, and its grand total as ``<name>_of_all``.
@@ -17,21 +27,20 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column | str], amounts:
     Rows are cut into ranges of ``order``, which must have no ties. Each range is summed on its own and
     offset by the ranges before it; there is one offset per shuffle partition.
     """
-    # Range bounds come from a sample, so they are pinned before two passes rely on them.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = in_ranges(rows, order)
     sums = [F.coalesce(F.sum(amount), F.lit(0)) for amount in amounts.values()]
     offsets, so_far = [], [0] * len(amounts)
-    for number, *of_range in sorted(ranged.groupBy("_range").agg(*sums).collect()):
+    for number, *of_range in sorted(ranged.groupBy(RANGE).agg(*sums).collect()):
         offsets.append((number, so_far))
         so_far = [before + amount for before, amount in zip(so_far, of_range)]
 
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {}
     for place, (name, amount) in enumerate(amounts.items()):
         totals[name] = F.col("_offsets")[place] + F.coalesce(F.sum(amount).over(within), F.lit(0))
         totals[f"{name}_of_all"] = F.lit(so_far[place]).cast("long")
-    starts = small_frame(rows.sparkSession, offsets, "_range int, _offsets array<long>")
-    return ranged.join(F.broadcast(starts), "_range").withColumns(totals).drop("_range", "_offsets")
+    starts = small_frame(rows.sparkSession, offsets, f"{RANGE} int, _offsets array<long>")
+    return ranged.join(F.broadcast(starts), RANGE).withColumns(totals).drop(RANGE, "_offsets")
 
 
 def with_lower_counts(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:

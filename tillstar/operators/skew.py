@@ -80,9 +80,10 @@ class KeyProfile:
         return F.coalesce(*[F.when(key_hash.isin(values), salts) for salts, values in by_salts.items()], F.lit(1))
 
 
-def _salt(salts: Column) -> Column:
-    """Rows of a hot key follow their input partition. Unlike a random salt, a retried task repeats this."""
-    return F.spark_partition_id() % salts
+def _salted(rows: DataFrame, keys: Sequence[str], salts: Column) -> DataFrame:
+    """Deal rows out by their input partition and one other column. Unlike a random salt, a retry repeats this."""
+    other = [name for name in rows.columns if name not in keys][:1]
+    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *other), salts))
 
 
 def skew_safe_join(
@@ -96,13 +97,15 @@ def skew_safe_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}")
     keys = list(keys)
+    if mismatched := [key for key in keys if rows.schema[key].dataType != lookup.schema[key].dataType]:
+        raise ValueError(f"keys need the same type on both sides to get the same salts: {', '.join(mismatched)}")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     salts = (profile or KeyProfile(rows)).salts(keys)
     if salts is None:
         return rows.join(lookup, keys, how)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.withColumn("_salt", _salt(salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return _salted(rows, keys, salts).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def in_one_shuffle(
@@ -144,7 +147,7 @@ def with_group_totals(
     )
     part = Window.partitionBy(*keys, "_salt")
     return (
-        rows.withColumn("_salt", _salt(salts))
+        _salted(rows, keys, salts)
         .withColumns({name: then(total.over(part)) for name, total in totals.items()})
         .join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
         .withColumns(

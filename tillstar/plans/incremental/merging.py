@@ -1,6 +1,6 @@
 """Two steps that incremental jobs share: taking each delivery once, and upserting by month.
 
-Both read and rewrite only the months that a load touches, so their cost follows the load and not the history.
+Both leave alone the months that a load does not touch.
 """
 
 from __future__ import annotations

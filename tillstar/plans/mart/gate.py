@@ -10,7 +10,7 @@ from tillstar.operators.screening import named
 from tillstar.operators.skew import skew_safe_join
 from tillstar.plans.mart.facts import check_sales_by_sku, check_total_by_order
 from tillstar.plans.mart.orders import SIBLING_KEY, filter_positive_total, order_promotion
-from tillstar.session import materialize, small_frame
+from tillstar.session import cached, small_frame
 from tillstar.sources.store import Store
 
 
@@ -55,8 +55,10 @@ def _overflowing_pairs(lines: DataFrame) -> int:
     paid = filter_positive_total(lines, "order_date")
     least, greatest = paid.agg(F.min("sales"), F.max("sales")).first()
     extreme = order_promotion(lines).where(overflows_with(F.lit(least)) | overflows_with(F.lit(greatest)))
-    pairs = skew_safe_join(paid, materialize(extreme.select(*SIBLING_KEY, "promotion")), SIBLING_KEY)
-    return pairs.where(overflows_with(F.col("sales"))).count()
+    with cached(extreme.select(*SIBLING_KEY, "promotion")) as promotions:
+        if promotions.count() == 0:
+            return 0
+        return skew_safe_join(paid, promotions, SIBLING_KEY).where(overflows_with(F.col("sales"))).count()
 
 
 def _findings(table: str, rows: DataFrame, counts: dict[str, Column]) -> DataFrame:

@@ -1,9 +1,10 @@
 """The extra sales that influencers' posts caused, as a difference in differences.
 
 A SKU is exposed for some days from each post that names it. What it would have sold without the post is
-what it sold per line of the rest of the shop on comparable days, times those lines on the exposed day.
-Season, weekday, campaigns and shop-wide coupons move both alike, and so cancel. The SKU's own price cuts
-would not, so comparable days are the unexposed ones nearby on which it had about the same price.
+what it sold per control line on comparable days, times the control lines of the exposed day. Control lines
+are those of SKUs that no post ever names. Season, weekday, campaigns and shop-wide coupons move both alike,
+and so cancel. The SKU's own price cuts would not, so comparable days are the unexposed ones nearby on which
+it had about the same price.
 
 This is an observational estimate. It credits a post with anything else that happened to the SKU just then.
 """
@@ -58,7 +59,7 @@ def _days_from(start: str, first: int, end: int) -> Column:
 
 
 def _observed_days(sold: DataFrame, named: DataFrame, effect_days: int, reach: int) -> DataFrame:
-    """One row per named SKU and day near its posts, sold or not, with its sales and the whole shop's lines."""
+    """One row per named SKU and day near its posts, sold or not, with its sales and the day's control lines."""
     in_effect = (F.col("day") - F.unix_date("posted_on")).between(0, effect_days - 1)
     days = (
         named.groupBy("sku_id", "posted_on")
@@ -67,8 +68,9 @@ def _observed_days(sold: DataFrame, named: DataFrame, effect_days: int, reach: i
         .groupBy("sku_id", "day")
         .agg(F.sum(F.when(in_effect, F.col("count")).otherwise(0)).alias("posts"))
     )
+    named_skus, profile = named.select("sku_id").distinct(), KeyProfile(sold)
     sales = (
-        skew_safe_join(sold, named.select("sku_id").distinct(), ["sku_id"], "left_semi")
+        skew_safe_join(sold, named_skus, ["sku_id"], "left_semi", profile)
         .groupBy("sku_id", "day")
         .agg(
             F.count("*").alias("lines"),
@@ -77,9 +79,10 @@ def _observed_days(sold: DataFrame, named: DataFrame, effect_days: int, reach: i
             F.floor(F.log(PRICE_STEP, F.sum("sales") / F.sum("quantity"))).alias("price"),
         )
     )
-    shop = materialize(sold.groupBy("day").agg(F.count("*").alias("shop_lines")))
+    unnamed = skew_safe_join(sold, named_skus, ["sku_id"], "left_anti", profile)
+    control = materialize(unnamed.groupBy("day").agg(F.count("*").alias("control_lines")))
     # Each post spreads over many days, so no day can hold a large share of the rows.
-    trading_days = skew_safe_join(days, shop, ["day"], profile=KeyProfile(days, even=["day"]))
+    trading_days = skew_safe_join(days, control, ["day"], profile=KeyProfile(days, even=["day"]))
     return trading_days.join(sales, ["sku_id", "day"], "left").fillna(0, ["lines", "sales", "squares"])
 
 
@@ -93,8 +96,7 @@ def _with_expected_sales(days: DataFrame, effect_days: int, reach: int) -> DataF
         nearby = Window.partitionBy("sku_id", "price").orderBy("day").rangeBetween(-reach, reach)
         return F.sum(F.when(F.col("posts") == 0, amount)).over(nearby)
 
-    other_lines = F.col("shop_lines") - F.col("lines")
-    weight = F.try_divide(other_lines, comparable(other_lines))
+    weight = F.try_divide("control_lines", comparable(F.col("control_lines")))
     estimates = {
         "baseline_days": comparable(F.lit(1)),
         "expected": weight * comparable(F.col("sales")),

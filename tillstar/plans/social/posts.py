@@ -11,9 +11,10 @@ from tillstar.functions.cells import iso_date
 from tillstar.functions.dates import month_number, month_start
 from tillstar.functions.labels import absolute_label_date, relative_label_date
 from tillstar.functions.text import hashtags, mentions
-from tillstar.operators.matching import nearest_in_time, with_matching_stems
+from tillstar.operators.matching import with_matching_stems
 from tillstar.operators.ranking import top_per_group
 from tillstar.operators.skew import skew_safe_join
+from tillstar.operators.timelines import nearest_in_time
 from tillstar.plans.social.pages import SEE_MORE
 from tillstar.session import materialize
 

@@ -54,6 +54,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """The path of a new folder inside the shared one, which is removed as soon as the block ends."""
+    parent = Folder(spark, scratch_folder(spark, label))
+    try:
+        yield parent.resolve("files")
+    finally:
+        parent.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 

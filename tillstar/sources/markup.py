@@ -9,14 +9,25 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from html.parser import HTMLParser
+from functools import lru_cache
+from html import unescape
 from typing import NamedTuple
 
 # The elements that HTML defines to have no content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ASCII_SPACE = " \t\n\f\r"
+_ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
+# Splitting at this pattern is about three times as fast as the standard library's HTML parser.
+_MARKUP = re.compile(
+    rf"""<(?: !--.*?(?:-->|\Z)
+            | (script|style)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1(?=[\s/>])[^>]*>?|\Z)
+            | (/?)([a-z][^\s/>]*)({_ATTRIBUTES})>?
+            | [!?/][^>]*>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 # Python refuses to convert a character number with thousands of digits.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{1000,};?")
 
@@ -54,89 +65,80 @@ def count(html: str | None, selector: Selector) -> Iterator[tuple[int]]:
 
 
 class _Element:
-    """An element as two ranges: the start tags and the text nodes that it encloses."""
+    """An element as two ranges: the tags and the text nodes that it encloses. It has no end until it is closed."""
 
-    def __init__(self, tag: str, number: int, text_start: int):
-        self.tag = tag
-        self.number = self.last_descendant = number
-        self.text_start = self.text_end = text_start
-        self.first_text: str | None = None
+    last_tag: float = float("inf")
+    text_end: int | None = None
+    first_text: str | None = None
 
+    def __init__(self, first_tag: int, text_start: int):
+        self.first_tag = first_tag
+        self.text_start = text_start
 
-class _Page(HTMLParser):
-    CDATA_CONTENT_ELEMENTS = ("script", "style")
-    RCDATA_CONTENT_ELEMENTS = ()
+
+class _Page:
+    """A page's text nodes and, per selector, its matching elements in page order."""
 
     def __init__(self, html: str | None, selectors: Sequence[Selector]):
-        super().__init__()
+        self.texts: list[str] = []
         self.matches: list[list[_Element]] = [[] for _ in selectors]
-        self._wanted: dict[str, list] = {}
-        for (tag, classes), matches in zip(selectors, self.matches):
-            self._wanted.setdefault(tag.lower(), []).append(((classes or "").split(), matches))
-        self._texts: list[str] = []
-        self._pending: list[str] = []
-        self._open: list[_Element] = []
-        self._open_tags: Counter[str] = Counter()
-        self._started = 0
-
-        self.feed(_ENDLESS_NUMBER.sub("�", html or ""))
-        self.close()
-        self._end_text()
-        while self._open:
-            self._close_innermost()
+        matching = lru_cache(maxsize=None)(lambda tag, attributes: _matching(selectors, tag, attributes))
+        stack: list[tuple[str, _Element | None]] = [("", None)]
+        open_tags: dict[str, int] = defaultdict(int)
+
+        pieces = iter([*_MARKUP.split(html or ""), None, None, None, None])
+        for number, (text, _, is_end, tag, attributes) in enumerate(zip(*[pieces] * 5)):
+            if text:
+                self._add_text(text, stack[-1][1])
+            if tag is None:
+                continue
+            tag = tag.lower()
+            if not is_end:
+                places = matching(tag, attributes)
+                element = _Element(number, len(self.texts)) if places else None
+                for place in places:
+                    self.matches[place].append(element)
+                stack.append((tag, element))
+                open_tags[tag] += 1
+            if open_tags[tag] and (is_end or tag in _VOID or _closes_itself(attributes)):
+                closed = None
+                while closed != tag:
+                    closed, element = stack.pop()
+                    open_tags[closed] -= 1
+                    if element:
+                        element.last_tag, element.text_end = number, len(self.texts)
 
     def text_of(self, element: _Element) -> str:
-        return "".join(self._texts[element.text_start : element.text_end])
+        return "".join(self.texts[element.text_start : element.text_end])
 
     def text_of_first(self, matches: list[_Element], parent: _Element) -> str:
-        place = bisect_right(matches, parent.number, key=lambda element: element.number)
-        is_inside = place < len(matches) and matches[place].number <= parent.last_descendant
+        place = bisect_right(matches, parent.first_tag, key=lambda element: element.first_tag)
+        is_inside = place < len(matches) and matches[place].first_tag <= parent.last_tag
         return self.text_of(matches[place]) if is_inside else ""
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._end_text()
-        self._started += 1
-        element = _Element(tag, self._started, len(self._texts))
-        if tag in self._wanted:
-            classes = (dict(attrs).get("class") or "").split()
-            for wanted, matches in self._wanted[tag]:
-                if not wanted or wanted == classes or (len(wanted) == 1 and wanted[0] in classes):
-                    matches.append(element)
-        if tag not in _VOID:
-            self._open.append(element)
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._end_text()
-        enclosing = self._open_tags[tag] - 1
-        while self._open_tags[tag] > max(enclosing, 0):
-            self._close_innermost()
-
-    def handle_data(self, data: str) -> None:
-        if self._open and self._open[-1].tag not in self.CDATA_CONTENT_ELEMENTS:
-            self._pending.append(data)
-
-    def handle_comment(self, data: str) -> None:
-        self._end_text()
-
-    handle_decl = handle_pi = unknown_decl = handle_comment
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, as browsers do; the base class raises on unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
-    def _end_text(self) -> None:
-        text = "".join(self._pending)
-        self._pending.clear()
-        if not text:
-            return
-        if not text.strip(_ASCII_SPACE):
+    def _add_text(self, text: str, parent: _Element | None) -> None:
+        text = _decoded(text)
+        if text and not text.strip(_ASCII_SPACE):
             text = "\n" if "\n" in text else " "
-        self._texts.append(text)
-        if self._open[-1].first_text is None:
-            self._open[-1].first_text = text
-
-    def _close_innermost(self) -> None:
-        element = self._open.pop()
-        element.last_descendant, element.text_end = self._started, len(self._texts)
-        self._open_tags[element.tag] -= 1
+        self.texts.append(text)
+        if parent and not parent.first_text:
+            parent.first_text = text
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash, as in <path/>, that is no part of an unquoted value."""
+    return attributes[-1:] == "/" and attributes[-2:-1] in _ASCII_SPACE + "\"'"
+
+
+def _matching(selectors: Sequence[Selector], tag: str, attributes: str) -> list[int]:
+    """The positions of the selectors that match a start tag."""
+    wanted = {place: (found.classes or "").split() for place, found in enumerate(selectors) if found.tag.lower() == tag}
+    if not any(wanted.values()):
+        return list(wanted)
+    values = ("".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == "class")
+    classes = _decoded(next(values, "")).split()
+    return [place for place, names in wanted.items() if (names == classes if names[1:] else set(names) <= set(classes))]
+
+
+def _decoded(text: str) -> str:
+    return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text

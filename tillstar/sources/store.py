@@ -169,8 +169,7 @@ class Change(Snapshot):
     def _write_parts(self, table: str, rows: DataFrame) -> dict[str, str]:
         folder = self._new_folder(table)
         rows.write.partitionBy(_PART).parquet(self.root.resolve(folder))
-        names = [name for name in (self.root / folder).names() if name.startswith(f"{_PART}=")]
-        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in names}
+        return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in _visible(self.root / folder)}
 
     def _register(self, table: str, schema: StructType, parts: dict[str, str]) -> DataFrame:
         entry = self.tables.setdefault(table, {"schema": schema.jsonValue(), "parts": {}})
@@ -197,7 +196,7 @@ class Store:
     def snapshot(self) -> Snapshot:
         """The newest version. Read several tables from one snapshot to see them at the same moment."""
         versions = self.root / _VERSIONS
-        names = [name for name in versions.names() if name.endswith(".json")]
+        names = _visible(versions)
         if not names:
             return Snapshot(self.root, 0, {}, {})
         return Snapshot(self.root, int(names[-1].removesuffix(".json")), **json.loads(versions.read_text(names[-1])))
@@ -224,13 +223,21 @@ class Store:
                 change.move_onto(self.snapshot())
 
     def unused_folders(self) -> list[str]:
-        """Written folders that the newest version does not need, for the owner's retention policy."""
+        """Written folders that the newest version does not need, which includes those of jobs still running."""
         snapshot = self.snapshot()
-        listed = chain.from_iterable(part for table in snapshot.tables for part in snapshot.folders(table).values())
-        used = {folder.split(f"/{_PART}=")[0] for folder in listed}
-        tables = [name for name in self.root.names() if not name.startswith("_")]
-        written = [f"{table}/{name}" for table in tables for name in (self.root / table).names()]
-        return [self.root.resolve(folder) for folder in written if folder not in used]
+        used = {folder for table in snapshot.tables for part in snapshot.folders(table).values() for folder in part}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def inside(folders: Iterable[str]) -> set[str]:
+            return {f"{folder}/{name}" for folder in folders for name in _visible(self.root / folder)}
+
+        written = inside(_visible(self.root))
+        candidates = (written - partly_used) | inside(written & partly_used)
+        return [self.root.resolve(folder) for folder in sorted(candidates - used)]
+
+
+def _visible(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]
 
 
 def _combined(base: dict, ours: dict, theirs: dict) -> dict:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.sources.jdbc import Database, append_jdbc, scan_jdbc
 
+_PLAIN_FILES = {"avro", "csv", "json", "orc", "parquet", "text", "xml"}
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -33,6 +35,8 @@ class ConnectorTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def write(self, rows: DataFrame, mode: str) -> None:
+        if mode == "overwrite" and self.format.lower() in _PLAIN_FILES:
+            raise ValueError(f"replacing plain {self.format} files would empty their folder first; use a store")
         rows.write.save(self.name, format=self.format, mode=mode, **self.options)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -9,6 +9,7 @@ import zlib
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
+from string import digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -86,7 +87,7 @@ class _Workbook:
         for row in self._elements(part, "row"):
             number, column, cells = int(row.get("r", number + 1)), 0, {}
             for cell in row:
-                column = _column_number(cell.get("r", "")) or column + 1
+                column = _column_number(cell.get("r", "").rstrip(digits)) or column + 1
                 value = self._value(cell)
                 if value != "":
                     cells[column] = value
@@ -134,9 +135,9 @@ class _Workbook:
         return format(value.normalize(), "f") if value else "0"
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

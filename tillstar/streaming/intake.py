@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstar.functions.text import mentions
 from tillstar.operators.conform import conform_schema
 from tillstar.operators.keys import insert_if_absent
+from tillstar.operators.skew import spread
 from tillstar.plans.intake.sheets import TRANSACTION_SHEET
 from tillstar.plans.mart.dimensions import complete_products, one_row_per_sku, screen_lengths
 from tillstar.plans.social.pages import SEARCH_RESULTS, PostLayout, extract_posts
@@ -30,7 +31,7 @@ def start_workbook_intake(store: Store, workbooks: DataFrame, every: str | None
         contents = batch.groupBy(F.sha2("content", 256).alias("content_sha256"))
         uploads = contents.agg(F.min("workbook_id").alias("workbook_id"))
         unseen = insert_if_absent(uploads, change.read("workbooks", uploads.schema), ["content_sha256"])
-        new = batch.join(change.append("workbooks", unseen), "workbook_id")
+        new = spread(batch, "workbook_id").join(change.append("workbooks", unseen), "workbook_id")
         with cached(decode_sheets(new, [TRANSACTION_SHEET], keep=["content_sha256", "file_name"])) as sheets:
             cells = sheet_table(sheets, TRANSACTION_SHEET, key="content_sha256")
             change.append("transactions", conform_schema(cells.accepted, TRANSACTIONS))
