@@ -19,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # The tests run many tiny jobs, for which the JVM's optimising compiler costs more than it saves.
     os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     settings = {
+        "spark.buffer.pageSize": "256k",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

@@ -3,9 +3,12 @@ from datetime import date
 import pytest
 
 from tests import building
-from tests.comparing import rows_of
-from tillstar.plans.mart import loads
+from tests.comparing import assert_same_rows, connect, rows_of
+from tillstar.plans.intake.queries import scan_workbook_products, scan_workbook_transactions
+from tillstar.plans.intake.sql import CONFORM_TRANSACTIONS
+from tillstar.plans.mart import loads, queries
 from tillstar.plans.mart.audit import control_totals
+from tillstar.plans.mart.sql import REFRESH_MART_RESTART
 from tillstar.schemas import PRODUCT_HEADERS, TRANSACTION_HEADERS
 from tillstar.sources.store import Store, quarantine_of
 
@@ -42,6 +45,24 @@ def test_workbooks_become_the_four_tables(spark, store):
     assert store.unused_folders() == []
 
 
+def test_the_uploaded_workbooks_give_the_mart_that_sql_builds_from_their_cells(spark, small_dir):
+    connection = connect(small_dir)
+    connection.register("sheet_cells", scan_workbook_transactions(spark, small_dir).toArrow())
+    connection.register("sheet_products", scan_workbook_products(spark, small_dir).toArrow())
+    views = {
+        "transaction_sheet": """
+            SELECT workbook_id * 2000000 + sheet_row AS row_id,
+                   * RENAME (customer_id AS customer, return_q AS returned_quantity) FROM sheet_cells""",
+        "product_sheet": "SELECT * RENAME (sku_brand AS brand), 'any' AS category FROM sheet_products",
+        "order_lines": CONFORM_TRANSACTIONS,
+    }
+    for name, view in views.items():
+        connection.execute(f"DROP VIEW {name}")
+        connection.execute(f"CREATE TABLE {name} AS {view}")
+    expected = connection.sql(f"SELECT table_name, row_count, sales FROM ({REFRESH_MART_RESTART})").fetchall()
+    assert_same_rows(queries.refresh_mart(spark, small_dir).drop("quantity"), expected)
+
+
 def test_a_stopped_refresh_loses_and_doubles_nothing(spark, store):
     lines = building.lines(spark, {}, {"order_id": "B", "sku_id": "unknown"})
     sheet = building.products(spark, {}, {"sku_id": "x" * 21})

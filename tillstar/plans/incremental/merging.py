@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
@@ -16,18 +16,22 @@ from tillstar.sources.store import Change
 
 def months_of(rows: DataFrame, day: str) -> list[str]:
     """The months in which a date or time column has values. The calendar bounds their number."""
-    return [month for (month,) in rows.select(month_start(F.to_date(day)).cast("string")).distinct().collect()]
+    return [month for (month,) in rows.select(_month(day)).distinct().collect()]
 
 
 def first_deliveries(change: Change, ledger: str, rows: DataFrame, row_id: str, arrived: str) -> DataFrame:
     """Add the rows that were not delivered before to the table ``ledger``, and return them.
 
-    A retried delivery repeats the whole row, its arrival time included, so only the ledger's months with
-    the same arrivals can hold an earlier copy.
+    A retried delivery repeats the whole row, its arrival time included, so only the part of the ledger that
+    arrived in the same span of time is searched.
     """
-    earlier = change.read(ledger, rows.schema, months_of(rows, arrived) if change.folders(ledger) else [])
-    fresh = rows.distinct().join(earlier.select(row_id), row_id, "left_anti").select(*rows.columns)
-    return change.append_parts(ledger, fresh, month_start(F.to_date(arrived)))
+    fresh = rows.distinct()
+    if change.folders(ledger):
+        bounds = [bound(arrived).cast("string") for bound in (F.min, F.max)]
+        months, first, last = rows.agg(F.collect_set(_month(arrived)), *bounds).first()
+        earlier = change.read(ledger, parts=months).where(F.col(arrived).between(F.lit(first), F.lit(last)))
+        fresh = fresh.join(earlier.select(row_id), row_id, "left_anti").select(*rows.columns)
+    return change.append_parts(ledger, fresh, _month(arrived))
 
 
 def upsert_months(
@@ -45,10 +49,14 @@ def upsert_months(
     """
     stored = change.read(table, updates.schema, months).select(*updates.columns)
     change.clear(table, months)
-    change.append_parts(table, merge(stored.union(updates)), month_start(F.to_date(day)))
+    change.append_parts(table, merge(stored.union(updates)), _month(day))
 
 
 def add_up(rows: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
     """Merge rows of partial totals: per key, the maximum of the ``greatest`` columns and the sum of the others."""
     totals = [(F.max if name in greatest else F.sum)(name).alias(name) for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*totals)
+
+
+def _month(day: str) -> Column:
+    return month_start(F.to_date(day)).cast("string")

@@ -8,10 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import sum_or_zero
-from tillstar.operators.screening import any_null, screen
+from tillstar.operators.screening import any_null, named, screen
 from tillstar.plans.incremental.merging import add_up, first_deliveries, months_of, upsert_months
-from tillstar.plans.mart.orders import filter_positive_total, order_sums, with_order_figures
+from tillstar.plans.mart.orders import filter_positive_total, order_addends, with_order_figures
 from tillstar.schemas import LINE_AMOUNTS, LINE_KEY, ORDER_AMOUNTS, ORDER_KEY
 from tillstar.sources.store import Change, Store, quarantine_of
 
@@ -34,7 +33,7 @@ def restate_orders(change: Change, table: str, lines: DataFrame, load: int) -> N
     def merge(sums: DataFrame) -> DataFrame:
         return with_order_figures(add_up(sums, ORDER_KEY, greatest=["last_load"]))
 
-    updates = order_sums(keyed.accepted).withColumn("last_load", F.lit(load))
+    updates = keyed.accepted.select(*ORDER_KEY, *named(order_addends()), F.lit(load).alias("last_load"))
     upsert_months(change, table, updates, "order_date", months_of(keyed.accepted, "order_date"), merge)
 
 
@@ -61,12 +60,8 @@ def refresh_daily_sku_sales(store: Store, lines: DataFrame, load: int) -> None:
     """Add a load's paid lines to ``daily_sku_sales``. The months that it rewrites are marked ``written_by`` it."""
     key = ["order_date", "sku_id"]
     paid = filter_positive_total(lines, *key)
-    updates = paid.groupBy(*key).agg(
-        F.count("*").alias("lines"),
-        sum_or_zero("sales").alias("gross_sales"),
-        sum_or_zero("quantity").alias("units"),
-        sum_or_zero("return_q").alias("returned_units"),
-    )
+    addends = {"lines": F.lit(1), "gross_sales": "sales", "units": "quantity", "returned_units": "return_q"}
+    updates = paid.select(*key, *[F.coalesce(value, F.lit(0)).alias(name) for name, value in addends.items()])
 
     def merge(totals: DataFrame) -> DataFrame:
         return add_up(totals, key).withColumn("written_by", F.lit(load))

@@ -31,19 +31,21 @@ def filter_positive_total(lines: DataFrame, *required: str) -> DataFrame:
     return lines.where(is_paid() & ~any_null(required))
 
 
-def order_sum_columns() -> dict[str, Column]:
-    """Sums and counts from which every order figure follows. Those of two loads can be added up."""
-    return {
-        "lines": F.count("*"),
-        **{name: F.sum(name) for name in LINE_AMOUNTS},
-        **{f"{name}_sum": F.sum(name) for name in ORDER_AMOUNTS},
-        **{f"{name}_count": F.count(name) for name in ORDER_AMOUNTS},
+def order_addends() -> dict[str, Column]:
+    """What one line adds to its order's sums and counts, from which every order figure follows."""
+    addends = {
+        "lines": F.lit(1),
+        **{name: F.col(name) for name in LINE_AMOUNTS},
+        **{f"{name}_sum": F.col(name) for name in ORDER_AMOUNTS},
+        **{f"{name}_count": F.col(name).isNotNull() for name in ORDER_AMOUNTS},
     }
+    return {name: addend.cast("long") for name, addend in addends.items()}
 
 
 def order_sums(lines: DataFrame, **more: Column) -> DataFrame:
-    """One row per order, null keys included, with `order_sum_columns` and any ``more`` aggregates."""
-    return lines.groupBy(*ORDER_KEY).agg(*named(order_sum_columns() | more))
+    """One row per order, null keys included, with its summed `order_addends` and any ``more`` aggregates."""
+    sums = {name: F.sum(addend) for name, addend in order_addends().items()}
+    return lines.groupBy(*ORDER_KEY).agg(*named(sums | more))
 
 
 def order_mean(amount: str) -> Column:

@@ -21,11 +21,9 @@ from tillstar.session import materialize
 FOLLOWING_PURCHASES = 4
 # A longer history, such as a shared guest account's, is dealt into strands of about this length.
 STRAND_LENGTH = 1_000
-# One co-purchase may be chance: each count loses a little, and each SKU's total gains some.
-DISCOUNT = 0.5
-SHRINKAGE = 10
-# The model keeps this many related SKUs per SKU.
-NEIGHBOURS = 20
+# One co-purchase may be chance, so a pair needs two, and a SKU's few buyers count as if they were some more.
+MIN_TIMES = 2
+SHRINKAGE = 2
 
 
 def sku_recommendations(lines: DataFrame, before: date, count: int = 10) -> DataFrame:
@@ -40,18 +38,19 @@ def sku_recommendations(lines: DataFrame, before: date, count: int = 10) -> Data
         .groupBy("customer_id", "sku_id")
         .agg(F.min("order_date").alias("order_date"))
     )
-    purchases = materialize(with_group_totals(purchases, ["customer_id"], {"owned": F.count("*")}, KeyProfile(lines)))
+    purchases = materialize(purchases)
     profile = KeyProfile(purchases)
     popular = _popularity(purchases)
+    histories = with_group_totals(purchases, ["customer_id"], {"owned": F.count("*")}, profile)
 
-    related = skew_safe_join(purchases, _neighbours(purchases, popular), ["sku_id"], profile=profile).select(
+    related = skew_safe_join(histories, _neighbours(histories, popular, count), ["sku_id"], profile=profile).select(
         "customer_id", F.col("other").alias("sku_id"), "share", (F.col("affinity") / F.sqrt("owned")).alias("affinity")
     )
     candidates = (
         related.unionByName(_best_sellers(purchases, popular, count), allowMissingColumns=True)
-        .unionByName(purchases.select("customer_id", "sku_id", "owned"), allowMissingColumns=True)
+        .unionByName(purchases, allowMissingColumns=True)
         .groupBy("customer_id", "sku_id")
-        .agg((F.max("share") + sum_or_zero("affinity")).alias("score"), F.count("owned").alias("bought"))
+        .agg((F.max("share") + sum_or_zero("affinity")).alias("score"), F.count("order_date").alias("bought"))
         .where(F.col("bought") == 0)
     )
     best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "sku_id"], count)
@@ -59,33 +58,35 @@ def sku_recommendations(lines: DataFrame, before: date, count: int = 10) -> Data
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each SKU's ``rank`` by number of buyers and its ``share`` of all purchases."""
+    """Each SKU's ``buyers``, its ``rank`` by them and its ``share`` of all purchases."""
     buyers = purchases.groupBy("sku_id").agg(F.count("*").alias("buyers"))
     ranked = with_running_totals(buyers, [F.desc("buyers"), "sku_id"], {"rank": F.lit(1), "sold": F.col("buyers")})
-    return materialize(ranked.select("sku_id", "rank", (F.col("buyers") / F.col("sold_of_all")).alias("share")))
+    share = F.col("buyers") / F.col("sold_of_all")
+    return materialize(ranked.select("sku_id", "buyers", "rank", share.alias("share")))
 
 
-def _neighbours(purchases: DataFrame, popular: DataFrame) -> DataFrame:
-    """Per SKU, the ``other`` SKUs bought around it more often than their popularity explains."""
+def _neighbours(histories: DataFrame, popular: DataFrame, count: int) -> DataFrame:
+    """The model: per SKU, the ``count`` ``other`` SKUs bought around it most beyond what their popularity explains."""
     shuffled = F.xxhash64("customer_id", "sku_id")
     strand = F.pmod(shuffled, F.ceil(F.col("owned") / STRAND_LENGTH))
-    history = Window.partitionBy("customer_id", strand).orderBy("order_date", shuffled)
-    following = F.array(*[F.lead("sku_id", step + 1).over(history) for step in range(FOLLOWING_PURCHASES)])
+    in_time = Window.partitionBy("customer_id", strand).orderBy("order_date", shuffled)
+    following = F.array(*[F.lead("sku_id", step + 1).over(in_time) for step in range(FOLLOWING_PURCHASES)])
     together = materialize(
-        purchases.withColumn("following", following)
-        .select(F.col("sku_id").alias("first"), F.explode("following").alias("second"))
+        histories.withColumn("following", following)
+        .select("sku_id", F.explode("following").alias("other"))
         .dropna()
-        .select(F.stack(F.lit(2), "first", "second", "second", "first").alias("sku_id", "other"))
-        .groupBy("sku_id", "other")
+        .groupBy(F.least("sku_id", "other").alias("first"), F.greatest("sku_id", "other").alias("second"))
         .agg(F.count("*").alias("times"))
+        .where(F.col("times") >= MIN_TIMES)
+        .select(F.stack(F.lit(2), "first", "second", "second", "first").alias("sku_id", "other"), "times")
     )
     profile = KeyProfile(together)
     shares = popular.select(F.col("sku_id").alias("other"), "share")
     pairs = skew_safe_join(together, shares, ["other"], profile=profile)
-    pairs = with_group_totals(pairs, ["sku_id"], {"all_times": F.sum("times")}, profile)
-    surplus = F.col("times") - DISCOUNT - F.col("all_times") * F.col("share")
-    pairs = pairs.withColumn("affinity", surplus / (F.col("all_times") + SHRINKAGE)).where(surplus > 0)
-    closest = top_per_group(pairs, ["sku_id"], [F.desc("affinity"), "other"], NEIGHBOURS)
+    pairs = skew_safe_join(pairs, popular.select("sku_id", "buyers"), ["sku_id"], profile=profile)
+    affinity = F.col("times") / ((F.col("buyers") + SHRINKAGE) * FOLLOWING_PURCHASES) - F.col("share")
+    pairs = pairs.withColumn("affinity", affinity).where(affinity > 0)
+    closest = top_per_group(pairs, ["sku_id"], [F.desc("affinity"), "other"], count)
     return materialize(closest.select("sku_id", "other", "share", "affinity"))
 
 
@@ -93,8 +94,8 @@ def _best_sellers(purchases: DataFrame, popular: DataFrame, count: int) -> DataF
     """Enough top SKUs per customer that ``count`` remain even if all of theirs are among them."""
     needed = F.col("owned") + count
     ranks = (
-        purchases.select("customer_id", "owned")
-        .distinct()
+        purchases.groupBy("customer_id")
+        .agg(F.count("*").alias("owned"))
         .withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(STRAND_LENGTH))))
         .withColumn("rank", F.explode(F.sequence("first", F.least(F.col("first") + STRAND_LENGTH - 1, needed))))
     )

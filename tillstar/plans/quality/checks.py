@@ -66,21 +66,23 @@ def key_spelling_collisions(
     """Ids that a database ignoring case and accents would take for one key, with the commonest as ``preferred``."""
     ids = rows.unpivot([], list(columns), "column_name", "spelling").dropna()
     counted = ids.groupBy("column_name", "spelling").agg(F.count("*").alias("row_count"))
-    spellings = materialize(counted.withColumn("folded", _folded(F.col("spelling"))))
+    spelling = F.col("spelling")
+    plain = counted.where(is_ascii(spelling)).withColumn("folded", lower(spelling))
+    others = counted.where(~is_ascii(spelling)).withColumn("folded", lower(_without_accents(spelling)))
+    spellings = materialize(plain.union(others))
     totals = {"spellings": F.count("*"), "preferred": F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))}
-    grouped = with_group_totals(spellings, ["column_name", "folded"], totals)
+    grouped = with_group_totals(spellings, ["folded", "column_name"], totals)
     return grouped.where(F.col("spellings") > 1).select("column_name", "spelling", "row_count", "preferred")
 
 
-def _folded(spelling: Column) -> Column:
-    """Lower case without Latin accents. Spark cannot decompose text, so non-ASCII values visit Python."""
+def _without_accents(spelling: Column) -> Column:
+    """Remove Latin accents but not Thai marks. Spark cannot decompose text, so this visits Python."""
 
     @F.pandas_udf("string")
-    def decompose(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFD")
+    def strip(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFD").str.replace("[\u0300-\u036f]", "", regex=True)
 
-    decomposed = F.coalesce(decompose(F.when(~is_ascii(spelling), spelling)), spelling)
-    return lower(F.regexp_replace(decomposed, r"[̀-ͯ]", ""))
+    return strip(spelling)
 
 
 def late_arrival_report(lines: DataFrame, horizons: Sequence[int] = (1, 7, 30)) -> DataFrame:

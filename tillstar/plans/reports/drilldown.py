@@ -24,7 +24,7 @@ GOODS = ["sku_brand", "item_id"]
 # A level is the number of a hierarchy's attributes that it keeps.
 LEVELS = list(product(range(len(TIME) + 1), range(len(GOODS) + 1)))
 
-_PARTY = ["is_order", "party"]
+_PARTY = ["party", "is_order"]
 _AMOUNTS = ["lines", "sales", "quantity"]
 
 
@@ -50,7 +50,7 @@ def sales_drilldown(lines: DataFrame, dates: DataFrame, skus: DataFrame) -> Data
 
 def _by_party(lines: DataFrame) -> DataFrame:
     """Each line twice: once for its order and once for its customer."""
-    parties = F.stack(F.lit(2), F.lit(True), "order_id", F.lit(False), "customer_id").alias(*_PARTY)
+    parties = F.stack(F.lit(2), "order_id", F.lit(True), "customer_id", F.lit(False)).alias(*_PARTY)
     return lines.select("*", parties, F.lit(1).alias("lines"))
 
 
