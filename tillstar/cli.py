@@ -82,6 +82,7 @@ _OPTIONS: dict[str, dict] = {
     "schema": {"help": "columns in file order, such as 'id string, day date'; those of dim_sku by default"},
     "csv-folder": {"help": "new folder in which to keep the CSV files"},
     "recreate": {"action": "store_true", "help": "start from an empty table"},
+    "append": {"action": "store_true", "help": "keep the target's rows"},
     "to": {"required": True, "help": "name of the target table"},
     "format": {"help": "jdbc or a connector such as bigquery; the session's catalog by default"},
     "option": {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"},
@@ -195,9 +196,9 @@ def stage(spark: SparkSession, options: Options) -> None:
     transfers.append_to_staging(database, options.table, lines, Store(spark, options.store))
 
 
-@_job("store", "table", "to", "format", "option", "properties")
+@_job("store", "table", "to", "format", "option", "properties", "append")
 def publish(spark: SparkSession, options: Options) -> None:
-    """Replace a catalog, warehouse or database table with a table of the store."""
+    """Copy a table of the store into a catalog, warehouse or database table, replacing its rows."""
     settings = dict(options.option)
     if options.format == "jdbc":
         target = warehouse.DatabaseTable(_database(settings["url"], options.properties), options.to)
@@ -205,7 +206,8 @@ def publish(spark: SparkSession, options: Options) -> None:
         target = warehouse.ConnectorTable(options.format, options.to, settings)
     else:
         target = warehouse.CatalogTable(options.to)
-    warehouse.replace_table(Store(spark, options.store).read(options.table), target)
+    write = warehouse.append_table if options.append else warehouse.replace_table
+    write(Store(spark, options.store).read(options.table), target)
 
 
 @_job("store", "table", "parquet")
