@@ -57,5 +57,16 @@ def test_a_hot_key_is_shared_between_tasks(spark, configure):
         assert sum(per_task) == 120_000 and max(per_task) < 30_000
 
 
+def test_a_retry_in_another_row_order_sends_each_row_to_the_same_task(spark, as_if_huge, configure, lopsided):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.optimizer.excludedRules", "org.apache.spark.sql.catalyst.optimizer.EliminateSorts")
+    lookup, profile = spark.range(100).toDF("key"), KeyProfile(lopsided)
+
+    def tasks(rows):
+        return skew_safe_join(rows, lookup, ["key"], "left", profile).select("id", F.spark_partition_id())
+
+    assert_same_rows(tasks(lopsided.sortWithinPartitions(F.desc("id"))), tasks(lopsided).collect())
+
+
 def test_even_keys_are_not_salted(spark):
     assert KeyProfile(spark.range(120_000)).salts(["id"]) is None

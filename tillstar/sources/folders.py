@@ -58,4 +58,5 @@ class Folder:
             stream.close()
         if self._files.exists(final) or not self._files.rename(draft, final):
             self._files.delete(draft, False)
-            raise FileExistsError(f"{self.path}/{name}")
+            error = FileExistsError if self._files.exists(final) else OSError
+            raise error(f"cannot create {self.path}/{name}")
