@@ -31,6 +31,8 @@ SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 # The states built so far are forgotten once they have this many arcs, which bounds a task's memory.
 REMEMBERED_ARCS = 2_000_000
+# While decoding, this byte, which UTF-8 never uses, stands for the space that begins a piece.
+_MARK_BYTE = b"\xff"
 
 
 class _State(dict):
@@ -60,10 +62,10 @@ class Transducer:
             text = piece.piece.replace(SPACE_MARK, " ")
             if piece.type == kinds.NORMAL:
                 self._ids[text], self._weights[text] = number, -piece.score
-                surfaces.append(text.encode())
+                surfaces.append(_MARK_BYTE + text[1:].encode() if text[0] == " " else text.encode())
             elif piece.type == kinds.BYTE:
                 self._byte_ids[int(text[1:-1], 16)] = number
-                surfaces.append(bytes.fromhex(text[3:-1]))
+                surfaces.append(bytes.fromhex(text[3:-1]).replace(_MARK_BYTE, b"\xfe"))
             elif piece.type in (kinds.UNKNOWN, kinds.CONTROL):
                 surfaces.append(training.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"")
             else:
@@ -92,8 +94,11 @@ class Transducer:
         flat = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self._unknown_id)
         surfaces = pa.LargeListArray.from_arrays(offsets_of(ids.value_lengths()), self._surfaces.take(flat))
         joined = pc.binary_join(surfaces, pa.scalar(b"", pa.large_binary())).to_pylist()
-        prefix = b" " * self._rules.add_dummy_prefix
-        return pa.array([_as_text(data.removeprefix(prefix)) for data in joined], pa.string())
+        if self._rules.remove_extra_whitespaces:
+            joined = [data.lstrip(_MARK_BYTE) for data in joined]
+        elif self._rules.add_dummy_prefix:
+            joined = [data.removeprefix(_MARK_BYTE) for data in joined]
+        return pa.array([_as_text(data.replace(_MARK_BYTE, b" ")) for data in joined], pa.string())
 
     def _normalise(self, texts: pa.Array) -> list[bytes]:
         """Apply the rules for spaces. A model that also rewrites characters brings that transducer ready compiled."""
@@ -105,7 +110,8 @@ class Transducer:
                 encoded = [re.sub(b" +", b" ", data).strip(b" ") for data in encoded]
             if self._rules.add_dummy_prefix:
                 encoded = [data and b" " + data for data in encoded]
-        return [_as_text(data).replace(SPACE_MARK, " ").encode() for data in encoded]
+        trailing = " " * self._rules.remove_extra_whitespaces
+        return [_as_text(data).replace(SPACE_MARK, " ").rstrip(trailing).encode() for data in encoded]
 
     def _shortest_paths(self, words: Iterable[str]) -> pa.ListArray:
         """Compose with the prefix tree of the sorted ``words``: a prefix shared with the last word is not redone.
