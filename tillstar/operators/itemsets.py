@@ -39,17 +39,21 @@ def item_columns(size: int) -> list[str]:
 
 def with_support(pairs: DataFrame, support: DataFrame) -> DataFrame:
     """Add ``support_1`` and ``support_2`` to the pairs whose two items are both in ``support``."""
-    for place in (1, 2):
-        pairs = skew_safe_join(pairs, support.toDF(f"item_{place}", f"support_{place}"), [f"item_{place}"])
+    profile = KeyProfile(pairs, expected=[["item_1"], ["item_2"]])
+    for place, item in enumerate(item_columns(2), 1):
+        pairs = skew_safe_join(pairs, support.toDF(item, f"support_{place}"), [item], profile=profile)
     return pairs
 
 
 def frequent_pairs(baskets: Baskets, min_baskets: int, listed_size: int = LISTED_BASKET_SIZE) -> DataFrame:
-    """Each ``item_1`` < ``item_2`` found together in at least ``min_baskets``, with that number of ``baskets``."""
+    """Each ``item_1`` < ``item_2`` found together in at least ``min_baskets``, with that number of ``baskets``.
+
+    The result is stored, so that the joins that follow can look for hot keys without listing the pairs again.
+    """
     frequent = baskets.support.where(F.col("support") >= min_baskets).select("item")
     members = skew_safe_join(baskets.members, frequent, ["item"], "left_semi")
     if baskets.largest <= listed_size:
-        return _listed_pairs(members).where(F.col("baskets") >= min_baskets)
+        return materialize(_listed_pairs(members).where(F.col("baskets") >= min_baskets))
 
     profile = KeyProfile(baskets.members)
     sizes = materialize(members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > listed_size))
@@ -65,7 +69,7 @@ def frequent_pairs(baskets: Baskets, min_baskets: int, listed_size: int = LISTED
     reach = with_support(candidates, materialize(in_large.groupBy("item").count()))
     hopeful = _rarer_first(reach.where(F.col("baskets") + F.least("support_1", "support_2") >= min_baskets))
     found = _count_holders(in_large, materialize(hopeful), 2).select(F.least(*pair), F.greatest(*pair), "baskets")
-    return summed(candidates.union(found)).where(F.col("baskets") >= min_baskets)
+    return materialize(summed(candidates.union(found)).where(F.col("baskets") >= min_baskets))
 
 
 def frequent_itemsets(

@@ -10,10 +10,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from tillstar.session import cached, materialize
 
 # Key frequencies are estimated from this share of the rows.
 PROFILE_SHARE = 0.01
@@ -23,6 +27,10 @@ MIN_HOT_ROWS = 5_000
 MIN_PROFILED_BYTES = 256 * 1024
 # Inputs below this size per core are often read by fewer tasks than there are cores.
 SPREAD_BYTES_PER_CORE = 32 * 1024 * 1024
+# Less than this is not worth a task of its own.
+MIN_TASK_BYTES = 256 * 1024
+# A salt draws on this many columns beside the key. More would keep Spark from pruning them.
+SALTED_COLUMNS = 3
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -45,11 +53,12 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
 class KeyProfile:
     """The hot keys of one table, looked up once and reused for frames that are derived from it.
 
-    ``even`` names key columns that are already known to have no hot value.
+    ``even`` names key columns that are already known to have no hot value. All the ``expected`` keys are
+    measured in the same scan as the first that is asked for.
     """
 
-    def __init__(self, rows: DataFrame, even: Sequence[str] = ()):
-        self._rows = rows
+    def __init__(self, rows: DataFrame, even: Sequence[str] = (), expected: Sequence[Sequence[str]] = ()):
+        self._rows, self._expected = rows, expected
         self._salts: dict[frozenset[str], Column | None] = {frozenset(even): None} if even else {}
 
     def salts(self, keys: Sequence[str]) -> Column | None:
@@ -58,32 +67,40 @@ class KeyProfile:
         if any(known <= wanted and salts is None for known, salts in self._salts.items()):
             return None
         if wanted not in self._salts:
-            self._salts[wanted] = self._measure(keys)
+            unknown = {frozenset(each): each for each in (keys, *self._expected) if frozenset(each) not in self._salts}
+            self._salts |= zip(unknown, self._measure([F.xxhash64(*each) for each in unknown.values()]))
         return self._salts[wanted]
 
-    def _measure(self, keys: Sequence[str]) -> Column | None:
+    def _measure(self, hashes: Sequence[Column]) -> list[Column | None]:
         """A key is hot if it would fill half a shuffle partition alone, which bounds how many there can be."""
         if estimated_bytes(self._rows) < MIN_PROFILED_BYTES:
-            return None
+            return [None] * len(hashes)
         parts = 2 * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        key_hash = F.xxhash64(*keys)
-        counts = self._rows.select(key_hash.alias("key_hash")).sample(PROFILE_SHARE, seed=1).rollup("key_hash").count()
-        largest = dict(counts.orderBy(F.desc("count")).limit(parts + 1).collect())
-        allowed = max(largest.pop(None, 0) / parts, MIN_HOT_ROWS * PROFILE_SHARE)
-
-        by_salts = defaultdict(list)
-        for value, count in largest.items():
-            if count > allowed:
-                by_salts[4 ** math.ceil(math.log(count / allowed, 4))].append(value)
-        if not by_salts:
-            return None
-        return F.coalesce(*[F.when(key_hash.isin(values), salts) for salts, values in by_salts.items()], F.lit(1))
+        sample = self._rows.select(F.array(*hashes).alias("hashes")).sample(PROFILE_SHARE, seed=1)
+        keyed = sample.select(F.posexplode("hashes").alias("place", "key_hash"))
+        counts = keyed.groupingSets([["place", "key_hash"], ["place"]], "place", "key_hash").count()
+        largest = counts.orderBy(F.desc("count")).limit((parts + 1) * len(hashes)).collect()
+        allowed = max(largest[0]["count"] / parts if largest else 0, MIN_HOT_ROWS * PROFILE_SHARE)
+
+        def salts_of(place: int, key_hash: Column) -> Column | None:
+            by_salts = defaultdict(list)
+            for its_place, value, count in largest:
+                if its_place == place and value is not None and count > allowed:
+                    by_salts[4 ** math.ceil(math.log(count / allowed, 4))].append(value)
+            hot = [F.when(key_hash.isin(values), salts) for salts, values in by_salts.items()]
+            return F.coalesce(*hot, F.lit(1)) if hot else None
+
+        return [salts_of(place, key_hash) for place, key_hash in enumerate(hashes)]
 
 
 def _salted(rows: DataFrame, keys: Sequence[str], salts: Column) -> DataFrame:
-    """Deal rows out by their input partition and one other column. Unlike a random salt, a retry repeats this."""
-    other = [name for name in rows.columns if name not in keys][:1]
-    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *other), salts))
+    """Deal rows out by their input partition and other columns. Unlike a random salt, a retry repeats this."""
+    others = [field.name for field in rows.schema if field.name not in keys and isinstance(field.dataType, AtomicType)]
+    return rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *others[:SALTED_COLUMNS]), salts))
+
+
+def _with_every_salt(lookup: DataFrame, salts: Column) -> DataFrame:
+    return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def skew_safe_join(
@@ -104,8 +121,21 @@ def skew_safe_join(
     salts = (profile or KeyProfile(rows)).salts(keys)
     if salts is None:
         return rows.join(lookup, keys, how)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _salted(rows, keys, salts).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return _salted(rows, keys, salts).join(_with_every_salt(lookup, salts), [*keys, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def joined_repeatedly(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `skew_safe_join` of ``rows`` to any number of lookups, for which ``rows`` is shuffled only once."""
+    salts = KeyProfile(rows).salts(keys)
+    on = list(keys) if salts is None else [*keys, "_salt"]
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(parts, estimated_bytes(rows) // MIN_TASK_BYTES + 2)
+    dealt = rows if salts is None else _salted(rows, keys, salts)
+    with cached(dealt.repartition(parts, *on).sortWithinPartitions(*on)) as kept:
+        # Spark knows how a cache is partitioned only once it is filled.
+        kept.count()
+        yield lambda lookup: kept.join(lookup if salts is None else _with_every_salt(lookup, salts), on).drop("_salt")
 
 
 def in_one_shuffle(
@@ -113,14 +143,14 @@ def in_one_shuffle(
 ) -> DataFrame:
     """Apply ``build``, which takes group totals over prefixes of ``keys``, with one shuffle and sort for all.
 
-    Rows whose first key is hot cannot be brought together. They go through ``build`` apart from the others,
-    so that only they pay for a shuffle per total.
+    Rows whose first key is hot cannot be brought together. They are stored and go through ``build`` apart
+    from the others, so that only they pay for a scan and a shuffle per total.
     """
     salts = profile.salts(keys[:1])
     ordinary = rows if salts is None else rows.where(salts == 1)
     clustered = ordinary.repartition(keys[0]).sortWithinPartitions(*keys)
     result = build(clustered, KeyProfile(ordinary, even=keys[:1]))
-    return result if salts is None else result.unionByName(build(rows.where(salts > 1), profile))
+    return result if salts is None else result.unionByName(build(materialize(rows.where(salts > 1)), profile))
 
 
 def with_group_totals(

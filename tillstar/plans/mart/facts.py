@@ -68,22 +68,26 @@ def sales_by_sku(lines: DataFrame, match_date: bool = False, deduct: Deduction =
         paid = filter_positive_total(attach_promotion(rows, match_date, profile))
         return _deducted(allocate_evenly(paid, "promotion", ["order_id"], profile=profile), deduct)
 
-    return in_one_shuffle(lines, ORDER_KEY, build, KeyProfile(lines)) if match_date else build(lines, KeyProfile(lines))
+    profile = _profile(lines)
+    return in_one_shuffle(lines, ORDER_KEY, build, profile) if match_date else build(lines, profile)
 
 
-def total_by_order(lines: DataFrame, match_date: bool = False) -> DataFrame:
-    """The order fact before any check, cancelled orders included, with sums as bigint."""
+def total_by_order(
+    lines: DataFrame, match_date: bool = False, profile: KeyProfile | None = None, **more: Column
+) -> DataFrame:
+    """The order fact before any check, cancelled orders included, with sums as bigint and any ``more`` aggregates."""
 
     def build(rows: DataFrame, _: KeyProfile) -> DataFrame:
         # Siblings have one row per date, so the calendar bounds this window however many lines they have.
         siblings = Window.partitionBy(*SIBLING_KEY)
         repeats = F.when(any_null(ORDER_KEY), 1).otherwise(F.count("*").over(siblings))
         repeated = {name: F.col(name) * repeats for name in LINE_AMOUNTS}
-        return order_totals(rows).withColumns(repeated | {"promotion": F.avg("promotion").over(siblings)})
+        return order_totals(rows, **more).withColumns(repeated | {"promotion": F.avg("promotion").over(siblings)})
 
-    orders = order_totals(lines) if match_date else in_one_shuffle(lines, ORDER_KEY, build, KeyProfile(lines))
+    profile = profile or KeyProfile(lines)
+    orders = order_totals(lines, **more) if match_date else in_one_shuffle(lines, ORDER_KEY, build, profile)
     promotion = F.when(~any_null(ORDER_KEY), F.col("promotion").cast("float"))
-    return orders.withColumn("promotion", promotion).select(*TOTAL_BY_ORDER.names)
+    return orders.withColumn("promotion", promotion).select(*TOTAL_BY_ORDER.names, *more)
 
 
 def check_sales_by_sku(lines: DataFrame, match_date: bool = False, deduct: Deduction = "full") -> CheckedFact:
@@ -99,7 +103,7 @@ def check_sales_by_sku(lines: DataFrame, match_date: bool = False, deduct: Deduc
         paid = with_group_totals(filter_positive_total(rows), LINE_KEY, {"key_lines": F.count("*")}, profile)
         return allocate_evenly(paid, "promotion", ["order_id"], "copies", profile)
 
-    profile = KeyProfile(lines)
+    profile = _profile(lines)
     fact = _deducted(in_one_shuffle(lines, LINE_KEY, build, profile), deduct)
     checks = {
         "null_key": any_null(LINE_KEY),
@@ -110,11 +114,12 @@ def check_sales_by_sku(lines: DataFrame, match_date: bool = False, deduct: Deduc
     return CheckedFact(fact, SALES_BY_SKU, checks, evidence, profile)
 
 
-def check_total_by_order(lines: DataFrame, match_date: bool = False) -> CheckedFact:
+def check_total_by_order(lines: DataFrame, match_date: bool = False, **more: Column) -> CheckedFact:
     """`total_by_order` with its key and value ranges checked. It is grouped by its key, so none repeats."""
     checks = {"null_key": any_null(ORDER_KEY), "repeated_key": F.lit(False), "overflow": overflows(TOTAL_BY_ORDER)}
-    rows = total_by_order(lines, match_date)
-    return CheckedFact(rows, TOTAL_BY_ORDER, checks, rows.columns, KeyProfile(lines))
+    profile = KeyProfile(lines, expected=[["order_date"]])
+    rows = total_by_order(lines, match_date, profile, **more)
+    return CheckedFact(rows, TOTAL_BY_ORDER, checks, rows.columns, profile)
 
 
 def foreign_keys(dates: DataFrame, skus: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -123,6 +128,11 @@ def foreign_keys(dates: DataFrame, skus: DataFrame | None = None) -> dict[str, D
     return parents if skus is None else parents | {"unknown_sku": skus.select("sku_id")}
 
 
+def _profile(lines: DataFrame) -> KeyProfile:
+    """Every key by which the line fact is grouped or joined, measured in one scan."""
+    return KeyProfile(lines, expected=[["order_id"], SIBLING_KEY, ORDER_KEY, LINE_KEY, ["order_date"], ["sku_id"]])
+
+
 def _with_copies(lines: DataFrame, profile: KeyProfile) -> DataFrame:
     """Count the orders that each line meets. They differ in their date, so the calendar bounds their set."""
     days = F.collect_set(F.coalesce(F.unix_date("order_date"), F.lit(_NO_DAY)))

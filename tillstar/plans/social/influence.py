@@ -50,7 +50,7 @@ def influencer_rank(sightings: DataFrame) -> DataFrame:
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )
-    links = materialize(skew_safe_join(named, nodes.toDF("target"), ["target"], "left_semi"))
+    links = materialize(skew_safe_join(materialize(named), nodes.toDF("target"), ["target"], "left_semi"))
     admirers = links.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("mentioned_by"))
     ranked = page_rank(nodes, links).join(admirers, "node", "left").fillna(0, "mentioned_by")
     return ranked.select(F.col("node").alias("influencer"), "mentioned_by", "score")
@@ -86,8 +86,9 @@ def sku_mentions(sightings: DataFrame, skus: DataFrame) -> DataFrame:
 
 def post_sales_lift(sightings: DataFrame, lines: DataFrame, skus: DataFrame, days: int = 7) -> DataFrame:
     """A SKU's units in the ``days`` before posts name it, and in as many from that day on."""
-    posted = sku_mentions(sightings, skus).groupBy("sku_id", "posted_on").agg(F.count("*").alias("posts"))
-    sold = daily_units(lines).withColumnRenamed("order_date", "posted_on")
+    posted = materialize(sku_mentions(sightings, skus).groupBy("sku_id", "posted_on").agg(F.count("*").alias("posts")))
+    of_named_skus = with_sku(lines, posted.select("sku_id").distinct(), how="left_semi")
+    sold = daily_units(of_named_skus).withColumnRenamed("order_date", "posted_on")
 
     def units(first: int, last: int) -> Column:
         span = Window.partitionBy("sku_id").orderBy(F.unix_date("posted_on")).rangeBetween(first, last)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. Every job also runs on a session made elsewhere."""
@@ -70,9 +73,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy outlives any executor, can be read column by column, and has a true size for join planning.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(f"{folder}/data")
+    copy = spark.read.schema(rows.schema).parquet(f"{folder}/data")
+    _FOLDER_OF[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove the files of frames that `materialize` returned, once nothing will read them again."""
+    for copy in copies:
+        Folder(copy.sparkSession, _FOLDER_OF.pop(copy)).remove()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
