@@ -42,12 +42,12 @@ def test_a_failed_change_publishes_and_leaves_nothing(spark, store):
     assert store.unused_folders() == [] and not store.snapshot().loads
 
 
-def test_jobs_on_different_tables_can_overlap(spark, store):
-    with store.change() as slower:
+def test_a_second_writer_never_undoes_the_first(spark, store):
+    with pytest.raises(ConflictError), store.change() as slower:
         slower.replace("slow", spark.range(1))
         with store.change() as faster:
             faster.replace("fast", spark.range(2))
-    assert [store.read(table).count() for table in ("slow", "fast")] == [1, 2]
+    assert list(store.snapshot().tables) == ["fast"]
 
 
 def test_the_slower_of_two_writers_of_a_table_fails(spark, store):

@@ -7,15 +7,16 @@ JSON file that lists the folders of each table::
     <root>/_versions/00000007.json
     <root>/dim_sku/<write id>/...
 
-Readers follow the newest list. Jobs may run side by side, but of two that write the same table the later
-one fails. Folders of earlier versions stay for readers that still use them; `Store.unused_folders` names them.
+Readers follow the newest list. A store has one writer at a time: a job that finds itself overtaken fails, but
+that check is no lock. Folders of earlier versions stay for readers that still use them; `Store.unused_folders`
+names them.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from itertools import chain
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.operators.screening import Screened
+from tillstar.operators.skew import estimated_bytes
 from tillstar.schemas import without_lengths
-from tillstar.session import scratch_folder, small_frame
+from tillstar.session import passing_folder, scratch_folder, small_frame
 from tillstar.sources.folders import Folder
 
 _VERSIONS = "_versions"
@@ -41,7 +43,7 @@ def quarantine_of(table: str) -> str:
 
 
 class ConflictError(RuntimeError):
-    """Another job published a change to the same table first."""
+    """Another job published to the store while this one was writing."""
 
 
 class Snapshot:
@@ -135,28 +137,26 @@ class Change(Snapshot):
         parted = rows.withColumn(_PART, part.cast("string")).hint("rebalance", _PART)
         return self._register(table, rows.schema, self._write_parts(table, parted))
 
-    def compact(self, table: str) -> None:
-        """Rewrite each part of ``table`` that appends have spread over several folders."""
+    def compact(
+        self, table: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, beyond: int | None = None
+    ) -> None:
+        """Rewrite each part of ``table`` that appends have spread over several folders, passing it through ``merge``.
+
+        With ``beyond``, only parts with more folders than that are touched, and an old folder only once as much has
+        been appended after it. A row is then rewritten a few times at most, however often this is called.
+        """
         schema = self.read(table).schema
-        for part, folders in self.folders(table).items():
-            if len(folders) > 1:
+        for folders in self.folders(table).values():
+            if len(folders) > (beyond or 1):
+                sizes = [estimated_bytes(self._scan([folder], schema)) for folder in folders] if beyond else [0]
+                first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -2)
                 merged = self._new_folder(table)
-                self._scan(folders, schema).hint("rebalance").write.parquet(self.root.resolve(merged))
-                self.folders(table)[part] = [merged]
+                merge(self._scan(folders[first:], schema)).hint("rebalance").write.parquet(self.root.resolve(merged))
+                folders[first:] = [merged]
 
     def has_edits(self) -> bool:
         return (self.tables, self.loads) != (self._base.tables, self._base.loads)
 
-    def move_onto(self, newer: Snapshot) -> None:
-        """Follow a version that was published meanwhile, or give up if that changed the same tables."""
-        try:
-            self.tables = _combined(self._base.tables, self.tables, newer.tables)
-            self.loads = _combined(self._base.loads, self.loads, newer.loads)
-        except ConflictError:
-            self.discard()
-            raise
-        self._base, self.version = newer, newer.version + 1
-
     def discard(self) -> None:
         """Remove the folders that this change wrote."""
         for folder in self._written:
@@ -193,6 +193,13 @@ class Store:
         """An empty store in the shared folder that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, label))
 
+    @classmethod
+    @contextmanager
+    def passing(cls, spark: SparkSession, label: str) -> Iterator[Store]:
+        """An empty store for staging, which is removed as soon as the block ends."""
+        with passing_folder(spark, label) as folder:
+            yield cls(spark, folder)
+
     def snapshot(self) -> Snapshot:
         """The newest version. Read several tables from one snapshot to see them at the same moment."""
         versions = self.root / _VERSIONS
@@ -214,13 +221,13 @@ class Store:
             change.discard()
             raise
         # Any other error while publishing may have come after the list was saved, so the files must stay.
-        while change.has_edits():
+        if change.has_edits():
             try:
                 listing = json.dumps({"tables": change.tables, "loads": change.loads})
                 (self.root / _VERSIONS).create_text(f"{change.version:08d}.json", listing)
-                return
             except FileExistsError:
-                change.move_onto(self.snapshot())
+                change.discard()
+                raise ConflictError(f"another job wrote to the store of {', '.join(change.tables)}") from None
 
     def unused_folders(self) -> list[str]:
         """Written folders that the newest version does not need, which includes those of jobs still running."""
@@ -240,14 +247,6 @@ def _visible(folder: Folder) -> list[str]:
     return [name for name in folder.names() if not name.startswith(("_", "."))]
 
 
-def _combined(base: dict, ours: dict, theirs: dict) -> dict:
-    edited = {name for name in base.keys() | ours.keys() if base.get(name) != ours.get(name)}
-    if clashes := [name for name in sorted(edited) if base.get(name) != theirs.get(name)]:
-        raise ConflictError(f"changed by another job meanwhile: {', '.join(clashes)}")
-    kept = {name: entry for name, entry in theirs.items() if name not in edited}
-    return kept | {name: entry for name, entry in ours.items() if name in edited}
-
-
 def _side_by_side(screened: Screened) -> DataFrame:
     """The table's and the quarantine's columns in one frame; each row fills one of the two sets."""
     rows = screened.rows.withColumn("_reason", screened.reason)
