@@ -75,6 +75,8 @@ class TreeBuilder(HTMLParser):
         if tag not in ("br", "img", "input", "meta"):
             self.stack.append(node)
 
+    handle_startendtag = handle_starttag
+
     def handle_endtag(self, tag):
         self.handle_comment("")
         if tag in [node.tag for node in self.stack]:

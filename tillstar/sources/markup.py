@@ -1,8 +1,8 @@
 """Matching elements of one HTML page. This is the per-page step of `tillstar.sources.pages`.
 
-Stored pages are rarely well formed, so nothing is repaired or implied. A start tag closes nothing. An end
-tag closes the nearest open element of its name with everything inside, or is ignored. The page's end
-closes the rest.
+Stored pages are rarely well formed, so nothing is repaired or implied. A start tag closes nothing, and
+as in a browser ``<p/>`` is just ``<p>``. An end tag closes the nearest open element of its name with
+everything inside, or is ignored. The page's end closes the rest.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ class _Page:
                     self.matches[place].append(element)
                 stack.append((tag, element))
                 open_tags[tag] += 1
-            if open_tags[tag] and (is_end or tag in _VOID or _closes_itself(attributes)):
+            if open_tags[tag] and (is_end or tag in _VOID):
                 closed = None
                 while closed != tag:
                     closed, element = stack.pop()
@@ -125,11 +125,6 @@ class _Page:
             parent.first_text = text
 
 
-def _closes_itself(attributes: str) -> bool:
-    """Whether a start tag ends in a slash, as in <path/>, that is no part of an unquoted value."""
-    return attributes[-1:] == "/" and attributes[-2:-1] in _ASCII_SPACE + "\"'"
-
-
 def _matching(selectors: Sequence[Selector], tag: str, attributes: str) -> list[int]:
     """The positions of the selectors that match a start tag."""
     wanted = {place: (found.classes or "").split() for place, found in enumerate(selectors) if found.tag.lower() == tag}
