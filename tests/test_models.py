@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import islice, product
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tests import building
 from tests.comparing import assert_same_rows, connect, rows_of
 from tillstar.plans.models import attribution, brands, demand, queries, recommendations, returns, segments, topics
+from tillstar.plans.models.customer_value import customer_value_forecast
 from tillstar.session import small_frame
 from tillstar.sources.tables import read_table
 
@@ -38,6 +40,37 @@ def test_the_forecast_ignores_the_future(spark, tiny_dir):
     assert rows_of(changed.where("actual_units > 0"), "week_start", "actual_units") == [(start + timedelta(7), 999)]
 
 
+def test_the_forecast_follows_bulk_and_old_history_but_not_a_typing_error(spark):
+    def daily(sku: str, quantity: int, ages: range) -> list[dict]:
+        return [{"sku_id": sku, "quantity": quantity, "order_date": NEW_YEAR - timedelta(age)} for age in ages]
+
+    year = range(1, 366)
+    sold = [*daily("bulk", 500, year), *daily("mistyped", 1, year), *daily("mistyped", 30_000, range(1, 2))]
+    lines = building.lines(spark, *sold, *daily("old", 1, range(800, 900)))
+    forecast = demand.demand_forecast(lines, NEW_YEAR, weeks=1)
+    units = dict(rows_of(forecast, "sku_id", "forecast_units"))
+    assert units["bulk"] == pytest.approx(3500, rel=0.1) and 6 < units["mistyped"] < 9 and 0 < units["old"] < 0.01
+
+
+def test_customer_value_ranks_and_adds_up(spark, small_dir):
+    earlier = connect(small_dir).sql("""
+        SELECT customer_id, coalesce(sum(sales), 0)::BIGINT AS spent FROM order_lines
+        WHERE total > 0 AND customer_id IS NOT NULL AND order_date < '2024-10-01' GROUP BY ALL""")
+    scored = queries.customer_value_forecast(spark, small_dir).toPandas().merge(earlier.df(), how="outer")
+    buyers, others = scored.bought.sum(), (~scored.bought).sum()
+    assert (scored.buy_probability.rank()[scored.bought].sum() - buyers * (buyers + 1) / 2) / (buyers * others) >= 0.84
+    assert scored.buy_probability.sum() == pytest.approx(buyers, rel=0.25)
+    assert scored.expected_sales.sum() == pytest.approx(scored.actual_sales.sum(), rel=0.25)
+    ours, plain = (scored.nlargest(len(scored) // 10, by).actual_sales.sum() for by in ("expected_sales", "spent"))
+    assert ours > plain
+
+
+def test_customer_value_ignores_the_future(spark, tiny_dir):
+    start, lines = date(2024, 10, 1), read_table(spark, tiny_dir, "order_lines")
+    knowing, blind = (customer_value_forecast(rows, start) for rows in (lines, lines.where(F.col("order_date") < start)))
+    assert rows_of(knowing.drop("bought", "actual_sales")) == rows_of(blind.drop("bought", "actual_sales"))
+
+
 def test_return_risk_ranks_and_is_calibrated(spark, small_dir):
     scored = queries.return_risk(spark, small_dir).toPandas()
     returned, kept = scored.returned.sum(), (~scored.returned).sum()
@@ -102,6 +135,16 @@ def test_a_customer_is_offered_all_that_remains(spark):
     assert rows_of(offers, "customer_id", "position", "sku_id") == [("", 1, "b"), ("", 2, "c"), ("some", 1, "c")]
 
 
+def test_a_huge_history_is_used_whole_and_more_offers_only_extend_the_list(spark):
+    bought = {"guest": range(2000), "a": range(1990, 2010), "b": range(2005, 2020), "c": [2005, 2006]}
+    sold = [{"customer_id": name, "sku_id": f"{sku:04d}"} for name in bought for sku in bought[name]]
+    lines = building.lines(spark, *sold)
+    few, many = (rows_of(recommendations.sku_recommendations(lines, NEW_YEAR, count)) for count in (3, 30))
+    assert few == [offer for offer in many if offer[1] <= 3]
+    assert sorted(int(sku) for name, _, sku, _ in many if name == "guest") == list(range(2000, 2020))
+    assert {int(sku) for name, _, sku, _ in many if name == "c"} >= set(range(2007, 2020))
+
+
 def test_suggested_brands_agree_with_the_dimension(spark, small_dir):
     stored = read_table(spark, small_dir, "stored_skus").where(F.col("sku_brand") != "").select("sku_id", "sku_brand")
     judged = queries.missing_brand_suggestions(spark, small_dir).join(stored, "sku_id").toPandas()
@@ -118,8 +161,8 @@ def test_a_name_without_clues_gets_the_commonest_brand(spark):
 
 def test_topics_follow_the_products_that_captions_name(spark, small_dir):
     products = "cable|earbuds|keyboard|speaker|สายชาร์จ|หูฟัง|คีย์บอร์ด|ลำโพง"
-    product = F.regexp_extract("caption", rf"(?<!\S)({products})(?!\S)", 1)
-    posts = queries.caption_topics(spark, small_dir).withColumn("product", product).toPandas()
+    named = F.regexp_extract("caption", rf"(?<!\S)({products})(?!\S)", 1)
+    posts = queries.caption_topics(spark, small_dir).withColumn("product", named).toPandas()
     expected = connect(small_dir).sql("""
         SELECT min(sighting_id) FROM scraped_posts WHERE caption <> '' GROUP BY influencer, caption""")
     assert_same_rows(zip(posts.sighting_id), expected.fetchall())
@@ -129,7 +172,16 @@ def test_topics_follow_the_products_that_captions_name(spark, small_dir):
 
 def test_terms_split_unspaced_thai_and_skip_noise(spark):
     caption = F.lit("คุณภาพดีราคาถูกมาก @someone Fast #CABLE X200 https://shop.example/a wor… See more")
-    assert spark.range(1).select(topics.terms(caption)).first()[0] == ["คุณภาพ", "ราคา", "ถูก", "มาก", "fast", "cable"]
+    long, short = spark.range(1).select(topics.terms(caption), topics.terms(F.lit("ราคาถูกมากok"))).first()
+    assert long == ["คุณภาพ", "ดี", "ราคา", "ถูก", "มาก", "fast", "cable"] and short == ["ราคา", "ถูก", "มาก", "ok"]
+
+
+def test_no_post_loses_its_topic_to_a_large_vocabulary(spark):
+    terms = map("".join, product("abcdefghijklmnop", repeat=4))
+    captions = [" ".join(islice(terms, 256)) for _ in range(256)]
+    rows = [(number, caption, "al", "", building.NOON) for number, caption in enumerate(captions)]
+    assigned = topics.caption_topics(small_frame(spark, rows, building.SIGHTINGS), topics=2)
+    assert assigned.where("topic >= 0 AND topic_terms <> ''").count() == 256
 
 
 def test_too_few_captions_have_no_topic(spark):
@@ -154,6 +206,23 @@ def test_attribution_finds_a_planted_effect_and_not_a_campaign_or_price_cut(spar
         small_frame(spark, posts, building.SIGHTINGS), building.lines(spark, *sold), building.skus(spark, *named)
     )
     planted = 7 * 3 * 100
-    extras = {"cut": 0, "moved": planted, "riding": 0}
+    # The cut price was never seen without the post, so the two cannot be told apart.
+    extras = {"cut": None, "moved": planted, "riding": 0}
     expected = [(name, 1, pytest.approx(extra, abs=planted / 20)) for name, extra in extras.items()]
     assert rows_of(effects, "influencer", "mentions", "extra_sales") == expected
+
+
+def test_attribution_needs_no_unnamed_sku_and_admits_what_it_cannot_estimate(spark):
+    posted = date(2024, 6, 1)
+    days = {offset: posted + timedelta(offset) for offset in range(-60, 60)}
+    sold = [{"sku_id": sku, "order_date": day} for sku in ("moved", "other") for day in days.values()]
+    sold += [{"sku_id": "moved", "order_date": days[offset]} for offset in range(7)] * 4
+    posts = [("star", "moved", posted), ("early", "other", days[-30]), ("ancient", "other", date(2020, 1, 1))]
+    rows = [(number, sku, name, str(day), building.NOON) for number, (name, sku, day) in enumerate(posts)]
+    effects = attribution.influencer_sales_attribution(
+        small_frame(spark, rows, building.SIGHTINGS), building.lines(spark, *sold), building.skus(spark, "moved", "other")
+    )
+    ancient, early, star = effects.orderBy("influencer").collect()
+    assert ancient[1:] == (1, 7, 0, None, None, None, None)
+    assert star.estimated_days == 7 and star.extra_sales == pytest.approx(2800, rel=0.02)
+    assert early.extra_sales == pytest.approx(0, abs=100) and 0 < early.standard_error < star.standard_error < 1000

@@ -1,10 +1,10 @@
 """The extra sales that influencers' posts caused, as a difference in differences.
 
 A SKU is exposed for some days from each post that names it. What it would have sold without the post is
-what it sold per control line on comparable days, times the control lines of the exposed day. Control lines
-are those of SKUs that no post ever names. Season, weekday, campaigns and shop-wide coupons move both alike,
-and so cancel. The SKU's own price cuts would not, so comparable days are the unexposed ones nearby on which
-it had about the same price.
+what it sold per unit of the shop's traffic on comparable days, times the traffic of the exposed day. A day's
+traffic is measured on the SKUs that are not exposed on it. Season, weekday, campaigns and shop-wide coupons
+move both alike, and so cancel. The SKU's own price cuts would not, so comparable days are the unexposed ones
+nearby on which it had about the same price.
 
 This is an observational estimate. It credits a post with anything else that happened to the SKU just then.
 """
@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.skew import KeyProfile, skew_safe_join
+from tillstar.functions.money import sum_or_zero
+from tillstar.operators.skew import skew_safe_join
 from tillstar.plans.mart.orders import filter_positive_total
 from tillstar.plans.social.influence import sku_mentions
 from tillstar.session import materialize
@@ -28,30 +29,33 @@ def influencer_sales_attribution(
 ) -> DataFrame:
     """Per influencer who named SKUs: the sales while their posts were in effect, and how much of that is extra.
 
-    ``mentions`` counts posts times the SKUs that they name. ``observed_sales`` and ``expected_sales`` cover
-    the exposed days, each shared equally among the posts in effect; days with fewer comparable days than
-    ``effect_days`` are left out of both. ``extra_sales`` is their difference, and ``standard_error`` about the
-    spread that chance alone gives it.
+    ``mentions`` counts posts times the SKUs that they name, and ``exposed_days`` the days of each such SKU with a
+    post in effect. ``estimated_days`` are those that have traffic and a comparable day. ``observed_sales`` and
+    ``expected_sales`` cover these, each shared equally among the posts in effect. ``extra_sales`` is their
+    difference, and ``standard_error`` about the spread that chance alone gives it. All four are null if no day
+    could be estimated.
     """
     named = materialize(sku_mentions(sightings.where(F.col("influencer") != ""), skus))
     exposures = named.select("sku_id", "influencer", _days_from("posted_on", 0, effect_days))
+    exposures = materialize(exposures.groupBy("sku_id", "day", "influencer").count())
     sold = filter_positive_total(lines, "order_date").where((F.col("sales") > 0) & (F.col("quantity") > 0))
     days = _observed_days(sold.withColumn("day", F.unix_date("order_date")), named, effect_days, baseline_days)
     effects = _with_expected_sales(days, effect_days, baseline_days)
 
     credit = F.col("count") / F.col("posts")
     credited = (
-        skew_safe_join(exposures.groupBy("sku_id", "day", "influencer").count(), effects, ["sku_id", "day"])
+        skew_safe_join(exposures, effects, ["sku_id", "day"], "left")
         .groupBy("influencer")
         .agg(
+            F.count("*").alias("exposed_days"),
+            F.count("expected").alias("estimated_days"),
             F.sum(credit * F.col("sales")).alias("observed_sales"),
             F.sum(credit * F.col("expected")).alias("expected_sales"),
             F.sum(credit * (F.col("sales") - F.col("expected"))).alias("extra_sales"),
             F.sqrt(F.sum(credit * credit * F.col("variance"))).alias("standard_error"),
         )
     )
-    mentions = named.groupBy("influencer").agg(F.count("*").alias("mentions"))
-    return mentions.join(credited, "influencer", "left").fillna(0.0)
+    return named.groupBy("influencer").agg(F.count("*").alias("mentions")).join(credited, "influencer")
 
 
 def _days_from(start: str, first: int, end: int) -> Column:
@@ -59,7 +63,7 @@ def _days_from(start: str, first: int, end: int) -> Column:
 
 
 def _observed_days(sold: DataFrame, named: DataFrame, effect_days: int, reach: int) -> DataFrame:
-    """One row per named SKU and day near its posts, sold or not, with its sales and the day's control lines."""
+    """One row per named SKU and day near its posts, sold or not, with its sales and the day's traffic."""
     in_effect = (F.col("day") - F.unix_date("posted_on")).between(0, effect_days - 1)
     days = (
         named.groupBy("sku_id", "posted_on")
@@ -68,9 +72,8 @@ def _observed_days(sold: DataFrame, named: DataFrame, effect_days: int, reach: i
         .groupBy("sku_id", "day")
         .agg(F.sum(F.when(in_effect, F.col("count")).otherwise(0)).alias("posts"))
     )
-    named_skus, profile = named.select("sku_id").distinct(), KeyProfile(sold)
     sales = (
-        skew_safe_join(sold, named_skus, ["sku_id"], "left_semi", profile)
+        skew_safe_join(sold, named.select("sku_id").distinct(), ["sku_id"], "left_semi")
         .groupBy("sku_id", "day")
         .agg(
             F.count("*").alias("lines"),
@@ -79,11 +82,21 @@ def _observed_days(sold: DataFrame, named: DataFrame, effect_days: int, reach: i
             F.floor(F.log(PRICE_STEP, F.sum("sales") / F.sum("quantity"))).alias("price"),
         )
     )
-    unnamed = skew_safe_join(sold, named_skus, ["sku_id"], "left_anti", profile)
-    control = materialize(unnamed.groupBy("day").agg(F.count("*").alias("control_lines")))
-    # Each post spreads over many days, so no day can hold a large share of the rows.
-    trading_days = skew_safe_join(days, control, ["day"], profile=KeyProfile(days, even=["day"]))
-    return trading_days.join(sales, ["sku_id", "day"], "left").fillna(0, ["lines", "sales", "squares"])
+    # The calendar bounds the tables with one row per day, so they can be broadcast.
+    shop = F.broadcast(sold.groupBy("day").agg(F.count("*").alias("shop_lines")))
+    days = days.join(sales, ["sku_id", "day"], "left").fillna(0, ["lines", "sales", "squares"])
+    days = materialize(days.join(shop, "day"))
+    return days.join(F.broadcast(_traffic(days)), "day")
+
+
+def _traffic(days: DataFrame) -> DataFrame:
+    """Per day, the lines that the shop would have had without posts: the unexposed SKUs', over their usual share."""
+    exposed, timeline = F.col("posts") > 0, Window.partitionBy("sku_id")
+    share = F.try_divide(*[F.sum(F.when(~exposed, F.col(name))).over(timeline) for name in ("lines", "shop_lines")])
+    control_lines = F.max("shop_lines") - sum_or_zero("lines", where=exposed)
+    control_share = 1 - sum_or_zero("share", where=exposed)
+    traffic = F.when(control_share > 0, control_lines / control_share).alias("traffic")
+    return days.withColumn("share", share).groupBy("day").agg(traffic).where("traffic > 0")
 
 
 def _with_expected_sales(days: DataFrame, effect_days: int, reach: int) -> DataFrame:
@@ -96,12 +109,13 @@ def _with_expected_sales(days: DataFrame, effect_days: int, reach: int) -> DataF
         nearby = Window.partitionBy("sku_id", "price").orderBy("day").rangeBetween(-reach, reach)
         return F.sum(F.when(F.col("posts") == 0, amount)).over(nearby)
 
-    weight = F.try_divide("control_lines", comparable(F.col("control_lines")))
+    weight, squares = F.try_divide("traffic", comparable(F.col("traffic"))), comparable(F.col("squares"))
     estimates = {
-        "baseline_days": comparable(F.lit(1)),
         "expected": weight * comparable(F.col("sales")),
-        # A post's days share one baseline, so the errors of their expectations add up.
-        "variance": weight * (1 + effect_days * weight) * comparable(F.col("squares")),
+        # The day's own sales vary, at least as much as expected ones would. Its baseline varies too, and as a post's
+        # days share that, those errors add up.
+        "variance": F.greatest("squares", weight * squares) + effect_days * weight * weight * squares,
     }
     estimated = days.withColumn("price", price).withColumns(estimates)
-    return estimated.where((F.col("posts") > 0) & (F.col("baseline_days") >= effect_days)).dropna(subset="expected")
+    # A SKU without a price never sold near its posts, so it may not even have been on sale.
+    return estimated.where(F.col("posts") > 0).dropna(subset=["expected", "price"])

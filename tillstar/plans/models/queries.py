@@ -6,7 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans.models import attribution, brands, demand, recommendations, returns, segments, topics
+from tillstar.plans.models import (
+    attribution,
+    brands,
+    customer_value,
+    demand,
+    recommendations,
+    returns,
+    segments,
+    topics,
+)
 from tillstar.sources.tables import read_table, read_tables
 
 
@@ -30,6 +39,11 @@ def customer_segments(spark: SparkSession, data_dir: str, as_of: date = date(202
     return segments.customer_segments(read_table(spark, data_dir, "order_lines"), as_of)
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str, start: date = date(2024, 10, 1)) -> DataFrame:
+    """Whether and for how much each customer is expected to buy in the quarter from ``start``, and what they did."""
+    return customer_value.customer_value_forecast(read_table(spark, data_dir, "order_lines"), start)
+
+
 def sku_recommendations(spark: SparkSession, data_dir: str, before: date = date(2024, 10, 1)) -> DataFrame:
     """Ten SKUs for each customer that they had not bought ``before`` a day."""
     return recommendations.sku_recommendations(read_table(spark, data_dir, "order_lines"), before)

@@ -1,102 +1,110 @@
-"""SKUs to offer each customer: what buyers of the same SKUs also bought, topped up with best sellers.
+"""SKUs to offer each customer: best sellers, above all those of the SKU groups in which they already buy.
 
-Nothing here pairs all customers with all SKUs, or all purchases of one customer with each other, so the
-work grows in step with the number of purchases.
+Groups are the communities of the graph of customers and SKUs, found by label propagation on bipartite
+modularity (Barber and Clark, 2009). Every purchase takes part in every pass, and no two purchases are ever
+paired, so the work grows in step with their number however long one customer's history is.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import sum_or_zero
 from tillstar.operators.ranking import top_per_group, with_running_totals
-from tillstar.operators.skew import KeyProfile, skew_safe_join, with_group_totals
+from tillstar.operators.skew import KeyProfile, joined_repeatedly, skew_safe_join, with_group_totals
 from tillstar.plans.mart.orders import filter_positive_total
-from tillstar.session import materialize
+from tillstar.session import materialize, release
 
-# A purchase is related to this many that the same customer made next.
-FOLLOWING_PURCHASES = 4
-# A longer history, such as a shared guest account's, is dealt into strands of about this length.
-STRAND_LENGTH = 1_000
-# One co-purchase may be chance, so a pair needs two, and a SKU's few buyers count as if they were some more.
-MIN_TIMES = 2
-SHRINKAGE = 2
+PASSES = 6
+# A customer counts only the purchases in a group beyond this many times what its popularity explains, which
+# keeps groups small.
+RESOLUTION = 2
+# Between groups that are about equally good, a customer leans this much to the larger, so that groups merge.
+LEAN = 0.05
+# How much a customer's own groups weigh beside the shop's best sellers.
+LOYALTY = 0.5
+# Long runs of ranks are listed this many at a time.
+_RUN = 1_000
 
 
 def sku_recommendations(lines: DataFrame, before: date, count: int = 10) -> DataFrame:
     """For each customer with a purchase ``before`` a day, the ``count`` best SKUs that they have not bought.
 
-    A SKU's ``score`` is its share of all purchases plus its affinity to the customer's own SKUs. Fewer come
-    back only if a customer has bought nearly everything.
+    A SKU's ``score`` is its share of all purchases, raised by how much more than others the customer buys in its
+    group. The offers are exactly the best by that score. Fewer come back only if nearly everything was bought.
     """
-    purchases = (
-        filter_positive_total(lines, "customer_id", "sku_id")
-        .where(F.col("order_date") < F.lit(before))
-        .groupBy("customer_id", "sku_id")
-        .agg(F.min("order_date").alias("order_date"))
-    )
-    purchases = materialize(purchases)
-    profile = KeyProfile(purchases)
-    popular = _popularity(purchases)
-    histories = with_group_totals(purchases, ["customer_id"], {"owned": F.count("*")}, profile)
-
-    related = skew_safe_join(histories, _neighbours(histories, popular, count), ["sku_id"], profile=profile).select(
-        "customer_id", F.col("other").alias("sku_id"), "share", (F.col("affinity") / F.sqrt("owned")).alias("affinity")
+    paid = filter_positive_total(lines, "customer_id", "sku_id").where(F.col("order_date") < F.lit(before))
+    purchases = materialize(paid.select("customer_id", "sku_id").distinct())
+    profile = KeyProfile(purchases, expected=[["sku_id"]])
+    purchases = materialize(with_group_totals(purchases, ["customer_id"], {"owned": F.count("*")}, profile))
+    skus = sku_groups(purchases)
+
+    # Within a group, and outside all of a customer's groups, scores follow popularity. So it is enough to look at
+    # the top of each of these lists, as far down as the customer's own SKUs can push the offers.
+    by_sales = [F.desc("buyers"), "sku_id"]
+    overall = with_running_totals(skus, by_sales, {"rank": F.lit(1)})
+    by_group = materialize(with_running_totals(skus, ["group", *by_sales], {"rank": F.lit(1)}))
+    by_group = materialize(with_group_totals(by_group, ["group"], {"top": F.min("rank"), "end": F.max("rank")}))
+    boost = 1 + LOYALTY * F.col("count") / F.col("owned") / F.col("group_share")
+    in_groups = (
+        skew_safe_join(purchases, by_group, ["sku_id"], profile=profile)
+        .groupBy("customer_id", "owned", "top", "end", "group_share")
+        .count()
+        .withColumn("boost", boost)
     )
+    customers = purchases.select("customer_id", "owned", F.lit(1.0).alias("boost")).distinct()
     candidates = (
-        related.unionByName(_best_sellers(purchases, popular, count), allowMissingColumns=True)
+        _listed(in_groups, F.col("top"), F.least("end", F.col("top") + F.col("count") + count - 1), by_group)
+        .union(_listed(customers, F.lit(1), F.col("owned") + count, materialize(overall)))
         .unionByName(purchases, allowMissingColumns=True)
         .groupBy("customer_id", "sku_id")
-        .agg((F.max("share") + sum_or_zero("affinity")).alias("score"), F.count("order_date").alias("bought"))
+        .agg(F.max("score").alias("score"), F.count("owned").alias("bought"))
         .where(F.col("bought") == 0)
     )
     best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "sku_id"], count)
     return best.select("customer_id", "position", "sku_id", "score")
 
 
-def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each SKU's ``buyers``, its ``rank`` by them and its ``share`` of all purchases."""
-    buyers = purchases.groupBy("sku_id").agg(F.count("*").alias("buyers"))
-    ranked = with_running_totals(buyers, [F.desc("buyers"), "sku_id"], {"rank": F.lit(1), "sold": F.col("buyers")})
-    share = F.col("buyers") / F.col("sold_of_all")
-    return materialize(ranked.select("sku_id", "buyers", "rank", share.alias("share")))
-
-
-def _neighbours(histories: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """The model: per SKU, the ``count`` ``other`` SKUs bought around it most beyond what their popularity explains."""
-    shuffled = F.xxhash64("customer_id", "sku_id")
-    strand = F.pmod(shuffled, F.ceil(F.col("owned") / STRAND_LENGTH))
-    in_time = Window.partitionBy("customer_id", strand).orderBy("order_date", shuffled)
-    following = F.array(*[F.lead("sku_id", step + 1).over(in_time) for step in range(FOLLOWING_PURCHASES)])
-    together = materialize(
-        histories.withColumn("following", following)
-        .select("sku_id", F.explode("following").alias("other"))
-        .dropna()
-        .groupBy(F.least("sku_id", "other").alias("first"), F.greatest("sku_id", "other").alias("second"))
-        .agg(F.count("*").alias("times"))
-        .where(F.col("times") >= MIN_TIMES)
-        .select(F.stack(F.lit(2), "first", "second", "second", "first").alias("sku_id", "other"), "times")
-    )
-    profile = KeyProfile(together)
-    shares = popular.select(F.col("sku_id").alias("other"), "share")
-    pairs = skew_safe_join(together, shares, ["other"], profile=profile)
-    pairs = skew_safe_join(pairs, popular.select("sku_id", "buyers"), ["sku_id"], profile=profile)
-    affinity = F.col("times") / ((F.col("buyers") + SHRINKAGE) * FOLLOWING_PURCHASES) - F.col("share")
-    pairs = pairs.withColumn("affinity", affinity).where(affinity > 0)
-    closest = top_per_group(pairs, ["sku_id"], [F.desc("affinity"), "other"], count)
-    return materialize(closest.select("sku_id", "other", "share", "affinity"))
-
-
-def _best_sellers(purchases: DataFrame, popular: DataFrame, count: int) -> DataFrame:
-    """Enough top SKUs per customer that ``count`` remain even if all of theirs are among them."""
-    needed = F.col("owned") + count
+def sku_groups(purchases: DataFrame) -> DataFrame:
+    """Each SKU's ``buyers``, its ``share`` of all purchases, its ``group`` and the ``group_share``.
+
+    Every SKU starts as its own group. In each pass a customer sides with the group that best explains their
+    purchases, and then a SKU moves to the group that most of its buyers side with, beyond chance.
+    """
+    total = max(purchases.count(), 1)
+    skus = purchases.groupBy("sku_id").agg(F.count("*").alias("buyers"), (F.count("*") / total).alias("share"))
+    skus = materialize(skus.withColumns({"group": F.xxhash64("sku_id"), "group_share": F.col("share")}))
+    share = F.col("group_share")
+
+    def best(gain: Column) -> Column:
+        return F.max(F.struct(gain.alias("gain"), "group", "group_share")).alias("best")
+
+    with joined_repeatedly(purchases, ["sku_id"]) as by_sku, joined_repeatedly(purchases, ["customer_id"]) as by_buyer:
+        for _ in range(PASSES):
+            held = by_sku(skus).groupBy("customer_id", "owned", "group", "group_share").count()
+            gain = F.col("count") - RESOLUTION * F.col("owned") * share + LEAN * F.ln(share)
+            # A single purchase says nothing about what belongs together.
+            sides = held.where("owned > 1").groupBy("customer_id").agg(best(gain)).select("customer_id", "best.*")
+            votes = by_buyer(sides).groupBy("sku_id", "group", "group_share").count()
+            ballots = skus.select("sku_id", "buyers").join(votes, "sku_id").groupBy("sku_id")
+            moves = ballots.agg(best(F.col("count") - F.col("buyers") * share))
+            moved = skus.join(moves, "sku_id", "left").withColumn("group", F.coalesce("best.group", "group"))
+            moved = materialize(moved.select("sku_id", "buyers", "share", "group"))
+            regrouped = with_group_totals(moved, ["group"], {"group_share": F.sum("buyers")}, then=lambda n: n / total)
+            previous, skus = skus, materialize(regrouped)
+            release(previous, moved)
+    return skus
+
+
+def _listed(customers: DataFrame, first: Column, last: Column, ranked: DataFrame) -> DataFrame:
+    """Score the SKUs from rank ``first`` to ``last`` for each row's customer."""
+    run = F.col("run")
     ranks = (
-        purchases.groupBy("customer_id")
-        .agg(F.count("*").alias("owned"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), needed, F.lit(STRAND_LENGTH))))
-        .withColumn("rank", F.explode(F.sequence("first", F.least(F.col("first") + STRAND_LENGTH - 1, needed))))
+        materialize(customers)
+        .withColumn("run", F.explode(F.sequence(first, last, F.lit(_RUN))))
+        .select("customer_id", "boost", F.explode(F.sequence(run, F.least(run + _RUN - 1, last))).alias("rank"))
     )
-    return skew_safe_join(ranks, popular, ["rank"]).select("customer_id", "sku_id", "share")
+    offers = skew_safe_join(ranks, ranked.select("rank", "sku_id", "share"), ["rank"])
+    return offers.select("customer_id", "sku_id", (F.col("share") * F.col("boost")).alias("score"))

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import words
+from tillstar.operators.ranking import top_per_group
 from tillstar.operators.skew import spread
 from tillstar.plans.social.posts import CUT_ENDINGS
 from tillstar.session import materialize
 
-VOCABULARY_SIZE = 50_000
-# Rarer terms are noise, and commoner ones are the filler words of their language.
-MIN_POSTS_PER_TERM = 3
-MAX_SHARE_PER_TERM = 0.2
-# Thai is written without spaces. A run of letters longer than this is split with Spark's Thai dictionary.
-LONGEST_WORD = 12
+# Every term counts, in one of this many dimensions, so no vocabulary has to fit anywhere.
+DIMENSIONS = 1 << 15
+# A term's weight grows with the evidence for it, and is halved if it is in just this many posts.
+EVIDENCE_POSTS = 5
 LABEL_TERMS = 8
 NO_TOPIC = -1
 
@@ -27,45 +27,58 @@ def caption_topics(sightings: DataFrame, topics: int = 24, seed: int = 1) -> Dat
     """Assign each post to a ``topic``, described by its most telling ``topic_terms``.
 
     A post is a distinct influencer and non-empty caption, given with its first ``sighting_id``. Captions are
-    short and about one thing, so their TF-IDF vectors are clustered by cosine; this found purer themes than
-    LDA and in less time. Posts without any vocabulary term get topic -1.
+    short and about one thing, so their hashed TF-IDF vectors are clustered by cosine; this found purer themes than
+    LDA and in less time. Posts without a term that sets them apart from any other get topic -1.
     """
     captioned = spread(sightings.where(F.col("caption") != ""), "influencer", "caption")
     posts = captioned.groupBy("influencer", "caption").agg(F.min("sighting_id").alias("sighting_id"))
-    posts = materialize(posts.withColumn("terms", terms(F.col("caption"))))
-
-    def labelled(rows: DataFrame, topic: Column, label: Column) -> DataFrame:
-        return rows.select("sighting_id", "influencer", "caption", topic.alias("topic"), label.alias("topic_terms"))
-
-    # Staying below the number of posts keeps every term's weight above zero.
-    total = posts.count()
-    max_posts = min(max(MAX_SHARE_PER_TERM * total, MIN_POSTS_PER_TERM), total - 1)
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=MIN_POSTS_PER_TERM)
-    counter = counter.setMaxDF(max_posts).fit(posts) if max_posts >= MIN_POSTS_PER_TERM else None
-    vocabulary = counter.vocabulary if counter else []
-    if not vocabulary:
-        return labelled(posts, F.lit(NO_TOPIC), F.lit(""))
-
-    counted = counter.transform(posts)
-    has_terms = F.size(F.unwrap_udt("counts")["values"]) > 0
-    worded = counted.where(has_terms)
-    weighted = IDF(inputCol="counts", outputCol="features").fit(worded).transform(worded)
-    model = KMeans(k=topics, distanceMeasure="cosine", seed=seed, tol=0.01).fit(weighted)
-    labels = [
-        " ".join(vocabulary[term] for term in np.argsort(-centre)[:LABEL_TERMS] if centre[term] > 0)
-        for centre in model.clusterCenters()
-    ]
-    assigned = labelled(model.transform(weighted), F.col("prediction"), F.lit(labels)[F.col("prediction")])
-    return assigned.union(labelled(counted.where(~has_terms), F.lit(NO_TOPIC), F.lit("")))
+    hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=DIMENSIONS)
+    posts = materialize(hashing.transform(posts.withColumn("terms", terms(F.col("caption")))))
+
+    weighing = ElementwiseProduct(inputCol="counts", outputCol="features", scalingVec=Vectors.dense(_weights(posts)))
+    weighted = weighing.transform(posts)
+    telling = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
+    identity = ["sighting_id", "influencer", "caption"]
+    others = weighted.where(~telling).select(*identity, F.lit(NO_TOPIC).alias("topic"), F.lit("").alias("topic_terms"))
+    worded = weighted.where(telling)
+    if worded.isEmpty():
+        return others
+
+    model = KMeans(k=topics, distanceMeasure="cosine", seed=seed, tol=0.01, predictionCol="topic").fit(worded)
+    assigned = materialize(model.transform(worded).select(*identity, "topic", "terms"))
+    labels = F.lit(_labels(assigned, topics))[F.col("topic")]
+    return assigned.select(*identity, "topic", labels.alias("topic_terms")).union(others)
 
 
 def terms(caption: Column) -> Column:
-    """A caption's words in lower case, without mentions, links, codes, and the word cut off by "See more"."""
+    """A caption's words in lower case, without mentions, links, codes, and the word cut off by "See more".
+
+    Thai is written without spaces, so every run of Thai script is split with Spark's Thai dictionary.
+    """
     noise = rf"(?<!\S)((@|https?://)\S*|\S*({'|'.join(CUT_ENDINGS)})\z)"
-    runs = F.filter(words(F.regexp_replace(caption, noise, " ")), lambda run: ~run.rlike("[0-9]"))
+    by_script = F.regexp_replace(F.regexp_replace(caption, noise, " "), r"\p{IsThai}+", " $0 ")
+    runs = F.filter(words(by_script), lambda run: ~run.rlike("[0-9]"))
 
     def split(run: Column) -> Column:
         by_dictionary = F.flatten(F.sentences(run, F.lit("th"), F.lit("TH")))
-        return F.when(F.length(run) > LONGEST_WORD, by_dictionary).otherwise(F.array(run))
+        return F.when(run.rlike(r"\A\p{IsThai}"), by_dictionary).otherwise(F.array(run))
+
+    return F.flatten(F.transform(runs, split))
+
+
+def _weights(posts: DataFrame) -> np.ndarray:
+    """Each dimension's inverse document frequency, times a factor that trusts it as more posts show it."""
+    frequencies = np.zeros(DIMENSIONS)
+    for dimension, count in posts.select(F.explode(F.unwrap_udt("counts")["indices"])).groupBy("col").count().collect():
+        frequencies[dimension] = count
+    return np.log((posts.count() + 1) / (frequencies + 1)) * frequencies / (frequencies + EVIDENCE_POSTS)
+
 
-    return F.filter(F.flatten(F.transform(runs, split)), lambda term: F.length(term) > 2)
+def _labels(assigned: DataFrame, topics: int) -> list[str]:
+    """Per topic, the terms that are both common in it and rare outside. A term has at most one row per topic."""
+    held = assigned.select("topic", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = held.groupBy("term", "topic").count()
+    telling = F.col("count") * F.col("count") / F.sum("count").over(Window.partitionBy("term"))
+    best = top_per_group(counts.withColumn("telling", telling), ["topic"], [F.desc("telling"), "term"], LABEL_TERMS)
+    chosen = sorted(best.select("position", "topic", "term").collect())
+    return [" ".join(row.term for row in chosen if row.topic == topic) for topic in range(topics)]
