@@ -62,10 +62,23 @@ def test_order_totals_take_late_and_repeated_lines(spark, store, tmp_path):
     for batch in ([late, keyless], [first, first, late, keyless]):
         inbox.deliver(building.lines(spark, *batch))
         sales.start_order_totals(store, inbox.stream).awaitTermination()
-    assert rows_of(store.read("order_totals"), "order_id", "lines", "sales", "promotion") == [("A", 2, 200, 110)]
+    assert rows_of(sales.order_totals(store), "order_id", "lines", "sales", "promotion") == [("A", 2, 200, 110)]
     assert rows_of(store.read(quarantine_of("order_totals")), "row.line_id") == [(2,)]
 
 
+def test_a_late_line_writes_one_row_and_small_appends_are_merged(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(sales, "FOLDERS_PER_PART", 2)
+    inbox, folders = Inbox(spark, tmp_path / "lines", ORDER_LINES), []
+    orders = [{"order_id": f"order {number}"} for number in range(5000)]
+    for batch in (orders, [orders[0] | {"line_id": -1}], [orders[0] | {"line_id": -2}]):
+        inbox.deliver(building.lines(spark, *batch))
+        sales.start_order_totals(store, inbox.stream).awaitTermination()
+        folders.append(store.snapshot().folders("order_sums")["2024-03-01"])
+    rows = [[spark.read.parquet(store.root.resolve(folder)).count() for folder in month] for month in folders]
+    assert rows == [[5000], [5000, 1], [5000, 1]] and folders[0][0] == folders[2][0]
+    assert rows_of(sales.order_totals(store).where("lines > 1"), "order_id", "lines") == [("order 0", 3)]
+
+
 def test_a_workbook_uploaded_again_is_skipped(spark, store, tmp_path):
     row = ["A", "ann", "2024-03-05", "s1", 100, 1, 0, 90, 0, 90]
     good = building.workbook({"transaction": [list(TRANSACTION_HEADERS), row, row, row[:5]]})
@@ -104,3 +117,20 @@ def test_lines_wait_for_a_lagging_product_stream(spark, store, tmp_path):
 
     held_lines.expire_waiting_lines(store)
     assert run() == [*settled, ("waiting", "expired", None)]
+
+
+def test_product_rows_in_any_order_give_the_answer_of_one_batch(spark, store, tmp_path):
+    lines, sheet = Inbox(spark, tmp_path / "lines", ORDER_LINES), Inbox(spark, tmp_path / "products", PRODUCT_SHEET)
+    lines.deliver(building.lines(spark, {}, {"sku_id": "never", "loaded_at": NOON + timedelta(days=50)}))
+
+    def upload(day: int) -> list[tuple]:
+        sheet.deliver(building.products(spark, {"uploaded_at": NOON + timedelta(days=day)}))
+        held_lines.start_lines_await_sku(store, lines.stream, sheet.stream).awaitTermination()
+        return rows_of(held_lines.line_outcomes(store), "line_id", "status", "released_at")
+
+    assert upload(20) == [(1, "expired", None)]
+    assert upload(5) == [(1, "released", NOON + timedelta(days=5))]
+    assert upload(2) == [(1, "released", NOON + timedelta(days=2))]
+    # The SKU is listed already, and yet its upload moves the clock. The settled line is not written again.
+    assert upload(100) == [(1, "released", NOON + timedelta(days=2)), (2, "expired", None)]
+    assert store.read("released_lines").count() == 2

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import month_start
 from tillstar.sources.store import Change
 
+# A stream's small appends to one part of a table are merged once there are more than this many.
+FOLDERS_PER_PART = 16
+
 
 def months_of(rows: DataFrame, day: str) -> list[str]:
     """The months in which a date or time column has values. The calendar bounds their number."""
@@ -27,11 +30,12 @@ def first_deliveries(change: Change, ledger: str, rows: DataFrame, row_id: str,
     """
     fresh = rows.distinct()
     if change.folders(ledger):
+        change.compact(ledger, beyond=FOLDERS_PER_PART)
         bounds = [bound(arrived).cast("string") for bound in (F.min, F.max)]
         months, first, last = rows.agg(F.collect_set(_month(arrived)), *bounds).first()
         earlier = change.read(ledger, parts=months).where(F.col(arrived).between(F.lit(first), F.lit(last)))
         fresh = fresh.join(earlier.select(row_id), row_id, "left_anti").select(*rows.columns)
-    return change.append_parts(ledger, fresh, _month(arrived))
+    return append_by_month(change, ledger, fresh, arrived)
 
 
 def upsert_months(
@@ -49,7 +53,12 @@ def upsert_months(
     """
     stored = change.read(table, updates.schema, months).select(*updates.columns)
     change.clear(table, months)
-    change.append_parts(table, merge(stored.union(updates)), _month(day))
+    append_by_month(change, table, merge(stored.union(updates)), day)
+
+
+def append_by_month(change: Change, table: str, rows: DataFrame, day: str) -> DataFrame:
+    """Add ``rows`` to a table that is stored by the month of ``day``, and return them as read back."""
+    return change.append_parts(table, rows, _month(day))
 
 
 def add_up(rows: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:

@@ -2,8 +2,11 @@
 
 A stream-to-stream join would put all waiting lines of a popular SKU into one state partition, and could
 not forget a listing, which releases lines however much later they come. So both streams feed one job, which
-keeps three tables: ``sku_listings``, ``waiting_lines``, and ``released_lines`` with the expired ones in its
-quarantine.
+only appends to its tables: ``held_lines``, ``sku_listings``, and ``released_lines`` with the expired ones in its
+quarantine. A batch looks at its own lines and at those whose deadline its product rows can still affect.
+
+Rows of both streams may come in any order. A listing that turns out to be earlier than was known can only
+release a line, or release it sooner. The line is then appended again, and `line_outcomes` takes its best verdict.
 """
 
 from __future__ import annotations
@@ -11,68 +14,103 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillstar.operators.keys import insert_if_absent
 from tillstar.operators.screening import Screened, unchanged
 from tillstar.operators.skew import skew_safe_join
-from tillstar.plans.incremental.merging import first_deliveries
+from tillstar.plans.incremental.merging import FOLDERS_PER_PART, first_deliveries
 from tillstar.plans.mart.dimensions import complete_products
 from tillstar.schemas import DIM_SKU, ORDER_LINES
 from tillstar.session import cached
 from tillstar.sources.store import Change, Store, quarantine_of
 from tillstar.streaming.running import write_to_store
 
+PATIENCE_DAYS = 14
+
+_LISTINGS = StructType().add("sku_id", "string").add("listed_at", "timestamp_ntz")
+_CLOCK = StructType().add("reached", "timestamp_ntz")
+
 
 def start_lines_await_sku(
-    store: Store, lines: DataFrame, product_sheet: DataFrame, patience_days: int = 14, every: str | None = None
+    store: Store,
+    lines: DataFrame,
+    product_sheet: DataFrame,
+    patience_days: int = PATIENCE_DAYS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Hold the lines whose SKU ``dim_sku`` lacks until a complete product row lists it.
 
-    Product rows must come in upload order. They are the job's clock: a line expires once listings later than
-    its deadline have arrived, so a product stream that lags never expires a line wrongly.
+    The newest upload of any product row is the job's clock, and a line expires once that has passed its deadline.
     """
-    deadline = F.col("loaded_at") + F.make_dt_interval(F.lit(patience_days))
 
     def settle(change: Change, batch: DataFrame, _: int) -> None:
-        listed = batch.dropna(subset="uploaded_at").groupBy("sku_id").agg(F.min("uploaded_at").alias("listed_at"))
-        change.append("sku_listings", insert_if_absent(listed, change.read("sku_listings", listed.schema), ["sku_id"]))
-        listings = change.read("sku_listings")
-        clock = F.lit(listings.agg(F.max("listed_at").cast("string")).first()[0]).cast("timestamp_ntz")
-
-        arrived = batch.dropna(subset=["line_id", "sku_id"]).select(*ORDER_LINES.names)
-        unknown = insert_if_absent(arrived, change.read("dim_sku", DIM_SKU), ["sku_id"])
-        held = first_deliveries(change, "held_lines", unknown, "line_id", "loaded_at")
-        waiting = change.read("waiting_lines", ORDER_LINES).union(held)
-        with cached(skew_safe_join(waiting, listings, ["sku_id"], "left")) as matched:
-            decided = F.col("listed_at").isNotNull() | F.coalesce(clock > deadline, F.lit(False))
-            change.append("released_lines", _verdicts(matched.where(decided), F.col("listed_at"), deadline))
-            change.replace("waiting_lines", matched.where(~decided).select(*ORDER_LINES.names))
-
-    products = complete_products(product_sheet).select("sku_id", "uploaded_at")
-    both = lines.unionByName(products, allowMissingColumns=True)
+        with cached(batch):
+            earliest, newest = _times(batch.agg(F.min("uploaded_at"), F.max("uploaded_at")))
+            listings = _first_listings(complete_products(batch).withColumnRenamed("uploaded_at", "listed_at"))
+            arrived = batch.dropna(subset=["line_id", "sku_id"]).select(*ORDER_LINES.names)
+            unknown = insert_if_absent(arrived, change.read("dim_sku", DIM_SKU), ["sku_id"])
+            _settle(change, unknown, listings, earliest, newest, patience_days)
+
+    both = lines.unionByName(product_sheet, allowMissingColumns=True)
     return write_to_store(both, store, "lines_await_sku", settle, every)
 
 
-def expire_waiting_lines(store: Store) -> None:
-    """Give up on all lines that still wait. Call this once both streams have ended."""
-    never = F.lit(None).cast("timestamp_ntz")
+def expire_waiting_lines(store: Store, patience_days: int = PATIENCE_DAYS) -> None:
+    """Once both streams have ended, give up on all lines that still wait, by moving the clock past their deadlines."""
     with store.change() as change:
-        change.append("released_lines", _verdicts(change.read("waiting_lines", ORDER_LINES), never, never))
-        change.clear("waiting_lines")
+        held = change.read("held_lines", ORDER_LINES)
+        (end,) = _times(held.agg(F.max("loaded_at") + F.make_dt_interval(F.lit(patience_days), secs=F.lit(1))))
+        _settle(change, held.limit(0), change.read("sku_listings", _LISTINGS).limit(0), end, end, patience_days)
 
 
 def line_outcomes(store: Store) -> DataFrame:
     """Each settled line's ``status``, released or expired, and when it was released."""
     snapshot = store.snapshot()
-    released = snapshot.read("released_lines").selectExpr("line_id", "sku_id", "'released' AS status", "released_at")
-    expired = snapshot.read(quarantine_of("released_lines")).selectExpr("row.line_id", "row.sku_id", "reason AS status")
-    return released.unionByName(expired, allowMissingColumns=True)
-
-
-def _verdicts(lines: DataFrame, listed_at: Column, deadline: Column) -> Screened:
-    return Screened(
-        rows=lines,
-        reason=F.when(listed_at.isNull() | (listed_at > deadline), "expired"),
-        columns=unchanged(ORDER_LINES.names) | {"released_at": F.greatest("loaded_at", listed_at)},
-        evidence=ORDER_LINES.names,
-    )
+    released = snapshot.read("released_lines").select("line_id", "sku_id", "released_at")
+    expired = snapshot.read(quarantine_of("released_lines")).select("row.line_id", "row.sku_id")
+    released_at = F.min("released_at")
+    status = F.when(released_at.isNull(), "expired").otherwise("released")
+    verdicts = released.unionByName(expired, allowMissingColumns=True).groupBy("line_id", "sku_id")
+    return verdicts.agg(status.alias("status"), released_at.alias("released_at"))
+
+
+def _settle(
+    change: Change, lines: DataFrame, listings: DataFrame, earliest: Column, newest: Column, patience_days: int
+) -> None:
+    """Take in ``lines``, and ``listings`` uploaded from ``earliest`` to ``newest``. Append the verdicts that change."""
+    patience = F.make_dt_interval(F.lit(patience_days))
+    deadline = F.col("loaded_at") + patience
+    (old_clock,) = _times(change.read("upload_clock", _CLOCK).agg(F.max("reached")))
+    clock = F.greatest(old_clock, newest)
+
+    # Lines that were due before both the old clock and the batch's first upload keep their verdicts. This filter
+    # reaches the scan, which skips their files.
+    undecided = old_clock.isNull() | (F.col("loaded_at") >= F.least(old_clock, earliest) - patience)
+    earlier = change.read("held_lines", ORDER_LINES).where(newest.isNotNull() & undecided)
+    known = change.read("sku_listings", _LISTINGS).withColumn("known_at", F.col("listed_at"))
+    fresh = first_deliveries(change, "held_lines", lines, "line_id", "loaded_at")
+    affected = earlier.withColumn("judged", F.lit(True)).union(fresh.withColumn("judged", F.lit(False)))
+    listed = known.unionByName(change.append("sku_listings", listings), allowMissingColumns=True)
+    listed = listed.groupBy("sku_id").agg(F.min("listed_at").alias("listed_at"), F.min("known_at").alias("known_at"))
+
+    def verdict(listed_at: str, now: Column) -> Column:
+        in_time = F.col(listed_at) <= deadline
+        return F.when(in_time | (now > deadline), F.array(F.when(in_time, F.greatest("loaded_at", listed_at))))
+
+    before, after = F.when(F.col("judged"), verdict("known_at", old_clock)), verdict("listed_at", clock)
+    changed = skew_safe_join(affected, listed, ["sku_id"], "left").where(~after.eqNullSafe(before))
+    columns = unchanged(ORDER_LINES.names) | {"released_at": after[0]}
+    change.append("released_lines", Screened(changed, F.when(after[0].isNull(), "expired"), columns, ORDER_LINES.names))
+    change.replace("upload_clock", change.spark.range(1, numPartitions=1).select(clock.alias("reached")))
+    change.compact("sku_listings", _first_listings, beyond=FOLDERS_PER_PART)
+
+
+def _first_listings(listings: DataFrame) -> DataFrame:
+    return listings.groupBy("sku_id").agg(F.min("listed_at").alias("listed_at"))
+
+
+def _times(one_row: DataFrame) -> list[Column]:
+    """The row's times as constants. They travel as text, which no time zone can shift."""
+    texts = one_row.select(F.array("*").cast("array<string>")).first()[0]
+    return [F.lit(text).cast("timestamp_ntz") for text in texts]

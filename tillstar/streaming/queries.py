@@ -51,7 +51,7 @@ def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's totals and promotion once all its lines have arrived."""
     store = Store.scratch(spark, "stream")
     replay(partial(sales.start_order_totals, store), _history(spark, data_dir, "order_lines"))
-    return store.read("order_totals").select(*ORDER_KEY, "lines", "sales", "quantity", "total", "promotion")
+    return sales.order_totals(store).select(*ORDER_KEY, "lines", "sales", "quantity", "total", "promotion")
 
 
 def stream_daily_brand_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,23 +9,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.functions.money import sum_or_zero
-from tillstar.plans.incremental.merging import add_up, first_deliveries, months_of, upsert_months
-from tillstar.plans.incremental.sales import restate_orders
-from tillstar.plans.mart.orders import filter_positive_total
+from tillstar.operators.screening import any_null, screen
+from tillstar.plans.incremental.merging import (
+    FOLDERS_PER_PART,
+    add_up,
+    append_by_month,
+    first_deliveries,
+    months_of,
+    upsert_months,
+)
+from tillstar.plans.mart.orders import filter_positive_total, order_sums, with_order_figures
 from tillstar.plans.reports.star import with_sku
-from tillstar.schemas import DIM_SKU
-from tillstar.sources.store import Change, Store
+from tillstar.schemas import DIM_SKU, ORDER_KEY
+from tillstar.sources.store import Change, Store, quarantine_of
 from tillstar.streaming.running import write_to_store
 
 
 def start_order_totals(store: Store, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each order's totals and implied promotion current in ``order_totals``."""
+    """Keep each order's totals and implied promotion current; `order_totals` reads them.
 
-    def restate(change: Change, batch: DataFrame, batch_id: int) -> None:
+    The upsert merges on read: a batch appends only the sums of its own lines to ``order_sums``, so a late line
+    costs one row and not its month. Now and then the small appends are merged.
+    """
+
+    def upsert(change: Change, batch: DataFrame, _: int) -> None:
         fresh = first_deliveries(change, "order_totals_lines", batch, "line_id", "loaded_at")
-        restate_orders(change, "order_totals", fresh, batch_id)
+        keyed = screen(fresh, {"null_key": any_null(ORDER_KEY)})
+        change.append(quarantine_of("order_totals"), keyed.rejected)
+        append_by_month(change, "order_sums", order_sums(keyed.accepted), "order_date")
+        change.compact("order_sums", partial(add_up, keys=ORDER_KEY), beyond=FOLDERS_PER_PART)
+
+    return write_to_store(lines, store, "order_totals", upsert, every)
+
 
-    return write_to_store(lines, store, "order_totals", restate, every)
+def order_totals(store: Store) -> DataFrame:
+    """One row per order that `start_order_totals` has seen, as of its last batch."""
+    return with_order_figures(add_up(store.read("order_sums"), ORDER_KEY))
 
 
 def start_daily_brand_sales(
