@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +19,21 @@ def lower(text: Column) -> Column:
     return F.when(is_ascii(text), F.lower(text)).otherwise(by_unicode)
 
 
+def without_accents(text: Column) -> Column:
+    """Remove Latin accents but not Thai marks. Spark cannot decompose text, so this visits Python."""
+
+    @F.pandas_udf("string")
+    def strip(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFD").str.replace("[\u0300-\u036f]", "", regex=True)
+
+    return strip(text)
+
+
+def case_blind(text: Column) -> Column:
+    """What a database that ignores case and accents compares. Only text beyond ASCII is sent to Python."""
+    return lower(F.coalesce(without_accents(F.when(~is_ascii(text), text)), text))
+
+
 def mentions(text: Column, keyword: str) -> Column:
     """Whether ``keyword`` stands anywhere in ``text``, even inside a word. Case is ignored, accents are not."""
     return text.rlike(f"(?iu){re.escape(keyword)}")

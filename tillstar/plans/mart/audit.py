@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.screening import REASON_SEPARATOR
-from tillstar.schemas import LINE_KEY, ORDER_KEY
+from tillstar.schemas import PRIMARY_KEYS
 from tillstar.session import small_frame
 from tillstar.sources.store import Store, quarantine_of
 
-PRIMARY_KEYS = {"dim_date": ["date_id"], "dim_sku": ["sku_id"], "sales_by_sku": LINE_KEY, "total_by_order": ORDER_KEY}
-
 
 def control_totals(store: Store) -> DataFrame:
     """Per mart table: its rows, its distinct primary keys and, for the facts, its sales and quantity."""
@@ -33,11 +31,16 @@ def control_totals(store: Store) -> DataFrame:
 
 
 def quarantine_summary(store: Store) -> DataFrame:
-    """The number of quarantined rows per table and reason. A row with several reasons counts under each."""
+    """The number of refused rows per table and reason. A row with several reasons counts under each.
+
+    A quarantined line counts as all the ``copies`` that it stands for.
+    """
     snapshot, suffix = store.snapshot(), quarantine_of("")
-    reasons = small_frame(store.spark, [], "table_name string, reason string")
+    reasons = small_frame(store.spark, [], "table_name string, reason string, copies long")
     for table in snapshot.tables:
         if table.endswith(suffix):
+            refused = snapshot.read(table)
+            copies = F.col("row.copies") if "copies" in refused.select("row.*").columns else F.lit(1)
             each_reason = F.explode(F.split("reason", REASON_SEPARATOR))
-            reasons = reasons.union(snapshot.read(table).select(F.lit(table.removesuffix(suffix)), each_reason))
-    return reasons.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))
+            reasons = reasons.union(refused.select(F.lit(table.removesuffix(suffix)), each_reason, copies))
+    return reasons.groupBy("table_name", "reason").agg(F.sum("copies").alias("row_count"))

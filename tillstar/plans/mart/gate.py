@@ -2,44 +2,63 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import deduct_promotion, sum_or_zero
 from tillstar.operators.screening import named
 from tillstar.operators.skew import skew_safe_join
-from tillstar.plans.mart.facts import check_sales_by_sku, check_total_by_order
+from tillstar.plans.mart.facts import Deduction, check_sales_by_sku, check_total_by_order
 from tillstar.plans.mart.orders import SIBLING_KEY, filter_positive_total, order_promotion
 from tillstar.session import cached, small_frame
-from tillstar.sources.store import Store
+from tillstar.sources.store import Change, Store
+
+FINDINGS = "table_name string, check_name string, bad_rows long"
+
+
+class Finding(NamedTuple):
+    table_name: str
+    check_name: str
+    bad_rows: int
+
+
+class Gate:
+    """Both facts of some lines, checked against these dimensions but not yet written."""
+
+    def __init__(
+        self, lines: DataFrame, dates: DataFrame, skus: DataFrame, match_date: bool = False, deduct: Deduction = "full"
+    ):
+        self._line_fact = check_sales_by_sku(lines, match_date, deduct).against(dates, skus)
+        self._order_fact = check_total_by_order(lines, match_date).against(dates)
+        bad_lines = {name: sum_or_zero("copies", where=failed) for name, failed in self._line_fact.checks.items()}
+        if not match_date and deduct == "full":
+            bad_lines["overflow"] = F.lit(_overflowing_pairs(lines)).cast("long")
+        bad_orders = {name: F.count_if(failed) for name, failed in self._order_fact.checks.items()}
+        counts = _findings("sales_by_sku", self._line_fact.rows, bad_lines)
+        counts = counts.union(_findings("total_by_order", self._order_fact.rows, bad_orders))
+        self.findings = [Finding(*row) for row in counts.collect()]
+
+    def replace_facts(self, change: Change) -> None:
+        change.replace("sales_by_sku", self._line_fact.screened)
+        change.replace("total_by_order", self._order_fact.screened)
 
 
-def load_facts_if_clean(store: Store, lines: DataFrame) -> DataFrame:
+def load_facts_if_clean(
+    store: Store, lines: DataFrame, match_date: bool = False, deduct: Deduction = "full"
+) -> DataFrame:
     """Check both facts against the store's dimensions, and replace them only if no row fails any check.
 
     Returns ``bad_rows`` per table and check, zeros included, and whether the facts were ``published``.
     Nothing is written before all checks have run, and no row is dropped to pass one.
     """
-    stored = store.snapshot()
-    line_fact = check_sales_by_sku(lines).against(stored.read("dim_date"), stored.read("dim_sku"))
-    order_fact = check_total_by_order(lines).against(stored.read("dim_date"))
-
-    bad_lines = {name: sum_or_zero("copies", where=failed) for name, failed in line_fact.checks.items()}
-    bad_lines["overflow"] = F.lit(_overflowing_pairs(lines)).cast("long")
-    bad_orders = {name: F.count_if(failed) for name, failed in order_fact.checks.items()}
-    findings = (
-        _findings("sales_by_sku", line_fact.rows, bad_lines)
-        .union(_findings("total_by_order", order_fact.rows, bad_orders))
-        .collect()
-    )
-
-    published = not any(finding.bad_rows for finding in findings)
-    if published:
-        with store.change() as change:
-            change.replace("sales_by_sku", line_fact.screened)
-            change.replace("total_by_order", order_fact.screened)
-    report = [(*finding, published) for finding in findings]
-    return small_frame(store.spark, report, "table_name string, check_name string, bad_rows long, published boolean")
+    with store.change() as change:
+        gate = Gate(lines, change.read("dim_date"), change.read("dim_sku"), match_date, deduct)
+        if published := not any(finding.bad_rows for finding in gate.findings):
+            gate.replace_facts(change)
+    report = [(*finding, published) for finding in gate.findings]
+    return small_frame(store.spark, report, f"{FINDINGS}, published boolean")
 
 
 def _overflowing_pairs(lines: DataFrame) -> int:

@@ -11,9 +11,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.plans.mart import dimensions, facts, gate, loads, orders
+from tillstar.plans.mart import dimensions, facts, gate, loads, orders, spellings, uploads
 from tillstar.plans.mart.audit import control_totals, quarantine_summary
-from tillstar.schemas import SALES_BY_SKU
+from tillstar.schemas import LINE_AMOUNTS, LINE_KEY, MART_TABLES, SALES_BY_SKU
+from tillstar.session import small_frame
 from tillstar.sources.store import Store
 from tillstar.sources.tables import read_table, read_tables, table_path
 
@@ -118,10 +119,32 @@ def sales_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_mart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Control totals of the four tables after a refresh from the uploaded workbooks."""
     store = scratch_mart(spark, data_dir, "dim_date", "dim_sku")
-    loads.refresh_mart_from_workbooks(store, read_table(spark, data_dir, "workbooks"), run_date)
+    uploads.refresh_from_workbooks(store, read_table(spark, data_dir, "workbooks"), run_date, allow_empty=True)
     return control_totals(store).drop("key_count")
 
 
+def refresh_mart_strict(
+    spark: SparkSession, data_dir: str, bounds: tuple[date, date] = (date(2024, 1, 1), date(2025, 12, 31))
+) -> DataFrame:
+    """The report of an all-or-nothing refresh from the uploaded workbooks, with each table's rows afterwards."""
+    store = scratch_mart(spark, data_dir, "dim_date", "dim_sku")
+    try:
+        findings = uploads.refresh_strictly(store, read_table(spark, data_dir, "workbooks"), bounds=bounds)
+    except uploads.BlockedLoad as blocked:
+        findings = blocked.findings
+    published = not any(finding.bad_rows for finding in findings)
+    stored = {table: store.read(table, schema).count() for table, schema in MART_TABLES.items()}
+    report = [(*finding, published, stored.get(finding.table_name)) for finding in findings]
+    return small_frame(spark, report, f"{gate.FINDINGS}, published boolean, stored_rows long")
+
+
+def sales_load_case_blind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line fact of a load whose ids ignore case and accents, with the dimension's spelling of each SKU."""
+    store = scratch_mart(spark, data_dir, "dim_date", "dim_sku")
+    spellings.load_sales(store, *read_tables(spark, data_dir, "order_lines", "product_sheet"))
+    return store.read("sales_by_sku").select(*LINE_KEY, "dim_sku_id", *LINE_AMOUNTS, "promotion")
+
+
 def refresh_mart_restart(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """A recovery drill: stop a refresh between the two facts, run it again, and return the control totals."""
 

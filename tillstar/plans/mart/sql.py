@@ -84,7 +84,7 @@ SELECT l.*, promotion FROM order_lines l LEFT JOIN ({ORDER_PROMOTION}) USING (or
 """
 
 _PAIRS = f"""
-SELECT l.*, o.promotion, o.order_id IS NULL OR o.order_date = l.order_date AS own_order
+SELECT l.*, o.promotion
 FROM order_lines l LEFT JOIN ({ORDER_PROMOTION}) o
     ON if(l.order_date IS NULL, NULL, l.order_id) = o.order_id AND l.customer_id = o.customer_id
 """
@@ -92,7 +92,7 @@ FROM order_lines l LEFT JOIN ({ORDER_PROMOTION}) o
 
 def _checked_line_fact(dates: str, skus: str) -> str:
     return f"""
-SELECT order_id, customer_id, order_date, sku_id, sales - promotion AS net, quantity, return_q, own_order,
+SELECT order_id, customer_id, order_date, sku_id, sales - promotion AS net, quantity, return_q, line_id,
        (promotion / count(*) OVER (PARTITION BY order_id))::FLOAT AS share,
        NOT {FULL_ORDER_KEY} OR sku_id IS NULL AS null_key,
        {FULL_ORDER_KEY} AND count(sku_id) OVER (PARTITION BY order_id, customer_id, order_date, sku_id) > 1
@@ -170,7 +170,7 @@ flags AS (
                AND count(*) OVER (PARTITION BY sku_id, too_long) > 1 AS repeated_key
     FROM product_sheet WHERE NOT {INCOMPLETE}
     UNION ALL BY NAME
-    SELECT 'sales_by_sku' AS table_name, * FROM ({_checked_line_fact("dim_date", "dim_sku")}) WHERE own_order
+    SELECT 'sales_by_sku' AS table_name, * FROM ({_checked_line_fact("dim_date", "dim_sku")})
     UNION ALL BY NAME SELECT 'total_by_order' AS table_name, * FROM ({_checked_order_fact("dim_date")}))
 SELECT table_name, reason, count(*) AS row_count
 FROM flags UNPIVOT (failed FOR reason IN (too_long, null_key, repeated_key, unknown_date, unknown_sku, overflow))
@@ -184,3 +184,36 @@ SELECT line_id, order_id, customer_id, order_date, sku_id,
        quantity, return_q, (paid.promotion / n)::FLOAT AS promotion
 FROM paid
 """
+
+
+def _folded(name: str) -> str:
+    """Right for Latin and Thai ids: only Latin letters are stripped, because DuckDB would remove Thai marks too."""
+    letters = f"[if(unicode(c) < 880, strip_accents(c), c) FOR c IN regexp_extract_all({name}, '(?s).')]"
+    return f"if({name} = '', '', lower(array_to_string({letters}, '')))"
+
+
+SALES_LOAD_CASE_BLIND = f"""
+WITH blind AS (
+    SELECT * REPLACE ({", ".join(f"{_folded(name)} AS {name}" for name in ("order_id", "customer_id", "sku_id"))})
+    FROM order_lines),
+known AS (SELECT sku_id AS spelt, {_folded("sku_id")} AS key FROM stored_skus),
+added AS (
+    SELECT sku_id AS spelt, {_folded("sku_id")} AS key FROM product_sheet
+    WHERE NOT {INCOMPLETE} AND NOT {TOO_LONG} QUALIFY count(*) OVER (PARTITION BY key) = 1),
+skus AS (
+    SELECT key AS sku_id, min(spelt) AS dim_sku_id
+    FROM (FROM known UNION ALL FROM added ANTI JOIN known USING (key)) GROUP BY key)
+SELECT l.order_id, l.customer_id, l.order_date, l.sku_id, dim_sku_id, net::INT AS sales, l.quantity, l.return_q,
+       share AS promotion
+FROM ({_checked_line_fact("stored_dates", "skus").replace("order_lines", "blind")})
+    JOIN skus USING (sku_id) JOIN order_lines l USING (line_id)
+WHERE NOT (null_key OR repeated_key OR unknown_date OR overflow)
+"""
+
+
+def line_fact_of(lines: str, dates: str = "stored_dates", skus: str = "stored_skus") -> str:
+    return _line_fact(dates, skus).replace("order_lines", lines)
+
+
+def order_fact_of(lines: str, dates: str = "stored_dates") -> str:
+    return _order_fact(dates).replace("order_lines", lines)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
 from tillstar.functions.money import sum_or_zero
-from tillstar.functions.text import is_ascii, lower
+from tillstar.functions.text import is_ascii, lower, without_accents
 from tillstar.operators import keys
 from tillstar.operators.screening import any_of, named
 from tillstar.operators.skew import KeyProfile, with_group_totals
@@ -68,23 +67,13 @@ def key_spelling_collisions(
     counted = ids.groupBy("column_name", "spelling").agg(F.count("*").alias("row_count"))
     spelling = F.col("spelling")
     plain = counted.where(is_ascii(spelling)).withColumn("folded", lower(spelling))
-    others = counted.where(~is_ascii(spelling)).withColumn("folded", lower(_without_accents(spelling)))
+    others = counted.where(~is_ascii(spelling)).withColumn("folded", lower(without_accents(spelling)))
     spellings = materialize(plain.union(others))
     totals = {"spellings": F.count("*"), "preferred": F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))}
     grouped = with_group_totals(spellings, ["folded", "column_name"], totals)
     return grouped.where(F.col("spellings") > 1).select("column_name", "spelling", "row_count", "preferred")
 
 
-def _without_accents(spelling: Column) -> Column:
-    """Remove Latin accents but not Thai marks. Spark cannot decompose text, so this visits Python."""
-
-    @F.pandas_udf("string")
-    def strip(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFD").str.replace("[\u0300-\u036f]", "", regex=True)
-
-    return strip(spelling)
-
-
 def late_arrival_report(lines: DataFrame, horizons: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Per order date, how much of its sales had arrived after each of ``horizons`` days.
 

@@ -60,6 +60,11 @@ DIM_DATE = _table(
     date_dayname=VarcharType(5),
 )
 
+# The star schema, dimensions first: each table's columns and primary key.
+MART_TABLES = {"dim_date": DIM_DATE, "dim_sku": DIM_SKU, "sales_by_sku": SALES_BY_SKU, "total_by_order": TOTAL_BY_ORDER}
+PRIMARY_KEYS = {"dim_date": ["date_id"], "dim_sku": ["sku_id"], "sales_by_sku": LINE_KEY, "total_by_order": ORDER_KEY}
+DIMENSIONS, FACTS = ("dim_date", "dim_sku"), ("sales_by_sku", "total_by_order")
+
 # Tables that arrive as files over time.
 ORDER_LINES = _table(line_id=LongType(), **_types(TRANSACTIONS), loaded_at=TimestampNTZType())
 PRODUCT_SHEET = _table(

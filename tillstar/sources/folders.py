@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# What Spark's reader of whole files returns.
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+
 
 class Folder:
     """The few file operations that jobs need beside Spark's readers and writers."""

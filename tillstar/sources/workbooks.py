@@ -17,8 +17,8 @@ from tillstar.functions.cells import is_missing, null_if_missing
 from tillstar.operators.expand import expand_rows
 from tillstar.operators.screening import Screened, unchanged
 from tillstar.sources import xlsx
+from tillstar.sources.folders import FILE_COLUMNS
 
-_FILES = "path string, modificationTime timestamp, length long, content binary"
 _DECODED = (
     StructType()
     .add("sheet_name", StringType())
@@ -43,9 +43,9 @@ class Sheet:
 
 
 def read_workbook_folder(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
-    """The .xlsx files in and below ``folder``, in the form of the uploads table. Ids are hashes of paths."""
-    reader = (spark.readStream if as_stream else spark.read).schema(_FILES)
-    files = reader.load(folder, format="binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
+    """The files in and below ``folder`` that end in .xlsx in any case, as a table of uploads. Ids hash the paths."""
+    reader = (spark.readStream if as_stream else spark.read).schema(FILE_COLUMNS)
+    files = reader.load(folder, format="binaryFile", pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True)
     return files.select(
         F.xxhash64("path").alias("workbook_id"),
         F.col("path").alias("file_name"),
