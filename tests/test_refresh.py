@@ -4,11 +4,13 @@ import pytest
 
 from tests import building
 from tests.comparing import assert_same_rows, connect, rows_of
-from tillstar.plans.intake.queries import scan_workbook_products, scan_workbook_transactions
+from tillstar.plans.intake.queries import scan_workbook_products, scan_workbook_transactions, workbook_intake_audit
 from tillstar.plans.intake.sql import CONFORM_TRANSACTIONS
-from tillstar.plans.mart import loads, queries
-from tillstar.plans.mart.audit import control_totals
-from tillstar.plans.mart.sql import REFRESH_MART_RESTART
+from tillstar.plans.mart import gate, loads, queries, spellings, uploads
+from tillstar.plans.mart.audit import control_totals, quarantine_summary
+from tillstar.plans.mart.sql import DIM_DATE_LOAD, DIM_SKU_LOAD, SALES_LOAD_GATE, line_fact_of, order_fact_of
+from tillstar.plans.warehouse.queries import workbooks_to_dashboard
+from tillstar.plans.warehouse.sql import DASHBOARD
 from tillstar.schemas import PRODUCT_HEADERS, TRANSACTION_HEADERS
 from tillstar.sources.store import Store, quarantine_of
 
@@ -30,7 +32,7 @@ def test_workbooks_become_the_four_tables(spark, store):
         building.workbook({"transaction": [*sheet("s2", 199.5), sheet("s2", "free")[1]]}),
         b"not a workbook",
     )
-    loads.refresh_mart_from_workbooks(store, workbooks, RUN_DATE)
+    uploads.refresh_from_workbooks(store, workbooks, RUN_DATE)
 
     assert rows_of(control_totals(store)) == [
         ("dim_date", 731, 731, None, None),
@@ -45,7 +47,9 @@ def test_workbooks_become_the_four_tables(spark, store):
     assert store.unused_folders() == []
 
 
-def test_the_uploaded_workbooks_give_the_mart_that_sql_builds_from_their_cells(spark, small_dir):
+@pytest.fixture(scope="module")
+def mart_in_sql(spark, small_dir):
+    """A DuckDB with the four tables that SQL builds from the cells of the uploaded workbooks."""
     connection = connect(small_dir)
     connection.register("sheet_cells", scan_workbook_transactions(spark, small_dir).toArrow())
     connection.register("sheet_products", scan_workbook_products(spark, small_dir).toArrow())
@@ -54,13 +58,47 @@ def test_the_uploaded_workbooks_give_the_mart_that_sql_builds_from_their_cells(s
             SELECT workbook_id * 2000000 + sheet_row AS row_id,
                    * RENAME (customer_id AS customer, return_q AS returned_quantity) FROM sheet_cells""",
         "product_sheet": "SELECT * RENAME (sku_brand AS brand), 'any' AS category FROM sheet_products",
-        "order_lines": CONFORM_TRANSACTIONS,
+        "order_lines": f"SELECT * RENAME (row_id AS line_id) FROM ({CONFORM_TRANSACTIONS})",
     }
     for name, view in views.items():
         connection.execute(f"DROP VIEW {name}")
         connection.execute(f"CREATE TABLE {name} AS {view}")
-    expected = connection.sql(f"SELECT table_name, row_count, sales FROM ({REFRESH_MART_RESTART})").fetchall()
-    assert_same_rows(queries.refresh_mart(spark, small_dir).drop("quantity"), expected)
+    mart = {
+        "dim_date": DIM_DATE_LOAD,
+        "dim_sku": DIM_SKU_LOAD,
+        "sales_by_sku": line_fact_of("order_lines", "dim_date", "dim_sku"),
+        "total_by_order": order_fact_of("order_lines", "dim_date"),
+    }
+    for name, rows in mart.items():
+        connection.execute(f"CREATE TABLE {name} AS {rows}")
+    return connection
+
+
+def test_the_uploaded_workbooks_give_the_mart_that_sql_builds(spark, small_dir, mart_in_sql):
+    expected = mart_in_sql.sql("""
+        SELECT 'sales_by_sku', count(*), sum(sales), sum(quantity) FROM sales_by_sku
+        UNION ALL SELECT 'total_by_order', count(*), sum(sales), sum(quantity) FROM total_by_order
+        UNION ALL SELECT 'dim_date', count(*), NULL, NULL FROM dim_date
+        UNION ALL SELECT 'dim_sku', count(*), NULL, NULL FROM dim_sku""")
+    assert_same_rows(queries.refresh_mart(spark, small_dir), expected.fetchall())
+
+
+def test_the_dashboard_shows_that_mart(spark, small_dir, mart_in_sql):
+    assert_same_rows(workbooks_to_dashboard(spark, small_dir), mart_in_sql.sql(DASHBOARD).fetchall())
+
+
+def test_the_strict_refresh_counts_what_blocks_that_mart(spark, small_dir, mart_in_sql):
+    def count(rows: str) -> int:
+        return mart_in_sql.sql(f"SELECT count(*) FROM {rows}").fetchall()[0][0]
+
+    report = {row[:2]: row[2:] for row in rows_of(queries.refresh_mart_strict(spark, small_dir))}
+    checks = SALES_LOAD_GATE.replace("stored_dates", "dim_date").replace("stored_skus", "dim_sku")
+    assert len(report) == 14
+    assert all(report[table, check] == (bad, False, 0) for table, check, bad, _ in mart_in_sql.sql(checks).fetchall())
+    assert report["staging", "bad_cell"] == (count("sheet_cells") - count("order_lines"), False, None)
+    unusable = workbook_intake_audit(spark, small_dir).where("status <> 'ok'")
+    assert report["workbooks", "unusable_sheet"] == (unusable.count(), False, None)
+    assert report["dim_sku", "too_long"][2] == count("stored_skus")
 
 
 def test_a_stopped_refresh_loses_and_doubles_nothing(spark, store):
@@ -79,3 +117,27 @@ def test_a_stopped_refresh_loses_and_doubles_nothing(spark, store):
 
     loads.refresh_mart(store, lines, sheet, RUN_DATE)
     assert contents(store) == undisturbed
+
+
+def test_the_quarantine_summary_and_the_gate_agree_on_an_order_with_two_dates(spark, store):
+    lines = building.lines(spark, {}, {"order_date": date(2024, 3, 6)})
+    loads.refresh_mart(store, lines, building.products(spark, {}), RUN_DATE)
+    blocking = gate.load_facts_if_clean(store, lines).where("bad_rows > 0").drop("published")
+    assert rows_of(quarantine_summary(store)) == rows_of(blocking) == [("sales_by_sku", "repeated_key", 4)]
+
+
+def test_case_blind_keys_merge_case_and_accents_but_not_thai_marks(spark, store):
+    loads.load_dim_date(store, RUN_DATE)
+    with store.change() as change:
+        change.append("dim_sku", building.skus(spark, "Cb-1", "CB-1"))
+    sheet = building.products(spark, *[{"sku_id": sku} for sku in ("cb-1", "né", "NE", "ฟ้า", "ฟา")])
+    one_order = [{"sku_id": "cb-1", "customer_id": "René"}, {"sku_id": "ฟ้า", "customer_id": "RENE", "order_id": "a"}]
+    one_key = [{"order_id": "B", "sku_id": sku} for sku in ("cb-1", "CB-1", "cb-1 ")]
+    spellings.load_sales(store, building.lines(spark, *one_order, *one_key), sheet)
+
+    assert rows_of(store.read("dim_sku"), "sku_id") == [("CB-1",), ("Cb-1",), ("ฟา",), ("ฟ้า",)]
+    accepted = rows_of(store.read("sales_by_sku"), "order_id", "customer_id", "sku_id", "dim_sku_id", "promotion")
+    assert accepted == [("A", "René", "cb-1", "CB-1", 55), ("a", "RENE", "ฟ้า", "ฟ้า", 55)]
+    refused = rows_of(store.read(quarantine_of("sales_by_sku")), "row.spelt.sku_id", "reason")
+    assert refused == [("CB-1", "repeated_key"), ("cb-1", "repeated_key"), ("cb-1 ", "unknown_sku")]
+    assert rows_of(store.read("total_by_order"), "order_id", "sales") == [("A", 200), ("B", 300)]

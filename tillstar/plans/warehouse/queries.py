@@ -6,15 +6,20 @@ from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.functions.dates import periods
 from tillstar.operators.conform import project_columns
-from tillstar.plans.warehouse import transfers
-from tillstar.schemas import ORDER_LINES, TRANSACTIONS
+from tillstar.plans.mart import loads
+from tillstar.plans.mart.queries import RUN_DATE, scratch_mart
+from tillstar.plans.warehouse import copies, transfers
+from tillstar.plans.warehouse.dashboard import dashboard
+from tillstar.plans.warehouse.database_mart import DatabaseMart
+from tillstar.schemas import LINE_KEY, ORDER_LINES, TRANSACTIONS
 from tillstar.session import materialize
 from tillstar.sources.jdbc import Database, create_table, scan_jdbc
 from tillstar.sources.store import Store
-from tillstar.sources.tables import read_table
+from tillstar.sources.tables import read_table, read_tables
 
 
 def extract_preview(spark: SparkSession, data_dir: str, limit: int = 5, order_by: str = "sku_id") -> DataFrame:
@@ -43,3 +48,39 @@ def database_staging_append(spark: SparkSession, data_dir: str, database: Databa
             transfers.append_to_staging(target, "staging", lines.where(load), quarantine)
         staged = scan_jdbc(spark, target, "SELECT * FROM staging", split_by="order_id")
         return materialize(staged.withColumns(project_columns(TRANSACTIONS)))
+
+
+def database_mart_publish(
+    spark: SparkSession, data_dir: str, database: Database | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Publish the keyed mart as of mid-2024 and then in full, and return monthly totals read from the database.
+
+    Without a ``database``, one inside this process stands in, which executors elsewhere cannot reach.
+    """
+    tables = read_tables(spark, data_dir, "order_lines", "product_sheet", "stored_dates", "stored_skus")
+    (lines, product_sheet, dates, skus), quarantine = tables, Store.scratch(spark, "refused")
+    with nullcontext(database) if database else Database.in_process(spark) as target:
+        mart = DatabaseMart(spark, target)
+        mart.extend_dimensions({"dim_date": dates, "dim_sku": skus}, quarantine)
+        for load in (lines.where(F.col("loaded_at") < F.lit(date(2024, 7, 1))), lines):
+            mart.refresh(load, product_sheet, quarantine, run_date)
+        return materialize(mart.monthly_totals())
+
+
+def workbooks_to_dashboard(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The dashboard's figures after the uploaded workbooks went through the mart and CSV into the warehouse."""
+    mart, warehouse = scratch_mart(spark, data_dir, "dim_date", "dim_sku"), Store.scratch(spark, "warehouse")
+    workbooks = read_table(spark, data_dir, "workbooks")
+    transfers.workbooks_to_warehouse(workbooks, mart, warehouse, run_date, allow_empty=True)
+    return dashboard(warehouse.snapshot())
+
+
+def sales_fact_changes(spark: SparkSession, data_dir: str, since: date = date(2024, 12, 1)) -> DataFrame:
+    """What the lines loaded ``since`` a day change in the line fact, as applied to a warehouse copy of it."""
+    mart, warehouse = scratch_mart(spark, data_dir, "dim_date", "dim_sku"), Store.scratch(spark, "warehouse")
+    lines = read_table(spark, data_dir, "order_lines")
+    loads.load_sales_by_sku(mart, lines.where(F.col("loaded_at") < F.lit(since)))
+    old = mart.read("sales_by_sku")
+    copies.start_copy(warehouse, "sales_by_sku", old)
+    loads.load_sales_by_sku(mart, lines)
+    return copies.update_copy(warehouse, "sales_by_sku", old, mart.read("sales_by_sku"), LINE_KEY)
