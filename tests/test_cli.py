@@ -1,10 +1,13 @@
+import os
+
 import pytest
 
 from tests import building
 from tests.comparing import rows_of
 from tillstar.cli import main
-from tillstar.schemas import TRANSACTION_HEADERS
+from tillstar.schemas import PRODUCT_HEADERS, TRANSACTION_HEADERS
 from tillstar.session import small_frame
+from tillstar.sources.store import Store
 
 
 @pytest.fixture
@@ -28,6 +31,59 @@ def test_loading_the_mart_job_by_job(spark, store, run, tmp_path, capsys):
     assert "dim_date\t731\t6\n" in capsys.readouterr().out
 
 
+def upload(folder, name: str, *skus: str):
+    """A folder with one workbook that lists the SKU s1 and sells each of ``skus`` in an order of its own."""
+    sold = [[sku, "ann", "2024-03-05", sku, 100, 1, 0, 90, 0, 90] for sku in skus]
+    sheets = {"transaction": [list(TRANSACTION_HEADERS), *sold], "product": [list(PRODUCT_HEADERS), ["s1", "a", "b", 7]]}
+    folder.mkdir()
+    (folder / name).write_bytes(building.workbook(sheets))
+    return folder
+
+
+def test_a_refresh_never_empties_the_facts_unasked(store, run, tmp_path):
+    year = ("--bounds", "2024-01-01", "2024-12-31")
+    good, unknown = upload(tmp_path / "good", "A.XLSX", "s1"), upload(tmp_path / "unknown", "b.xlsx", "s2")
+    assert run("refresh", "--folder", good, "--run-date", "2030-01-01") == 1
+    assert run("refresh", "--folder", good, *year) == 0
+    assert run("refresh", "--folder", upload(tmp_path / "none", "notes.txt"), *year) == 1
+    assert run("refresh", "--folder", unknown, *year) == 1
+    assert store.snapshot().version == 1 and rows_of(store.read("sales_by_sku"), "sku_id", "sales") == [("s1", 90)]
+    assert store.unused_folders() == []
+
+
+def test_a_strict_refresh_publishes_all_or_nothing_and_can_be_served(spark, store, database, run, tmp_path, caplog):
+    options = ("--strict", "--run-date", "2024-06-15")
+    assert run("refresh", "--folder", upload(tmp_path / "mixed", "a.xlsx", "s1", "s2"), *options) == 1
+    assert "sales_by_sku unknown_sku: 1" in caplog.text and store.snapshot().version == 0
+    assert run("refresh", "--folder", upload(tmp_path / "good", "a.xlsx", "s1"), *options) == 0
+    assert rows_of(store.read("total_by_order"), "order_id", "promotion") == [("s1", 10)]
+
+    assert run("publish-mart", "--url", database.url) == 0
+    assert database.execute(spark, 'SELECT "sales" FROM sales_by_sku') == ["90"]
+    copy = Store(spark, str(tmp_path / "warehouse"))
+    assert main(["follow-fact", "--store", copy.root.path, "--mart", store.root.path, "--table", "sales_by_sku"]) == 0
+    assert rows_of(copy.read("sales_by_sku")) == rows_of(store.read("sales_by_sku"))
+
+
+def test_saved_pages_are_loaded_once_each(store, run, tmp_path):
+    def load() -> list[tuple]:
+        assert run("saved-pages", "--folder", folder, "--post", "li", "--field", "title=b") == 0
+        return rows_of(store.read("saved_posts"), "file_path", "title", "loaded_by")
+
+    folder, post = tmp_path / "my pages", "<li><b>a\r\nก</b></li>".encode()
+    (folder / "x=1").mkdir(parents=True)
+    assert load() == []
+    for name, content in {"x=1/100% [é].HTM": post, "empty.html": b"", "notes.txt": post, "a.htmlx": post}.items():
+        (folder / name).write_bytes(content)
+    first = [("x=1/100% [é].HTM", "a\r\nก", 1)]
+    assert load() == first
+
+    # The second file is corrupted on purpose, and looks older than the first.
+    (folder / "z.html").write_bytes(b"<li><b>\xff")
+    os.utime(folder / "z.html", (1, 1))
+    assert load() == load() == [*first, ("z.html", "\N{REPLACEMENT CHARACTER}", 2)]
+
+
 def test_a_table_goes_to_a_database_and_back(spark, store, database, run, tmp_path):
     url = database.url
     building.skus(spark, "007", "NA").write.parquet(str(tmp_path / "skus"))

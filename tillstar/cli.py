@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType
 from tillstar import schemas
 from tillstar.plans.incremental.posts import merge_post_archive
 from tillstar.plans.incremental.sales import merge_order_fact, refresh_daily_sku_sales, upsert_latest_lines
-from tillstar.plans.mart import gate, loads
-from tillstar.plans.social.pages import SEARCH_RESULTS, PostLayout, load_posts
-from tillstar.plans.warehouse import transfers
+from tillstar.plans.mart import gate, loads, spellings, uploads
+from tillstar.plans.social.pages import SEARCH_RESULTS, PostLayout, load_posts, load_saved_pages
+from tillstar.plans.warehouse import copies, transfers
+from tillstar.plans.warehouse.database_mart import DatabaseMart
 from tillstar.session import build_session
 from tillstar.sources import warehouse
 from tillstar.sources.jdbc import Database, create_table
@@ -72,6 +73,10 @@ _OPTIONS: dict[str, dict] = {
     "parquet": {"required": True, "help": "Parquet file or folder to read"},
     "folder": {"required": True, "help": "folder of input files"},
     "run-date": {"type": date.fromisoformat, "help": "YYYY-MM-DD; today by default"},
+    "bounds": {"type": date.fromisoformat, "nargs": 2, "metavar": "DAY", "help": "the calendar's first and last day"},
+    "strict": {"action": "store_true", "help": "publish nothing if any sheet, cell or key is bad"},
+    "allow-empty": {"action": "store_true", "help": "publish the facts even if no row is left for them"},
+    "mart": {"required": True, "help": "store that holds the mart"},
     "upsert": {"action": "store_true", "help": "also update SKUs that changed"},
     "match-date": {"action": "store_true", "help": "let a line meet only the order of its own date"},
     "deduct": {"choices": ["full", "allocated"], "default": "full", "help": "how much promotion a line loses"},
@@ -92,7 +97,7 @@ _OPTIONS: dict[str, dict] = {
     "load": {"required": True, "type": int, "help": "the load's number; one that was merged before is skipped"},
     "every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "keyword": {"required": True},
-    "products": {"required": True, "help": "folder in which product rows arrive"},
+    "products": {"required": True, "help": "Parquet folder of product rows"},
     "name": {"required": True, "choices": sorted(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
     "output": {"help": "new folder for the result as Parquet; by default the first rows are shown"},
 }
@@ -117,17 +122,26 @@ def _schema(options: Options) -> StructType:
     return StructType.fromDDL(options.schema) if options.schema else schemas.DIM_SKU
 
 
-@_job("store", "folder", "run-date")
+def _layout(options: Options) -> PostLayout:
+    fields = {name: _selector(selector) for name, selector in options.field}
+    return PostLayout(options.post, fields or SEARCH_RESULTS.fields)
+
+
+@_job("store", "folder", "run-date", "bounds", "match-date", "deduct", "strict", "allow-empty")
 def refresh(spark: SparkSession, options: Options) -> None:
     """Build or refresh the whole mart from a folder of .xlsx workbooks."""
-    workbooks = read_workbook_folder(spark, options.folder)
-    loads.refresh_mart_from_workbooks(Store(spark, options.store), workbooks, options.run_date)
+    store, workbooks = Store(spark, options.store), read_workbook_folder(spark, options.folder)
+    rules = (options.run_date, options.bounds, options.match_date, options.deduct)
+    if options.strict:
+        uploads.refresh_strictly(store, workbooks, *rules)
+    else:
+        uploads.refresh_from_workbooks(store, workbooks, *rules, options.allow_empty)
 
 
-@_job("store", "run-date")
+@_job("store", "run-date", "bounds")
 def dim_date(spark: SparkSession, options: Options) -> None:
-    """Extend the calendar over this year and the next."""
-    loads.load_dim_date(Store(spark, options.store), options.run_date)
+    """Extend the calendar over this year and the next, or between bounds."""
+    loads.load_dim_date(Store(spark, options.store), options.run_date, options.bounds)
 
 
 @_job("store", "parquet")
@@ -150,10 +164,18 @@ def facts(spark: SparkSession, options: Options) -> None:
     loads.load_facts(Store(spark, options.store), lines, options.match_date, options.deduct)
 
 
-@_job("store", "parquet")
+@_job("store", "parquet", "products", "match-date", "deduct")
+def load_case_blind(spark: SparkSession, options: Options) -> None:
+    """Load the SKU dimension and both facts with ids that ignore case and accents."""
+    store, inputs = Store(spark, options.store), map(spark.read.parquet, (options.parquet, options.products))
+    spellings.load_sales(store, *inputs, match_date=options.match_date, deduct=options.deduct)
+
+
+@_job("store", "parquet", "match-date", "deduct")
 def facts_if_clean(spark: SparkSession, options: Options) -> None:
     """Rebuild both facts from order lines, or fail with a report if any row is bad."""
-    report = gate.load_facts_if_clean(Store(spark, options.store), spark.read.parquet(options.parquet))
+    lines = spark.read.parquet(options.parquet)
+    report = gate.load_facts_if_clean(Store(spark, options.store), lines, options.match_date, options.deduct)
     report.show(truncate=False)
     if not report.first().published:
         raise ValueError("bad rows block the facts")
@@ -168,8 +190,35 @@ def merge(spark: SparkSession, options: Options) -> None:
 @_job("store", "parquet", "post", "field")
 def posts(spark: SparkSession, options: Options) -> None:
     """Extract the posts of a table of stored pages."""
-    fields = {name: _selector(selector) for name, selector in options.field} or SEARCH_RESULTS.fields
-    load_posts(Store(spark, options.store), spark.read.parquet(options.parquet), PostLayout(options.post, fields))
+    load_posts(Store(spark, options.store), spark.read.parquet(options.parquet), _layout(options))
+
+
+@_job("store", "folder", "post", "field")
+def saved_pages(spark: SparkSession, options: Options) -> None:
+    """Append the posts of the .html files in a folder that were not loaded before."""
+    load_saved_pages(Store(spark, options.store), options.folder, _layout(options))
+
+
+@_job("store", "mart")
+def export_mart(spark: SparkSession, options: Options) -> None:
+    """Replace the four tables of a warehouse store with those of a mart, through CSV files."""
+    transfers.export_mart(Store(spark, options.mart), Store(spark, options.store))
+
+
+@_job("store", "mart", "table")
+def follow_fact(spark: SparkSession, options: Options) -> None:
+    """Bring a warehouse store's copy of a mart's fact up to date, and keep the list of changes."""
+    store, fact = Store(spark, options.store), Store(spark, options.mart).read(options.table)
+    if options.table not in store.snapshot().tables:
+        copies.start_copy(store, options.table, fact.limit(0))
+    copies.update_copy(store, options.table, store.read(options.table), fact, schemas.PRIMARY_KEYS[options.table])
+
+
+@_job("store", "url", "properties")
+def publish_mart(spark: SparkSession, options: Options) -> None:
+    """Publish the store's star schema in a database, with primary and foreign keys and in one transaction."""
+    mart, database = Store(spark, options.store).snapshot(), _database(options.url, options.properties)
+    DatabaseMart(spark, database).publish({table: mart.read(table) for table in schemas.MART_TABLES})
 
 
 @_job("store", "table", "url", "properties", "query", "schema", "split-by", "csv-folder")
@@ -287,6 +336,12 @@ def watch_held_lines(spark: SparkSession, options: Options) -> None:
     held_lines.start_lines_await_sku(store, lines, products, every=options.every).awaitTermination()
 
 
+@_job("store")
+def expire_held_lines(spark: SparkSession, options: Options) -> None:
+    """Give up on the order lines that still wait for their SKU."""
+    held_lines.expire_waiting_lines(Store(spark, options.store))
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tillstar", description="Load the sales mart and report on it.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")

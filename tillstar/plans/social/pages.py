@@ -8,12 +8,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.functions.labels import absolute_label_date, relative_label_date
 from tillstar.functions.text import mentions
 from tillstar.operators.screening import any_of
 from tillstar.sources.markup import Selector
-from tillstar.sources.pages import count_elements, explode_first_texts, extract_records
+from tillstar.sources.pages import count_elements, explode_first_texts, extract_records, read_page_folder
 from tillstar.sources.store import Store
 
 
@@ -55,6 +56,26 @@ def load_posts(store: Store, pages: DataFrame, layout: PostLayout = SEARCH_RESUL
         change.replace("posts", extract_posts(pages, layout))
 
 
+def load_saved_pages(store: Store, folder: str, layout: PostLayout = SEARCH_RESULTS) -> None:
+    """Append to ``saved_posts`` the posts of the files in ``folder`` whose path was not loaded before.
+
+    Each post keeps its ``file_path`` and, as ``loaded_by``, the number of this load; runs that find nothing new do not
+    count. The paths are noted in ``saved_pages`` in the same step, so a failed run can simply be repeated.
+    """
+    files = read_page_folder(store.spark, folder)
+    with store.change() as change:
+        known = change.read("saved_pages", StructType.fromDDL("file_path string, loaded_by int"))
+        new = files.select("file_path", "saved_at").join(known, "file_path", "left_anti")
+        oldest = new.agg(F.unix_micros(F.min("saved_at"))).first()[0]
+        if oldest is None and "saved_posts" in change.tables:
+            return
+        load = (known.agg(F.max("loaded_by")).first()[0] or 0) + 1
+        new = change.append("saved_pages", new.select("file_path", F.lit(load).alias("loaded_by")))
+        # Times only spare opening the files that are older than all new ones. The path decides what is new.
+        recent = files.where(F.col("saved_at") >= F.timestamp_micros(F.lit(oldest or 0)))
+        change.append("saved_posts", extract_posts(recent, layout, keep=["file_path"]).join(new, "file_path"))
+
+
 def search_page_posts(
     pages: DataFrame, keyword: str, start: date, end: date, layout: PostLayout = SEARCH_RESULTS
 ) -> DataFrame:

@@ -9,14 +9,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from tillstar.operators.expand import expand_rows
 from tillstar.sources import markup
+from tillstar.sources.folders import FILE_COLUMNS, Folder
 from tillstar.sources.markup import Selector
 
 
+def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The .html and .htm files in and below ``folder``, in any case: ``file_path`` inside it, ``saved_at``, ``html``.
+
+    Bytes that are not UTF-8 become U+FFFD. Like every Spark reader, this skips empty files and names that start
+    with a dot or an underscore. A file is opened only if ``html`` is needed and filters on ``saved_at`` let it pass.
+    """
+    root = Folder(spark, folder).path
+    reader = spark.read.schema(FILE_COLUMNS).options(pathGlobFilter="*.[hH][tT][mM]{,[lL]}", recursiveFileLookup=True)
+    return reader.load(root, format="binaryFile").select(
+        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
+        F.col("modificationTime").alias("saved_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
+    )
+
+
 def explode_elements(pages: DataFrame, selector: Selector, keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """One row per matching element: ``element_index`` in page order, ``text`` and its own ``first_text``."""
     schema = _numbered("element_index", ["text", "first_text"])
