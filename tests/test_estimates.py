@@ -10,7 +10,7 @@ import pytest
 from tests import building
 from tests.comparing import assert_same_rows, connect, rows_of
 from tillstar.plans.quality import checks
-from tillstar.plans.reports import queries
+from tillstar.plans.reports import estimates, queries
 from tillstar.plans.social.queries import influencer_rank
 from tillstar.sources.tables import read_table
 
@@ -31,8 +31,8 @@ def test_quantiles_stand_at_about_the_right_place(spark, small_dir):
             SELECT order_id, customer_id, order_date, coalesce(sum(sales), 0) AS value FROM order_lines
             WHERE total > 0 AND COLUMNS('order_id|customer_id|order_date') IS NOT NULL GROUP BY ALL)
         GROUP BY 1 ORDER BY 1""")
-    estimates = rows_of(queries.approx_order_value_quantiles(spark, small_dir))
-    for (month, values), estimate in zip(months.fetchall(), estimates, strict=True):
+    quantiles = rows_of(queries.approx_order_value_quantiles(spark, small_dir))
+    for (month, values), estimate in zip(months.fetchall(), quantiles, strict=True):
         assert estimate[:2] == (month, len(values))
         for share, value in zip((0.5, 0.9, 0.99), estimate[2:]):
             places = [place for place, other in enumerate(values, 1) if other == value]
@@ -54,6 +54,17 @@ def test_best_sellers_are_all_found(spark, small_dir):
     assert not reported
 
 
+def test_the_sketches_keep_their_bounds_far_beyond_their_size(spark):
+    """Of 200,000 orders with all different values, one SKU is on 0.5%, one on 0.39%, and all others on one each."""
+    sku = "CASE WHEN id % 200 = 0 THEN 'above' WHEN id % 256 = 1 THEN 'below' ELSE string(id) END AS sku_id"
+    varying = spark.range(200_000).selectExpr("string(id) AS order_id", "int(id * 7919 % 200000) AS sales", sku)
+    lines = varying.selectExpr("*", "'ann' AS customer_id", "DATE '2024-03-05' AS order_date", "1 AS total")
+    places = [pytest.approx(share * 200_000, abs=0.002 * 200_000) for share in (0.5, 0.9, 0.99)]
+    assert list(estimates.order_value_quantiles(lines).first()[2:]) == places
+    found = rows_of(estimates.best_sellers(lines), "sku_id", "estimated_lines")
+    assert found == [("above", pytest.approx(1000, abs=0.001 * 200_000))]
+
+
 def test_spelling_collisions_against_python(spark, tiny_dir):
     names = ["René", "Rene\N{COMBINING ACUTE ACCENT}", "RENE", "rene ", "ฟ้า", "ฟา", "İx", "ix", "ix", "ΑΣ", "ας", ""]
     odd = building.lines(spark, *[{"customer_id": name} for name in [*names, None]])

@@ -13,6 +13,10 @@ CASES = [
     for name, query in named_queries().items()
     if (sql := getattr(import_module("..sql", query.__module__), name.upper(), None))
 ]
+WITH_HOT_KEY_BRANCHES = {
+    *("sales_by_sku_load", "total_by_order_load", "sales_summary", "sales_drilldown", "customer_rfm"),
+    *("product_row_outcomes", "primary_key_violations", "product_families", "basket_pairs", "post_sales_lift"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -25,3 +29,8 @@ def odd_dir(tiny_dir, tmp_path_factory) -> str:
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_query_equals_its_sql(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize(("query", "sql"), [case for case in CASES if case.id in WITH_HOT_KEY_BRANCHES])
+def test_query_equals_its_sql_when_keys_are_hot_and_nothing_is_broadcast(spark, as_if_huge, odd_dir, query, sql):
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
