@@ -2,8 +2,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests import building
 from tests.comparing import assert_same_rows
-from tillstar.operators.skew import KeyProfile, skew_safe_join, with_group_totals
+from tillstar.operators.graphs import page_rank
+from tillstar.operators.skew import KeyProfile, joined_repeatedly, skew_safe_join, with_group_totals
+from tillstar.plans.mart.facts import check_sales_by_sku
+from tillstar.plans.reports.customers import basket_pairs
+from tillstar.session import shared_folder
+from tillstar.sources.folders import Folder
 
 
 @pytest.fixture
@@ -70,3 +76,37 @@ def test_a_retry_in_another_row_order_sends_each_row_to_the_same_task(spark, as_
 
 def test_even_keys_are_not_salted(spark):
     assert KeyProfile(spark.range(120_000)).salts(["id"]) is None
+
+
+def test_rows_that_are_joined_repeatedly_are_shuffled_once(spark, as_if_huge, lopsided):
+    lookup = spark.range(80).toDF("key")
+    with joined_repeatedly(lopsided, ["key"]) as join:
+        join(lookup).count()
+        joined = join(lookup)
+        assert_same_rows(joined, lopsided.join(lookup, "key").collect())
+        assert "Exchange" not in plan_of(joined).partition("InMemoryTableScan")[0]
+
+
+def test_a_hot_line_key_costs_one_profile_and_one_more_scan(spark, as_if_huge, configure, monkeypatch, tmp_path):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    building.lines(spark, *[{}] * 50, *[{"order_id": str(n)} for n in range(100)]).write.parquet(str(tmp_path / "input"))
+    measure, profiles = KeyProfile._measure, []
+    monkeypatch.setattr(KeyProfile, "_measure", lambda *arguments: profiles.append(1) or measure(*arguments))
+    dates = spark.range(1).select(F.lit(building.DAY).alias("date_id"))
+    fact = check_sales_by_sku(spark.read.parquet(str(tmp_path / "input"))).against(dates, building.skus(spark, "s1"))
+    assert len(profiles) == 1 and plan_of(fact.rows).count(str(tmp_path / "input")) == 1
+    assert fact.screened.accepted.count() == 100
+
+
+def test_basket_pairs_are_listed_once(spark, as_if_huge, monkeypatch):
+    measure, profiled = KeyProfile._measure, []
+    monkeypatch.setattr(KeyProfile, "_measure", lambda it, keys: profiled.append(it._rows) or measure(it, keys))
+    pairs = basket_pairs(building.lines(spark, *[{"order_id": key, "sku_id": sku} for key in "ABC" for sku in "xy"]))
+    assert pairs.count() == 1 and not any("collect_list" in plan_of(rows) for rows in (pairs, *profiled))
+
+
+def test_a_loop_leaves_only_its_result_in_the_shared_folder(spark):
+    shared = Folder(spark, shared_folder(spark))
+    before = len(shared.names())
+    page_rank(spark.range(3).toDF("node"), spark.range(2).selectExpr("id AS source", "id + 1 AS target", "1 AS weight"))
+    assert len(shared.names()) == before + 1

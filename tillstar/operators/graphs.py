@@ -1,17 +1,20 @@
 """Connected components and PageRank as loops of joins and aggregations.
 
-Each pass ends in a table in the shared folder, so plans stay short and a lost executor costs one pass.
+Each pass ends in a table in the shared folder, so plans stay short and a lost executor costs one pass. That
+table is removed when the next is written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_or_zero
-from tillstar.operators.skew import KeyProfile, skew_safe_join, with_group_totals
-from tillstar.session import materialize
+from tillstar.operators.skew import joined_repeatedly, with_group_totals
+from tillstar.session import materialize, release
 
 STEPS_PER_PASS = 10
 _AFTER = [f"after_{steps}" for steps in range(STEPS_PER_PASS + 1)]
@@ -67,24 +70,30 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     weighed = with_group_totals(links, ["source"], {"outgoing": F.sum("weight")})
     flow = damping * F.col("weight") / F.col("outgoing")
     flows = materialize(weighed.select(F.col("source").alias("node"), "target", flow.alias("flow")))
-    profile = KeyProfile(flows)
 
-    state = nodes.select("node", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual"))
-    while True:
-        state, total, largest_residual = _corrected(materialize(_walk(state, flows, profile)))
-        if largest_residual <= tolerance / 2.5:
-            return state.select("node", (F.col("score") / total).alias("score"))
+    state, earlier = nodes.select("node", F.lit(0.0).alias("score"), F.lit(1.0).alias("residual")), []
+    with joined_repeatedly(flows, ["node"]) as along_links:
+        while True:
+            walked = _walk(state, along_links)
+            release(*earlier)
+            (state, total, largest_residual), earlier = _corrected(walked), [walked]
+            if largest_residual <= tolerance / 2.5:
+                break
+    release(flows)
+    return state.select("node", (F.col("score") / total).alias("score"))
 
 
-def _walk(state: DataFrame, flows: DataFrame, profile: KeyProfile) -> DataFrame:
+def _walk(state: DataFrame, along_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Send the residuals along the links. ``after_<k>`` is what reaches a node in exactly k steps."""
-    amounts = state.select("node", F.col("residual").alias("amount"))
+    steps = [state.select("node", F.col("residual").alias("amount"))]
     walked = state.withColumnRenamed("residual", _AFTER[0])
     for name in _AFTER[1:]:
-        sent = skew_safe_join(flows, amounts, ["node"], profile=profile).groupBy(F.col("target").alias("node"))
-        amounts = materialize(sent.agg(F.sum(F.col("flow") * F.col("amount")).alias("amount")))
-        walked = walked.unionByName(amounts.toDF("node", name), allowMissingColumns=True)
-    return walked.groupBy("node").agg(*[sum_or_zero(name).alias(name) for name in ("score", *_AFTER)])
+        sent = along_links(steps[-1]).groupBy(F.col("target").alias("node"))
+        steps.append(materialize(sent.agg(F.sum(F.col("flow") * F.col("amount")).alias("amount"))))
+        walked = walked.unionByName(steps[-1].toDF("node", name), allowMissingColumns=True)
+    walked = materialize(walked.groupBy("node").agg(*[sum_or_zero(name).alias(name) for name in ("score", *_AFTER)]))
+    release(*steps[1:])
+    return walked
 
 
 def _corrected(walked: DataFrame) -> tuple[DataFrame, float, float]:
