@@ -18,7 +18,7 @@ def brute_force(texts: list[str], threshold: float = 0.8, width: int = 5) -> lis
     classes, links = [{place} for place in range(len(texts))], [0] * len(texts)
     for a, b in combinations(range(len(texts)), 2):
         shared = len(sets[a] & sets[b])
-        if split[a] and shared / (len(sets[a]) + len(sets[b]) - shared) >= threshold:
+        if shared / (len(sets[a]) + len(sets[b]) - shared) >= threshold:
             links[a], links[b], both = links[a] + 1, links[b] + 1, classes[a] | classes[b]
             for member in both:
                 classes[member] = both
@@ -81,8 +81,9 @@ def odd_documents(spark):
 
 
 def test_odd_rows_have_defined_classes(spark):
-    expected = [(key, key, 1, 0) for key in (1, 2, 3, 6, 10)] + [(key, 4, 3, 2) for key in (4, 5, None)]
-    assert_same_rows(jaccard_join(odd_documents(spark)), [*expected, (7, 7, 2, 1), (8, 7, 2, 1), *[(9, 9, 2, 1)] * 2])
+    classes = [(1, 2, 3), (4, 5, None), (6,), (7, 8), (9, 9), (10,)]
+    expected = [(key, keys[0], len(keys), len(keys) - 1) for keys in classes for key in keys]
+    assert_same_rows(jaccard_join(odd_documents(spark)), expected)
 
 
 def test_one_row_of_each_class_stays_even_if_the_sieve_catches_all(spark, monkeypatch):
@@ -91,7 +92,7 @@ def test_one_row_of_each_class_stays_even_if_the_sieve_catches_all(spark, monkey
     docs = odd_documents(spark).union(pairs)
     kept = drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id") == [(key,) for key in (1, 2, 3, 4, 6, 7, 9, 10, *range(100, 1100, 2))]
+    assert rows_of(kept, "doc_id") == [(key,) for key in (1, 4, 6, 7, 9, 10, *range(100, 1100, 2))]
 
 
 @pytest.mark.parametrize("texts", [[], [None]])

@@ -12,8 +12,8 @@ into blocks, and each two blocks make a *tile* of bounded size, so nothing is ca
 task. Identical copies cost linear work; n different texts that are all alike cost n² comparisons in all.
 
 Words are parted by white space and compared in lower case. A text with fewer words than a shingle has one
-shingle of them all. Null and blank texts have none, so each is a class of its own. Every input row is a
-document, also where its id is null or repeated. An empty table gives an empty result.
+shingle of them all. Null and blank texts are thus similar to one another and to nothing else. Every input row
+is a document, also where its id is null or repeated. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -67,10 +67,8 @@ def drop_near_copies(
     _, grouped = _classify(docs, similarity, key, text)
     rows = docs.select(packed(docs.columns), named(key).alias("id"), _digest(text))
     suspects, alone = Sieve(grouped.select("digest")).split(rows, "digest")
-    # A blank text that the sieve catches by chance has no class, and so must not be merged with its like.
-    judged = skew_safe_join(suspects, grouped.select("digest", "leads"), ["digest"], "left").where("leads IS NOT FALSE")
-    judged = judged.withColumn("own", F.when(F.col("leads").isNull(), F.monotonically_increasing_id()))
-    return unpacked(alone).union(unpacked(top_per_group(judged, ["digest", "own"], [F.asc_nulls_last("id")], 1)))
+    firsts = top_per_group(suspects, ["digest"], [F.asc_nulls_last("id")], 1)
+    return unpacked(alone).union(unpacked(firsts.join(grouped.where("NOT leads"), "digest", "left_anti")))
 
 
 def _digest(text: str) -> Column:
@@ -84,7 +82,7 @@ def _classify(docs: DataFrame, similarity: Similarity, key: str, text: str) -> t
     size = F.octet_length(text_or_empty(text)).alias("bytes")
     signed = on_all_cores(docs).select(named(key).alias("id"), _digest(text), size, signature.alias("signature"))
     signed = materialize(signed.select("id", "digest", "bytes", "signature.*"))
-    nodes = signed.where(F.col("sketch").isNotNull()).groupBy("digest", "bytes", "sketch", "buckets")
+    nodes = signed.groupBy("digest", "bytes", "sketch", "buckets")
     nodes = nodes.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 

@@ -76,26 +76,26 @@ class Similarity:
         lengths = np.bincount(owner, minlength=len(texts))
 
         # A gap of zeros after each text completes the one shingle of a text that is too short.
-        gap = self.words - 1
+        gap = self.words
         spaced = np.zeros(len(hashes) + gap * (len(texts) + 1), np.uint64)
         spaced[np.arange(len(hashes)) + gap * owner] = hashes
         rolled = np.zeros(len(spaced) - gap, np.uint64)
         for offset in range(self.words):
             rolled *= _MULTIPLIER
             rolled += spaced[offset : offset + len(rolled)]
-        counts = np.maximum(lengths - gap, np.minimum(lengths, 1))
+        counts = np.maximum(lengths - self.words + 1, 1)
         shifts = (offsets_of(lengths + gap) - offsets_of(counts))[:-1]
         return _mixed(rolled[np.arange(counts.sum()) + np.repeat(shifts, counts)]), counts
 
     def sign(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's ``sketch`` of one byte per MinHash value and its ``buckets``, one per band. Null without words."""
+        """Each text's ``sketch`` of one byte per MinHash value and its ``buckets``, one per band."""
         shingles, counts = self.shingles(texts)
         points, starts = (shingles >> np.uint64(32)).astype(np.uint32) | np.uint32(1), offsets_of(counts)[:-1]
         values = np.zeros((self.bands * self.band_rows, len(texts)), np.uint64)
         factors = _mixed(np.arange(1, len(values) + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-        filled, permuted = np.flatnonzero(counts), np.empty_like(points)
+        permuted = np.empty_like(points)
         for row, factor in zip(values, factors):
-            row[filled] = np.minimum.reduceat(np.multiply(points, factor, out=permuted), starts[filled])
+            row[:] = np.minimum.reduceat(np.multiply(points, factor, out=permuted), starts)
 
         values = _mixed(np.ascontiguousarray(values.T))
         buckets = np.arange(self.bands, dtype=np.uint64)
@@ -104,7 +104,7 @@ class Similarity:
         sketches = pa.array(map(bytes, values.astype(np.uint8)), pa.binary())
         bounds = np.arange(len(texts) + 1, dtype=np.int32) * self.bands
         columns = [sketches, pa.ListArray.from_arrays(bounds, buckets.view(np.int64).ravel())]
-        return pa.StructArray.from_arrays(columns, ["sketch", "buckets"], mask=pa.array(counts == 0))
+        return pa.StructArray.from_arrays(columns, ["sketch", "buckets"])
 
     def survivors(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows that are not dropped at any step. Most unlike pairs cost just the first."""
@@ -135,7 +135,7 @@ class Similarity:
             matrix = np.zeros((len(texts), min(width, columns - first)), np.float32)
             matrix[owner[part], column[part] - first] = 1
             shared += matrix @ matrix.T
-        return shared / np.maximum(sizes[:, None] + sizes - shared, 1) >= self.threshold
+        return shared / (sizes[:, None] + sizes - shared) >= self.threshold
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
