@@ -115,13 +115,16 @@ def fit_url_model(
     examples = materialize(examples.dropna().distinct())
     suffix = _suffix(host_of(F.col("url"))).alias("suffix")
     suffixes = materialize(examples.groupBy(suffix).agg(F.count("*").alias("urls"), F.sum("label").alias("blocked")))
-    share = suffixes.agg(F.sum("blocked") / F.sum("urls")).first()[0] or 0.0
+    blocked, total = suffixes.agg(F.sum("blocked"), F.sum("urls")).first()
+    share = blocked / total if total else 0.0
     model = UrlModel(None, suffixes, share)
     if share in (0, 1):
         return model
 
-    order = [F.xxhash64("url"), "url", "label"]
-    sample = _with_features(examples.orderBy(*order).limit(max_examples), model)
+    # The lowest draws are all far below this cut, which spares the final sort the candidates of every partition.
+    draw = F.xxhash64("url") / 2.0**64 + 0.5
+    order, lowest = [draw, "url", "label"], examples.where(draw <= (2 * max_examples + 100) / total)
+    sample = _with_features(lowest.orderBy(*order).limit(max_examples), model)
     # Trees are grown in many small passes, which one partition of a bounded sample makes fastest and repeatable.
     sample = materialize(sample.repartition(1).sortWithinPartitions(*order).select("features", "label")).coalesce(1)
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0, checkpointInterval=-1)
