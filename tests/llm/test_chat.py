@@ -73,15 +73,19 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 
 def test_odd_rows_have_a_defined_order(spark):
     long = "a long answer " * 200_000
-    rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, None, None), *[(None, 0, "assistant", long)] * 2]
-    (row,) = formatted(with_clashing_columns(small_frame(spark, rows, TURNS))).collect()
-    assert list(map(tuple, row.spoken)) == [("assistant", long)] * 2 + [("", ""), ("user", "b"), ("user", "last")]
-    assert row.conv_id is None and row.learned == 2 * long
+    rows = [(None, None, "user", "last"), (None, 1, "user", "b"), (None, 1, None, None)]
+    rows += [(None, 0, "assistant", long)] * 2
+    parts = formatted(with_clashing_columns(small_frame(spark, rows, TURNS)))
+    first, last = parts.orderBy(F.asc_nulls_last("part")).collect()
+    assert list(map(tuple, first.spoken)) == [("assistant", long)] * 2 + [("", ""), ("user", "b")]
+    assert (first.conv_id, first.learned, last.part, last.spoken) == (None, 2 * long, None, [("user", "last")])
 
 
-def test_a_conversation_of_very_many_turns_stays_whole(spark):
+def test_a_conversation_of_very_many_turns_comes_whole_in_bounded_parts(spark):
     rows = spark.range(30_000).selectExpr("1L AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text")
-    assert formatted(rows).select("learned").first()[0] == "".join(map(str, range(30_000)))
+    parts = rows_of(formatted(rows).withColumn("size", F.size("turns")), "part", "size", "learned")
+    assert max(size for _, size, _ in parts) == 1024
+    assert "".join(learned for _, _, learned in parts) == "".join(map(str, range(30_000)))
 
 
 def test_an_empty_table_gives_an_empty_result(spark):

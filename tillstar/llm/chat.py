@@ -2,7 +2,7 @@
 
 A record's *fingerprint* is the hash of those of its nested field paths that some layout knows. It selects the
 layout, a declarative mapping from paths to turns, so that one table may mix any of them. Everything here is
-DataFrame functions. Only the turns of one conversation meet in a task, as they make one output row.
+DataFrame functions. A very long conversation is formatted in parts, so that it need not fit in one task.
 
 A null role or text is empty, and a null id is an id like any other. Turns are ordered by their number, null
 last, and then by role and text; a repeated row is a turn of its own. An empty table gives an empty result.
@@ -141,24 +141,30 @@ def canonical_turns(
     return turns.where(F.col("role").isNotNull())
 
 
-def format_chats(turns: DataFrame) -> DataFrame:
-    """One row per ``conv_id``: the ``formatted`` text, and its ``turns`` with their places in code points from 0.
+def format_chats(turns: DataFrame, turns_per_part: int = 1024) -> DataFrame:
+    """Per ``conv_id`` and ``part``: the ``formatted`` text, and its ``turns`` with their places in code points from 0.
+
+    A part spans ``turns_per_part`` turn numbers, so nearly every conversation has just part 0. Turns without a
+    number make a last part, which is null. The parts in order are the whole conversation.
 
     A turn is `TURN_START`, the role, a line feed, the text and `TURN_END`. It begins at ``start``, and the loss
     mask covers ``loss_start`` up to ``loss_end``: an assistant's text, and nothing of other turns. Neither a
     text nor a role can forge a marker, and `read_back` undoes their escaping.
     """
     head, body = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")), escape(F.col("text"))
-    rendered = turns.select("conv_id", "turn", "role", head.alias("head"), body.alias("body"))
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    rendered = turns.select("conv_id", part, "turn", "role", head.alias("head"), body.alias("body"))
     length = F.length("head") + F.length("body") + len(TURN_END)
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "body")
+    order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "body")
     start = F.sum(length).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - length
     loss_start = F.col("start") + F.length("head")
     loss_end = loss_start + F.when(F.col("role") == LEARNED_ROLE, F.length("body")).otherwise(0)
     place = F.struct("start", loss_start.alias("loss_start"), loss_end.alias("loss_end"))
-    part = F.struct(place.alias("place"), F.concat("head", "body", F.lit(TURN_END)).alias("text"))
-    chats = rendered.withColumn("start", start).groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("all"))
-    return chats.select("conv_id", F.array_join("all.text", "").alias("formatted"), F.col("all.place").alias("turns"))
+    placed = F.struct(place.alias("place"), F.concat("head", "body", F.lit(TURN_END)).alias("text"))
+    parts = rendered.withColumn("start", start).groupBy("conv_id", "part")
+    return parts.agg(F.sort_array(F.collect_list(placed)).alias("all")).select(
+        "conv_id", "part", F.array_join("all.text", "").alias("formatted"), F.col("all.place").alias("turns")
+    )
 
 
 def read_back(formatted: Column) -> Column:
