@@ -53,7 +53,7 @@ def test_other_shingles_and_thresholds(spark):
 def test_a_pair_exactly_at_the_threshold_is_linked():
     words = prose(4, 104).split()
     links = Similarity().links(pa.array([" ".join(words[:count]) for count in (104, 84, 83)]))
-    assert links[0].tolist() == [True, True, False]
+    assert links[0, 1] and not links[0, 2]
 
 
 def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():

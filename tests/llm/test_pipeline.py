@@ -2,7 +2,9 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
+from tillstar.llm.__main__ import main
 from tillstar.session import materialize
+from tillstar.sources.tables import read_table
 
 
 def run_stages(spark, docs):
@@ -40,3 +42,8 @@ def test_the_whole_pipeline_gives_tokens_that_decode(spark, tiny_dir):
     times = Counter(row.doc_id for row in rows)
     assert all(row.round_trip for row in rows) and set(times.values()) == {1, 2}
     assert len({row.decoded_sha256 for row in rows}) == len(times) > 100
+
+
+def test_a_query_from_the_command_line(spark, tiny_dir, tmp_path):
+    main(["license_notices", tiny_dir, str(tmp_path / "notices")])
+    assert spark.read.parquet(str(tmp_path / "notices")).count() == read_table(spark, tiny_dir, "documents").count()

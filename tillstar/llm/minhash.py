@@ -119,7 +119,7 @@ class Similarity:
         return left, right
 
     def links(self, texts: pa.Array) -> np.ndarray:
-        """Whether each two of the texts are similar, from exact counts of their distinct and shared shingles."""
+        """Whether each text is similar to each other one, from exact counts of their distinct and shared shingles."""
         shingles, counts = self.shingles(texts)
         codes = pa.array(shingles).dictionary_encode().indices.to_numpy().astype(np.int64)
         cells = np.sort(codes * len(texts) + np.repeat(np.arange(len(texts)), counts))
@@ -135,6 +135,7 @@ class Similarity:
             matrix = np.zeros((len(texts), min(width, columns - first)), np.float32)
             matrix[owner[part], column[part] - first] = 1
             shared += matrix @ matrix.T
+        np.fill_diagonal(shared, 0)
         return shared / (sizes[:, None] + sizes - shared) >= self.threshold
 
 
