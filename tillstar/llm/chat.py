@@ -102,21 +102,23 @@ LAYOUTS: tuple[Layout, ...] = (
 
 
 def as_records(rows: DataFrame, key: str = "conv_id", columns: Sequence[str] | None = None) -> DataFrame:
-    """Typed rows of any schema as ``conv_id`` and a JSON ``record``, so that tables can be united."""
-    record = F.to_json(packed(columns or rows.columns), {"ignoreNullFields": "false"})
+    """Typed rows of any schema as ``conv_id`` and a variant ``record``, so that tables can be united."""
+    record = F.to_variant_object(packed(columns or rows.columns))
     return rows.select(named(key).alias("conv_id"), record.alias("record"))
 
 
 def recognise(
     records: DataFrame, layouts: Sequence[Layout] = LAYOUTS, key: str = "conv_id", record: str = "record"
 ) -> DataFrame:
-    """Each JSON record's ``conv_id``, ``fingerprint``, ``layout`` and ``turns``.
+    """The ``conv_id``, ``fingerprint``, ``layout`` and ``turns`` of each record, which is JSON text or a variant.
 
     Fields that no layout knows do not matter. A record that is null, is not JSON, or mixes the fields of several
     layouts has a null layout and no turns; counting those by fingerprint shows which mappings are lacking.
     """
     known = sorted({path for layout in layouts for path in layout.paths()})
-    parsed = records.select(named(key).alias("conv_id"), F.try_parse_json(named(record)).alias("record"))
+    parsed = records.select(named(key).alias("conv_id"), named(record).alias("record"))
+    if dict(parsed.dtypes)["record"] != "variant":
+        parsed = parsed.withColumn("record", F.try_parse_json("record"))
     present = F.concat_ws(",", *[F.when(_holds(F.col("record"), path), path) for path in known])
     printed = parsed.withColumn("fingerprint", F.xxhash64(present))
 

@@ -14,7 +14,8 @@ WORDS = 1 << 20
 class Sieve:
     """A one-hash Bloom filter of the rows of ``keys``, built and probed with DataFrame functions alone.
 
-    It never misses a key. It lets other keys through more often as it fills, so an exact step must follow.
+    It never misses a key. It also catches one in seven others at ten million keys, and nearly all at a few hundred
+    million, so an exact step must follow. A full sieve costs speed, never a result.
     """
 
     def __init__(self, keys: DataFrame):
