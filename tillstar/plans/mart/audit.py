@@ -33,7 +33,8 @@ def control_totals(store: Store) -> DataFrame:
 def quarantine_summary(store: Store) -> DataFrame:
     """The number of refused rows per table and reason. A row with several reasons counts under each.
 
-    A quarantined line counts as all the ``copies`` that it stands for.
+    A quarantined line counts as all the ``copies`` that it stands for, except under ``overflow``: each copy loses
+    another promotion, and the quarantine knows only that of the line's own order.
     """
     snapshot, suffix = store.snapshot(), quarantine_of("")
     reasons = small_frame(store.spark, [], "table_name string, reason string, copies long")
@@ -43,4 +44,5 @@ def quarantine_summary(store: Store) -> DataFrame:
             copies = F.col("row.copies") if "copies" in refused.select("row.*").columns else F.lit(1)
             each_reason = F.explode(F.split("reason", REASON_SEPARATOR))
             reasons = reasons.union(refused.select(F.lit(table.removesuffix(suffix)), each_reason, copies))
-    return reasons.groupBy("table_name", "reason").agg(F.sum("copies").alias("row_count"))
+    rows = F.when(F.col("reason") == "overflow", 1).otherwise(F.col("copies"))
+    return reasons.groupBy("table_name", "reason").agg(F.sum(rows).alias("row_count"))

@@ -84,7 +84,7 @@ SELECT l.*, promotion FROM order_lines l LEFT JOIN ({ORDER_PROMOTION}) USING (or
 """
 
 _PAIRS = f"""
-SELECT l.*, o.promotion
+SELECT l.*, o.promotion, o.order_date = l.order_date AS own_order
 FROM order_lines l LEFT JOIN ({ORDER_PROMOTION}) o
     ON if(l.order_date IS NULL, NULL, l.order_id) = o.order_id AND l.customer_id = o.customer_id
 """
@@ -92,7 +92,7 @@ FROM order_lines l LEFT JOIN ({ORDER_PROMOTION}) o
 
 def _checked_line_fact(dates: str, skus: str) -> str:
     return f"""
-SELECT order_id, customer_id, order_date, sku_id, sales - promotion AS net, quantity, return_q, line_id,
+SELECT order_id, customer_id, order_date, sku_id, sales - promotion AS net, quantity, return_q, line_id, own_order,
        (promotion / count(*) OVER (PARTITION BY order_id))::FLOAT AS share,
        NOT {FULL_ORDER_KEY} OR sku_id IS NULL AS null_key,
        {FULL_ORDER_KEY} AND count(sku_id) OVER (PARTITION BY order_id, customer_id, order_date, sku_id) > 1
@@ -170,7 +170,8 @@ flags AS (
                AND count(*) OVER (PARTITION BY sku_id, too_long) > 1 AS repeated_key
     FROM product_sheet WHERE NOT {INCOMPLETE}
     UNION ALL BY NAME
-    SELECT 'sales_by_sku' AS table_name, * FROM ({_checked_line_fact("dim_date", "dim_sku")})
+    SELECT 'sales_by_sku' AS table_name, * REPLACE (overflow AND own_order AS overflow)
+    FROM ({_checked_line_fact("dim_date", "dim_sku")})
     UNION ALL BY NAME SELECT 'total_by_order' AS table_name, * FROM ({_checked_order_fact("dim_date")}))
 SELECT table_name, reason, count(*) AS row_count
 FROM flags UNPIVOT (failed FOR reason IN (too_long, null_key, repeated_key, unknown_date, unknown_sku, overflow))
