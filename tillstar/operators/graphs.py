@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_or_zero
-from tillstar.operators.skew import joined_repeatedly, with_group_totals
+from tillstar.operators.skew import KeyProfile, joined_repeatedly, skew_safe_join, with_group_totals
 from tillstar.session import materialize, release
 
 STEPS_PER_PASS = 10
@@ -29,35 +29,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     stars = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     stars = materialize(stars.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+    while not (unsettled := materialize(_unsettled(stars))).isEmpty():
+        profile = KeyProfile(stars, expected=[["high"], ["low"]])
+        previous, stars = stars, materialize(_small_star(_large_star(stars, unsettled, profile), profile))
+        release(previous, unsettled)
+    release(unsettled)
     return stars.toDF("node", "component")
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """The nodes that have a smaller neighbour and another besides, with the ``least``. Stars have none."""
+    ends = edges.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
+    nodes = ends.groupBy("node").agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
+    return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).drop("degree")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's larger neighbours to the smallest node around it."""
-    around = with_group_totals(_both_ways(edges), ["node"], {"least": F.min("neighbour")})
-    larger = around.where(F.col("neighbour") > F.col("node"))
-    return larger.select(F.col("neighbour").alias("high"), F.least("node", "least").alias("low"))
+def _large_star(edges: DataFrame, unsettled: DataFrame, profile: KeyProfile) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it. As a join, this can split a hub's edges."""
+    around = skew_safe_join(edges, unsettled.toDF("low", "least"), ["low"], "left", profile)
+    return around.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, profile: KeyProfile) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    below = with_group_totals(edges, ["high"], {"least": F.min("low")})
+    below = with_group_totals(edges, ["high"], {"least": F.min("low")}, profile)
     relinked = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return below.select(relinked.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other."""
-    nodes = _both_ways(edges).groupBy("node").agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
-    return nodes.where((F.col("least") < F.col("node")) & (F.col("degree") > 1)).isEmpty()
-
-
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Weighted PageRank: each ``node`` with a ``score`` that is within the fraction ``tolerance`` of its limit.
 
