@@ -117,10 +117,10 @@ def _surviving_edges(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     entries = nodes.select("node", F.explode("buckets").alias("group"))
     crowded = entries.groupBy("group").count().where("count > 1")
     crowded = materialize(crowded.select("group", F.ceil(F.col("count") / BLOCK_NODES).alias("blocks")))
-    sketched = nodes.select("node", "sketch", F.explode("buckets").alias("group"))
-    suspects, _ = Sieve(crowded.select("group")).split(sketched, "group")
-    tiles = _in_tiles(skew_safe_join(suspects, crowded, ["group"])).groupBy("tile")
-    tiles = tiles.agg(F.collect_list(F.struct("node", "side", "sketch")).alias("members"))
+    candidates = skew_safe_join(entries, crowded, ["group"]).join(nodes.select("node", "sketch"), "node")
+    # Edges lead to a tile's smallest nodes, so the many tiles of one group of near copies mostly give the same ones.
+    members = F.sort_array(F.collect_list(F.struct("node", "side", "sketch")))
+    tiles = _in_tiles(candidates).groupBy("tile").agg(members.alias("members"))
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +157,6 @@ def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         tile = tile.sort_by("node")
         node, side, copies = (tile[name].to_numpy() for name in ("node", "side", "copies"))
         links = similarity.links(tile["text"].combine_chunks()) & _to_compare(side[:, None], side)
-        np.fill_diagonal(links, False)
         first, linked = node[merge_labels(np.arange(len(node)), *np.nonzero(np.triu(links)))], links @ copies
         return pa.table({"node": node, "first": first, "linked": linked}).filter(linked > 0)
 
