@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hmac
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ _LOWER_ALPHABETS = (
     *("аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ"),
 )
 _ALPHABETS = (string.digits, *_LOWER_ALPHABETS, *map(str.upper, _LOWER_ALPHABETS))
+# Any other letter is replaced from a run of code points of its script, or else by a Latin one of its case.
+_LETTER_RUNS = {
+    **{"IsHebrew": "את", "IsArabic": "بغ", "IsDevanagari": "कह", "IsThai": "กฮ", "IsHangul": "가갯"},
+    **{"IsHiragana": "あん", "IsKatakana": "アン", "IsHan": "一乙", "Lu": "AZ", "L": "az"},
+}
 _HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
 
 _GIVEN = "|".join(" ".join(GIVEN_NAMES).split())
@@ -69,6 +74,16 @@ MENTION = (
 )
 
 
+def names_among(mentions: Column) -> Column:
+    return F.filter(F.array_distinct(mentions), lambda mention: mention.rlike(rf"\A{_NAME}\z"))
+
+
+def mention_or_any_of(names: Column) -> Column:
+    """`MENTION`, extended to find the ``names`` that a text has introduced wherever else they stand in it."""
+    bare = F.concat(F.lit(r"|(?<![\p{L}\d])(?=\p{Lu})(?:"), F.array_join(names, "|"), F.lit(r")(?![\p{L}\d])"))
+    return F.concat(F.lit(MENTION), F.when(F.size(names) > 0, bare).otherwise(""))
+
+
 def kind_of(mention: Column) -> Column:
     """The first kind whose shape a mention has. What has none was found by its label, and is a ``secret``."""
     shaped = [F.when(mention.rlike(rf"\A(?:{shape})\z"), kind) for kind, shape in _SHAPES.items()]
@@ -133,7 +148,7 @@ def propose(kind: Column, entity: Column, seed: Column, extra: int = 0) -> Colum
     middle = F.substring(entity, head + 1, F.length(entity) - head - F.length(tail))
     middle = F.concat(middle, F.repeat(F.when(kind.isin("name", "email"), "a").otherwise("0"), extra))
     in_hex = (kind == "secret") & entity.rlike(r"\A\p{XDigit}+\z")
-    drawn = F.when(in_hex, _redrawn(middle, seed, _HEX_ALPHABETS)).otherwise(_redrawn(middle, seed, _ALPHABETS))
+    drawn = _redrawn(middle, seed, F.when(in_hex, F.lit(list(_HEX_ALPHABETS))).otherwise(F.lit(list(_ALPHABETS))))
     return F.when(kind == "ip", _address(entity, seed, extra)).otherwise(F.concat(F.left(entity, head), drawn, tail))
 
 
@@ -145,17 +160,22 @@ def with_check_digit(kind: Column, entity: Column, surrogate: Column) -> Column:
 
 
 def _each_character(text: Column, change: Callable[[Column, Column], Column]) -> Column:
-    return F.array_join(F.transform(F.split(text, ""), change), "")
+    return F.array_join(F.transform(F.array_remove(F.split(text, ""), ""), change), "")
 
 
 def _draw(seed: Column, place: Column, choices: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, place), F.lit(choices)).cast("int")
 
 
-def _redrawn(text: Column, seed: Column, alphabets: Sequence[str]) -> Column:
+def _redrawn(text: Column, seed: Column, alphabets: Column) -> Column:
     def redraw(character: Column, place: Column) -> Column:
-        alphabet = F.get(F.filter(F.lit(list(alphabets)), lambda letters: letters.contains(character)), 0)
-        return F.coalesce(F.substring(alphabet, _draw(seed, place, F.length(alphabet)) + 1, 1), character)
+        runs = [
+            F.when(character.rlike(rf"\p{{{group}}}"), "".join(map(chr, range(ord(first), ord(last) + 1))))
+            for group, (first, last) in _LETTER_RUNS.items()
+        ]
+        own = F.get(F.filter(alphabets, lambda letters: letters.contains(character)), 0)
+        letters = F.coalesce(own, *runs, character)
+        return F.substring(letters, _draw(seed, place, F.length(letters)) + 1, 1)
 
     return _each_character(text, redraw)
 

@@ -38,14 +38,18 @@ def replace_pii(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     hold, and an empty table gives an empty one. The added columns replace columns of the same name.
     """
     rows = docs.select(packed(docs.columns), text_or_empty(text).alias("text"))
-    original, pattern = F.col("row")[text], F.lit(entities.MENTION)
-    has_mentions = F.col("text").rlike(entities.MENTION)
+    has_mentions, pattern = F.col("text").rlike(entities.MENTION), entities.mention_or_any_of(F.col("names"))
+    with_bare_names = F.when(F.size("names") > 0, F.regexp_extract_all("text", pattern, 0))
     affected = materialize(
-        rows.where(has_mentions).select(
+        rows.where(has_mentions)
+        .withColumn("found", F.regexp_extract_all("text", F.lit(entities.MENTION), 0))
+        .withColumn("names", entities.names_among(F.col("found")))
+        .select(
             F.monotonically_increasing_id().alias("serial"),
             "row",
+            "names",
             F.xxhash64("text").alias("text_hash"),
-            F.regexp_extract_all("text", pattern, 0).alias("mentions"),
+            F.coalesce(with_bare_names, "found").alias("mentions"),
         )
     )
     mentions = affected.select("serial", F.posexplode("mentions").alias("place", "mention"))
@@ -56,7 +60,7 @@ def replace_pii(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     written = entities.in_format_of(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("written")
     replacements = skew_safe_join(mentions, surrogates, ["kind", "entity"]).groupBy("serial")
     replacements = replacements.agg(F.sort_array(F.collect_list(F.struct("place", "kind", written))).alias("new"))
-    pieces = F.zip_with(F.split(original, pattern), "new.written", lambda gap, new: F.concat_ws("", gap, new))
+    pieces = F.zip_with(F.split(F.col("row")[text], pattern), "new.written", lambda gap, new: F.concat_ws("", gap, new))
     changed = affected.join(replacements, "serial").select(
         F.col("row").withField("`" + text.replace("`", "``") + "`", F.array_join(pieces, "")).alias("row"),
         F.col("new.kind").alias("kinds"),
@@ -88,7 +92,8 @@ def assign_surrogates(mentioned: DataFrame, secret: str) -> DataFrame:
         taken = [known.select(entity.alias("surrogate")), *[earlier.select("surrogate") for earlier in assigned]]
         claims = proposals.unionByName(reduce(DataFrame.union, taken), allowMissingColumns=True)
         claimants = F.sort_array(F.collect_list(F.when(entity.isNotNull(), F.struct(entity, kind))))
-        contests = claims.groupBy("surrogate").agg(claimants.alias("claimants"), F.bool_or(entity.isNull()).alias("taken"))
+        contests = claims.groupBy("surrogate")
+        contests = contests.agg(claimants.alias("claimants"), F.bool_or(entity.isNull()).alias("taken"))
         ranked = contests.select("surrogate", "taken", F.posexplode("claimants").alias("rank", "claimant"))
         won = (F.col("rank") == 0) & ~F.col("taken")
         outcome = materialize(ranked.select("claimant.kind", "claimant.entity", "surrogate", won.alias("won")))
