@@ -34,7 +34,8 @@ def test_loading_the_mart_job_by_job(spark, store, run, tmp_path, capsys):
 def upload(folder, name: str, *skus: str):
     """A folder with one workbook that lists the SKU s1 and sells each of ``skus`` in an order of its own."""
     sold = [[sku, "ann", "2024-03-05", sku, 100, 1, 0, 90, 0, 90] for sku in skus]
-    sheets = {"transaction": [list(TRANSACTION_HEADERS), *sold], "product": [list(PRODUCT_HEADERS), ["s1", "a", "b", 7]]}
+    listed = [list(PRODUCT_HEADERS), ["s1", "cable", "Acme", 7]]
+    sheets = {"transaction": [list(TRANSACTION_HEADERS), *sold], "product": listed}
     folder.mkdir()
     (folder / name).write_bytes(building.workbook(sheets))
     return folder

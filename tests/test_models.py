@@ -67,7 +67,8 @@ def test_customer_value_ranks_and_adds_up(spark, small_dir):
 
 def test_customer_value_ignores_the_future(spark, tiny_dir):
     start, lines = date(2024, 10, 1), read_table(spark, tiny_dir, "order_lines")
-    knowing, blind = (customer_value_forecast(rows, start) for rows in (lines, lines.where(F.col("order_date") < start)))
+    past = lines.where(F.col("order_date") < start)
+    knowing, blind = customer_value_forecast(lines, start), customer_value_forecast(past, start)
     assert rows_of(knowing.drop("bought", "actual_sales")) == rows_of(blind.drop("bought", "actual_sales"))
 
 
@@ -219,9 +220,8 @@ def test_attribution_needs_no_unnamed_sku_and_admits_what_it_cannot_estimate(spa
     sold += [{"sku_id": "moved", "order_date": days[offset]} for offset in range(7)] * 4
     posts = [("star", "moved", posted), ("early", "other", days[-30]), ("ancient", "other", date(2020, 1, 1))]
     rows = [(number, sku, name, str(day), building.NOON) for number, (name, sku, day) in enumerate(posts)]
-    effects = attribution.influencer_sales_attribution(
-        small_frame(spark, rows, building.SIGHTINGS), building.lines(spark, *sold), building.skus(spark, "moved", "other")
-    )
+    sightings, skus = small_frame(spark, rows, building.SIGHTINGS), building.skus(spark, "moved", "other")
+    effects = attribution.influencer_sales_attribution(sightings, building.lines(spark, *sold), skus)
     ancient, early, star = effects.orderBy("influencer").collect()
     assert ancient[1:] == (1, 7, 0, None, None, None, None)
     assert star.estimated_days == 7 and star.extra_sales == pytest.approx(2800, rel=0.02)

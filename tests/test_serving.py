@@ -31,8 +31,8 @@ def test_the_database_keeps_spellings_apart_and_refuses_orphans(spark, store, da
     assert rows_of(store.read(quarantine_of("order_lines")), "reason") == [("too_long",)]
 
     fact = materialize(mart.read("sales_by_sku"))
-    unknown = [fact.limit(1).withColumn("sku_id", F.lit("s1  ")), fact.withColumn("order_date", F.lit(date(1999, 1, 1)))]
-    for broken in (*unknown, fact.union(fact)):
+    unknown_sku = fact.limit(1).withColumn("sku_id", F.lit("s1  "))
+    for broken in (unknown_sku, fact.withColumn("order_date", F.lit(date(1999, 1, 1))), fact.union(fact)):
         with pytest.raises(Py4JJavaError, match="foreign key|primary key"):
             mart.publish({"dim_sku": building.skus(spark, "new"), "sales_by_sku": broken})
     assert rows_of(mart.read("sales_by_sku"), "sku_id") == list(zip(spellings[1:]))

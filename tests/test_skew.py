@@ -89,7 +89,8 @@ def test_rows_that_are_joined_repeatedly_are_shuffled_once(spark, as_if_huge, lo
 
 def test_a_hot_line_key_costs_one_profile_and_one_more_scan(spark, as_if_huge, configure, monkeypatch, tmp_path):
     configure("spark.sql.maxMetadataStringLength", "1000")
-    building.lines(spark, *[{}] * 50, *[{"order_id": str(n)} for n in range(100)]).write.parquet(str(tmp_path / "input"))
+    lines = building.lines(spark, *[{}] * 50, *[{"order_id": str(n)} for n in range(100)])
+    lines.write.parquet(str(tmp_path / "input"))
     measure, profiles = KeyProfile._measure, []
     monkeypatch.setattr(KeyProfile, "_measure", lambda *arguments: profiles.append(1) or measure(*arguments))
     dates = spark.range(1).select(F.lit(building.DAY).alias("date_id"))

@@ -30,7 +30,7 @@ def influencer_sales_attribution(
     """Per influencer who named SKUs: the sales while their posts were in effect, and how much of that is extra.
 
     ``mentions`` counts posts times the SKUs that they name, and ``exposed_days`` the days of each such SKU with a
-    post in effect. ``estimated_days`` are those that have traffic and a comparable day. ``observed_sales`` and
+    post in effect. ``estimated_days`` are those with traffic, a comparable day and a sale. ``observed_sales`` and
     ``expected_sales`` cover these, each shared equally among the posts in effect. ``extra_sales`` is their
     difference, and ``standard_error`` about the spread that chance alone gives it. All four are null if no day
     could be estimated.
@@ -117,5 +117,5 @@ def _with_expected_sales(days: DataFrame, effect_days: int, reach: int) -> DataF
         "variance": F.greatest("squares", weight * squares) + effect_days * weight * weight * squares,
     }
     estimated = days.withColumn("price", price).withColumns(estimates)
-    # A SKU without a price never sold near its posts, so it may not even have been on sale.
-    return estimated.where(F.col("posts") > 0).dropna(subset=["expected", "price"])
+    # A SKU that sold neither on the day nor on any comparable one may not even have been on sale.
+    return estimated.where((F.col("posts") > 0) & (F.col("variance") > 0))
