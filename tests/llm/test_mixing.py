@@ -9,6 +9,8 @@ from tillstar.llm import mixing, queries
 from tillstar.llm.mixing import by_name, in_rotation, mix_sources
 from tillstar.sources.tables import read_table
 
+WEIGHTS = {"books": 1, "code": 2, "web": 5}
+
 
 def reshared(sizes: dict, weights: dict, budget: float, epochs: float) -> dict:
     targets = {}
@@ -27,8 +29,7 @@ def docs(spark):
 
 
 def plan(docs, **options):
-    weights = by_name({"books": 1, "code": 2, "web": 5})
-    return mix_sources(docs, weights, max_epochs=3, block_tokens=16, **options).schedule.drop("serial")
+    return mix_sources(docs, by_name(WEIGHTS), max_epochs=3, block_tokens=16, **options).schedule.drop("serial")
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +67,7 @@ def test_every_prefix_of_the_schedule_is_near_the_weights(pieces):
     so_far = Counter()
     for slots, source in enumerate({piece.slot: piece.source for piece in pieces}.values(), 1):
         so_far[source] += 1
-        assert all(abs(so_far[name] - slots * weight / 8) < 4 for name, weight in [("books", 1), ("code", 2), ("web", 5)])
+        assert all(abs(so_far[name] - slots * weight / 8) < 4 for name, weight in WEIGHTS.items())
 
 
 def test_a_source_is_read_in_shuffled_epochs_without_gaps(pieces):
@@ -85,8 +86,8 @@ def test_the_mix_depends_on_the_seed_but_not_on_partitioning(docs, pieces, as_if
 
 
 def test_odd_rows_have_defined_results(spark):
-    rows = [(1, None, "a"), (2, "", "a"), (3, "x y", "b"), (3, "x y", "b"), (None, "x\u00a0y\vz", "é"), (5, "w " * 99_994, None)]
-    ids, texts, sources = zip(*rows)
+    rows = [(1, None, "a"), (2, "", "a"), (3, "x y", "b"), (3, "x y", "b"), (None, "x\u00a0y\vz", "é")]
+    ids, texts, sources = zip(*rows, (5, "w " * 99_994, None))
     docs = with_clashing_columns(documents(spark, texts, doc_id=ids, source=sources))
     mix = mix_sources(docs, in_rotation([3, 1, 2]), share=1.5, max_epochs=2)
     expected = [(1, 0, 0, 0), (2, 0, 0, 0), (3, 2, 8, 4), (3, 2, 8, 4), (5, 99_994, 149_988, 149_988), (None, 2, 4, 4)]

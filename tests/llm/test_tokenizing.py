@@ -13,7 +13,8 @@ from tillstar.llm.transducer import Transducer
 from tillstar.session import small_frame
 from tillstar.sources.tables import read_table
 
-ODD_TEXTS = ["", " ", "  a   b  ", " " * 70 + "x", "a" * 99, "-" * 77, "<s> </s><unk><0x41>", "สวัสดี 😀\0\r\n\t𐍈𐍈", "ﬁ ①"]
+ODD_TEXTS = ["", " ", "  a   b  ", " " * 70 + "x", "a" * 99, "-" * 77]
+ODD_TEXTS += ["<s> </s><unk><0x41>", "สวัสดี 😀\0\r\n\t𐍈𐍈", "ﬁ ①"]
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "a", "e", "t", "h", "in", "the", "é", "-", "=", "0", "▁", "梦", "😀", "ก"])
 TEXTS = st.lists(st.one_of(st.text(max_size=30), st.lists(FRAGMENTS, max_size=40).map("".join)), min_size=1, max_size=8)
 
@@ -36,7 +37,8 @@ def machines(request, model_file):
         model.trainer_spec.byte_fallback = False
         del model.pieces[3:259]
     if request.param == "nfkc":
-        model.normalizer_spec.ParseFromString(SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_normalizer_spec())
+        rules = SentencePieceNormalizer(rule_name="nmt_nfkc")
+        model.normalizer_spec.ParseFromString(rules.serialized_normalizer_spec())
         model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.escape_whitespaces = True
     model.normalizer_spec.remove_extra_whitespaces = request.param in ("tidy_spaces", "nfkc")
     serialized = model.SerializeToString()
@@ -81,7 +83,8 @@ def test_odd_rows_survive_the_round_trip(spark):
 
 
 def test_odd_ids_decode_to_defined_text(spark):
-    ids = small_frame(spark, [(0, [1, 272, 2]), (1, [None]), (2, [10**6]), (3, [3 + 0xE2, 3 + 0x82])], "n int, token_ids array<int>")
+    half_a_character = [3 + 0xE2, 3 + 0x82]
+    ids = small_frame(spark, enumerate([[1, 272, 2], [None], [10**6], half_a_character]), "n int, token_ids array<int>")
     assert [row.decoded for row in tokenizing.decode(ids).orderBy("n").collect()] == ["the", " ⁇ ", " ⁇ ", "��"]
 
 

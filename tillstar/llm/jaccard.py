@@ -165,7 +165,7 @@ def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
-    """Per digest with a link or a copy: ``n_links``, ``class_id``, ``class_size`` and whether it ``leads`` its class."""
+    """Per digest with a link or a copy: ``n_links``, ``class_id``, ``class_size`` and whether it ``leads``."""
     links = verified.groupBy("node").agg(F.sum("linked").alias("linked"))
     components = connected_components(verified.select("node", "first"))
     n_links = F.coalesce("linked", F.lit(0)) + F.col("copies") - 1
