@@ -20,13 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.columns import named, packed, text_or_empty, unpacked
-from tillstar.operators.ranking import top_per_group, with_running_totals
+from tillstar.operators.ranking import with_running_totals
 from tillstar.operators.skew import skew_safe_join
 from tillstar.session import materialize
 
 # Adds a ``weight`` to a table with one row per ``source`` and its ``source_size``.
 Weighing = Callable[[DataFrame], DataFrame]
 
+TOKEN = r"[^\x20\x09-\x0D]+"
 GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
@@ -52,28 +53,36 @@ class Mix:
     """A planned mix. ``serial`` numbers the input rows, whose own ids may be null or repeated.
 
     * ``members``: ``serial``, ``id``, ``source``, ``size``, ``source_size`` and the source's ``target``.
-    * ``schedule``: one row per piece of a block: ``slot``, ``source``, ``serial``, ``id``, the ``epoch`` counted
-      from 0, the piece's ``offset`` in the block, its ``first_token`` in the document and its number of ``tokens``.
+    * ``schedule``: one row per piece of a block: ``slot``, ``source``, the document's ``serial``, ``id`` and
+      ``size``, the ``epoch`` counted from 0, the piece's ``offset`` in the block, its ``first_token`` in the document
+      and its number of ``tokens``.
     """
 
     members: DataFrame
     schedule: DataFrame
+    seed: int
 
     def usage(self) -> DataFrame:
         """``members`` with the tokens ``taken``, repeats counted, and the ``first_slot`` that holds any."""
         used = self.schedule.groupBy("serial").agg(F.sum("tokens").alias("taken"), F.min("slot").alias("first_slot"))
         return self.members.join(used, "serial", "left").fillna(0, ["taken"])
 
-    def whole_documents(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """The mix in rows of ``docs``: a row comes once for each epoch that takes at least half of it.
+    def whole_documents(
+        self, docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text"
+    ) -> DataFrame:
+        """The mix in rows of the ``docs`` it was planned for: a row comes once per epoch that takes half of it or more.
 
-        That rounds just one document of each source. Of rows that share an id, the greatest text stands for all.
+        That rounds just one id of each source. A row can tell from its own draw whether it comes before the place
+        where its source ends, so the texts need only meet the table of sources.
         """
-        epochs = self.schedule.groupBy("serial", "id", "epoch", "size").agg(F.sum("tokens").alias("tokens"))
-        times = epochs.where(2 * F.col("tokens") >= F.col("size")).groupBy(F.struct("id").alias("id")).count()
-        identity = F.struct(named(key).alias("id")).alias("id")
-        rows = top_per_group(docs.select(packed(docs.columns), identity), ["id"], [F.col("row")[text].desc()], 1)
-        return unpacked(rows.join(times, "id").withColumn("time", F.explode(F.sequence(F.lit(1), "count"))))
+        passes = self.schedule.groupBy("serial", "source", "id", "epoch", "size").agg(F.sum("tokens").alias("tokens"))
+        place = F.struct("epoch", _draw(F.col("epoch"), self.seed).alias("draw"))
+        ends = passes.where("2 * tokens >= size").groupBy(F.struct("source").alias("of")).agg(F.max(place).alias("end"))
+        of = F.struct(named(source).alias("source")).alias("of")
+        rows = docs.where(text_or_empty(text).rlike(TOKEN)).select(packed(docs.columns), named(key).alias("id"), of)
+        times = F.col("end.epoch") + (_draw(F.col("end.epoch"), self.seed) <= F.col("end.draw")).cast("int")
+        ended = skew_safe_join(rows, materialize(ends), ["of"])
+        return unpacked(ended.withColumn("time", F.explode(F.array_repeat(F.lit(0), times.cast("int")))))
 
 
 def mix_sources(
@@ -99,7 +108,7 @@ def mix_sources(
             F.monotonically_increasing_id().alias("serial"),
             named(key).alias("id"),
             named(source).alias("source"),
-            F.regexp_count(text_or_empty(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("size"),
+            F.regexp_count(text_or_empty(text), F.lit(TOKEN)).cast("long").alias("size"),
         )
     )
     sources = materialize(weigh(materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))))
@@ -110,7 +119,7 @@ def mix_sources(
         sized.withColumn("of", null_safe), sources.withColumn("of", null_safe).drop("source"), ["of"]
     )
     schedule = _shuffled_blocks(members, block_tokens, seed).join(_slots(sources), "block").drop("block")
-    return Mix(members.select(*sized.columns, "source_size", "target"), schedule)
+    return Mix(members.select(*sized.columns, "source_size", "target"), schedule, seed)
 
 
 def _target(sources: DataFrame, share: float, max_epochs: float) -> Column:
@@ -141,13 +150,17 @@ def _laid_out(sources: DataFrame, block_tokens: int) -> DataFrame:
     return materialize(ends.select(*counted.columns, first_block.alias("first_block"), first_token.alias("origin")))
 
 
+def _draw(epoch: Column, seed: int) -> Column:
+    return F.xxhash64("id", epoch, F.lit(seed))
+
+
 def _shuffled_blocks(members: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     """The pieces of all blocks, which are numbered source by source. Each epoch has an order of its own."""
     passes = members.where((F.col("size") > 0) & (F.col("epochs") > 0)).select(
         *("serial", "id", "source", "size", "quota", "first_block", "origin"),
         F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)).alias("epoch"),
     )
-    passes = passes.withColumn("draw", F.xxhash64("id", "epoch", F.lit(seed)))
+    passes = passes.withColumn("draw", _draw(F.col("epoch"), seed))
     laid = with_running_totals(passes, ["origin", "epoch", "draw", "id", "size", "serial"], {"reach": F.col("size")})
     reach = F.col("reach") - F.col("origin")
     spans = laid.withColumns({"start": reach - F.col("size"), "end": F.least(reach, "quota")}).where("start < end")
@@ -170,7 +183,7 @@ def _slots(sources: DataFrame) -> DataFrame:
     as many slots as it has blocks. They meet the sources' intervals in an equi-join on cells of the grid.
     """
     blocks, count = sources.agg(F.coalesce(F.sum("blocks"), F.lit(0)), F.count("*")).first()
-    cell_size = min(blocks // max(count, 1) + 1, 1024)
+    cell_size = blocks // max(count, 8 * int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
     point = (F.col("slot").cast("decimal(19, 0)") * _golden_step(blocks) % max(blocks, 1)).cast("long")
     points = sources.sparkSession.range(blocks).toDF("slot").withColumn("point", point)
     intervals = sources.where("blocks > 0").select(
