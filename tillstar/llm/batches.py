@@ -9,13 +9,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.skew import estimated_bytes
 
 # Spark does not cut files into splits below this size, so a smaller share per core leaves cores idle.
 SMALLEST_SPLIT_BYTES = 4 << 20
+# Spark's own limit is 64 MB, and both the JVM and Python hold several batches outside the executor's heap.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def ship_with_tasks() -> None:
@@ -30,18 +33,23 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def map_slices(
-    values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, slice_size: int = 4 << 20
+    values: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, size: int = BATCH_BYTES
 ) -> Column:
     """Map a column of texts or lists with the function that ``prepare`` builds once in each task.
 
-    That function sees about ``slice_size`` bytes or elements at a time. A longer value is never cut.
+    That function sees about ``size`` bytes or elements at a time. A longer value is never cut. Unless the session
+    has a limit of its own for Arrow batches, this sets it to `BATCH_BYTES`.
     """
 
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            yield from map(function, slices(batch, slice_size))
+            yield from map(function, slices(batch, size))
+            pa.default_memory_pool().release_unused()
 
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
     ship_with_tasks()
     return F.arrow_udf(mapped, result_type)(values)
 

@@ -21,8 +21,6 @@ from tillstar.llm.columns import named, text_or_empty, with_fields
 from tillstar.llm.transducer import Transducer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-# Words are searched once per slice of this many bytes, so larger slices trade memory for speed.
-SLICE_BYTES = 8 << 20
 
 
 def default_model() -> str:
@@ -72,5 +70,5 @@ def _transduce(
 ) -> DataFrame:
     """Apply the model to ``filled``, the column ``source`` without nulls, and put the nulls back afterwards."""
     model_file = rows.sparkSession.sparkContext.broadcast(Path(model or default_model()).read_bytes())
-    result = map_slices(filled, lambda: partial(apply, Transducer(model_file.value)), result_type, SLICE_BYTES)
+    result = map_slices(filled, lambda: partial(apply, Transducer(model_file.value)), result_type)
     return with_fields(on_all_cores(rows), F.when(named(source).isNotNull(), result))
