@@ -20,8 +20,7 @@ from pyspark.sql.types import StructType
 from tillstar.functions.text import lower
 from tillstar.llm.batches import map_slices, on_all_cores
 from tillstar.llm.columns import named, text_or_empty, with_fields
-from tillstar.operators.ranking import top_per_group
-from tillstar.session import small_frame
+from tillstar.session import materialize, small_frame
 
 UNDETERMINED = "und"
 # A text is rejected unless the best dictionary saves this share of the size that the second best gives.
@@ -51,13 +50,7 @@ def fit_dictionaries(
     """
     examples = labelled.select(named(label).cast("string").alias("lang"), text_or_empty(text).alias("text"))
     examples = examples.where(F.col("lang").isNotNull()).withColumn("draw", F.xxhash64("text"))
-    drawn = top_per_group(examples.select("lang", "draw").distinct(), ["lang"], ["draw"], texts_per_language)
-    limits = drawn.groupBy("lang").agg(F.max("draw")).orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(limits) > MAX_LANGUAGES:
-        raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
-
-    last_draws = F.broadcast(small_frame(labelled.sparkSession, limits, "lang string, last_draw long"))
-    sample = examples.join(last_draws, "lang").where(F.col("draw") <= F.col("last_draw")).distinct()
+    sample = examples.join(_last_draws(examples, texts_per_language), "lang").where("draw <= last_draw").distinct()
     words = F.array_distinct(F.regexp_extract_all(lower(F.col("text")), F.lit(_WORD), 0))
     counts = sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
     # The commonest words go last, where references to them are shortest.
@@ -86,6 +79,18 @@ def drop_unidentified(
     return docs.where(~_verdict(docs, dictionaries, min_margin, text)["rejected"])
 
 
+def _last_draws(examples: DataFrame, wanted: int) -> DataFrame:
+    """Per language, the greatest of its ``wanted`` lowest draws. Their count says roughly where to look for it."""
+    draws = materialize(examples.select("lang", "draw").distinct())
+    counts = draws.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} labels")
+    counted = draws.join(F.broadcast(small_frame(draws.sparkSession, counts, "lang string, texts long")), "lang")
+    low = counted.where(F.col("draw") / 2.0**64 + 0.5 <= (2 * wanted + 100) / F.col("texts"))
+    lowest = F.slice(F.sort_array(F.collect_list("draw")), 1, wanted)
+    return F.broadcast(low.groupBy("lang").agg(F.array_max(lowest).alias("last_draw")))
+
+
 def _verdict(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float, text: str) -> Column:
     model = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
     verdict_type = to_arrow_type(StructType.fromDDL(_VERDICT))
