@@ -21,21 +21,21 @@ URL_RULES = (
 SECRET_SETTING = "spark.tillstar.surrogates.secret"
 
 
-def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ids, the digest of their decoding, and whether that is the text again."""
-    return stages.tokenize(spark, read_table(spark, sf_dir, "documents"), sf_dir)
+    return stages.tokenize(spark, read_table(spark, data_dir, "documents"), data_dir)
 
 
-def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of its identical texts."""
-    docs = read_table(spark, sf_dir, "documents").withColumn("text_sha256", exact_dedup.text_sha256("text"))
+    docs = read_table(spark, data_dir, "documents").withColumn("text_sha256", exact_dedup.text_sha256("text"))
     copies = exact_dedup.find_exact_copies(docs, carry=["text_sha256"])
     return copies.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
-def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's license notices, and a summary of those among them that are exactly a base phrase."""
-    scanned = licenses.scan_licenses(read_table(spark, sf_dir, "documents"))
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
     notices = F.col("notices")
     base = F.filter(notices, lambda notice: (notice["edits"] == 0) & notice["phrase"].isin(*BASE_PHRASES))
     return scanned.select(
@@ -51,40 +51,40 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words the standard mix takes."""
-    usage = stages.standard_mix(read_table(spark, sf_dir, "documents")).usage()
+    usage = stages.standard_mix(read_table(spark, data_dir, "documents")).usage()
     return usage.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "first_slot")
 
 
-def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard index of 0.8 on five-word shingles."""
-    return jaccard.jaccard_join(read_table(spark, sf_dir, "documents"))
+    return jaccard.jaccard_join(read_table(spark, data_dir, "documents"))
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict. The pages have no labels, so the trees learn from unwanted words in their hosts."""
-    pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     judged = urls.filter_urls(pages, urls.fit_url_model(urls.label_by_host_words(pages)), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "risk")
 
 
-def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product in 256ths."""
-    embeddings = read_table(spark, sf_dir, "embeddings")
+    embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", search.quantised(F.col("embedding"), 256).alias("vector"))
     return search.top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, skip_own_id=True)
 
 
-def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A third of them is held out from learning, to measure the accuracy on."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
     judged = language.identify_languages(docs, language.fit_dictionaries(docs.where(~held_out)))
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
-def pii_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with surrogates. Set `SECRET_SETTING` for real data, as the default is no secret."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pii.replace_pii(docs, spark.conf.get(SECRET_SETTING, "trial run"))
