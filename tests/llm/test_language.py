@@ -52,6 +52,12 @@ def test_odd_texts_have_defined_verdicts(spark, dictionaries):
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id") == [(4,), (5,), (6,)]
 
 
+def test_three_words_are_enough(spark, dictionaries):
+    names = list(LANGUAGES) * 50
+    docs = documents(spark, [prose(1000 + seed, 3, LANGUAGES[name]) for seed, name in enumerate(names)], lang=names)
+    assert identify_languages(docs, dictionaries).where("lang_pred = lang AND NOT rejected").count() >= 145
+
+
 def test_a_sole_language_must_beat_plain_compression(spark, dictionaries):
     docs = documents(spark, [prose(200, 40, LANGUAGES[name]) for name in ("north", "east")])
     judged = identify_languages(docs, {"north": dictionaries["north"]})

@@ -32,8 +32,9 @@ FRAME_BYTES = 4096
 _VERDICT = "lang_pred string, score double, rejected boolean"
 _WORD = r"[^\x00-\x60\x7B-\x7F]+"
 _LETTERS_ONLY = bytes(byte if regex.match(_WORD, chr(byte)) else ord(" ") for byte in range(256))
-# Zstandard seeks no matches in a frame's last bytes, which would be most of a short text.
-_PADDING = b" " + bytes(16)
+# Zstandard seeks no matches in a frame's last bytes, and stores a frame as it is unless it shrinks enough. Both would
+# make short texts tie, so every frame ends in bytes that always shrink.
+_PADDING = b" " + bytes(48)
 
 
 def fit_dictionaries(
@@ -134,6 +135,6 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
         write_content_size=False,
     )
-    content = zstandard.ZstdCompressionDict(_PADDING + b" " + dictionary + b" ", zstandard.DICT_TYPE_RAWCONTENT)
+    content = zstandard.ZstdCompressionDict(b" " + dictionary + b" ", zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
