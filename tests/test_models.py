@@ -137,13 +137,15 @@ def test_a_customer_is_offered_all_that_remains(spark):
 
 
 def test_a_huge_history_is_used_whole_and_more_offers_only_extend_the_list(spark):
-    bought = {"guest": range(2000), "a": range(1990, 2010), "b": range(2005, 2020), "c": [2005, 2006]}
+    bought = {"guest": range(2000), "c": [2005, 2006]}
+    bought |= {f"crowd {n}": range(1990, 2005) for n in range(8)} | {f"fan {n}": range(2005, 2020) for n in range(6)}
     sold = [{"customer_id": name, "sku_id": f"{sku:04d}"} for name in bought for sku in bought[name]]
     lines = building.lines(spark, *sold)
     few, many = (rows_of(recommendations.sku_recommendations(lines, NEW_YEAR, count)) for count in (3, 30))
     assert few == [offer for offer in many if offer[1] <= 3]
     assert sorted(int(sku) for name, _, sku, _ in many if name == "guest") == list(range(2000, 2020))
-    assert {int(sku) for name, _, sku, _ in many if name == "c"} >= set(range(2007, 2020))
+    # The rest of the customer's own group comes before the shop's best sellers.
+    assert [int(sku) for name, _, sku, _ in many if name == "c"][:28] == [*range(2007, 2020), *range(1990, 2005)]
 
 
 def test_suggested_brands_agree_with_the_dimension(spark, small_dir):

@@ -23,6 +23,8 @@ PASSES = 6
 RESOLUTION = 2
 # Between groups that are about equally good, a customer leans this much to the larger, so that groups merge.
 LEAN = 0.05
+# A SKU discounts a group's votes by this many times their spread by chance, or best sellers' groups would take all.
+CAUTION = 10
 # How much a customer's own groups weigh beside the shop's best sellers.
 LOYALTY = 0.5
 # Long runs of ranks are listed this many at a time.
@@ -89,7 +91,7 @@ def sku_groups(purchases: DataFrame) -> DataFrame:
             sides = held.where("owned > 1").groupBy("customer_id").agg(best(gain)).select("customer_id", "best.*")
             votes = by_buyer(sides).groupBy("sku_id", "group", "group_share").count()
             ballots = skus.select("sku_id", "buyers").join(votes, "sku_id").groupBy("sku_id")
-            moves = ballots.agg(best(F.col("count") - F.col("buyers") * share))
+            moves = ballots.agg(best(F.col("count") - CAUTION * F.sqrt(F.col("buyers") * share)))
             moved = skus.join(moves, "sku_id", "left").withColumn("group", F.coalesce("best.group", "group"))
             moved = materialize(moved.select("sku_id", "buyers", "share", "group"))
             regrouped = with_group_totals(moved, ["group"], {"group_share": F.sum("buyers")}, then=lambda n: n / total)
