@@ -2,7 +2,7 @@
 
 Three machines are composed with the input, and their states are built only when a text reaches them:
 
-* the *normaliser* rewrites the text and has one path, of weight 0;
+* the `normaliser` rewrites the text and has one path, of weight 0;
 * the *lexicon* reads a piece's characters and writes its id, or an unknown character and writes its bytes;
 * the *grammar* remembers the last piece and weighs the next one.
 
@@ -10,25 +10,28 @@ In a unigram model a piece weighs minus its score. The scores of a BPE model are
 nothing. But a sequence is what merging gives exactly if each two neighbours are what merging gives for their
 own text (Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization DFA", 2024). There the grammar
 weighs such pairs 1 and all others infinity. Either way the shortest path writes the model's own ids.
+
+A user-defined piece weighs next to nothing in a unigram model. In a BPE model it stands alone wherever it occurs.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from itertools import pairwise
 from math import inf
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import sentencepiece_model_pb2
 
 from tillstar.llm.batches import offsets_of
+from tillstar.llm.normaliser import SPACE_MARK, Normaliser, as_text, longest_of
 
-SPACE_MARK = "▁"
 # A unigram model scores an unknown character this far below its rarest piece.
 UNKNOWN_PENALTY = 10.0
+USER_DEFINED_WEIGHT = 0.1
 # The states built so far are forgotten once they have this many arcs, which bounds a task's memory.
 REMEMBERED_ARCS = 2_000_000
 # While decoding, this byte, which UTF-8 never uses, stands for the space that begins a piece.
@@ -55,13 +58,16 @@ class Transducer:
         model = sentencepiece_model_pb2.ModelProto.FromString(model_file)
         kinds, training = model.SentencePiece, model.trainer_spec
         self._rules = model.normalizer_spec
-        self._character_map = self._rules.precompiled_charsmap and SentencePieceProcessor(model_proto=model_file)
         self._by_merges = training.model_type == training.BPE
+        user_defined = [piece.piece for piece in model.pieces if piece.type == kinds.USER_DEFINED]
+        self._normalise = Normaliser(self._rules, user_defined)
+        self._alone = {text.replace(SPACE_MARK, " ") for text in user_defined if self._by_merges}
         self._ids, self._weights, self._byte_ids, surfaces = {}, {}, {}, []
         for number, piece in enumerate(model.pieces):
             text = piece.piece.replace(SPACE_MARK, " ")
-            if piece.type == kinds.NORMAL:
-                self._ids[text], self._weights[text] = number, -piece.score
+            if piece.type in (kinds.NORMAL, kinds.USER_DEFINED):
+                self._ids[text] = number
+                self._weights[text] = -piece.score if piece.type == kinds.NORMAL else USER_DEFINED_WEIGHT
                 surfaces.append(_MARK_BYTE + text[1:].encode() if text[0] == " " else text.encode())
             elif piece.type == kinds.BYTE:
                 self._byte_ids[int(text[1:-1], 16)] = number
@@ -69,10 +75,10 @@ class Transducer:
             elif piece.type in (kinds.UNKNOWN, kinds.CONTROL):
                 surfaces.append(training.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"")
             else:
-                raise ValueError("models with user-defined or unused pieces are not supported")
+                raise ValueError("models with unused pieces are not supported")
         if training.model_type not in (training.BPE, training.UNIGRAM) or not self._rules.escape_whitespaces:
             raise ValueError("only unigram and BPE models that mark spaces are supported")
-        if any(" " in text.lstrip(" ") for text in self._ids):
+        if any(" " in text.lstrip(" ") for text in self._ids.keys() - self._alone):
             raise ValueError("models whose pieces reach into the next word are not supported")
         self._unknown_id, self._unknown_weight = training.unk_id, max(self._weights.values()) + UNKNOWN_PENALTY
         self._surfaces = pa.array(surfaces, pa.large_binary())
@@ -81,7 +87,8 @@ class Transducer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. No piece crosses into the next word, so each distinct word is searched once."""
-        words, first_words = _cut_before_words(self._normalise(texts))
+        normalised = list(map(self._normalise, texts.cast(pa.large_binary()).to_pylist()))
+        words, first_words = _cut_before_words(normalised, self._alone)
         words = words.dictionary_encode()
         order = pc.sort_indices(words.dictionary).to_numpy()
         paths = self._shortest_paths(words.dictionary.take(order).to_numpy(zero_copy_only=False))
@@ -98,20 +105,7 @@ class Transducer:
             joined = [data.lstrip(_MARK_BYTE) for data in joined]
         elif self._rules.add_dummy_prefix:
             joined = [data.removeprefix(_MARK_BYTE) for data in joined]
-        return pa.array([_as_text(data.replace(_MARK_BYTE, b" ")) for data in joined], pa.string())
-
-    def _normalise(self, texts: pa.Array) -> list[bytes]:
-        """Apply the rules for spaces. A model that also rewrites characters brings that transducer ready compiled."""
-        encoded = texts.cast(pa.large_binary()).to_pylist()
-        if self._character_map:
-            encoded = [self._character_map.normalize(_as_text(data)).encode() for data in encoded]
-        else:
-            if self._rules.remove_extra_whitespaces:
-                encoded = [re.sub(b" +", b" ", data).strip(b" ") for data in encoded]
-            if self._rules.add_dummy_prefix:
-                encoded = [data and b" " + data for data in encoded]
-        trailing = " " * self._rules.remove_extra_whitespaces
-        return [_as_text(data).replace(SPACE_MARK, " ").rstrip(trailing).encode() for data in encoded]
+        return pa.array([as_text(data.replace(_MARK_BYTE, b" ")) for data in joined], pa.string())
 
     def _shortest_paths(self, words: Iterable[str]) -> pa.ListArray:
         """Compose with the prefix tree of the sorted ``words``: a prefix shared with the last word is not redone.
@@ -122,6 +116,10 @@ class Transducer:
         ids, offsets, by_merges = [], [0], self._by_merges
         path, previous = [], ""
         for word in words:
+            if word in self._alone:
+                ids.append(self._ids[word])
+                offsets.append(len(ids))
+                continue
             if not path or self._arcs > REMEMBERED_ARCS:
                 path, previous = [self._start()], ""
             shared = 0
@@ -222,20 +220,18 @@ class Transducer:
                 right_rank, right_edge, _ = next(right)
 
 
-def _cut_before_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """All words, each with the spaces before it, and the number of each text's first word."""
+def _cut_before_words(texts: list[bytes], alone: Collection[str]) -> tuple[pa.Array, np.ndarray]:
+    """All words with the spaces before them, and the number of each text's first. Each of ``alone`` is a word."""
     data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
     space = np.frombuffer(data, np.uint8) == ord(" ")
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = space[1:] & ~space[:-1]
     cut[bounds] = True
+    if alone:
+        pattern = re.compile(longest_of(alone))
+        for start, end in (found.span() for span in pairwise(bounds) for found in pattern.finditer(data, *span)):
+            cut[start:end] = False
+            cut[start] = cut[end] = True
     cuts = np.flatnonzero(cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, bounds)
-
-
-def _as_text(data: bytes) -> str:
-    try:
-        return data.decode()
-    except UnicodeDecodeError:
-        return re.sub("[\udc80-\udcff]", "�", data.decode(errors="surrogateescape"))
