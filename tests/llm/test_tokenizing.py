@@ -1,4 +1,5 @@
 import random
+import unicodedata
 from pathlib import Path
 
 import pyarrow as pa
@@ -9,12 +10,15 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sente
 
 from tests.llm.corpus import documents, plan_of, prose, with_clashing_columns
 from tillstar.llm import batches, queries, tokenizing, transducer
+from tillstar.llm.normaliser import Normaliser
 from tillstar.llm.transducer import Transducer
 from tillstar.session import small_frame
 from tillstar.sources.tables import read_table
 
 ODD_TEXTS = ["", " ", "  a   b  ", " " * 70 + "x", "a" * 99, "-" * 77]
 ODD_TEXTS += ["<s> </s><unk><0x41>", "สวัสดี 😀\0\r\n\t𐍈𐍈", "ﬁ ①"]
+USER_DEFINED = ["<turn>", "<turn>end", "<ﬁ>", "▁@@"]
+ODD_TEXTS += ["the<turn>end<turn> <turn>en <tur", "<ﬁ>ﬁ  @@@ @@", "\x01", "\u00a0e\u0301\u3000 ｶﾞ\t"]
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "a", "e", "t", "h", "in", "the", "é", "-", "=", "0", "▁", "梦", "😀", "ก"])
 TEXTS = st.lists(st.one_of(st.text(max_size=30), st.lists(FRAGMENTS, max_size=40).map("".join)), min_size=1, max_size=8)
 
@@ -24,25 +28,30 @@ def model_file() -> bytes:
     return Path(tokenizing.default_model()).read_bytes()
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram", "no_bytes", "tidy_spaces", "nfkc"])
+@pytest.fixture(
+    scope="module", params=["bpe", "unigram", "no_bytes", "tidy_spaces", "nfkc", "nfkc+user", "unigram+user"]
+)
 def machines(request, model_file):
     """The transducer and the library's own processor, for the public model or a variation of its settings."""
     model = sentencepiece_model_pb2.ModelProto.FromString(model_file)
-    if request.param == "unigram":
+    kind, _, user_defined = request.param.partition("+")
+    if kind == "unigram":
         model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
         draw = random.Random(0)
         for piece in model.pieces[259:]:
             piece.score = -draw.randrange(5_000, 15_000) / 1024
-    if request.param == "no_bytes":
+    if kind == "no_bytes":
         model.trainer_spec.byte_fallback = False
         del model.pieces[3:259]
-    if request.param == "nfkc":
+    if kind == "nfkc":
         rules = SentencePieceNormalizer(rule_name="nmt_nfkc")
         model.normalizer_spec.ParseFromString(rules.serialized_normalizer_spec())
         model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.escape_whitespaces = True
     model.normalizer_spec.remove_extra_whitespaces = request.param in ("tidy_spaces", "nfkc")
+    for piece in USER_DEFINED if user_defined else []:
+        model.pieces.add(piece=piece, type=model.SentencePiece.USER_DEFINED)
     serialized = model.SerializeToString()
-    return request.param, Transducer(serialized), SentencePieceProcessor(model_proto=serialized)
+    return kind, Transducer(serialized), SentencePieceProcessor(model_proto=serialized)
 
 
 @settings(max_examples=150, deadline=None, derandomize=True)
@@ -59,6 +68,15 @@ def test_the_shortest_path_is_the_models_own_encoding(machines, texts):
     assert ours.decode(ids).to_pylist() == [library.decode(some) for some in expected]
 
 
+@pytest.mark.parametrize("rule_name", ["nmt_nfkc", "nfkc_cf"])
+def test_the_character_map_rewrites_every_character_as_the_library_does(rule_name):
+    library = SentencePieceNormalizer(rule_name=rule_name)
+    ours = Normaliser(sentencepiece_model_pb2.NormalizerSpec.FromString(library.serialized_normalizer_spec()))
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x30000)]))
+    for text in (characters, unicodedata.normalize("NFD", characters)):
+        assert ours(text.encode()) == library.normalize(text).replace("▁", " ").encode()
+
+
 def test_forgetting_states_changes_nothing(model_file, monkeypatch):
     monkeypatch.setattr(transducer, "REMEMBERED_ARCS", 50)
     texts = [prose(seed, 50) for seed in range(5)]
