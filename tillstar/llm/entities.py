@@ -39,18 +39,34 @@ _LETTER_RUNS = {
     **{"IsHiragana": "あん", "IsKatakana": "アン", "IsHan": "一乙", "Lu": "AZ", "L": "az"},
 }
 _HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
+# A private key keeps no trace of its characters' classes, as a fraction of its bits can give away the rest.
+_BASE64_ALPHABETS = (string.ascii_letters + string.digits + "+/",)
+# The length of an international bank account number (ISO 13616), and the countries that use it.
+IBAN_LENGTHS = {
+    **{15: "NO", 16: "BE", 18: "DK FI NL", 19: "SI", 20: "AT EE LT LU", 21: "CH HR LI LV", 22: "BG DE GB IE RS"},
+    **{23: "AE IL", 24: "CZ ES RO SA SE SK", 25: "PT", 26: "IS TR", 27: "FR GR IT MC", 28: "CY HU PL", 29: "BR UA"},
+}
 
 _GIVEN = "|".join(" ".join(GIVEN_NAMES).split())
 _TITLE = rf"(?:{'|'.join(TITLES.split())})"
 _NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = r"\p{XDigit}{1,4}+"
 _SHAPES = {
     "email": r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}+",
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "phone": r"(?:\+\d{1,3}[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}",
-    "access_key": r"(?:AKIA|ASIA)[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{36}",
+    "ipv6": r"(?i:[23]\p{XDigit}{3}|fd\p{XDigit}{2}|fe80)"
+    rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})",
+    "mac": r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}|(?=[\d-]{0,16}[a-fA-F])\p{XDigit}{2}(?:-\p{XDigit}{2}){5}",
+    "iban": "|".join(
+        rf"(?:{'|'.join(countries.split())})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    ),
+    "access_key": r"(?:AKIA|ASIA)[A-Z\d]{16}|AIza[\w-]{35}|gh[pousr]_[A-Za-z\d]{36}|xox[abp]-[A-Za-z\d-]{20,255}+",
+    "private_key": r"[A-Za-z\d+/]{64,76}+\r?\n[A-Za-z\d+/=\r\n]*+",
     "given_name": _GIVEN,
     "name": _NAME,
 }
@@ -63,7 +79,10 @@ MENTION = (
         [
             rf"(?=[^\s@]{{1,64}}+@){_SHAPES['email']}",
             rf"(?=[\d+(])(?<!\d\.)(?:{'|'.join(_SHAPES[kind] for kind in ('ip', 'ssn', 'card', 'phone'))})(?!\.\d)",
-            _SHAPES["access_key"],
+            rf"(?=\p{{XDigit}}{{2,4}}+[:-])(?:{_SHAPES['ipv6']}|{_SHAPES['mac']})",
+            rf"(?=[A-Z]{{2}}\d)(?:{_SHAPES['iban']})",
+            rf"(?=[Agx])(?:{_SHAPES['access_key']})",
+            rf"(?<=\n)(?<=PRIVATE KEY-----\r?\n){_SHAPES['private_key']}",
             rf"(?=\p{{Lu}})(?:(?=\p{{L}}++ \p{{Lu}})(?:{_GIVEN})|(?<=\p{{Ll}} )(?<=\b(?:{_GIVEN}|{_TITLE}) ){_NAME}"
             rf"|(?<=\p{{Lu}}\p{{Ll}}{{1,3}}\. )(?<=\b{_TITLE}\. ){_NAME})",
             rf"(?<![\p{{L}}.,] )(?<={_SECRET_LABEL}[=:] ?[\"']?)(?=[^\s\"']{{0,255}}?[\d_!#$%&*])"
@@ -92,24 +111,24 @@ def kind_of(mention: Column) -> Column:
 
 def entity_of(kind: Column, mention: Column) -> Column:
     """What all mentions of an entity share: no case in an address, no punctuation or country code in a number."""
-    digits = F.regexp_replace(mention, r"\D", "")
+    digits = _digits(mention)
     return (
-        F.when(kind == "email", F.lower(mention))
+        F.when(kind.isin("email", "ipv6"), F.lower(mention))
         .when(kind == "phone", F.right(digits, F.lit(10)))
-        .when(kind.isin("card", "ssn"), digits)
+        .when(kind.isin("card", "ssn", "iban", "mac"), F.upper(digits))
         .otherwise(mention)
     )
 
 
 def in_format_of(kind: Column, mention: Column, surrogate: Column) -> Column:
     """Write an entity's surrogate the way this mention is written."""
-    digits = F.regexp_replace(mention, r"\D", "")
+    digits = _digits(mention)
     country_code = F.when(kind == "phone", F.left(digits, F.length(digits) - 10)).otherwise("")
-    new_digits = F.concat(country_code, surrogate)
+    new_digits = F.concat(country_code, F.when(mention == F.upper(mention), surrogate).otherwise(F.lower(surrogate)))
 
     def rewritten(character: Column, place: Column) -> Column:
-        digits_so_far = F.regexp_count(F.left(mention, place + 1), F.lit(r"\d"))
-        return F.when(character.between("0", "9"), F.substring(new_digits, digits_so_far, 1)).otherwise(character)
+        digits_so_far = F.length(_digits(F.left(mention, place + 1)))
+        return F.when(_digits(character) != "", F.substring(new_digits, digits_so_far, 1)).otherwise(character)
 
     def recased(character: Column, place: Column) -> Column:
         original = F.substring(mention, place + 1, 1)
@@ -117,8 +136,8 @@ def in_format_of(kind: Column, mention: Column, surrogate: Column) -> Column:
 
     number = F.concat(_each_character(mention, rewritten), F.substr(new_digits, F.length(digits) + 1))
     return (
-        F.when(kind.isin("phone", "card", "ssn"), number)
-        .when(kind == "email", _each_character(surrogate, recased))
+        F.when(kind.isin("phone", "card", "ssn", "iban", "mac"), number)
+        .when(kind.isin("email", "ipv6"), _each_character(surrogate, recased))
         .otherwise(surrogate)
     )
 
@@ -135,11 +154,11 @@ def other_given_name(name: Column, secret: str) -> Column:
 def propose(kind: Column, entity: Column, seed: Column, extra: int = 0) -> Column:
     """A surrogate of the entity's kind, script and shape, drawn from ``seed`` and ``extra`` characters longer.
 
-    An address keeps its top-level domain, a key its issuer's prefix, a name its gendered ending, and a card its
-    network's digit and whether its check digit is right.
+    An address keeps its top-level domain or first hextet, a key its issuer's prefix, a name its gendered ending,
+    a card its network's digit and an account its country.
     """
     endings = "|".join(GENDERED_ENDINGS.split())
-    head = F.when(kind == "access_key", 4).when(kind.isin("card", "phone"), 1).otherwise(0)
+    head = F.when(kind.isin("access_key", "iban", "ipv6"), 4).when(kind.isin("card", "phone"), 1).otherwise(0)
     tail = (
         F.when(kind == "email", F.regexp_extract(entity, r"\.[^.]*\z", 0))
         .when(kind == "name", F.regexp_extract(entity, rf"(?<=..)(?:{endings})\z", 0))
@@ -147,16 +166,27 @@ def propose(kind: Column, entity: Column, seed: Column, extra: int = 0) -> Colum
     )
     middle = F.substring(entity, head + 1, F.length(entity) - head - F.length(tail))
     middle = F.concat(middle, F.repeat(F.when(kind.isin("name", "email"), "a").otherwise("0"), extra))
-    in_hex = (kind == "secret") & entity.rlike(r"\A\p{XDigit}+\z")
-    drawn = _redrawn(middle, seed, F.when(in_hex, F.lit(list(_HEX_ALPHABETS))).otherwise(F.lit(list(_ALPHABETS))))
+    in_hex = kind.isin("ipv6", "mac") | ((kind == "secret") & entity.rlike(r"\A\p{XDigit}+\z"))
+    alphabets = F.when(in_hex, F.lit(list(_HEX_ALPHABETS))).when(kind == "private_key", F.lit(list(_BASE64_ALPHABETS)))
+    drawn = _redrawn(middle, seed, alphabets.otherwise(F.lit(list(_ALPHABETS))))
     return F.when(kind == "ip", _address(entity, seed, extra)).otherwise(F.concat(F.left(entity, head), drawn, tail))
 
 
 def with_check_digit(kind: Column, entity: Column, surrogate: Column) -> Column:
-    """Change a card's last digit so that the surrogate passes the Luhn test exactly if the entity does."""
+    """Set check digits so that a card passes the Luhn test and an account modulo 97 exactly if the entity does."""
     body = F.left(surrogate, F.length(surrogate) - 1)
     digit = F.pmod(_luhn_sum(entity) - _luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
-    return F.when(kind == "card", F.concat(body, digit.cast("string"))).otherwise(surrogate)
+    pair = F.pmod(_account_remainder(entity) - _account_remainder(F.overlay(surrogate, F.lit("02"), 3)), F.lit(97)) + 2
+    return (
+        F.when(kind == "card", F.concat(body, digit.cast("string")))
+        .when(kind == "iban", F.overlay(surrogate, F.lpad(pair.cast("string"), 2, "0"), 3))
+        .otherwise(surrogate)
+    )
+
+
+def _digits(number: Column) -> Column:
+    """A number without its punctuation. Accounts and hardware addresses count letters among their digits."""
+    return F.regexp_replace(number, r"\P{Alnum}", "")
 
 
 def _each_character(text: Column, change: Callable[[Column, Column], Column]) -> Column:
@@ -192,6 +222,16 @@ def _address(entity: Column, seed: Column, extra: int) -> Column:
     return F.array_join(F.transform(F.split(entity, r"\."), redraw).cast("array<string>"), ".")
 
 
+def _account_remainder(account: Column) -> Column:
+    """The number modulo 97, with its first four characters moved to the end and A to Z read as 10 to 35."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(value < 10, 10).otherwise(100) + value) % 97
+
+    return F.aggregate(F.split(F.regexp_replace(account, r"\A(.{4})(.*)", "$2$1"), ""), F.lit(0), append)
+
+
 def _luhn_sum(digits: Column) -> Column:
     def value(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, F.translate(digit, string.digits, "0246813579")).otherwise(digit).try_cast("int")
