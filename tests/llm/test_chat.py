@@ -41,6 +41,22 @@ def test_every_layout_gives_the_same_turns(spark, assert_native):
     assert_native(chats)
 
 
+def test_system_fields_and_texts_in_parts_become_plain_turns(spark):
+    parts = [{"type": "text", "text": "Hi\n"}, {"type": "image"}, "\nyou"]
+    answer = {"role": "assistant", "content": "Hello"}
+    mixed = records(
+        spark,
+        {"system": "Be kind", "messages": [{"role": "user", "content": parts}, answer]},
+        {"system_prompt": "Be kind", "question": "Hi\n\nyou", "response": "Hello"},
+        {"system": None, "messages": [{"role": "user", "content": parts}, answer]},
+        {"instruction": "Hi", "context": "you", "response": "Hello"},
+    )
+    spoken = [("system", "Be kind"), ("user", "Hi\n\nyou"), ("assistant", "Hello")]
+    chats = [spoken, spoken, spoken[1:], spoken[1:]]
+    expected = [(key, number, *turn) for key, turns in enumerate(chats) for number, turn in enumerate(turns)]
+    assert rows_of(chat.canonical_turns(mixed)) == expected
+
+
 def test_unknown_and_broken_records_are_reported_and_give_no_turns(spark):
     odd = records(spark, None, "not json", "[1]", {"title": "x"}, {"prompt": "a", "answer": "b"}, {"messages": "a"})
     assert rows_of(chat.recognise(odd), "layout", "turns") == [(None, None)] * 6

@@ -45,25 +45,38 @@ class Fields:
 
 @dataclass(frozen=True)
 class Messages:
-    """A layout that lists its turns at ``path``, each naming its role, which ``roles`` may rename."""
+    """A layout that lists its turns at ``path``, each naming its role, which ``roles`` may rename.
+
+    A text may be a list of parts, whose texts are joined; parts without one, such as images, add nothing. A
+    ``system`` field beside the list becomes the first turn.
+    """
 
     name: str
     path: str
     role: str
     text: str
     roles: Mapping[str, str] = field(default_factory=dict)
-    optional = ()
+    system: str = "system"
+
+    @property
+    def optional(self) -> Sequence[str]:
+        return (self.system,)
 
     def paths(self) -> set[str]:
-        return {f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"}
+        return {f"{self.path}[].{self.role}", f"{self.path}[].{self.text}", self.system}
 
     def read(self, record: Column) -> Column:
+        system = _get(record, self.system)
+        has_system = F.coalesce(system != "", F.lit(False))
+
         def turn(message: Column, number: Column) -> Column:
             role = _get(message, self.role)
             renamed = F.coalesce(*[F.when(role == theirs, ours) for theirs, ours in self.roles.items()], role)
-            return _turn(number, renamed, _get(message, self.text))
+            parts = F.array_join(F.transform(_get(message, self.text, "array<variant>"), _text_of_part), "")
+            return _turn(number + has_system.cast("int"), renamed, F.coalesce(parts, _get(message, self.text)))
 
-        return F.transform(_get(record, self.path, "array<variant>"), turn)
+        listed = F.transform(_get(record, self.path, "array<variant>"), turn)
+        return F.array_compact(F.concat(F.array(F.when(has_system, _turn(F.lit(0), F.lit("system"), system))), listed))
 
 
 @dataclass(frozen=True)
@@ -95,6 +108,12 @@ LAYOUTS: tuple[Layout, ...] = (
         {"system": ["system"], "user": ["instruction", "input"], "assistant": ["output"]},
         ["system", "input"],
     ),
+    Fields("instruction_response", {"user": ["instruction", "context"], "assistant": ["response"]}, ["context"]),
+    Fields(
+        "question_response",
+        {"system": ["system_prompt"], "user": ["question"], "assistant": ["response"]},
+        ["system_prompt"],
+    ),
     Messages("messages", "messages", "role", "content"),
     Messages("dialogue", "conversations", "from", "value", {"human": "user", "gpt": "assistant"}),
     OneTurn("turn_rows", "turn", "role", "text"),
@@ -207,6 +226,10 @@ def _get(record: Column, path: str, kind: str = "string") -> Column:
     return F.try_variant_get(record, f"$.{path}", kind)
 
 
+def _text_of_part(part: Column) -> Column:
+    return F.when(F.schema_of_variant(part) == "STRING", part.cast("string")).otherwise(_get(part, "text"))
+
+
 def _holds(record: Column, path: str) -> Column:
     """Whether the record has a field at ``path``, even a null one. ``[]`` stands for any element of a list."""
     outer, in_list, inner = path.partition("[].")
