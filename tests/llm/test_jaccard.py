@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, edited, prose, with_clashing_columns
-from tillstar.llm import jaccard, queries, sieve
+from tillstar.llm import jaccard, queries, sieve, tiles
 from tillstar.llm.jaccard import drop_near_copies, jaccard_join
 from tillstar.llm.minhash import Similarity
 from tillstar.sources.tables import read_table
@@ -45,6 +45,32 @@ def test_groups_cut_into_tiles_lose_no_link(spark, as_if_huge, monkeypatch):
     assert_same_rows(jaccard_join(documents(spark, texts)), brute_force(texts))
 
 
+@pytest.fixture
+def small_crowds(monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_NODES", 16)
+    monkeypatch.setattr(tiles, "CROWD", 10)
+
+
+def test_crowds_keep_every_link_in_and_around_their_cores(spark, as_if_huge, small_crowds):
+    texts = hard_texts() + hard_texts()[:20]
+    assert_same_rows(jaccard_join(documents(spark, texts)), brute_force(texts))
+
+
+def test_crowds_keep_one_row_of_each_class(spark, small_crowds):
+    texts = hard_texts()
+    leaders = {(leader,) for _, leader, _, _ in brute_force(texts)}
+    assert rows_of(drop_near_copies(documents(spark, texts)), "doc_id") == sorted(leaders)
+
+
+def test_a_crowd_of_close_copies_is_counted_without_any_tile(spark, monkeypatch):
+    tiled, in_tiles = [], tiles._in_tiles
+    monkeypatch.setattr(tiles, "_in_tiles", lambda members: tiled.append(members.count()) or in_tiles(members))
+    page = prose(7, 150)
+    texts = [f"{page} visitor {number}" for number in range(5000)]
+    assert_same_rows(jaccard_join(documents(spark, texts)), [(number, 0, 5000, 4999) for number in range(5000)])
+    assert tiled == [0, 0]
+
+
 def test_other_shingles_and_thresholds(spark):
     texts = hard_texts()[60:]
     assert_same_rows(jaccard_join(documents(spark, texts), Similarity(0.6, 3)), brute_force(texts, 0.6, 3))

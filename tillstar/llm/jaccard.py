@@ -7,9 +7,13 @@
    compared exactly.
 4. The exact links connect nodes into classes.
 
-Pairs exist only inside tasks, which return counts and spanning edges. A large bucket or neighbourhood is cut
-into blocks, and each two blocks make a *tile* of bounded size, so nothing is capped and no group meets in one
-task. Identical copies cost linear work; n different texts that are all alike cost n² comparisons in all.
+Pairs exist only inside tasks, which return counts and spanning edges. Buckets and neighbourhoods are cut into
+`tiles` of bounded size, so nothing is capped and no group meets in one task. Identical copies cost linear work,
+and so does the core of a crowd of near copies, whose members are compared only with the nodes outside it:
+
+* To find neighbourhoods and classes, the core is whatever is already known to be connected to the centre.
+* To count links, it is the texts within half the allowed distance of the centre. One minus the Jaccard index is a
+  metric, so these are all linked to each other, and their links are counted without being looked at.
 
 Words are parted by white space and compared in lower case. A text with fewer words than a shingle has one
 shingle of them all. Null and blank texts are thus similar to one another and to nothing else. Every input row
@@ -19,20 +23,21 @@ is a document, also where its id is null or repeated. An empty table gives an em
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.batches import map_slices, offsets_of, on_all_cores, slices
 from tillstar.llm.columns import named, packed, text_or_empty, unpacked
 from tillstar.llm.minhash import Similarity, merge_labels
 from tillstar.llm.sieve import Sieve
+from tillstar.llm.tiles import tiles_and_cores, to_compare
 from tillstar.operators.graphs import connected_components
 from tillstar.operators.ranking import top_per_group
-from tillstar.operators.skew import skew_safe_join
+from tillstar.operators.skew import skew_safe_join, with_group_totals
 from tillstar.session import materialize
 
 # A block holds about this many nodes, and fewer if their texts would exceed the bytes.
@@ -50,7 +55,7 @@ def jaccard_join(
     ``n_links`` counts the other documents that are similar to it, identical ones included. A class is a
     connected component of those links, and ``class_id`` is its smallest id.
     """
-    signed, grouped = _classify(docs, similarity, key, text)
+    signed, grouped = _classify(docs, similarity, similarity.clique_of_first, key, text)
     joined = skew_safe_join(signed.select("id", "digest"), grouped, ["digest"], "left")
     return joined.select(
         F.col("id").alias(key),
@@ -64,7 +69,7 @@ def drop_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The row with the smallest id of each class, with all its columns. Rows without links are not shuffled."""
-    _, grouped = _classify(docs, similarity, key, text)
+    _, grouped = _classify(docs, similarity, similarity.class_of_first, key, text)
     rows = docs.select(packed(docs.columns), named(key).alias("id"), _digest(text))
     suspects, alone = Sieve(grouped.select("digest")).split(rows, "digest")
     firsts = top_per_group(suspects, ["digest"], [F.asc_nulls_last("id")], 1)
@@ -75,8 +80,13 @@ def _digest(text: str) -> Column:
     return F.substring(F.unhex(F.sha2(text_or_empty(text), 256)), 1, 16).alias("digest")
 
 
-def _classify(docs: DataFrame, similarity: Similarity, key: str, text: str) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``id`` and ``digest``, and the class and links of each digest that is not alone in its class."""
+def _classify(
+    docs: DataFrame, similarity: Similarity, core_of: Callable[[pa.Array], np.ndarray], key: str, text: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``id`` and ``digest``, and the class and links of each digest that is not alone in its class.
+
+    All texts that ``core_of`` picks count as linked to each other.
+    """
     valid = F.make_valid_utf8(text_or_empty(text))
     signature = map_slices(valid, lambda: similarity.sign, "sketch binary, buckets array<long>", 1 << 20)
     size = F.octet_length(text_or_empty(text)).alias("bytes")
@@ -86,10 +96,14 @@ def _classify(docs: DataFrame, similarity: Similarity, key: str, text: str) -> t
     nodes = nodes.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    neighbourhoods = _components(_surviving_edges(nodes, similarity))
-    members = materialize(nodes.drop("sketch", "buckets").join(neighbourhoods, "node"))
-    texts, _ = Sieve(members.select("digest")).split(docs.select(_digest(text), valid.alias("text")), "digest")
-    verified = materialize(_verify(members, texts.distinct(), similarity))
+    def with_texts(rows: DataFrame) -> DataFrame:
+        texts, _ = Sieve(rows.select("digest")).split(docs.select(_digest(text), valid.alias("value")), "digest")
+        return rows.join(texts.distinct(), "digest")
+
+    edges, centrality = _surviving_edges(nodes, similarity)
+    members = materialize(nodes.drop("sketch", "buckets").join(_components(edges), "node"))
+    tiles, cores = tiles_and_cores(members, _blocks_of_texts(docs.sparkSession), with_texts, core_of, centrality)
+    verified = materialize(_links_in_tiles(tiles, similarity).union(_links_in_cores(cores, members)))
     return signed, _classes(nodes, verified)
 
 
@@ -99,71 +113,77 @@ def _components(edges: DataFrame) -> DataFrame:
     return others.union(others.select("group", "group").distinct())
 
 
-def _in_tiles(members: DataFrame) -> DataFrame:
-    """Deal each ``group`` into its number of ``blocks``, and send a node to every ``tile`` of its block."""
-    block, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tile = F.struct("group", F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
-    return paired.withColumns({"tile": tile, "side": F.signum(block - other).cast("byte")})
+def _surviving_edges(nodes: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Edges that connect whatever the surviving candidate pairs connect, and the ``centrality`` of crowds' centres."""
 
+    def with_sketches(rows: DataFrame) -> DataFrame:
+        return rows.join(nodes.select("node", F.col("sketch").alias("value")), "node")
 
-def _to_compare(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """Nodes on one side of a two-block tile have met in their own block's tile, where every side is 0."""
-    return ours * theirs <= 0
+    def survive_with_first(sketches: pa.Array) -> np.ndarray:
+        rows = np.arange(len(sketches))
+        return np.isin(rows, similarity.survivors(_as_matrix(sketches), np.zeros_like(rows), rows)[1])
 
-
-def _surviving_edges(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges that connect whatever the surviving candidate pairs connect."""
     entries = nodes.select("node", F.explode("buckets").alias("group"))
-    crowded = entries.groupBy("group").count().where("count > 1")
-    crowded = materialize(crowded.select("group", F.ceil(F.col("count") / BLOCK_NODES).alias("blocks")))
-    candidates = skew_safe_join(entries, crowded, ["group"]).join(nodes.select("node", "sketch"), "node")
+    tiles, cores = tiles_and_cores(entries, F.ceil(F.count("*") / BLOCK_NODES), with_sketches, survive_with_first)
     # Edges lead to a tile's smallest nodes, so the many tiles of one group of near copies mostly give the same ones.
-    members = F.sort_array(F.collect_list(F.struct("node", "side", "sketch")))
-    tiles = _in_tiles(candidates).groupBy("tile").agg(members.alias("members"))
+    members = F.sort_array(F.collect_list(F.struct("node", "side", "value")))
+    tiles = tiles.groupBy("tile").agg(members.alias("members"))
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in slices(batch["members"], 32 * BLOCK_NODES):
                 yield _prune_tiles(some, similarity)
 
-    return tiles.select("members").mapInArrow(prune, "node long, first long")
+    edges = tiles.select("members").mapInArrow(prune, "node long, first long").union(cores.select("node", "centre"))
+    return edges, cores.groupBy(F.col("centre").alias("node")).agg(F.count("*").alias("centrality"))
+
+
+def _as_matrix(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), -1)
 
 
 def _prune_tiles(tiles: pa.ListArray, similarity: Similarity) -> pa.RecordBatch:
     """Compare each member with the one 1, 2, 3... places further in its tile, unless they are connected already."""
     members, sizes = tiles.flatten(), tiles.value_lengths().to_numpy()
     node, side = members.field("node").to_numpy(), members.field("side").to_numpy()
-    sketches = np.frombuffer(b"".join(members.field("sketch").to_pylist()), np.uint8).reshape(len(node), -1)
+    sketches = _as_matrix(members.field("value"))
     ends, labels, left = np.repeat(offsets_of(sizes)[1:], sizes), np.arange(len(node)), np.arange(len(node))
     for distance in range(1, sizes.max()):
         left = left[left + distance < ends[left]]
         right = left + distance
-        wanted = (labels[left] != labels[right]) & _to_compare(side[left], side[right])
+        wanted = (labels[left] != labels[right]) & to_compare(side[left], side[right])
         labels = merge_labels(labels, *similarity.survivors(sketches, left[wanted], right[wanted]))
     attached = node != node[labels]
     return pa.record_batch({"node": node[attached], "first": node[labels[attached]]})
 
 
-def _verify(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked ``node``: the documents it is ``linked`` to there, and the ``first`` node they lead to."""
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    needed = F.greatest(F.ceil(F.count("*") / BLOCK_NODES), F.ceil(F.sum("bytes") / BLOCK_BYTES))
+def _blocks_of_texts(spark: SparkSession) -> Column:
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = F.least(F.ceil(F.count("*") / SMALLEST_BLOCK), F.lit(2 * math.isqrt(tasks)))
-    blocks = materialize(members.groupBy("group").agg(F.greatest(needed, spread).alias("blocks")))
-    tiles = _in_tiles(skew_safe_join(members, blocks, ["group"]).join(texts, "digest"))
+    return F.greatest(F.ceil(F.count("*") / BLOCK_NODES), F.ceil(F.sum("bytes") / BLOCK_BYTES), spread)
+
+
+def _links_in_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per tile and linked ``node``: the documents it is ``linked`` to there, and the ``first`` node they lead to."""
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
         node, side, copies = (tile[name].to_numpy() for name in ("node", "side", "copies"))
-        links = similarity.links(tile["text"].combine_chunks()) & _to_compare(side[:, None], side)
+        links = similarity.links(tile["value"].combine_chunks()) & to_compare(side[:, None], side)
         first, linked = node[merge_labels(np.arange(len(node)), *np.nonzero(np.triu(links)))], links @ copies
         return pa.table({"node": node, "first": first, "linked": linked}).filter(linked > 0)
 
-    tiles = tiles.select("tile", "node", "side", "copies", "text").groupBy("tile")
+    tiles = tiles.select("tile", "node", "side", "copies", "value").groupBy("tile")
     return tiles.applyInArrow(compare, "node long, first long, linked long")
 
 
+def _links_in_cores(cores: DataFrame, members: DataFrame) -> DataFrame:
+    """The same for the pairs that no tile holds: a core's node is linked to all its documents but its own."""
+    counted = cores.join(members.select("node", "copies"), "node")
+    counted = with_group_totals(counted, ["group"], {"total": F.sum("copies")})
+    return counted.select("node", "centre", (F.col("total") - F.col("copies")).alias("linked")).where("linked > 0")
+
+
 def _classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
     """Per digest with a link or a copy: ``n_links``, ``class_id``, ``class_size`` and whether it ``leads``."""
     links = verified.groupBy("node").agg(F.sum("linked").alias("linked"))

@@ -119,7 +119,19 @@ class Similarity:
         return left, right
 
     def links(self, texts: pa.Array) -> np.ndarray:
-        """Whether each text is similar to each other one, from exact counts of their distinct and shared shingles."""
+        """Whether each text is similar to each other one."""
+        return (self.indexes(texts) >= self.threshold) & ~np.eye(len(texts), dtype=bool)
+
+    def clique_of_first(self, texts: pa.Array) -> np.ndarray:
+        """Which texts are so close to the first that, by the triangle inequality, any two such texts are similar."""
+        return self.indexes(texts)[0] > (1 + self.threshold) / 2
+
+    def class_of_first(self, texts: pa.Array) -> np.ndarray:
+        """Which texts are connected to the first by links among these texts."""
+        return merge_labels(np.arange(len(texts)), *np.nonzero(np.triu(self.links(texts)))) == 0
+
+    def indexes(self, texts: pa.Array) -> np.ndarray:
+        """The Jaccard index of each two texts, from exact counts of their distinct and shared shingles."""
         shingles, counts = self.shingles(texts)
         codes = pa.array(shingles).dictionary_encode().indices.to_numpy().astype(np.int64)
         cells = np.sort(codes * len(texts) + np.repeat(np.arange(len(texts)), counts))
@@ -135,8 +147,8 @@ class Similarity:
             matrix = np.zeros((len(texts), min(width, columns - first)), np.float32)
             matrix[owner[part], column[part] - first] = 1
             shared += matrix @ matrix.T
-        np.fill_diagonal(shared, 0)
-        return shared / (sizes[:, None] + sizes - shared) >= self.threshold
+        np.fill_diagonal(shared, sizes)
+        return shared / (sizes[:, None] + sizes - shared)
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
