@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.skew import KeyProfile, skew_safe_join
-from tillstar.session import materialize, small_frame
+from tillstar.session import materialize
 
 RANGE = "_range"
 
@@ -29,18 +30,17 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column | str], amounts:
     """
     ranged = in_ranges(rows, order)
     sums = [F.coalesce(F.sum(amount), F.lit(0)) for amount in amounts.values()]
-    offsets, so_far = [], [0] * len(amounts)
-    for number, *of_range in sorted(ranged.groupBy(RANGE).agg(*sums).collect()):
-        offsets.append((number, so_far))
-        so_far = [before + amount for before, amount in zip(so_far, of_range)]
+    sums_of = dict(ranged.groupBy(RANGE).agg(F.array(*sums)).collect())
+    by_range = [sums_of.get(number, [0] * len(amounts)) for number in range(max(sums_of, default=0) + 1)]
 
     within = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {}
-    for place, (name, amount) in enumerate(amounts.items()):
-        totals[name] = F.col("_offsets")[place] + F.coalesce(F.sum(amount).over(within), F.lit(0))
-        totals[f"{name}_of_all"] = F.lit(so_far[place]).cast("long")
-    starts = small_frame(rows.sparkSession, offsets, f"{RANGE} int, _offsets array<long>")
-    return ranged.join(F.broadcast(starts), RANGE).withColumns(totals).drop(RANGE, "_offsets")
+    for (name, amount), of_ranges in zip(amounts.items(), zip(*by_range)):
+        # As one text, thousands of offsets reach the JVM in one call, where they are folded into a constant array.
+        offsets = F.split(F.lit(",".join(map(str, accumulate(of_ranges, initial=0)))), ",").cast("array<long>")
+        totals[name] = offsets[F.col(RANGE)] + F.coalesce(F.sum(amount).over(within), F.lit(0))
+        totals[f"{name}_of_all"] = F.lit(sum(of_ranges)).cast("long")
+    return ranged.withColumns(totals).drop(RANGE)
 
 
 def with_lower_counts(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
