@@ -45,6 +45,20 @@ def test_lookalikes_are_not_mistaken(spark):
     assert found(spark, texts) == [[], [("mpl", 0, "under the MPL license")], [], [], []]
 
 
+def test_licenses_whose_names_differ_by_a_letter_are_told_apart(spark):
+    names = ["AGPL", "BSD", "EPL", "GPL", "ISC", "LGPL", "MIT", "MPL"]
+    for edits, spelling in enumerate(["license", "licence"]):
+        texts = [f"under the {name} {spelling}" for name in names]
+        assert found(spark, texts) == [[(name.lower(), edits, text)] for name, text in zip(names, texts)]
+
+
+def test_a_short_name_takes_one_edit_and_only_if_that_leaves_no_doubt(spark):
+    # The misspellings are made up for the test.
+    expected = {"M1T": ["mit"], "GPLv3": ["gpl"], "OFL": [], "old": [], "APL": [], "": []}
+    hits = found(spark, [f"under the {name} license" for name in expected])
+    assert [[label for label, _, _ in some] for some in hits] == list(expected.values())
+
+
 def test_the_fewest_edits_equal_brute_force(spark):
     phrase, draw, texts = "under the mit license", random.Random(3), []
     for _ in range(600):

@@ -26,34 +26,47 @@ from tillstar.llm.columns import text_or_empty, with_fields
 
 
 class Notice(NamedTuple):
-    """A phrase that marks a license, and by how many inserted, deleted or changed characters it may differ."""
+    """A phrase that marks a license, and by how many inserted, deleted or changed characters it may differ.
+
+    Where only a short ``name`` in the phrase tells the license from others, at most one of the edits may fall on it.
+    """
 
     label: str
     phrase: str
     edits: int
+    name: str = ""
 
 
 # The customary wording of common notices. Phrases that are one letter from another license allow no edit.
 NOTICES = (
     Notice("agpl", "gnu affero general public license", 3),
+    Notice("agpl", "under the agpl license", 2, "agpl"),
     Notice("all-rights-reserved", "all rights reserved", 1),
+    Notice("apache-2", "apache 2 0 license", 2),
     Notice("apache-2", "apache license version 2", 2),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
-    Notice("bsd", "under the bsd license", 2),
+    Notice("bsd", "under the bsd license", 2, "bsd"),
     Notice("cc-by", "cc by 4 0", 0),
     Notice("cc-by", "creative commons attribution 4 0", 3),
     Notice("cc-by-nc", "cc by nc", 0),
     Notice("cc-by-nc", "creative commons attribution noncommercial", 3),
     Notice("cc-by-nd", "cc by nd", 0),
+    Notice("cc-by-nd", "creative commons attribution noderivatives", 3),
     Notice("cc-by-sa", "cc by sa", 0),
     Notice("cc-by-sa", "creative commons attribution sharealike", 3),
     Notice("cc0", "cc0 1 0 universal", 1),
+    Notice("epl", "eclipse public license", 2),
+    Notice("epl", "under the epl license", 2, "epl"),
     Notice("gpl", "gnu general public license", 2),
+    Notice("gpl", "under the gpl license", 2, "gpl"),
+    Notice("isc", "under the isc license", 2, "isc"),
     Notice("lgpl", "gnu lesser general public license", 3),
+    Notice("lgpl", "gnu library general public license", 3),
+    Notice("lgpl", "under the lgpl license", 2, "lgpl"),
     Notice("mit", "permission is hereby granted free of charge", 4),
-    Notice("mit", "under the mit license", 2),
+    Notice("mit", "under the mit license", 2, "mit"),
     Notice("mpl", "mozilla public license", 2),
-    Notice("mpl", "under the mpl license", 2),
+    Notice("mpl", "under the mpl license", 2, "mpl"),
 )
 
 _SCAN = (
@@ -71,11 +84,12 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, text: st
     parts two words as one space. A match begins and ends with a word, and the numbers of its phrase take no
     edit. It has its ``label``, ``phrase`` and least ``edits``, its ``first_word`` counted from 0, and the code
     points from ``start`` up to ``end`` in the original text. Matches are in text order. One that overlaps a
-    match with fewer edits is left out, so every exact occurrence is reported.
+    match with fewer edits is left out, and so is a misspelling that is equally close to two licenses. Every exact
+    occurrence is reported.
 
     Null and empty texts have no words and no notices. Rows are judged alone, so repeated rows all stay.
     """
-    notices = [notice._replace(phrase=_normalise(notice.phrase.encode()).strip(" ")) for notice in notices]
+    notices = [notice._replace(phrase=_plain(notice.phrase), name=_plain(notice.name)) for notice in notices]
     if not notices or any(not 0 <= notice.edits < len(notice.phrase) for notice in notices):
         raise ValueError("give at least one notice, each with more characters than edits")
     scan_type = to_arrow_type(StructType.fromDDL(_SCAN))
@@ -103,6 +117,18 @@ def _normalise(text: bytes) -> str:
     return b" ".join([b"", *text.translate(_FOLD).split(), b""]).decode(errors="replace")
 
 
+def _plain(phrase: str) -> str:
+    return _normalise(phrase.encode()).strip(" ")
+
+
+def _marks(notice: Notice) -> list[regex.Pattern]:
+    """What a match must hold to be this very license: its numbers, and its name whole or as a word one edit away."""
+    marks = [f" {word} " for word in notice.phrase.split(" ") if word.isdigit()]
+    if name := regex.escape(notice.name):
+        marks.append(f"{name}| (?:{name}){{e<=1}} ")
+    return list(map(regex.compile, marks))
+
+
 class _Match(NamedTuple):
     start: int
     end: int
@@ -121,6 +147,7 @@ class _Scanner:
         for seed, places in owners.items():
             self._seeds.add_word(seed, places)
         self._seeds.make_automaton()
+        self._marks = {notice: _marks(notice) for notice in notices}
         self._patterns = {
             notice: [
                 regex.compile(f"(?<= )(?:{regex.escape(notice.phrase)}){{e<={edits}}}(?= )")
@@ -139,11 +166,10 @@ class _Scanner:
         """The match with the fewest edits among those that a seed allows near ``start``."""
         first = max(start - notice.edits - 1, 0)
         window = words[first : start + len(notice.phrase) + notice.edits + 1]
-        numbers = {word for word in notice.phrase.split(" ") if word.isdigit()}
         for edits, pattern in enumerate(self._patterns[notice]):
             if found := pattern.search(window):
-                same_version = numbers.issubset(found[0].split(" "))
-                return _Match(first + found.start(), first + found.end(), edits, notice) if same_version else None
+                same_license = all(mark.search(f" {found[0]} ") for mark in self._marks[notice])
+                return _Match(first + found.start(), first + found.end(), edits, notice) if same_license else None
         return None
 
 
@@ -153,7 +179,10 @@ def _without_rivals(matches: Sequence[_Match]) -> list[_Match]:
         open_matches = [other for other in open_matches if other.end > match.start] + [match]
         least = min(other.edits for other in open_matches)
         beaten.update(other for other in open_matches if other.edits > least)
-    return [match for match in matches if match not in beaten]
+    best, readings = [match for match in matches if match not in beaten], defaultdict(set)
+    for match in best:
+        readings[match.start, match.end].add(match.notice.label)
+    return [match for match in best if not match.edits or len(readings[match.start, match.end]) == 1]
 
 
 def _locate(matches: Sequence[_Match], words: str, text: bytes) -> Iterator[tuple]:
