@@ -19,6 +19,8 @@ ODD_TEXTS = ["", " ", "  a   b  ", " " * 70 + "x", "a" * 99, "-" * 77]
 ODD_TEXTS += ["<s> </s><unk><0x41>", "สวัสดี 😀\0\r\n\t𐍈𐍈", "ﬁ ①"]
 USER_DEFINED = ["<turn>", "<turn>end", "<ﬁ>", "▁@@"]
 ODD_TEXTS += ["the<turn>end<turn> <turn>en <tur", "<ﬁ>ﬁ  @@@ @@", "\x01", "\u00a0e\u0301\u3000 ｶﾞ\t"]
+ACROSS_WORDS = ["▁of▁the", "▁in▁the", "▁in▁the▁a", "e▁", "▁a▁a", "é▁t"]
+ODD_TEXTS += ["out of the in the a a a  of  the café table in the", prose(0, 40)]
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "a", "e", "t", "h", "in", "the", "é", "-", "=", "0", "▁", "梦", "😀", "ก"])
 TEXTS = st.lists(st.one_of(st.text(max_size=30), st.lists(FRAGMENTS, max_size=40).map("".join)), min_size=1, max_size=8)
 
@@ -29,12 +31,16 @@ def model_file() -> bytes:
 
 
 @pytest.fixture(
-    scope="module", params=["bpe", "unigram", "no_bytes", "tidy_spaces", "nfkc", "nfkc+user", "unigram+user"]
+    scope="module",
+    params=[
+        *("bpe", "unigram", "no_bytes", "tidy_spaces", "nfkc", "nfkc+user", "unigram+user"),
+        *("bpe+unused", "unigram+unused", "bpe+across", "unigram+across"),
+    ],
 )
 def machines(request, model_file):
     """The transducer and the library's own processor, for the public model or a variation of its settings."""
     model = sentencepiece_model_pb2.ModelProto.FromString(model_file)
-    kind, _, user_defined = request.param.partition("+")
+    kind, _, further = request.param.partition("+")
     if kind == "unigram":
         model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
         draw = random.Random(0)
@@ -48,8 +54,12 @@ def machines(request, model_file):
         model.normalizer_spec.ParseFromString(rules.serialized_normalizer_spec())
         model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.escape_whitespaces = True
     model.normalizer_spec.remove_extra_whitespaces = request.param in ("tidy_spaces", "nfkc")
-    for piece in USER_DEFINED if user_defined else []:
+    for piece in USER_DEFINED if further == "user" else []:
         model.pieces.add(piece=piece, type=model.SentencePiece.USER_DEFINED)
+    for place, piece in enumerate(ACROSS_WORDS if further == "across" else []):
+        model.pieces.add(piece=piece, score=-4.5 - place)
+    for piece in model.pieces[259::3] if further == "unused" else []:
+        piece.type = model.SentencePiece.UNUSED
     serialized = model.SerializeToString()
     return kind, Transducer(serialized), SentencePieceProcessor(model_proto=serialized)
 

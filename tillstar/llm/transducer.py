@@ -12,6 +12,7 @@ own text (Berglund, Martens and van der Merwe, "Constructing a BPE Tokenization
 weighs such pairs 1 and all others infinity. Either way the shortest path writes the model's own ids.
 
 A user-defined piece weighs next to nothing in a unigram model. In a BPE model it stands alone wherever it occurs.
+An unused piece is absent from the lexicon, unless merges build it: then it writes the two that it is made of.
 """
 
 from __future__ import annotations
@@ -62,33 +63,34 @@ class Transducer:
         user_defined = [piece.piece for piece in model.pieces if piece.type == kinds.USER_DEFINED]
         self._normalise = Normaliser(self._rules, user_defined)
         self._alone = {text.replace(SPACE_MARK, " ") for text in user_defined if self._by_merges}
+        self._unused = {number for number, piece in enumerate(model.pieces) if piece.type == kinds.UNUSED}
         self._ids, self._weights, self._byte_ids, surfaces = {}, {}, {}, []
         for number, piece in enumerate(model.pieces):
             text = piece.piece.replace(SPACE_MARK, " ")
-            if piece.type in (kinds.NORMAL, kinds.USER_DEFINED):
-                self._ids[text] = number
-                self._weights[text] = -piece.score if piece.type == kinds.NORMAL else USER_DEFINED_WEIGHT
+            if piece.type in (kinds.NORMAL, kinds.USER_DEFINED, kinds.UNUSED):
+                if number not in self._unused or (self._by_merges and len(text) > 1):
+                    self._ids[text] = number
+                    self._weights[text] = USER_DEFINED_WEIGHT if piece.type == kinds.USER_DEFINED else -piece.score
                 surfaces.append(_MARK_BYTE + text[1:].encode() if text[0] == " " else text.encode())
             elif piece.type == kinds.BYTE:
                 self._byte_ids[int(text[1:-1], 16)] = number
                 surfaces.append(bytes.fromhex(text[3:-1]).replace(_MARK_BYTE, b"\xfe"))
-            elif piece.type in (kinds.UNKNOWN, kinds.CONTROL):
-                surfaces.append(training.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"")
             else:
-                raise ValueError("models with unused pieces are not supported")
+                surfaces.append(training.unk_surface.encode() if piece.type == kinds.UNKNOWN else b"")
         if training.model_type not in (training.BPE, training.UNIGRAM) or not self._rules.escape_whitespaces:
             raise ValueError("only unigram and BPE models that mark spaces are supported")
-        if any(" " in text.lstrip(" ") for text in self._ids.keys() - self._alone):
-            raise ValueError("models whose pieces reach into the next word are not supported")
+        if training.treat_whitespace_as_suffix:
+            raise ValueError("models that put the space after a word are not supported")
+        self._binds_space = _bytes_before_spaces(self._ids.keys() - self._alone)
         self._unknown_id, self._unknown_weight = training.unk_id, max(self._weights.values()) + UNKNOWN_PENALTY
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._prefixes = {text[:end] for text in self._ids for end in range(1, len(text) + 1)}
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. No piece crosses into the next word, so each distinct word is searched once."""
+        """The ids of each text. It is cut into words where no piece can cross, and each is searched just once."""
         normalised = list(map(self._normalise, texts.cast(pa.large_binary()).to_pylist()))
-        words, first_words = _cut_before_words(normalised, self._alone)
+        words, first_words = _cut_before_words(normalised, self._binds_space, self._alone)
         words = words.dictionary_encode()
         order = pc.sort_indices(words.dictionary).to_numpy()
         paths = self._shortest_paths(words.dictionary.take(order).to_numpy(zero_copy_only=False))
@@ -182,10 +184,13 @@ class Transducer:
             piece = self._grammar[text] = _State(self._weigh, text)
             piece.back, piece.weight = -len(text), self._weights.get(text, self._unknown_weight)
             piece.merges = self._merges(text) if self._by_merges else None
-            if text in self._ids or not self._byte_ids:
+            if self._ids.get(text) in self._unused and piece.merges:
+                _, left, right = piece.merges[-2]
+                piece.ids = self._piece(right).ids + self._piece(left).ids
+            elif text in self._ids or not self._byte_ids:
                 piece.ids = [self._ids.get(text, self._unknown_id)]
             else:
-                piece.ids = [self._byte_ids[byte] for byte in reversed(text.encode())]
+                piece.ids = [self._byte_ids[byte] for byte in reversed(text.replace(" ", SPACE_MARK).encode())]
         return self._grammar[text]
 
     def _merges(self, text: str) -> list[tuple[float, str, str]]:
@@ -220,12 +225,24 @@ class Transducer:
                 right_rank, right_edge, _ = next(right)
 
 
-def _cut_before_words(texts: list[bytes], alone: Collection[str]) -> tuple[pa.Array, np.ndarray]:
-    """All words with the spaces before them, and the number of each text's first. Each of ``alone`` is a word."""
+def _bytes_before_spaces(pieces: Iterable[str]) -> np.ndarray:
+    """For each byte, whether a space after it may belong to the same piece."""
+    inner = [piece.encode() for piece in pieces if " " in piece[1:]]
+    return np.isin(np.arange(256), [byte for piece in inner for byte, after in pairwise(piece) if after == ord(" ")])
+
+
+def _cut_before_words(
+    texts: list[bytes], binds_space: np.ndarray, alone: Collection[str]
+) -> tuple[pa.Array, np.ndarray]:
+    """All words with the spaces before them, and the number of each text's first.
+
+    A word whose last byte ``binds_space`` stays joined to the next. Each of ``alone`` is a word.
+    """
     data, bounds = b"".join(texts), offsets_of([len(text) for text in texts])
-    space = np.frombuffer(data, np.uint8) == ord(" ")
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = space[1:] & ~space[:-1]
+    codes = np.frombuffer(data, np.uint8)
+    space, cut = codes == ord(" "), np.zeros(len(data) + 1, bool)
+    word_ends = np.flatnonzero(space[1:] & ~space[:-1])
+    cut[word_ends + 1] = ~binds_space[codes[word_ends]]
     cut[bounds] = True
     if alone:
         pattern = re.compile(longest_of(alone))
