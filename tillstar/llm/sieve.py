@@ -9,24 +9,26 @@ from tillstar.session import materialize
 
 # The bitmap has at most this many 64-bit words however many keys it holds, which bounds its broadcast.
 WORDS = 1 << 20
+# All bits of a key lie in one word, so a probe is one lookup.
+BITS_PER_KEY = 3
 
 
 class Sieve:
-    """A one-hash Bloom filter of the rows of ``keys``, built and probed with DataFrame functions alone.
+    """A blocked Bloom filter of the rows of ``keys``, built and probed with DataFrame functions alone.
 
-    It never misses a key. It also catches one in seven others at ten million keys, and nearly all at a few hundred
-    million, so an exact step must follow. A full sieve costs speed, never a result.
+    It never misses a key. It also catches one in two thousand others at a million keys, one in twenty at ten million
+    and nearly all at a hundred million, so an exact step must follow. A full sieve costs speed, never a result.
     """
 
     def __init__(self, keys: DataFrame):
         hashed = keys.select(F.xxhash64(*keys.columns).alias("_hash"))
-        self._bitmap = materialize(hashed.groupBy(_word().alias("_word")).agg(F.bit_or(_bit()).alias("_bits")))
+        self._bitmap = materialize(hashed.groupBy(_word().alias("_word")).agg(F.bit_or(_mask()).alias("_bits")))
 
     def flag(self, rows: DataFrame, *key: Column | str) -> DataFrame:
         """Add ``caught``: whether the row's ``key`` may be in the sieve."""
         hashed = rows.withColumn("_hash", F.xxhash64(*key))
         probed = hashed.join(F.broadcast(self._bitmap), _word() == F.col("_word"), "left")
-        caught = F.when(F.col("_bits").isNotNull(), F.col("_bits").bitwiseAND(_bit()) != 0).otherwise(False)
+        caught = F.when(F.col("_bits").isNotNull(), F.col("_bits").bitwiseAND(_mask()) == _mask()).otherwise(False)
         return probed.withColumn("caught", caught).drop("_hash", "_word", "_bits")
 
     def split(self, rows: DataFrame, *key: Column | str) -> tuple[DataFrame, DataFrame]:
@@ -36,8 +38,8 @@ class Sieve:
 
 
 def _word() -> Column:
-    return F.expr(f"pmod(shiftright(_hash, 6), {WORDS})")
+    return F.expr(f"pmod(shiftright(_hash, {6 * BITS_PER_KEY}), {WORDS})")
 
 
-def _bit() -> Column:
-    return F.expr("shiftleft(1L, int(_hash & 63))")
+def _mask() -> Column:
+    return F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {6 * bit}) & 63))" for bit in range(BITS_PER_KEY)))
