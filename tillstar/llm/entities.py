@@ -110,10 +110,15 @@ def kind_of(mention: Column) -> Column:
 
 
 def entity_of(kind: Column, mention: Column) -> Column:
-    """What all mentions of an entity share: no case in an address, no punctuation or country code in a number."""
+    """What all mentions of an entity share.
+
+    An address has no case, and a number no punctuation or country code. An IPv6 address has all eight hextets,
+    without their leading zeros.
+    """
     digits = _digits(mention)
     return (
-        F.when(kind.isin("email", "ipv6"), F.lower(mention))
+        F.when(kind == "email", F.lower(mention))
+        .when(kind == "ipv6", F.regexp_replace(F.lower(_with_all_colons(mention)), ":0+", ":"))
         .when(kind == "phone", F.right(digits, F.lit(10)))
         .when(kind.isin("card", "ssn", "iban", "mac"), F.upper(digits))
         .otherwise(mention)
@@ -134,10 +139,15 @@ def in_format_of(kind: Column, mention: Column, surrogate: Column) -> Column:
         original = F.substring(mention, place + 1, 1)
         return F.when(original != F.lower(original), F.upper(character)).otherwise(character)
 
+    def padded(old: Column, new: Column) -> Column:
+        return F.concat(F.repeat(F.lit("0"), F.length(old) - F.length(new)), new)
+
     number = F.concat(_each_character(mention, rewritten), F.substr(new_digits, F.length(digits) + 1))
+    hextets = F.zip_with(F.split(_with_all_colons(mention), ":"), F.split(surrogate, ":"), padded)
+    address = F.when(kind == "ipv6", F.regexp_replace(F.array_join(hextets, ":"), "::+", "::")).otherwise(surrogate)
     return (
         F.when(kind.isin("phone", "card", "ssn", "iban", "mac"), number)
-        .when(kind.isin("email", "ipv6"), _each_character(surrogate, recased))
+        .when(kind.isin("email", "ipv6"), _each_character(address, recased))
         .otherwise(surrogate)
     )
 
@@ -169,6 +179,8 @@ def propose(kind: Column, entity: Column, seed: Column, extra: int = 0) -> Colum
     in_hex = kind.isin("ipv6", "mac") | ((kind == "secret") & entity.rlike(r"\A\p{XDigit}+\z"))
     alphabets = F.when(in_hex, F.lit(list(_HEX_ALPHABETS))).when(kind == "private_key", F.lit(list(_BASE64_ALPHABETS)))
     drawn = _redrawn(middle, seed, alphabets.otherwise(F.lit(list(_ALPHABETS))))
+    # A hextet that began with 0 would be another spelling of a shorter one, and so escape the check for collisions.
+    drawn = F.replace(drawn, F.when(kind == "ipv6", ":0").otherwise(""), F.lit(":1"))
     return F.when(kind == "ip", _address(entity, seed, extra)).otherwise(F.concat(F.left(entity, head), drawn, tail))
 
 
@@ -189,6 +201,12 @@ def _digits(number: Column) -> Column:
     return F.regexp_replace(number, r"\P{Alnum}", "")
 
 
+def _with_all_colons(address: Column) -> Column:
+    """An IPv6 address with an empty hextet for each that its ``::`` leaves out."""
+    colons = F.greatest(9 - F.regexp_count(address, F.lit(":")), F.lit(2))
+    return F.replace(address, F.lit("::"), F.repeat(F.lit(":"), colons))
+
+
 def _each_character(text: Column, change: Callable[[Column, Column], Column]) -> Column:
     return F.array_join(F.transform(F.array_remove(F.split(text, ""), ""), change), "")
 
