@@ -57,6 +57,18 @@ def test_system_fields_and_texts_in_parts_become_plain_turns(spark):
     assert rows_of(chat.canonical_turns(mixed)) == expected
 
 
+def test_a_table_with_the_merged_schema_of_several_layouts_is_read_row_by_row(spark, tmp_path):
+    lines = [
+        {"conv_id": 0, "prompt": "Hi", "completion": "Hello"},
+        {"conv_id": 1, "instruction": "Hi", "output": "Hello"},
+        {"conv_id": 2, "messages": [{"role": "user", "content": "Hi"}, {"role": "assistant", "content": "Hello"}]},
+    ]
+    (tmp_path / "chats.json").write_text("\n".join(map(json.dumps, lines)))
+    turns = chat.canonical_turns(chat.as_records(spark.read.json(str(tmp_path / "chats.json"))))
+    spoken = [(0, "user", "Hi"), (1, "assistant", "Hello")]
+    assert rows_of(turns) == [(key, *turn) for key in range(3) for turn in spoken]
+
+
 def test_unknown_and_broken_records_are_reported_and_give_no_turns(spark):
     odd = records(spark, None, "not json", "[1]", {"title": "x"}, {"prompt": "a", "answer": "b"}, {"messages": "a"})
     assert rows_of(chat.recognise(odd), "layout", "turns") == [(None, None)] * 6

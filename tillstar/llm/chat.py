@@ -10,7 +10,7 @@ last, and then by role and text; a repeated row is a turn of its own. An empty t
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -36,11 +36,11 @@ class Fields:
 
     def read(self, record: Column) -> Column:
         turns = []
-        for number, (role, paths) in enumerate(self.turns.items()):
+        for role, paths in self.turns.items():
             text = F.concat_ws("\n\n", *[F.nullif(_get(record, path), F.lit("")) for path in paths])
             needed = F.lit(not set(paths) <= set(self.optional))
-            turns.append(F.when(needed | (text != ""), _turn(F.lit(number), F.lit(role), text)))
-        return F.array_compact(F.array(*turns))
+            turns.append(F.when(needed | (text != ""), F.array(F.lit(role), text)))
+        return F.transform(F.array_compact(F.array(*turns)), lambda turn, number: _turn(number, turn[0], turn[1]))
 
 
 @dataclass(frozen=True)
@@ -131,15 +131,23 @@ def recognise(
 ) -> DataFrame:
     """The ``conv_id``, ``fingerprint``, ``layout`` and ``turns`` of each record, which is JSON text or a variant.
 
-    Fields that no layout knows do not matter. A record that is null, is not JSON, or mixes the fields of several
-    layouts has a null layout and no turns; counting those by fingerprint shows which mappings are lacking.
+    Fields that no layout knows do not matter. If a record's paths fit no layout, its fingerprint is taken again
+    without its null fields, as every row of a table with a merged schema has those of all other layouts.
+
+    A record that is null, is not JSON, or fills the fields of several layouts has a null layout and no turns;
+    counting those by fingerprint shows which mappings are lacking.
     """
     known = sorted({path for layout in layouts for path in layout.paths()})
     parsed = records.select(named(key).alias("conv_id"), named(record).alias("record"))
     if dict(parsed.dtypes)["record"] != "variant":
         parsed = parsed.withColumn("record", F.try_parse_json("record"))
-    present = F.concat_ws(",", *[F.when(_holds(F.col("record"), path), path) for path in known])
-    printed = parsed.withColumn("fingerprint", F.xxhash64(present))
+
+    def fingerprint(counts: Callable[[Column], Column]) -> Column:
+        return F.xxhash64(F.concat_ws(",", *[F.when(_holds(F.col("record"), path, counts), path) for path in known]))
+
+    printed, of_all_fields = parsed.withColumn("of_all_fields", fingerprint(F.isnotnull)), F.col("of_all_fields")
+    fits_any = of_all_fields.isin(*[value for layout in layouts for value in _fingerprints(layout)])
+    printed = printed.withColumn("fingerprint", F.when(fits_any, of_all_fields).otherwise(fingerprint(_filled)))
 
     def selected(choices: Sequence[Column]) -> Column:
         fits = [F.col("fingerprint").isin(*_fingerprints(layout)) for layout in layouts]
@@ -230,12 +238,16 @@ def _text_of_part(part: Column) -> Column:
     return F.when(F.schema_of_variant(part) == "STRING", part.cast("string")).otherwise(_get(part, "text"))
 
 
-def _holds(record: Column, path: str) -> Column:
-    """Whether the record has a field at ``path``, even a null one. ``[]`` stands for any element of a list."""
+def _filled(value: Column) -> Column:
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
+def _holds(record: Column, path: str, counts: Callable[[Column], Column]) -> Column:
+    """Whether the record has a field at ``path`` whose value ``counts``. ``[]`` stands for any element of a list."""
     outer, in_list, inner = path.partition("[].")
     if in_list:
-        return F.exists(_get(record, outer, "array<variant>"), lambda element: _holds(element, inner))
-    return _get(record, path, "variant").isNotNull()
+        return F.exists(_get(record, outer, "array<variant>"), lambda element: _holds(element, inner, counts))
+    return counts(_get(record, path, "variant"))
 
 
 def _fingerprints(layout: Layout) -> Iterator[Column]:
