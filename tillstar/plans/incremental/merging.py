@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_start
+from tillstar.operators.skew import KeyProfile, skew_safe_join
 from tillstar.sources.store import Change
 
 # A stream's small appends to one part of a table are merged once there are more than this many.
@@ -28,14 +29,14 @@ def first_deliveries(change: Change, ledger: str, rows: DataFrame, row_id: str,
     A retried delivery repeats the whole row, its arrival time included, so only the part of the ledger that
     arrived in the same span of time is searched.
     """
-    fresh = rows.distinct()
+    fresh, profile = rows, KeyProfile(rows, expected=[[arrived, row_id]])
     if change.folders(ledger):
         change.compact(ledger, beyond=FOLDERS_PER_PART)
         bounds = [bound(arrived).cast("string") for bound in (F.min, F.max)]
         months, first, last = rows.agg(F.collect_set(_month(arrived)), *bounds).first()
         earlier = change.read(ledger, parts=months).where(F.col(arrived).between(F.lit(first), F.lit(last)))
-        fresh = fresh.join(earlier.select(row_id), row_id, "left_anti").select(*rows.columns)
-    return append_by_month(change, ledger, fresh, arrived)
+        fresh = skew_safe_join(rows, earlier.select(row_id), [row_id], "left_anti", profile).select(*rows.columns)
+    return _append_merged(change, ledger, fresh, arrived, [row_id], lambda copies: copies.distinct(), profile)
 
 
 def upsert_months(
@@ -45,15 +46,21 @@ def upsert_months(
     day: str,
     months: Sequence[str],
     merge: Callable[[DataFrame], DataFrame],
+    key: Sequence[str] = (),
 ) -> None:
     """Replace some ``months`` of a table that is stored by the month of ``day``.
 
     ``merge`` gets their stored rows together with ``updates``, in the columns of the latter, and returns
-    the months' new rows. The files of other months stay as they are.
+    the months' new rows. The files of other months stay as they are. If ``merge`` groups by a ``key`` that
+    includes ``day``, naming it saves one of two shuffles.
     """
     stored = change.read(table, updates.schema, months).select(*updates.columns)
     change.clear(table, months)
-    append_by_month(change, table, merge(stored.union(updates)), day)
+    rows = stored.union(updates)
+    if day in key:
+        _append_merged(change, table, rows, day, key, merge, KeyProfile(rows))
+    else:
+        append_by_month(change, table, merge(rows), day)
 
 
 def append_by_month(change: Change, table: str, rows: DataFrame, day: str) -> DataFrame:
@@ -67,5 +74,27 @@ def add_up(rows: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()) -
     return rows.groupBy(*keys).agg(*totals)
 
 
+def _append_merged(
+    change: Change,
+    table: str,
+    rows: DataFrame,
+    day: str,
+    key: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+    profile: KeyProfile,
+) -> DataFrame:
+    """`append_by_month` after a ``merge`` of rows that agree in ``day`` and ``key``, with one shuffle for both.
+
+    Even ranges of time bring such rows together and leave each task few months to write. The rows of hot keys
+    are merged apart, where Spark combines them before it shuffles them.
+    """
+    order = [day, *[name for name in key if name != day]]
+    salts = profile.salts(order)
+    merged = merge((rows if salts is None else rows.where(salts == 1)).repartitionByRange(*order))
+    if salts is not None:
+        merged = merged.union(merge(rows.where(salts > 1)))
+    return change.append_parts(table, merged, _month(day), clustered=True)
+
+
 def _month(day: str) -> Column:
     return month_start(F.to_date(day)).cast("string")

@@ -34,7 +34,7 @@ def restate_orders(change: Change, table: str, lines: DataFrame, load: int) -> N
         return with_order_figures(add_up(sums, ORDER_KEY, greatest=["last_load"]))
 
     updates = keyed.accepted.select(*ORDER_KEY, *named(order_addends()), F.lit(load).alias("last_load"))
-    upsert_months(change, table, updates, "order_date", months_of(keyed.accepted, "order_date"), merge)
+    upsert_months(change, table, updates, "order_date", months_of(keyed.accepted, "order_date"), merge, ORDER_KEY)
 
 
 def upsert_latest_lines(store: Store, lines: DataFrame, load: int) -> None:
@@ -53,7 +53,7 @@ def upsert_latest_lines(store: Store, lines: DataFrame, load: int) -> None:
         change.append(quarantine_of("latest_lines"), keyed.rejected)
         fresh = first_deliveries(change, "line_versions", keyed.accepted, "line_id", "loaded_at")
         updates = fresh.select(*LINE_KEY, *values, F.lit(1).alias("versions"))
-        upsert_months(change, "latest_lines", updates, "order_date", months_of(fresh, "order_date"), merge)
+        upsert_months(change, "latest_lines", updates, "order_date", months_of(fresh, "order_date"), merge, LINE_KEY)
 
 
 def refresh_daily_sku_sales(store: Store, lines: DataFrame, load: int) -> None:

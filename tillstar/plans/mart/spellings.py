@@ -1,6 +1,7 @@
 """Loading the mart with ids that may be spelt in several ways, as in a database that ignores case and accents.
 
-Ids are folded once. The usual loads then run on the folded ids while each row carries its own spelling along.
+Ids are folded once. The usual loads then run on the folded ids while each row carries its own spelling along,
+shortened to a mark where the folded id gives it away.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.text import case_blind
+from tillstar.functions.text import case_blind, is_ascii
 from tillstar.operators.screening import Screened, unchanged
 from tillstar.operators.skew import skew_safe_join
 from tillstar.plans.mart import dimensions
@@ -21,6 +22,8 @@ from tillstar.sources.store import Store, quarantine_of
 
 IDS = ["order_id", "customer_id", "sku_id"]
 
+_AS_FOLDED, _IN_CAPITALS, _IN_FULL = "", "^", "="
+
 
 def load_sales(
     store: Store,
@@ -45,18 +48,51 @@ def load_sales(
         skus = staging.append("keys", skus.toDF("sku_id", "dim_sku_id"))
 
         folded = lines.withColumns({"spelt": F.struct(*IDS), **{name: fold(F.col(name)) for name in IDS}})
-        folded, dates = staging.append("lines", folded), change.read("dim_date")
+        folded, dates = staging.append("lines", folded.withColumn("spelt", _shortened())), change.read("dim_date")
+        irregular = staging.append("irregular", _irregular_skus(folded, skus))
         line_fact = check_sales_by_sku(folded, match_date, deduct).against(dates)
+        rows = skew_safe_join(line_fact.rows, irregular, ["sku_id"], "left", line_fact.profile)
+        regular = F.col("sku_id").isNotNull() & F.col("irregular").isNull()
+        dim_sku_id = F.when(regular, F.col("spelt.sku_id")).otherwise(F.col("dim_sku_id"))
         line_fact = replace(
             line_fact,
-            rows=skew_safe_join(line_fact.rows, skus, ["sku_id"], "left", line_fact.profile),
+            rows=rows.withColumn("spelt", _spelt_out()).withColumn("dim_sku_id", dim_sku_id),
             checks=line_fact.checks | {"unknown_sku": F.col("sku_id").isNotNull() & F.col("dim_sku_id").isNull()},
         )
         change.replace("sales_by_sku", _as_spelt(line_fact, "dim_sku_id"))
-        order_fact = check_total_by_order(folded, match_date, spelt=F.min("spelt")).against(dates)
+        order_fact = check_total_by_order(folded, match_date, spelt=F.min(_spelt_out())).against(dates)
         change.replace("total_by_order", _as_spelt(order_fact))
 
 
+def _irregular_skus(folded: DataFrame, skus: DataFrame) -> DataFrame:
+    """The folded SKU ids that the dimension lacks or that some line spells otherwise, with their ``dim_sku_id``.
+
+    Only these need to be joined to the lines. They are usually few enough to broadcast, where the whole dimension
+    would have every line shuffled once more.
+    """
+    used = folded.select("sku_id", _spelt_out()["sku_id"].alias("spelling")).dropna(subset="sku_id").distinct()
+    differing = used.join(skus, "sku_id", "left").where(~F.equal_null("spelling", "dim_sku_id"))
+    return differing.select("sku_id", "dim_sku_id").distinct().withColumn("irregular", F.lit(True))
+
+
+def _shortened() -> Column:
+    """``spelt`` without the text that the folded ids beside it repeat. `_spelt_out` restores it."""
+
+    def short(own: Column, folded: Column) -> Column:
+        marked = F.when(own == folded, _AS_FOLDED).when(is_ascii(folded) & (own == F.upper(folded)), _IN_CAPITALS)
+        return marked.otherwise(F.concat(F.lit(_IN_FULL), own))
+
+    return F.struct(*[short(F.col("spelt")[name], F.col(name)).alias(name) for name in IDS])
+
+
+def _spelt_out() -> Column:
+    def own(short: Column, folded: Column) -> Column:
+        marked = F.when(short == _AS_FOLDED, folded).when(short == _IN_CAPITALS, F.upper(folded))
+        return marked.otherwise(F.substr(short, F.lit(len(_IN_FULL) + 1)))
+
+    return F.struct(*[own(F.col("spelt")[name], F.col(name)).alias(name) for name in IDS])
+
+
 def _as_spelt(fact: CheckedFact, *more: str) -> Screened:
     screened = fact.screened
     spelt = {name: F.col("spelt")[name] for name in IDS if name in screened.columns}

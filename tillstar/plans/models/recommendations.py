@@ -2,18 +2,27 @@
 
 Groups are the communities of the graph of customers and SKUs, found by label propagation on bipartite
 modularity (Barber and Clark, 2009). Every purchase takes part in every pass, and no two purchases are ever
-paired, so the work grows in step with their number however long one customer's history is.
+paired, so the work grows in step with their number however long one customer's history is. A pass shuffles
+each purchase twice, as two integers.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.money import quotient
 from tillstar.operators.ranking import top_per_group, with_running_totals
-from tillstar.operators.skew import KeyProfile, joined_repeatedly, skew_safe_join, with_group_totals
+from tillstar.operators.skew import (
+    KeyProfile,
+    counted_by_key,
+    joined_repeatedly,
+    skew_safe_join,
+    task_count,
+    with_group_totals,
+)
 from tillstar.plans.mart.orders import filter_positive_total
 from tillstar.session import materialize, release
 
@@ -27,8 +36,10 @@ LEAN = 0.05
 CAUTION = 10
 # How much a customer's own groups weigh beside the shop's best sellers.
 LOYALTY = 0.5
-# Long runs of ranks are listed this many at a time.
-_RUN = 1_000
+# Lists of best sellers are stored this many SKUs to a row.
+_PAGE = 32
+# The label of the list of the whole shop's best sellers, which no group has.
+_SHOP = 0
 
 
 def sku_recommendations(lines: DataFrame, before: date, count: int = 10) -> DataFrame:
@@ -38,75 +49,121 @@ def sku_recommendations(lines: DataFrame, before: date, count: int = 10) -> Data
     group. The offers are exactly the best by that score. Fewer come back only if nearly everything was bought.
     """
     paid = filter_positive_total(lines, "customer_id", "sku_id").where(F.col("order_date") < F.lit(before))
-    purchases = materialize(paid.select("customer_id", "sku_id").distinct())
-    profile = KeyProfile(purchases, expected=[["sku_id"]])
-    purchases = materialize(with_group_totals(purchases, ["customer_id"], {"owned": F.count("*")}, profile))
-    skus = sku_groups(purchases)
+    paid = paid.select("customer_id", "sku_id")
+    customers = _numbered(paid.select("customer_id"), "customer")
+    # Ties between groups go by these numbers. The hash keeps them from favouring one kind of id.
+    catalog = _numbered(paid.select("sku_id"), "sku", F.xxhash64("sku_id"))
+    profile = KeyProfile(paid, expected=[["customer_id"], ["sku_id"]])
+    paid = skew_safe_join(paid, catalog, ["sku_id"], profile=profile).drop("sku_id")
+    paid = skew_safe_join(paid, customers, ["customer_id"], profile=profile)
+    purchases = materialize(paid.select("customer", "sku").distinct())
+    total, span = max(purchases.count(), 1), catalog.count() + 1
+    skus = _ranked(materialize(sku_groups(purchases, total, span).join(catalog, "sku")))
 
     # Within a group, and outside all of a customer's groups, scores follow popularity. So it is enough to look at
-    # the top of each of these lists, as far down as the customer's own SKUs can push the offers.
-    by_sales = [F.desc("buyers"), "sku_id"]
-    overall = with_running_totals(skus, by_sales, {"rank": F.lit(1)})
-    by_group = materialize(with_running_totals(skus, ["group", *by_sales], {"rank": F.lit(1)}))
-    by_group = materialize(with_group_totals(by_group, ["group"], {"top": F.min("rank"), "end": F.max("rank")}))
-    boost = 1 + LOYALTY * F.col("count") / F.col("owned") / F.col("group_share")
-    in_groups = (
-        skew_safe_join(purchases, by_group, ["sku_id"], profile=profile)
-        .groupBy("customer_id", "owned", "top", "end", "group_share")
-        .count()
-        .withColumn("boost", boost)
-    )
-    customers = purchases.select("customer_id", "owned", F.lit(1.0).alias("boost")).distinct()
-    candidates = (
-        _listed(in_groups, F.col("top"), F.least("end", F.col("top") + F.col("count") + count - 1), by_group)
-        .union(_listed(customers, F.lit(1), F.col("owned") + count, materialize(overall)))
-        .unionByName(purchases, allowMissingColumns=True)
-        .groupBy("customer_id", "sku_id")
-        .agg(F.max("score").alias("score"), F.count("owned").alias("bought"))
-        .where(F.col("bought") == 0)
-    )
-    best = top_per_group(candidates, ["customer_id"], [F.desc("score"), "sku_id"], count)
-    return best.select("customer_id", "position", "sku_id", "score")
-
-
-def sku_groups(purchases: DataFrame) -> DataFrame:
-    """Each SKU's ``buyers``, its ``share`` of all purchases, its ``group`` and the ``group_share``.
+    # the first places of each of these lists that the customer's own SKUs leave free.
+    bought = skew_safe_join(purchases, skus.select("sku", "label", "place", "rank"), ["sku"]).repartition("customer")
+    lists = _in_lists(bought, "customer").groupBy("customer", "label").agg(F.collect_list("place").alias("taken"))
+    held = F.size("taken")
+    owned = F.max(held).over(Window.partitionBy("customer"))
+    boost = F.when(F.col("label") == _SHOP, 1.0).otherwise(1 + LOYALTY * held / owned / _group_share(total, span))
+    free = F.slice(F.array_except(F.sequence(F.lit(1), held + count), "taken"), 1, count)
+    wanted = lists.select("customer", "label", boost.alias("boost"), free.alias("free")).join(customers, "customer")
+    wanted = materialize(wanted.drop("customer"))
+    # Lists compress so well that Spark, left to size the tasks by their shuffled bytes, would overfill them.
+    return _best_offers(_looked_up(wanted, skus).repartition(task_count(wanted), "customer_id"), total, count)
+
+
+def sku_groups(purchases: DataFrame, total: int, span: int) -> DataFrame:
+    """Each ``sku`` with its ``buyers`` and its group's ``label``, from ``total`` pairs of ``customer`` and ``sku``.
 
     Every SKU starts as its own group. In each pass a customer sides with the group that best explains their
     purchases, and then a SKU moves to the group that most of its buyers side with, beyond chance.
+
+    SKUs are numbered from 1 to below ``span``. A label is the group's purchases times ``span``, plus the number of
+    the SKU that started it.
     """
-    total = max(purchases.count(), 1)
-    skus = purchases.groupBy("sku_id").agg(F.count("*").alias("buyers"), (F.count("*") / total).alias("share"))
-    skus = materialize(skus.withColumns({"group": F.xxhash64("sku_id"), "group_share": F.col("share")}))
-    share = F.col("group_share")
+    skus = purchases.groupBy("sku").agg(F.count("*").alias("buyers"))
+    skus = materialize(skus.withColumn("label", F.col("buyers") * span + F.col("sku")))
+    profile = KeyProfile(purchases, expected=[["customer"], ["sku"]])
+    group, share = F.col("label") % span, _group_share(total, span)
 
     def best(gain: Column) -> Column:
-        return F.max(F.struct(gain.alias("gain"), "group", "group_share")).alias("best")
+        return F.max_by("label", F.struct(gain.alias("gain"), group.alias("group")))
 
-    with joined_repeatedly(purchases, ["sku_id"]) as by_sku, joined_repeatedly(purchases, ["customer_id"]) as by_buyer:
+    with joined_repeatedly(purchases, ["sku"]) as by_sku, joined_repeatedly(purchases, ["customer"]) as by_buyer:
         for _ in range(PASSES):
-            held = by_sku(skus).groupBy("customer_id", "owned", "group", "group_share").count()
+            held = counted_by_key(by_sku(skus).select("customer", "label"), ["customer"], profile)
+            held = held.withColumn("owned", F.sum("count").over(Window.partitionBy("customer")))
             gain = F.col("count") - RESOLUTION * F.col("owned") * share + LEAN * F.ln(share)
             # A single purchase says nothing about what belongs together.
-            sides = held.where("owned > 1").groupBy("customer_id").agg(best(gain)).select("customer_id", "best.*")
-            votes = by_buyer(sides).groupBy("sku_id", "group", "group_share").count()
-            ballots = skus.select("sku_id", "buyers").join(votes, "sku_id").groupBy("sku_id")
-            moves = ballots.agg(best(F.col("count") - CAUTION * F.sqrt(F.col("buyers") * share)))
-            moved = skus.join(moves, "sku_id", "left").withColumn("group", F.coalesce("best.group", "group"))
-            moved = materialize(moved.select("sku_id", "buyers", "share", "group"))
-            regrouped = with_group_totals(moved, ["group"], {"group_share": F.sum("buyers")}, then=lambda n: n / total)
+            sides = materialize(held.where("owned > 1").groupBy("customer").agg(best(gain).alias("label")))
+            votes = counted_by_key(by_buyer(sides).select("sku", "label"), ["sku"], profile)
+            ballots = skus.withColumnRenamed("label", "present").join(votes, "sku", "left")
+            chosen = F.coalesce(best(F.col("count") - CAUTION * F.sqrt(F.col("buyers") * share)), "present")
+            moved = ballots.groupBy("sku", "buyers", "present").agg((chosen % span).alias("group"))
+            moved = materialize(moved.drop("present"))
+            sized = with_group_totals(moved, ["group"], {"size": F.sum("buyers")})
+            regrouped = sized.select("sku", "buyers", (F.col("size") * span + F.col("group")).alias("label"))
             previous, skus = skus, materialize(regrouped)
-            release(previous, moved)
+            release(previous, sides, moved)
     return skus
 
 
-def _listed(customers: DataFrame, first: Column, last: Column, ranked: DataFrame) -> DataFrame:
-    """Score the SKUs from rank ``first`` to ``last`` for each row's customer."""
-    run = F.col("run")
-    ranks = (
-        materialize(customers)
-        .withColumn("run", F.explode(F.sequence(first, last, F.lit(_RUN))))
-        .select("customer_id", "boost", F.explode(F.sequence(run, F.least(run + _RUN - 1, last))).alias("rank"))
-    )
-    offers = skew_safe_join(ranks, ranked.select("rank", "sku_id", "share"), ["rank"])
-    return offers.select("customer_id", "sku_id", (F.col("share") * F.col("boost")).alias("score"))
+def _numbered(ids: DataFrame, name: str, *order: Column) -> DataFrame:
+    """The distinct ``ids``, each with a number from 1 in the column ``name``."""
+    numbered = with_running_totals(ids.distinct(), [*order, *ids.columns], {name: F.lit(1)})
+    return materialize(numbered.select(*ids.columns, name))
+
+
+def _group_share(total: int, span: int) -> Column:
+    return quotient(F.col("label"), F.lit(span)) / total
+
+
+def _ranked(skus: DataFrame) -> DataFrame:
+    """Add each SKU's ``rank`` among the shop's best sellers and its ``place`` among its group's, both from 1."""
+    by_sales = [F.desc("buyers"), "sku_id"]
+    ranked = with_running_totals(skus, by_sales, {"rank": F.lit(1)})
+    ranked = materialize(with_running_totals(ranked, ["label", "rank"], {"place": F.lit(1)}))
+    ranked = with_group_totals(ranked, ["label"], {"top": F.min("place")})
+    place = F.col("place") - F.col("top") + 1
+    return materialize(ranked.select(*skus.columns, F.col("rank").cast("int"), place.cast("int").alias("place")))
+
+
+def _in_lists(ranked: DataFrame, *kept: str) -> DataFrame:
+    """Each row twice: with the ``label`` and ``place`` of its SKU in its group's list, and in the shop's."""
+    in_shop = F.struct(F.lit(_SHOP).cast("long").alias("label"), F.col("rank").alias("place"))
+    return ranked.select(*kept, F.inline(F.array(F.struct("label", "place"), in_shop)))
+
+
+def _looked_up(wanted: DataFrame, skus: DataFrame) -> DataFrame:
+    """The ``sku_ids`` at the ``free`` places of each row's list, best first, and their ``buyers``; a row per page."""
+
+    def page_of(place: Column) -> Column:
+        return quotient(place - 1, F.lit(_PAGE))
+
+    listed = _in_lists(skus, "sku_id", "buyers").groupBy("label", page_of(F.col("place")).alias("page"))
+    pages = listed.agg(F.sort_array(F.collect_list(F.struct("place", "sku_id", "buyers"))).alias("entries"))
+    asked = wanted.withColumn("page", F.explode(F.array_distinct(F.transform("free", page_of))))
+    entries = F.transform("free", lambda place: F.get("entries", (place - 1 - F.col("page") * _PAGE).cast("int")))
+    found = skew_safe_join(asked, materialize(pages), ["label", "page"]).withColumn("found", F.array_compact(entries))
+    return found.select("customer_id", "boost", F.col("found.sku_id").alias("sku_ids"), "found.buyers")
+
+
+def _best_offers(lists: DataFrame, total: int, count: int) -> DataFrame:
+    """Merge each customer's rows of `_looked_up` into their ``count`` best offers."""
+
+    def score(buyers: Column) -> Column:
+        return buyers / total * F.col("boost")
+
+    def offer(buyers: Column, sku_id: Column) -> Column:
+        return F.struct((-score(buyers)).alias("cost"), sku_id.alias("sku_id"))
+
+    # A SKU comes twice at most, from its group and from the shop, so this many rows or offers hold enough SKUs.
+    enough = 2 * count
+    leading = top_per_group(lists, ["customer_id"], [score(F.get("buyers", 0)).desc(), F.get("sku_ids", 0)], enough)
+    offers = F.sort_array(F.flatten(F.collect_list(F.zip_with("buyers", "sku_ids", offer))))
+    merged = leading.groupBy("customer_id").agg(F.slice(offers, 1, enough).alias("offers"))
+    best = merged.select("*", F.posexplode(F.slice(F.array_distinct("offers.sku_id"), 1, count)).alias("at", "sku_id"))
+    cost = F.element_at("offers.cost", F.array_position("offers.sku_id", F.col("sku_id")).cast("int"))
+    return best.select("customer_id", (F.col("at") + 1).alias("position"), "sku_id", (-cost).alias("score"))
