@@ -73,6 +73,12 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def small_tasks(as_if_huge, monkeypatch: pytest.MonkeyPatch) -> None:
+    """As if huge, and a few dozen rows fill a task's memory."""
+    monkeypatch.setattr(skew, "VALUES_PER_TASK", 400)
+
+
 @pytest.fixture
 def as_if_huge(configure, monkeypatch: pytest.MonkeyPatch) -> None:
     """Send small tables down the paths of large ones: nothing is broadcast, and a few rows make a key hot."""

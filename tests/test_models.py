@@ -136,6 +136,31 @@ def test_a_customer_is_offered_all_that_remains(spark):
     assert rows_of(offers, "customer_id", "position", "sku_id") == [("", 1, "b"), ("", 2, "c"), ("some", 1, "c")]
 
 
+def test_only_skus_that_can_be_offered_are_looked_up(spark, small_tasks, monkeypatch):
+    # Each of six made-up groups has twelve SKUs, whose buyers number from twelve down to one.
+    bought = {f"{group} {n}": [f"{group}{sku:02d}" for sku in range(n)] for group in "abcdef" for n in range(1, 13)}
+    bought["guest"] = [f"{group}{sku:02d}" for n, group in enumerate("abcdef") for sku in range(n + 1)]
+    sold = [{"customer_id": name, "sku_id": sku} for name in bought for sku in bought[name]]
+    lines = building.lines(spark, *sold, *sold)
+    look_up, seen = recommendations._looked_up, []
+    monkeypatch.setattr(recommendations, "_looked_up", lambda *given: seen.extend(given[:2]) or look_up(*given))
+    offers = rows_of(recommendations.sku_recommendations(lines, NEW_YEAR, 3))
+
+    wanted, skus = seen
+    labels, buyers = (dict(rows_of(skus, "sku_id", name)) for name in ("label", "buyers"))
+    assert buyers == Counter(sku for owned in bought.values() for sku in owned)
+    total, sizes = sum(buyers.values()), Counter(labels[sku] for owned in bought.values() for sku in owned)
+    expected = []
+    for name, owned in sorted(bought.items()):
+        held = Counter(labels[sku] for sku in owned)
+        boosts = {label: 1 + 0.5 * held[label] / len(owned) / (size / total) for label, size in sizes.items()}
+        costs = sorted((-buyers[sku] / total * boosts[labels[sku]], sku) for sku in buyers.keys() - owned)
+        expected += [(name, position, sku, -cost) for position, (cost, sku) in enumerate(costs[:3], 1)]
+    assert offers == expected
+    # The guest has 21 free places in seven lists. Those that cannot reach the third best score are left out.
+    assert max(places for _, places in wanted.groupBy("customer").agg(F.sum(F.size("free"))).collect()) == 12
+
+
 def test_a_huge_history_is_used_whole_and_more_offers_only_extend_the_list(spark):
     bought = {"guest": range(2000), "c": [2005, 2006]}
     bought |= {f"crowd {n}": range(1990, 2005) for n in range(8)} | {f"fan {n}": range(2005, 2020) for n in range(6)}

@@ -29,6 +29,10 @@ MIN_PROFILED_BYTES = 256 * 1024
 SPREAD_BYTES_PER_CORE = 32 * 1024 * 1024
 # Less than this is not worth a task of its own.
 MIN_TASK_BYTES = 256 * 1024
+# One task sorts and groups this many numbers or short texts in about 100 MB of memory.
+VALUES_PER_TASK = 2_400_000
+# Keeping track of a row takes as much memory as this many values.
+ROW_OVERHEAD = 4
 # A salt draws on this many columns beside the key. More would keep Spark from pruning them.
 SALTED_COLUMNS = 3
 
@@ -56,6 +60,21 @@ def task_count(rows: DataFrame) -> int:
     return min(parts, estimated_bytes(rows) // MIN_TASK_BYTES + 2)
 
 
+def tasks_for(rows: DataFrame, row_count: float) -> int | None:
+    """How many tasks sort this many such ``rows`` without spilling, in whole turns of the cores. None if one does.
+
+    Spark itself stops at the session's number of shuffle partitions, and merges these by their compressed size.
+    """
+    needed = row_count * (len(rows.columns) + ROW_OVERHEAD) / VALUES_PER_TASK
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil(needed / cores) if needed > 1 else None
+
+
+def dealt(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Shuffle ``rows`` by ``keys`` to this many ``tasks``, or to as many as Spark chooses."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 class KeyProfile:
     """The hot keys of one table, looked up once and reused for frames that are derived from it.
 
@@ -66,6 +85,7 @@ class KeyProfile:
     def __init__(self, rows: DataFrame, even: Sequence[str] = (), expected: Sequence[Sequence[str]] = ()):
         self._rows, self._expected = rows, expected
         self._salts: dict[frozenset[str], Column | None] = {frozenset(even): None} if even else {}
+        self._row_count = 0.0
 
     def salts(self, keys: Sequence[str]) -> Column | None:
         """Into how many parts each row's key must be split, or None if no key is hot."""
@@ -77,6 +97,11 @@ class KeyProfile:
             self._salts |= zip(unknown, self._measure([F.xxhash64(*each) for each in unknown.values()]))
         return self._salts[wanted]
 
+    def tasks(self, keys: Sequence[str]) -> int | None:
+        """`tasks_for` a shuffle of the table by ``keys``. The scan that looks for hot keys also gives its size."""
+        self.salts(keys)
+        return tasks_for(self._rows, self._row_count)
+
     def _measure(self, hashes: Sequence[Column]) -> list[Column | None]:
         """A key is hot if it would fill half a shuffle partition alone, which bounds how many there can be."""
         if estimated_bytes(self._rows) < MIN_PROFILED_BYTES:
@@ -86,7 +111,9 @@ class KeyProfile:
         keyed = sample.select(F.posexplode("hashes").alias("place", "key_hash"))
         counts = keyed.groupingSets([["place", "key_hash"], ["place"]], "place", "key_hash").count()
         largest = counts.orderBy(F.desc("count")).limit((parts + 1) * len(hashes)).collect()
-        allowed = max(largest[0]["count"] / parts if largest else 0, MIN_HOT_ROWS * PROFILE_SHARE)
+        sampled = largest[0]["count"] if largest else 0
+        self._row_count = sampled / PROFILE_SHARE
+        allowed = max(sampled / parts, MIN_HOT_ROWS * PROFILE_SHARE)
 
         def salts_of(place: int, key_hash: Column) -> Column | None:
             by_salts = defaultdict(list)
@@ -110,12 +137,17 @@ def _with_every_salt(lookup: DataFrame, salts: Column) -> DataFrame:
 
 
 def skew_safe_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", profile: KeyProfile | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    profile: KeyProfile | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows per key.
 
-    ``lookup`` is broadcast if its size allows. Otherwise both sides are shuffled, and the lookup rows of
-    hot keys are copied to each of their salts. ``how`` is inner, left, left_semi or left_anti.
+    ``lookup`` is broadcast if its size allows. Otherwise both sides are shuffled, to this many ``tasks`` if given,
+    and the lookup rows of hot keys are copied to each of their salts. ``how`` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}")
@@ -125,18 +157,32 @@ def skew_safe_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     salts = (profile or KeyProfile(rows)).salts(keys)
-    if salts is None:
-        return rows.join(lookup, keys, how)
-    return _salted(rows, keys, salts).join(_with_every_salt(lookup, salts), [*keys, "_salt"], how).drop("_salt")
+    if salts is not None:
+        rows, lookup, keys = _salted(rows, keys, salts), _with_every_salt(lookup, salts), [*keys, "_salt"]
+    if tasks:
+        rows, lookup = dealt(rows, keys, tasks), dealt(lookup, keys, tasks)
+    joined = rows.join(lookup, keys, how)
+    return joined if salts is None else joined.drop("_salt")
+
+
+def distinct_joined(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], profile: KeyProfile) -> DataFrame:
+    """An inner `skew_safe_join` of the distinct ``rows``, in one shuffle that also brings their copies together."""
+    on, salts = list(keys), profile.salts(keys)
+    if salts is not None:
+        rows = rows.where(salts == 1).union(rows.where(salts > 1).distinct())
+        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        lookup, on = _with_every_salt(lookup, salts), [*keys, "_salt"]
+    return dealt(rows, on, profile.tasks(keys)).distinct().join(lookup, on).drop("_salt")
 
 
 @contextmanager
 def joined_repeatedly(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner `skew_safe_join` of ``rows`` to any number of lookups, for which ``rows`` is shuffled only once."""
-    salts = KeyProfile(rows).salts(keys)
+    profile = KeyProfile(rows)
+    salts, tasks = profile.salts(keys), profile.tasks(keys) or task_count(rows)
     on = list(keys) if salts is None else [*keys, "_salt"]
-    dealt = rows if salts is None else _salted(rows, keys, salts)
-    with cached(dealt.repartition(task_count(rows), *on).sortWithinPartitions(*on)) as kept:
+    salted = rows if salts is None else _salted(rows, keys, salts)
+    with cached(dealt(salted, on, tasks).sortWithinPartitions(*on)) as kept:
         # Spark knows how a cache is partitioned only once it is filled.
         kept.count()
         yield lambda lookup: kept.join(lookup if salts is None else _with_every_salt(lookup, salts), on).drop("_salt")
@@ -166,7 +212,7 @@ def counted_by_key(rows: DataFrame, keys: Sequence[str], profile: KeyProfile) ->
     counts = rows.withColumn("count", F.lit(1))
     if salts is not None:
         counts = counts.where(salts == 1).union(rows.where(salts > 1).groupBy(*rows.columns).count())
-    return counts.repartition(*keys).groupBy(*rows.columns).agg(F.sum("count").alias("count"))
+    return dealt(counts, keys, profile.tasks(keys)).groupBy(*rows.columns).agg(F.sum("count").alias("count"))
 
 
 def with_group_totals(

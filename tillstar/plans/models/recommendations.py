@@ -8,6 +8,7 @@ each purchase twice, as two integers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,9 +19,11 @@ from tillstar.operators.ranking import top_per_group, with_running_totals
 from tillstar.operators.skew import (
     KeyProfile,
     counted_by_key,
+    dealt,
+    distinct_joined,
     joined_repeatedly,
     skew_safe_join,
-    task_count,
+    tasks_for,
     with_group_totals,
 )
 from tillstar.plans.mart.orders import filter_positive_total
@@ -40,6 +43,10 @@ LOYALTY = 0.5
 _PAGE = 32
 # The label of the list of the whole shop's best sellers, which no group has.
 _SHOP = 0
+# The head of a list has this many places more than there are offers, as a customer may own some of its SKUs.
+_SPARE = 2
+# A row that carries part of a list takes about this many times the memory of a plain one.
+_LIST_WEIGHT = 3
 
 
 def sku_recommendations(lines: DataFrame, before: date, count: int = 10) -> DataFrame:
@@ -54,34 +61,26 @@ def sku_recommendations(lines: DataFrame, before: date, count: int = 10) -> Data
     # Ties between groups go by these numbers. The hash keeps them from favouring one kind of id.
     catalog = _numbered(paid.select("sku_id"), "sku", F.xxhash64("sku_id"))
     profile = KeyProfile(paid, expected=[["customer_id"], ["sku_id"]])
-    paid = skew_safe_join(paid, catalog, ["sku_id"], profile=profile).drop("sku_id")
-    paid = skew_safe_join(paid, customers, ["customer_id"], profile=profile)
-    purchases = materialize(paid.select("customer", "sku").distinct())
+    paid = distinct_joined(paid, customers, ["customer_id"], profile).drop("customer_id")
+    paid = skew_safe_join(paid, catalog, ["sku_id"], profile=profile, tasks=profile.tasks(["sku_id"]))
+    purchases = materialize(paid.select("customer", "sku"))
     total, span = max(purchases.count(), 1), catalog.count() + 1
-    skus = _ranked(materialize(sku_groups(purchases, total, span).join(catalog, "sku")))
 
-    # Within a group, and outside all of a customer's groups, scores follow popularity. So it is enough to look at
-    # the first places of each of these lists that the customer's own SKUs leave free.
-    bought = skew_safe_join(purchases, skus.select("sku", "label", "place", "rank"), ["sku"]).repartition("customer")
-    lists = _in_lists(bought, "customer").groupBy("customer", "label").agg(F.collect_list("place").alias("taken"))
-    held = F.size("taken")
-    owned = F.max(held).over(Window.partitionBy("customer"))
-    boost = F.when(F.col("label") == _SHOP, 1.0).otherwise(1 + LOYALTY * held / owned / _group_share(total, span))
-    free = F.slice(F.array_except(F.sequence(F.lit(1), held + count), "taken"), 1, count)
-    wanted = lists.select("customer", "label", boost.alias("boost"), free.alias("free")).join(customers, "customer")
-    wanted = materialize(wanted.drop("customer"))
-    # Lists compress so well that Spark, left to size the tasks by their shuffled bytes, would overfill them.
-    return _best_offers(_looked_up(wanted, skus).repartition(task_count(wanted), "customer_id"), total, count)
+    with joined_repeatedly(purchases, ["sku"]) as by_sku:
+        skus = _ranked(materialize(sku_groups(purchases, by_sku, total, span).join(catalog, "sku")))
+        wanted = materialize(_contenders(_free_places(by_sku, skus, total, span, count), total, count))
+    tasks = tasks_for(wanted, wanted.count() * _LIST_WEIGHT)
+    return _best_offers(dealt(_looked_up(wanted, skus, tasks), ["customer"], tasks), customers, total, count)
 
 
-def sku_groups(purchases: DataFrame, total: int, span: int) -> DataFrame:
+def sku_groups(purchases: DataFrame, by_sku: Callable[[DataFrame], DataFrame], total: int, span: int) -> DataFrame:
     """Each ``sku`` with its ``buyers`` and its group's ``label``, from ``total`` pairs of ``customer`` and ``sku``.
 
     Every SKU starts as its own group. In each pass a customer sides with the group that best explains their
     purchases, and then a SKU moves to the group that most of its buyers side with, beyond chance.
 
     SKUs are numbered from 1 to below ``span``. A label is the group's purchases times ``span``, plus the number of
-    the SKU that started it.
+    the SKU that started it. ``by_sku`` joins the purchases to a table of SKUs.
     """
     skus = purchases.groupBy("sku").agg(F.count("*").alias("buyers"))
     skus = materialize(skus.withColumn("label", F.col("buyers") * span + F.col("sku")))
@@ -91,7 +90,7 @@ def sku_groups(purchases: DataFrame, total: int, span: int) -> DataFrame:
     def best(gain: Column) -> Column:
         return F.max_by("label", F.struct(gain.alias("gain"), group.alias("group")))
 
-    with joined_repeatedly(purchases, ["sku"]) as by_sku, joined_repeatedly(purchases, ["customer"]) as by_buyer:
+    with joined_repeatedly(purchases, ["customer"]) as by_buyer:
         for _ in range(PASSES):
             held = counted_by_key(by_sku(skus).select("customer", "label"), ["customer"], profile)
             held = held.withColumn("owned", F.sum("count").over(Window.partitionBy("customer")))
@@ -136,7 +135,63 @@ def _in_lists(ranked: DataFrame, *kept: str) -> DataFrame:
     return ranked.select(*kept, F.inline(F.array(F.struct("label", "place"), in_shop)))
 
 
-def _looked_up(wanted: DataFrame, skus: DataFrame) -> DataFrame:
+def _score(buyers: Column, total: int) -> Column:
+    return buyers / total * F.col("boost")
+
+
+def _free_places(
+    by_sku: Callable[[DataFrame], DataFrame], skus: DataFrame, total: int, span: int, count: int
+) -> DataFrame:
+    """A row per customer and list: its ``boost``, its first ``free`` places, and the buyers of those at its ``head``.
+
+    Within a group, and outside all of a customer's groups, scores follow popularity. So it is enough to look at
+    the first places of each of these lists that the customer's own SKUs leave free.
+    """
+    head = F.sort_array(F.collect_list(F.col("buyers").cast("int")), asc=False).alias("head")
+    heads = skus.where(F.col("place") <= count + _SPARE).groupBy("label").agg(head)
+    shop_head = F.lit(skus.where(F.col("rank") <= count + _SPARE).agg(head).first()[0]).cast("array<int>")
+    bought = by_sku(skew_safe_join(skus.select("sku", "label", "place", "rank"), heads, ["label"])).drop("sku")
+    listed = _in_lists(dealt(bought, ["customer"], tasks_for(bought, total * _LIST_WEIGHT)), "customer", "head")
+    lists = listed.groupBy("customer", "label").agg(
+        F.collect_list("place").alias("taken"), F.first("head").alias("head")
+    )
+    held, is_shop = F.size("taken"), F.col("label") == _SHOP
+    owned = F.max(held).over(Window.partitionBy("customer"))
+    return lists.select(
+        "customer",
+        "label",
+        F.when(is_shop, 1.0).otherwise(1 + LOYALTY * held / owned / _group_share(total, span)).alias("boost"),
+        F.slice(F.array_except(F.sequence(F.lit(1), held + count), "taken"), 1, count).alias("free"),
+        F.when(is_shop, shop_head).otherwise(F.col("head")).alias("head"),
+    )
+
+
+def _contenders(lists: DataFrame, total: int, count: int) -> DataFrame:
+    """`_free_places` without the places that cannot be among their customer's ``count`` best.
+
+    Groups share no SKUs, so the ``count`` best scores in the heads of a customer's groups set a bar that each offer
+    reaches. A place beyond a head scores at most as much as the head's last, and stays if that would do.
+    """
+    known, customer = F.size("head"), Window.partitionBy("customer")
+
+    def at_most(place: Column) -> Column:
+        return _score(F.element_at("head", F.least(place, known)), total)
+
+    def contends(place: Column) -> Column:
+        return ((place <= known) | (known == count + _SPARE)) & (at_most(place) >= F.col("bar"))
+
+    certain = F.filter("free", lambda place: (F.col("label") != _SHOP) & (place <= known))
+    lists = lists.withColumn("scores", F.transform(certain, at_most))
+    lists = lists.withColumn("leads", F.row_number().over(customer.orderBy(F.get("scores", 0).desc())) <= count)
+    scores = F.flatten(F.collect_list(F.when(F.col("leads"), F.col("scores"))).over(customer))
+    lists = lists.withColumn("bar", F.coalesce(F.get(F.sort_array(scores, asc=False), count - 1), F.lit(0.0)))
+    # Exploding keeps Spark from working out the bar anew for each place.
+    lists = lists.withColumn("bar", F.explode(F.array("bar")))
+    lists = lists.select("customer", "label", "boost", F.filter("free", contends).alias("free"))
+    return lists.where(F.size("free") > 0)
+
+
+def _looked_up(wanted: DataFrame, skus: DataFrame, tasks: int | None) -> DataFrame:
     """The ``sku_ids`` at the ``free`` places of each row's list, best first, and their ``buyers``; a row per page."""
 
     def page_of(place: Column) -> Column:
@@ -146,24 +201,23 @@ def _looked_up(wanted: DataFrame, skus: DataFrame) -> DataFrame:
     pages = listed.agg(F.sort_array(F.collect_list(F.struct("place", "sku_id", "buyers"))).alias("entries"))
     asked = wanted.withColumn("page", F.explode(F.array_distinct(F.transform("free", page_of))))
     entries = F.transform("free", lambda place: F.get("entries", (place - 1 - F.col("page") * _PAGE).cast("int")))
-    found = skew_safe_join(asked, materialize(pages), ["label", "page"]).withColumn("found", F.array_compact(entries))
-    return found.select("customer_id", "boost", F.col("found.sku_id").alias("sku_ids"), "found.buyers")
+    found = skew_safe_join(asked, materialize(pages), ["label", "page"], tasks=tasks)
+    found = found.withColumn("found", F.array_compact(entries))
+    return found.select("customer", "boost", F.col("found.sku_id").alias("sku_ids"), "found.buyers")
 
 
-def _best_offers(lists: DataFrame, total: int, count: int) -> DataFrame:
+def _best_offers(lists: DataFrame, customers: DataFrame, total: int, count: int) -> DataFrame:
     """Merge each customer's rows of `_looked_up` into their ``count`` best offers."""
 
-    def score(buyers: Column) -> Column:
-        return buyers / total * F.col("boost")
-
     def offer(buyers: Column, sku_id: Column) -> Column:
-        return F.struct((-score(buyers)).alias("cost"), sku_id.alias("sku_id"))
+        return F.struct((-_score(buyers, total)).alias("cost"), sku_id.alias("sku_id"))
 
     # A SKU comes twice at most, from its group and from the shop, so this many rows or offers hold enough SKUs.
     enough = 2 * count
-    leading = top_per_group(lists, ["customer_id"], [score(F.get("buyers", 0)).desc(), F.get("sku_ids", 0)], enough)
+    best_first = [_score(F.get("buyers", 0), total).desc(), F.get("sku_ids", 0)]
+    leading = top_per_group(lists, ["customer"], best_first, enough)
     offers = F.sort_array(F.flatten(F.collect_list(F.zip_with("buyers", "sku_ids", offer))))
-    merged = leading.groupBy("customer_id").agg(F.slice(offers, 1, enough).alias("offers"))
+    merged = leading.groupBy("customer").agg(F.slice(offers, 1, enough).alias("offers")).join(customers, "customer")
     best = merged.select("*", F.posexplode(F.slice(F.array_distinct("offers.sku_id"), 1, count)).alias("at", "sku_id"))
     cost = F.element_at("offers.cost", F.array_position("offers.sku_id", F.col("sku_id")).cast("int"))
     return best.select("customer_id", (F.col("at") + 1).alias("position"), "sku_id", (-cost).alias("score"))
