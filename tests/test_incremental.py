@@ -40,6 +40,15 @@ def test_a_retry_in_a_later_load_is_no_new_version(spark, store):
     assert rows_of(store.read("latest_lines"), "line_id", "return_q", "versions") == [(2, None, 2)]
 
 
+def test_a_larger_load_is_merged_by_more_tasks_not_by_larger_ones(spark, store, small_tasks):
+    sent = [{"order_id": str(n % 500), "line_id": n} for n in range(600)]
+    sales.upsert_latest_lines(store, building.lines(spark, *sent, *sent[:20]), 1)
+    expected = [(n, 2 if n >= 500 else 1) for n in range(100, 600)]
+    assert sorted(rows_of(store.read("latest_lines"), "line_id", "versions")) == expected
+    for table in ("line_versions", "latest_lines"):
+        assert max(rows for _, rows in store.read(table).groupBy("_metadata.file_path").count().collect()) <= 50
+
+
 def test_a_refresh_rewrites_only_the_months_it_touches(spark, store):
     sales.refresh_daily_sku_sales(store, building.lines(spark, {}, {"order_date": APRIL}), 1)
     march = store.snapshot().read("daily_sku_sales", parts=["2024-03-01"]).inputFiles()

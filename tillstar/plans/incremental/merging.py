@@ -85,12 +85,14 @@ def _append_merged(
 ) -> DataFrame:
     """`append_by_month` after a ``merge`` of rows that agree in ``day`` and ``key``, with one shuffle for both.
 
-    Even ranges of time bring such rows together and leave each task few months to write. The rows of hot keys
-    are merged apart, where Spark combines them before it shuffles them.
+    Even ranges of time bring such rows together and leave each task few months to write. More rows make more
+    ranges, so each is merged in memory. The rows of hot keys are merged apart, where Spark combines them before
+    it shuffles them.
     """
     order = [day, *[name for name in key if name != day]]
-    salts = profile.salts(order)
-    merged = merge((rows if salts is None else rows.where(salts == 1)).repartitionByRange(*order))
+    salts, tasks = profile.salts(order), profile.tasks(order)
+    ordinary = rows if salts is None else rows.where(salts == 1)
+    merged = merge(ordinary.repartitionByRange(tasks, *order) if tasks else ordinary.repartitionByRange(*order))
     if salts is not None:
         merged = merged.union(merge(rows.where(salts > 1)))
     return change.append_parts(table, merged, _month(day), clustered=True)
