@@ -1,12 +1,14 @@
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import building
 from tests.comparing import assert_same_rows, connect, rows_of
 from tillstar.plans.intake.queries import scan_workbook_products, scan_workbook_transactions, workbook_intake_audit
 from tillstar.plans.intake.sql import CONFORM_TRANSACTIONS
-from tillstar.plans.mart import gate, loads, queries, spellings, uploads
+from tillstar.plans.mart import facts, gate, loads, queries, spellings, uploads
 from tillstar.plans.mart.audit import control_totals, quarantine_summary
 from tillstar.plans.mart.sql import DIM_DATE_LOAD, DIM_SKU_LOAD, SALES_LOAD_GATE, line_fact_of, order_fact_of
 from tillstar.plans.warehouse.queries import workbooks_to_dashboard
@@ -141,3 +143,18 @@ def test_case_blind_keys_merge_case_and_accents_but_not_thai_marks(spark, store)
     refused = rows_of(store.read(quarantine_of("sales_by_sku")), "row.spelt.sku_id", "reason")
     assert refused == [("CB-1", "repeated_key"), ("cb-1", "repeated_key"), ("cb-1 ", "unknown_sku")]
     assert rows_of(store.read("total_by_order"), "order_id", "sales") == [("A", 200), ("B", 300)]
+
+
+def test_a_larger_case_blind_load_is_sorted_by_more_tasks_not_by_larger_ones(spark, store, small_tasks):
+    loads.load_dim_date(store, RUN_DATE)
+    sheet = building.products(spark, *[{"sku_id": f"S{n}"} for n in range(600)])
+    lines = building.lines(spark, *[{"order_id": f"A{n}", "sku_id": f"s{n}"} for n in range(600)])
+    spellings.load_sales(store, lines, sheet)
+
+    fact = store.read("sales_by_sku")
+    assert set(rows_of(fact, "order_id", "sku_id", "dim_sku_id")) == {(f"A{n}", f"s{n}", f"S{n}") for n in range(600)}
+    assert fact.count() == store.read("total_by_order").count() == 600
+    assert max(rows for _, rows in fact.groupBy("_metadata.file_path").count().collect()) <= 50
+    for check in (facts.check_sales_by_sku, facts.check_total_by_order):
+        tasks = check(lines).rows.withColumn("task", F.spark_partition_id()).collect()
+        assert max(Counter(row.task for row in tasks).values()) <= 50

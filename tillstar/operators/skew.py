@@ -198,7 +198,7 @@ def in_one_shuffle(
     """
     salts = profile.salts(keys[:1])
     ordinary = rows if salts is None else rows.where(salts == 1)
-    clustered = ordinary.repartition(keys[0]).sortWithinPartitions(*keys)
+    clustered = dealt(ordinary, keys[:1], profile.tasks(keys[:1])).sortWithinPartitions(*keys)
     result = build(clustered, KeyProfile(ordinary, even=keys[:1]))
     return result if salts is None else result.unionByName(build(materialize(rows.where(salts > 1)), profile))
 

@@ -51,7 +51,8 @@ def load_sales(
         folded, dates = staging.append("lines", folded.withColumn("spelt", _shortened())), change.read("dim_date")
         irregular = staging.append("irregular", _irregular_skus(folded, skus))
         line_fact = check_sales_by_sku(folded, match_date, deduct).against(dates)
-        rows = skew_safe_join(line_fact.rows, irregular, ["sku_id"], "left", line_fact.profile)
+        profile = line_fact.profile
+        rows = skew_safe_join(line_fact.rows, irregular, ["sku_id"], "left", profile, profile.tasks(["sku_id"]))
         regular = F.col("sku_id").isNotNull() & F.col("irregular").isNull()
         dim_sku_id = F.when(regular, F.col("spelt.sku_id")).otherwise(F.col("dim_sku_id"))
         line_fact = replace(
